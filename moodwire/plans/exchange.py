@@ -47,9 +47,13 @@ def export_news(news: DataFrame, output: str) -> str:
     return folder
 
 
-def import_news(spark: SparkSession, path: str, output: str) -> Intake:
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of JSON files as text, so that their types can be checked strictly."""
+    return spark.read.schema("line string").text(path)
+
+
+def import_news(lines: DataFrame, output: str) -> Intake:
     """Write the JSON lines that have all four texts to ``news``, all others to ``quarantine``."""
-    lines = spark.read.schema("line string").text(path)
     kept = [member.column for member in NEWS_OBJECT]
     return publish_checked(decode(lines, "line", NEWS_OBJECT), output, "news", kept, ["line"])
 
@@ -81,4 +85,4 @@ def news_json_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """The news records as they come back from an export to JSON lines and an import."""
     output = scratch_folder(spark, "news-exchange")
     exported = export_news(Tables(spark, data_dir)["news_items"], output)
-    return import_news(spark, exported, output).table
+    return import_news(read_json_lines(spark, exported), output).table
