@@ -122,7 +122,9 @@ COMMANDS = {
     "search-articles": Command(
         articles.write_search,
         responses=table("search_responses"),
-        term=Option("--term", "default: %(default)s", default=articles.DEFAULT_TERM, metavar="TEXT"),
+        term=Option(
+            "--term", "default: %(default)s", default=articles.DEFAULT_TERM, metavar="TEXT"
+        ),
         first_day=_search_day("--first-day", articles.DEFAULT_FIRST_DAY),
         last_day=_search_day("--last-day", articles.DEFAULT_LAST_DAY),
     ),

@@ -10,17 +10,17 @@ import logging
 import math
 from dataclasses import dataclass
 from functools import cached_property
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.measures import POLARITIES, or_zero, total
 from moodwire.functions.text import words
-from moodwire.operators.columns import with_computed
 from moodwire.operators.joins import lookup_join
 from moodwire.operators.scoring import explode_words
 from moodwire.operators.word_table import WordTable
-from moodwire.sources.tables import Tables
+from moodwire.sources.tables import Tables, small_table
 from moodwire.storage.outputs import publish
 from moodwire.storage.scratch import checkpoint, checkpoint_measuring, scratch_folder
 
@@ -83,13 +83,8 @@ class NaiveBayes:
 
     def save(self, folder: str) -> None:
         """Write the tables ``labels`` and ``parameters``."""
-        spark = self.parameters.sparkSession
-        labels = [
-            F.struct(F.lit(name).cast("string"), F.lit(self.n_posts.get(name, 0)).cast("bigint"))
-            for name in (*POLARITIES, None)
-        ]
-        rows = spark.tvf.inline(F.array(*labels)).toDF("polarity", "n_posts")
-        publish(rows, folder, "labels")
+        labels = small_table(self.parameters.sparkSession, self.n_posts.items(), LABELS_SCHEMA)
+        publish(labels, folder, "labels")
         publish(self.parameters, folder, "parameters")
 
     def classify(self, posts: DataFrame) -> DataFrame:
@@ -98,14 +93,10 @@ class NaiveBayes:
         Both are null if the model has seen no labelled post.
         """
         priors = _log_priors(self.n_posts)
-        weights = F.aggregate(
-            F.array_compact("_likelihoods"),
-            F.lit([priors.get(name) for name in POLARITIES]).cast("array<double>"),
-            lambda so_far, word: F.array(*(so_far[k] + word[k] for k in range(len(POLARITIES)))),
-        )
-        looked_up = self._likelihoods.look_up(posts, words("text"), "_likelihoods")
-        weighed = with_computed(looked_up, "_weights", weights)
-        return weighed.select(*posts.columns, *_verdict(F.col("_weights")))
+        terms = {f"_{name}": itemgetter(k) for k, name in enumerate(POLARITIES)}
+        summed = self._likelihoods.sum_up(posts, words("text"), terms, "double")
+        weights = [F.col(f"_{name}") + F.lit(priors.get(name)) for name in POLARITIES]
+        return summed.select(*posts.columns, *_verdict(weights))
 
     @cached_property
     def _likelihoods(self) -> WordTable:
@@ -142,16 +133,13 @@ def cross_validate(labeled: DataFrame) -> DataFrame:
             *(total(f"log_uses_{p}").alias(f"log_uses_{p}") for p in POLARITIES),
         )
     )
-    weights = F.array(
-        *(
-            F.col(f"log_prior_{p}") + F.col(f"log_uses_{p}") - F.col("n_seen") * F.col(f"log_all_{p}")
-            for p in POLARITIES
-        )
-    )
-    predicted, _ = _verdict(F.col("weights"))
+    weights = [
+        F.col(f"log_prior_{p}") + F.col(f"log_uses_{p}") - F.col("n_seen") * F.col(f"log_all_{p}")
+        for p in POLARITIES
+    ]
+    predicted, _ = _verdict(weights)
     return (
         lookup_join(tested, checkpoint(_fold_constants(examples, uses)), ["fold"])
-        .withColumn("weights", weights)
         .groupBy("fold")
         .agg(
             F.count("*").alias("n_tested"),
@@ -172,7 +160,7 @@ def _fold_constants(examples: DataFrame, uses: DataFrame) -> DataFrame:
     all_folds = Window.partitionBy()
     n_posts = {p: _of_others(f"posts_{p}", all_folds) for p in POLARITIES}
     smoothed = {p: F.when(n > 0, n + 1) for p, n in n_posts.items()}
-    all_posts = sum(map(or_zero, smoothed.values()))
+    all_posts = F.nullifzero(sum(map(or_zero, smoothed.values())))
     n_words = F.sum("words_first").over(all_folds) - F.col("words_only_here")
     all_uses = {p: _of_others(f"own_{p}", all_folds) + n_words for p in POLARITIES}
     return (
@@ -180,7 +168,7 @@ def _fold_constants(examples: DataFrame, uses: DataFrame) -> DataFrame:
         .fillna(0)
         .select(
             "fold",
-            *(F.log(F.try_divide(smoothed[p], all_posts)).alias(f"log_prior_{p}") for p in POLARITIES),
+            *(F.log(smoothed[p] / all_posts).alias(f"log_prior_{p}") for p in POLARITIES),
             *(or_zero(F.log(all_uses[p])).alias(f"log_all_{p}") for p in POLARITIES),
         )
     )
@@ -199,10 +187,9 @@ def _log_priors(n_posts: dict[str | None, int]) -> dict[str, float]:
     return {name: math.log(n / sum(smoothed.values())) for name, n in smoothed.items()}
 
 
-def _verdict(log_weights: Column) -> tuple[Column, Column]:
+def _verdict(log_weights: list[Column]) -> tuple[Column, Column]:
     """``predicted`` and ``probability`` from a log weight per polarity, null for an unseen one."""
-    greatest = F.array_max(log_weights)
-    behind = [log_weights[k] - greatest for k in range(len(POLARITIES))]
+    behind = [weight - F.greatest(*log_weights) for weight in log_weights]
     winner = F.coalesce(*(F.when(b >= -TIE_MARGIN, name) for b, name in zip(behind, POLARITIES)))
     probability = F.try_divide(F.lit(1.0), sum(or_zero(F.exp(b)) for b in behind))
     return winner.alias("predicted"), probability.alias("probability")

@@ -16,7 +16,8 @@ def models_of(training: str) -> str:
         FROM (SELECT model, polarity, unnest({words()}) AS word FROM training) GROUP BY ALL),
     parameters AS (
         SELECT model, polarity, word, coalesce(n, 0) AS n_uses,
-            ln((n_uses + 1) / sum(n_uses + 1) OVER (PARTITION BY model, polarity)) AS log_likelihood,
+            ln((n_uses + 1) / sum(n_uses + 1) OVER (PARTITION BY model, polarity))
+                AS log_likelihood,
             log_prior
         FROM priors JOIN (SELECT DISTINCT model, word FROM uses) USING (model)
         LEFT JOIN uses USING (model, polarity, word))"""
@@ -33,7 +34,8 @@ def verdicts_on(tested: str) -> str:
         FROM (SELECT row_no, model, unnest({words()}) AS word FROM tested)
         JOIN parameters USING (model, word)),
     weights AS (
-        SELECT row_no, polarity, exp(sum(term) - max(sum(term)) OVER (PARTITION BY row_no)) AS weight
+        SELECT row_no, polarity,
+            exp(sum(term) - max(sum(term)) OVER (PARTITION BY row_no)) AS weight
         FROM terms GROUP BY row_no, polarity),
     verdicts AS (
         SELECT * FROM tested LEFT JOIN (
@@ -47,7 +49,8 @@ ONE_MODEL = models_of(f"(SELECT *, 0 AS model FROM {EXAMPLES})")
 NAIVE_BAYES_TRAIN = f"WITH {ONE_MODEL} SELECT * EXCLUDE (model) FROM parameters"
 
 OTHER_FOLDS = f"""(
-    SELECT * FROM {EXAMPLES} JOIN (SELECT DISTINCT fold AS model FROM {EXAMPLES}) ON model <> fold)"""
+    SELECT * FROM {EXAMPLES}
+    JOIN (SELECT DISTINCT fold AS model FROM {EXAMPLES}) ON model <> fold)"""
 
 NAIVE_BAYES_ACCURACY = f"""
 WITH {models_of(OTHER_FOLDS)}, {verdicts_on(f"(SELECT *, fold AS model FROM {EXAMPLES})")}

@@ -15,7 +15,7 @@ from moodwire.operators import posts
 from moodwire.operators.mentions import WatchList
 from moodwire.operators.scoring import Lexicon
 from moodwire.plans.company_posts import company_days
-from moodwire.sources.tables import Tables
+from moodwire.sources.tables import Tables, small_table
 from moodwire.storage.scratch import checkpoint, checkpoint_measuring
 
 ODDS_SCHEMA = "term string, coefficient double, n_posts bigint"
@@ -27,14 +27,9 @@ def retweet_odds(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
     The penalty is half the sum of the squared coefficients, the intercept excepted. There is no
     model, and so no row, unless both outcomes occur.
     """
-    latest = posts.last_versions(
-        lexicon.score(statuses),
-        "retweet_count",
-        "author.followers_count",
-        "passion",
-        "sentiment",
-        (F.size(posts.hashtags()) > 0).alias("is_tagged"),
-    )
+    is_tagged = (F.size(posts.hashtags()) > 0).alias("is_tagged")
+    versions = posts.versions(statuses, "retweet_count", "author.followers_count", is_tagged)
+    latest = posts.last_versions(lexicon.score(versions))
     terms = {
         "followers": F.log1p("followers_count"),
         "passion": F.log1p("passion"),
@@ -58,7 +53,7 @@ def retweet_odds(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
         ).fit(VectorAssembler(inputCols=list(terms), outputCol="features").transform(examples))
         coefficients = {"intercept": model.intercept, **dict(zip(terms, model.coefficients))}
     rows = [(term, float(value), n_posts) for term, value in coefficients.items()]
-    return statuses.sparkSession.createDataFrame(rows, ODDS_SCHEMA)
+    return small_table(statuses.sparkSession, rows, ODDS_SCHEMA)
 
 
 def forecast_mood(days: DataFrame) -> DataFrame:

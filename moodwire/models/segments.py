@@ -27,7 +27,7 @@ def segment_authors(statuses: DataFrame, lexicon: Lexicon, k: int = N_SEGMENTS)
     Segments are numbered from the most negative to the most positive.
     """
     authors = checkpoint(
-        posts.first_versions(lexicon.score(statuses), "author_id", "sentiment")
+        posts.first_versions(lexicon.score(posts.versions(statuses, "author_id")))
         .groupBy("author_id")
         .agg(
             F.count("*").alias("n_posts"),

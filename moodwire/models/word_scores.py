@@ -6,28 +6,26 @@ nor the vocabulary has to fit on one machine.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodwire.functions.measures import POLARITIES, or_zero, total
+from moodwire.functions.measures import POLARITIES
 from moodwire.functions.text import words
 from moodwire.models.naive_bayes import is_labelled
+from moodwire.models.ridge import fit_word_weights
 from moodwire.operators import posts
 from moodwire.operators.columns import with_computed
-from moodwire.operators.joins import Join, lookup_join, repeated_lookup
+from moodwire.operators.joins import repeated_lookup
 from moodwire.operators.scoring import Lexicon, explode_words, last_entries
 from moodwire.sources.tables import Tables
 from moodwire.storage.outputs import publish
-from moodwire.storage.scratch import checkpoint, checkpoint_measuring, scratch_folder
+from moodwire.storage.scratch import checkpoint, scratch_folder
 
 PROPAGATION_STEPS = 5
 
 MIN_POSTS = 5
 PENALTY = 10.0
 TOLERANCE = 0.005
-MAX_SOLVER_STEPS = 1_000
 
 
 def propagate(statuses: DataFrame, lexicon: Lexicon, steps: int = PROPAGATION_STEPS) -> DataFrame:
@@ -36,7 +34,7 @@ def propagate(statuses: DataFrame, lexicon: Lexicon, steps: int = PROPAGATION_ST
     In each step every post takes the mean value of its distinct words, and then every unlisted
     word, starting from 0, the mean value of its posts. Listed words keep their score.
     """
-    texts = posts.first_versions(statuses, "text")
+    texts = posts.first_versions(posts.versions(statuses))
     worded = with_computed(texts, "words", F.array_distinct(words("text")))
     listed_sum = F.aggregate(F.array_compact("scores"), F.lit(0.0), lambda a, b: a + b)
     unlisted = F.filter("words", lambda _word, position: F.get("scores", position).isNull())
@@ -66,65 +64,9 @@ def learn_weights(labeled: DataFrame, min_posts: int = MIN_POSTS) -> DataFrame:
     """
     target = F.array_position(F.lit(list(POLARITIES)), F.col("polarity")) - 2
     examples = labeled.where(is_labelled()).withColumn("target", target).repartition("post_id")
-    cells = explode_words(examples, ["post_id", "target"]).groupBy("post_id", "target", "word").count()
-    count = F.col("count")
-    vocabulary = checkpoint(
-        cells.groupBy("word")
-        .agg(
-            F.count("*").alias("n_posts"),
-            (F.sum(count * count) + PENALTY).alias("diagonal"),
-            F.sum(count * F.col("target")).cast("double").alias("residual"),
-        )
-        .where(F.col("n_posts") >= min_posts)
-    )
-    cells = lookup_join(cells.drop("target"), vocabulary, ["word"], "left_semi")
-    with repeated_lookup(cells, vocabulary, ["word"]) as join:
-        return _solve(vocabulary, join).select("word", "n_posts", "weight")
-
-
-def _solve(vocabulary: DataFrame, join: Join) -> DataFrame:
-    """Solve (X'X + PENALTY) weight = X'y by conjugate gradients, scaled by the diagonal.
-
-    No eigenvalue lies below the penalty, so no weight is further from the solution than the
-    length of the residual divided by the penalty.
-    """
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    diagonal = F.col("diagonal")
-    state = vocabulary.withColumns({"weight": F.lit(0.0), "direction": residual / diagonal})
-    for _ in range(MAX_SOLVER_STEPS):
-        state, dot = checkpoint_measuring(
-            _with_image(state, join),
-            error=total(residual * residual),
-            rr=total(residual * residual / diagonal),
-            ri=total(residual * image / diagonal),
-            ii=total(image * image / diagonal),
-            di=total(direction * image),
-        )
-        if math.sqrt(dot["error"]) <= TOLERANCE * PENALTY:
-            return state
-        # The next residual's length follows from these products, which saves a pass over it.
-        step = dot["rr"] / dot["di"]
-        momentum = (dot["rr"] - 2 * step * dot["ri"] + step**2 * dot["ii"]) / dot["rr"]
-        state = (
-            state.withColumn("weight", F.col("weight") + step * direction)
-            .withColumn("residual", residual - step * image)
-            .withColumn("direction", residual / diagonal + momentum * direction)
-            .drop("image")
-        )
-    raise ArithmeticError(f"the word weights did not converge in {MAX_SOLVER_STEPS} steps")
-
-
-def _with_image(state: DataFrame, join: Join) -> DataFrame:
-    """Add ``image``, which is (X'X + PENALTY) times ``direction``."""
-    prediction = F.sum(F.col("count") * F.col("direction")).over(Window.partitionBy("post_id"))
-    products = (
-        join(state.select("word", "direction"))
-        .withColumn("prediction", prediction)
-        .groupBy("word")
-        .agg(F.sum(F.col("count") * F.col("prediction")).alias("image"))
-    )
-    image = or_zero("image") + PENALTY * F.col("direction")
-    return state.join(products, "word").withColumn("image", image)
+    post = ["post_id", "target"]
+    cells = explode_words(examples, post).groupBy(*post, "word").count()
+    return fit_word_weights(cells, min_posts, PENALTY, TOLERANCE)
 
 
 def write_learned_list(labeled: DataFrame, entries: DataFrame, output: str) -> DataFrame:

@@ -55,7 +55,8 @@ def learn_vectors(texts: DataFrame) -> DataFrame:
         return profiles.select("word", vector_to_array(F.col("profile")).alias("vector"))
     centring = StandardScaler(withMean=True, withStd=False, inputCol="profile", outputCol="centred")
     centred = centring.fit(profiles).transform(profiles)
-    reduced = PCA(k=DIMENSIONS, inputCol="centred", outputCol="vector").fit(centred).transform(centred)
+    components = PCA(k=DIMENSIONS, inputCol="centred", outputCol="vector").fit(centred)
+    reduced = components.transform(centred)
     return checkpoint(reduced.select("word", vector_to_array(F.col("vector")).alias("vector")))
 
 
@@ -81,7 +82,7 @@ def _count_contexts(texts: DataFrame) -> DataFrame:
 
 
 def similar_unlisted(vectors: DataFrame, entries: DataFrame, k: int = N_SIMILAR) -> DataFrame:
-    """For each listed word that has a vector, its ``score`` and the ``k`` nearest unlisted words."""
+    """For each listed word with a vector, its ``score`` and the ``k`` nearest unlisted words."""
     listed = last_entries(entries).select("word", "score")
     found = nearest(vectors.join(listed, "word"), vectors.join(listed, "word", "left_anti"), k)
     return found.join(listed, "word").select("word", "score", "rank_no", "neighbour", "similarity")

@@ -13,12 +13,13 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     a score could run a dozen times per row. It never moves a filter below the generator that
     produces a column, and a generator of one element leaves the rows as they are.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    computed = rows.withColumn("_value", value)
+    return computed.select("*", F.explode(F.array("_value")).alias(name)).drop("_value")
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """As :func:`with_computed`, adding each field of a struct as a column."""
-    return rows.select("*", F.inline(F.array(record)))
+    return rows.withColumn("_value", record).select("*", F.inline(F.array("_value"))).drop("_value")
 
 
 def value_range(rows: DataFrame, name: str) -> tuple[Column, Column]:
@@ -27,4 +28,6 @@ def value_range(rows: DataFrame, name: str) -> tuple[Column, Column]:
     is_time = dict(rows.dtypes)[name] == "timestamp"
     plain = F.unix_micros(name) if is_time else F.col(name)
     least, greatest = map(F.lit, rows.agg(F.min(plain), F.max(plain)).first())
-    return (F.timestamp_micros(least), F.timestamp_micros(greatest)) if is_time else (least, greatest)
+    if is_time:
+        return F.timestamp_micros(least), F.timestamp_micros(greatest)
+    return least, greatest

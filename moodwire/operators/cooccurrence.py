@@ -68,7 +68,7 @@ def _is_link(rule: LinkRule, shared: Column) -> Column:
 
 
 def _profile_items(members: DataFrame, rule: LinkRule) -> DataFrame:
-    """Per item: its ``n`` baskets, their ``signature``, and the ``sat_out`` from width ``cutoff`` up."""
+    """Per item: ``n`` baskets, their ``signature``, and those ``sat_out`` from ``cutoff`` up."""
     hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "basket") for seed in range(2)}
     by_width = members.groupBy("item", "width").agg(
         F.sum("weight").alias("weight"), *(F.bit_xor(h).alias(name) for name, h in hashes.items())
@@ -90,7 +90,7 @@ def _profile_items(members: DataFrame, rule: LinkRule) -> DataFrame:
 
 
 def _candidates(members: DataFrame, rule: LinkRule) -> DataFrame:
-    """Pairs that may be linked, and the baskets they share below the lower cutoff, that of ``a``."""
+    """Pairs that may be linked, and the baskets they share below the lower cutoff, ``a``'s."""
     active = members.where(F.col("width") < F.col("cutoff"))
     order = F.struct("cutoff", "item")
     left = active.select("basket", order.alias("a"), F.col("n").alias("n_a"), "sat_out", "weight")

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms as joins. Each step is checkpointed, and only scalars are collected."""
+"""Iterative graph algorithms as joins. Each step is checkpointed and only scalars are collected."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.measures import or_zero, total
-from moodwire.operators.joins import lookup_join, repeated_lookup
+from moodwire.operators.joins import Join, join_for, lookup_join, repeated_lookup
 from moodwire.storage.scratch import checkpoint, checkpoint_measuring
 
 
 def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
-    """``node``, ``weight_in`` and ``rank`` of every end of the links (``src``, ``dst``, ``weight``).
+    """``node``, ``weight_in`` and ``rank`` of each end of the links (``src``, ``dst``, ``weight``).
 
     Ranks start equal and always sum to 1. In each step a node passes the ``damping`` share of its
     rank along its links by weight; whatever is not passed on is shared out evenly.
@@ -58,6 +58,7 @@ def forest_roots(children: DataFrame) -> DataFrame:
             F.lit(False).alias("arrived"),
         )
     )
+    join = join_for(climbing)
     arrived: list[DataFrame] = []
     while True:
         known = reduce(DataFrame.unionByName, arrived, climbing).select(
@@ -66,7 +67,7 @@ def forest_roots(children: DataFrame) -> DataFrame:
             F.col("depth").alias("next_depth"),
             F.col("arrived").alias("next_arrived"),
         )
-        jumped = lookup_join(climbing, known, ["root"], "left").select(
+        jumped = join(climbing, known, ["root"], "left").select(
             "node",
             F.coalesce("next_root", "root").alias("root"),
             (F.col("depth") + or_zero("next_depth")).alias("depth"),
@@ -86,20 +87,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of itself and its neighbours hashes lowest, which shrinks the graph by a constant factor per
     step whatever its shape.
     """
-    renamings: list[DataFrame] = []
     edges = checkpoint(edges.select("a", "b"))
+    renamings = [checkpoint(_lowest_neighbours(edges, seed=0))]
+    join = join_for(renamings[0])
     while True:
-        renaming = checkpoint(_lowest_neighbours(edges, seed=len(renamings)))
-        renamings.append(renaming)
         for end in ("a", "b"):
-            edges = _renamed(edges, end, renaming)
+            edges = _renamed(edges, end, renamings[-1], join)
         remaining = edges.where(F.col("a") != F.col("b")).distinct()
         edges, seen = checkpoint_measuring(remaining, n=F.count("a"))
         if not seen["n"]:
             break
+        renamings.append(checkpoint(_lowest_neighbours(edges, seed=len(renamings))))
     components = renamings.pop()
     for renaming in reversed(renamings):
-        components = checkpoint(_renamed(renaming, "component", components))
+        components = checkpoint(_renamed(renaming, "component", components, join))
     return components
 
 
@@ -113,7 +114,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("low")["name"].alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, renaming: DataFrame, join: Join) -> DataFrame:
     names = renaming.select(F.col("node").alias(column), F.col("component").alias("_name"))
-    joined = lookup_join(rows, names, [column], "left")
+    joined = join(rows, names, [column], "left")
     return joined.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)

@@ -20,7 +20,8 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 SIGHTINGS_OF_A_HOT_KEY = 50
 
-Join = Callable[[DataFrame], DataFrame]
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+Lookup = Callable[[DataFrame], DataFrame]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -30,13 +31,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(total(row_bytes)).first()[0] <= limit
 
 
+def join_for(table: DataFrame) -> Join:
+    """The join for tables no larger than this one: a broadcast if it fits, else a salted join."""
+    return _broadcast_join if fits_broadcast(table) else salted_join
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join by broadcast if ``table`` is measured to be small, otherwise by :func:`salted_join`."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    """Measure ``table`` and join it in the way that suits its size."""
+    return join_for(table)(rows, table, on, how)
 
 
 def salted_join(
@@ -58,7 +62,7 @@ def salted_join(
 @contextmanager
 def repeated_lookup(
     rows: DataFrame, like: DataFrame, on: Sequence[str], how: str = "inner"
-) -> Iterator[Join]:
+) -> Iterator[Lookup]:
     """A function that joins ``rows`` to one table after another, none larger than ``like``.
 
     The way of joining is chosen once. ``rows`` stay cached where the join needs them, so each
@@ -66,7 +70,7 @@ def repeated_lookup(
     """
     if fits_broadcast(like):
         with cached(rows):
-            yield lambda table: rows.join(F.broadcast(table), list(on), how)
+            yield lambda table: _broadcast_join(rows, table, on, how)
     else:
         salts = _salts_per_key(rows, on, hot_keys(rows, on))
         placed = _salted(rows, salts).repartition(*on, "_salt").sortWithinPartitions(*on, "_salt")
@@ -87,6 +91,10 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     return [key for key, _ in hottest.take(MAX_HOT_KEYS)]
 
 
+def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    return rows.join(F.broadcast(table), list(on), how)
+
+
 def _salts_per_key(rows: DataFrame, on: Sequence[str], hot: list[int]) -> Column:
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return F.when(F.xxhash64(*on).isin(hot), n_partitions).otherwise(1)

@@ -39,7 +39,8 @@ def _best_per_task(queries: DataFrame, candidates: DataFrame, k: int) -> DataFra
         return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
 
     block = queries.select("word", "vector").toArrow()
-    shared = queries.sparkSession.sparkContext.broadcast((block["word"].to_numpy(), unit_rows(block)))
+    context = queries.sparkSession.sparkContext
+    shared = context.broadcast((block["word"].to_numpy(), unit_rows(block)))
     step = max(1, SIMILARITIES_IN_MEMORY // max(1, block.num_rows))
 
     def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

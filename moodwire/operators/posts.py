@@ -6,8 +6,6 @@ is a status that is no retweet, and a *clean* post also has a place, a text and
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,7 +85,7 @@ def hashtags() -> Column:
 def flatten(statuses: DataFrame) -> DataFrame:
     """The ten flat post fields of each status that has a place.
 
-    ``country_code`` holds the country's name here, whereas posts from a JSON archive carry its code.
+    ``country_code`` holds the country's name here; posts from a JSON archive carry its code.
     """
     return statuses.where(is_placed()).select(
         post_id(),
@@ -112,19 +110,29 @@ def originals(statuses: DataFrame) -> DataFrame:
     return statuses.where(is_original())
 
 
-def first_versions(statuses: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each post once, as first delivered: ``status_id``, ``received_at`` and the given columns."""
-    return _one_version(earliest, statuses, columns)
+def texts(statuses: DataFrame, *columns: Column | str) -> DataFrame:
+    """The given columns and the ``text`` of every delivered post.
+
+    Nested fields are best picked here, before scoring, where Spark can still prune them.
+    """
+    return originals(statuses).select(*columns, "text")
+
+
+def versions(statuses: DataFrame, *columns: Column | str) -> DataFrame:
+    """The given columns and the ``text`` of every delivery, ready to choose one per post.
+
+    Whether a status is a retweet depends on the chosen delivery, so retweets only lose their text
+    here. Scoring before choosing means that scores are shuffled instead of texts.
+    """
+    text = F.when(is_original(), F.col("text")).alias("text")
+    return statuses.select("status_id", "received_at", *columns, text, is_original().alias("_post"))
 
 
-def last_versions(statuses: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each post once, as last delivered: ``status_id``, ``received_at`` and the given columns."""
-    return _one_version(latest, statuses, columns)
+def first_versions(all_versions: DataFrame) -> DataFrame:
+    """Each post among some :func:`versions` once, as it was first delivered."""
+    return earliest(all_versions, ["status_id"], "received_at").where("_post").drop("_post")
 
 
-def _one_version(
-    pick: Callable[..., DataFrame], statuses: DataFrame, columns: tuple[Column | str, ...]
-) -> DataFrame:
-    # Whether a status is a retweet is decided by the chosen delivery, so the filter comes last.
-    narrow = statuses.select("status_id", "received_at", is_original().alias("_original"), *columns)
-    return pick(narrow, ["status_id"], "received_at").where("_original").drop("_original")
+def last_versions(all_versions: DataFrame) -> DataFrame:
+    """Each post among some :func:`versions` once, as it was last delivered."""
+    return latest(all_versions, ["status_id"], "received_at").where("_post").drop("_post")

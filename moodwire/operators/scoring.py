@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import words
-from moodwire.operators.columns import with_fields
 from moodwire.operators.joins import lookup_join, salted_join
 from moodwire.operators.word_table import WordTable
 
@@ -45,19 +44,8 @@ class Lexicon(WordTable):
 
     def score_words(self, rows: DataFrame, row_words: Column) -> DataFrame:
         """As :meth:`score`, for text that is already cut into words."""
-        zero = F.lit(0).cast("bigint")
-        sums = F.aggregate(
-            F.array_compact("_scores"),
-            _sums(zero, zero, zero),
-            lambda so_far, score: _sums(
-                so_far.sentiment + score, so_far.passion + F.abs(score), so_far.n_hits + 1
-            ),
-        )
-        return with_fields(self.look_up(rows, row_words, "_scores"), sums).drop("_scores")
-
-
-def _sums(sentiment: Column, passion: Column, n_hits: Column) -> Column:
-    return F.struct(sentiment.alias("sentiment"), passion.alias("passion"), n_hits.alias("n_hits"))
+        terms = {"sentiment": lambda score: score, "passion": F.abs, "n_hits": lambda _: F.lit(1)}
+        return self.sum_up(rows, row_words, terms, "bigint")
 
 
 def has_hit() -> Column:
@@ -73,7 +61,7 @@ def matched_totals(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 def score_matched(
     rows: DataFrame, lexicon: Lexicon, keys: Sequence[str], text: str = "text"
 ) -> DataFrame:
-    """Give each row the combined ``sentiment`` of all rows with its key; drop keys without a hit."""
+    """Give each row the summed ``sentiment`` of all rows with its key; drop keys without a hit."""
     return salted_join(rows, matched_totals(lexicon.score(rows, text), keys), keys)
 
 

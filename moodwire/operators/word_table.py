@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import zlib
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodwire.operators.joins import lookup_join
+from moodwire.operators.columns import with_fields
+from moodwire.operators.joins import join_for
 from moodwire.storage.scratch import checkpoint
 
 INLINE_LIMIT_SETTING = "spark.moodwire.maxInlineWords"
 DEFAULT_INLINE_LIMIT = 30_000
-MAX_INLINE_ENTRY_BYTES = 1024
+MAX_INLINE_ENTRY_BYTES = 512
 
 
 class WordTable:
@@ -25,54 +26,64 @@ class WordTable:
 
     def __init__(self, entries: DataFrame):
         self.entries = entries.select("word", "value")
-        self._buckets = _inline_buckets(self.entries)
+        self._value_of = _inline_lookup(self.entries)
+        if self._value_of is None:
+            self.entries = checkpoint(self.entries)
+            self._join = join_for(self.entries)
 
     def look_up(self, rows: DataFrame, words: Column, into: str) -> DataFrame:
         """Add the array ``into``: the value of each of the row's words, null for unlisted ones."""
-        if self._buckets is None:
-            return self._look_up_by_join(rows, words, into)
-        value_type = self.entries.schema["value"].dataType
-        buckets = F.from_json(
-            F.lit(f"[{','.join(self._buckets)}]"),
-            T.ArrayType(T.MapType(T.StringType(), value_type)),
-        )
-
-        def value_of(word: Column) -> Column:
-            bucket_no = (F.crc32(word.cast("binary")) % len(self._buckets)).cast("int")
-            return F.get(buckets, bucket_no)[word]
-
-        return rows.withColumn(into, F.transform(words, value_of))
-
-    def _look_up_by_join(self, rows: DataFrame, words: Column, into: str) -> DataFrame:
+        if self._value_of:
+            return rows.withColumn(into, F.transform(words, self._value_of))
+        in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
+        found = self._joined(rows, words, "left", in_order.alias(into))
+        return found.withColumn(into, F.coalesce(into, F.array()))
+
+    def sum_up(
+        self,
+        rows: DataFrame,
+        words: Column,
+        terms: Mapping[str, Callable[[Column], Column]],
+        sum_type: str,
+    ) -> DataFrame:
+        """Add a column per term: its sum over the values of the row's listed words, or 0."""
+        if not self._value_of:
+            sums = (F.sum(term(F.col("value"))).alias(name) for name, term in terms.items())
+            return self._joined(rows, words, "inner", *sums).fillna(0, list(terms))
+
+        def add(so_far: Column, value: Column) -> Column:
+            return F.struct(*((so_far[name] + terms[name](value)).alias(name) for name in terms))
+
+        zeros = F.struct(*(F.lit(0).cast(sum_type).alias(name) for name in terms))
+        values = F.array_compact(F.transform(words, self._value_of))
+        return with_fields(rows, F.aggregate(values, zeros, add))
+
+    def _joined(self, rows: DataFrame, words: Column, how: str, *aggregates: Column) -> DataFrame:
         # The checkpoint fixes the row numbers, which could otherwise change when a task is retried.
         numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
         tokens = numbered.select("_row", F.posexplode(words).alias("position", "word"))
-        found = F.array_sort(F.collect_list(F.struct("position", "value")))
-        values = (
-            lookup_join(tokens, self.entries, ["word"], "left")
-            .groupBy("_row")
-            .agg(found["value"].alias(into))
-        )
-        return (
-            numbered.join(values, "_row", "left")
-            .withColumn(into, F.coalesce(into, F.array()))
-            .drop("_row")
-        )
-
-
-def _inline_buckets(entries: DataFrame) -> list[str] | None:
-    """The entries as JSON objects, bucketed by CRC-32 of the word; None if too many or too long.
-
-    Spark searches a map from one end to the other, so one map of thousands of words is slow
-    where thousands of maps of about one word are not.
+        found = self._join(tokens, self.entries, ["word"], how).groupBy("_row").agg(*aggregates)
+        return numbered.join(found, "_row", "left").drop("_row")
+
+
+def _inline_lookup(entries: DataFrame) -> Callable[[Column], Column] | None:
+    """An expression for a word's value, or None if the entries are too many or too long.
+
+    Spark searches a map from one end to the other, so the constant is not one map of thousands of
+    words but an array of tiny maps, indexed by the word's hash.
     """
     limit = int(entries.sparkSession.conf.get(INLINE_LIMIT_SETTING, str(DEFAULT_INLINE_LIMIT)))
     entry = F.to_json(F.create_map("word", "value"))
-    short = F.when(F.octet_length(entry) <= MAX_INLINE_ENTRY_BYTES, F.struct("word", entry))
-    found = [row[0] for row in entries.select(short).take(limit + 1)]
-    if len(found) > limit or None in found:
+    if_short = F.when(F.octet_length(entry) <= MAX_INLINE_ENTRY_BYTES, entry)
+    found = entries.select(F.hash("word"), if_short).take(limit + 1)
+    if len(found) > limit or any(as_json is None for _, as_json in found):
         return None
-    buckets: list[list[str]] = [[] for _ in range(len(found) + 1)]
-    for word, as_json in found:
-        buckets[zlib.crc32(word.encode()) % len(buckets)].append(as_json[1:-1])
-    return [f"{{{','.join(members)}}}" if members else "null" for members in buckets]
+
+    mask = 2 ** len(found).bit_length() - 1
+    members: list[list[str]] = [[] for _ in range(mask + 1)]
+    for word_hash, as_json in found:
+        members[word_hash & mask].append(as_json[1:-1])
+    maps = ",".join("{" + ",".join(pairs) + "}" if pairs else "null" for pairs in members)
+    map_type = T.MapType(T.StringType(), entries.schema["value"].dataType)
+    buckets = F.from_json(F.lit(f"[{maps}]"), T.ArrayType(map_type))
+    return lambda word: F.get(buckets, F.hash(word).bitwiseAND(mask))[word]

@@ -1,4 +1,4 @@
-"""Reports on each company's news. A story counts every time it is fetched, unless said otherwise."""
+"""Reports on each company's news. Unless said otherwise, a story counts each time it is fetched."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ TOP_WORDS = 10
 
 
 def daily_trend(news: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each company's news sentiment per day, without gaps, with a weekly mean and a running total."""
+    """Each company's daily news sentiment, without gaps, with a weekly mean and a running total."""
     days = (
         lexicon.score(news, "description")
         .groupBy("company", utc_day("fetched_at").alias("day"))

@@ -48,7 +48,8 @@ used AS (
         sum(score)::BIGINT AS contribution
     FROM tokens JOIN weights USING (word) GROUP BY ALL)
 SELECT company,
-    (row_number() OVER (PARTITION BY company ORDER BY abs(contribution) DESC, word))::INT AS rank_no,
+    (row_number() OVER (
+        PARTITION BY company ORDER BY abs(contribution) DESC, word))::INT AS rank_no,
     word, n_uses, n_news, contribution
 FROM used WHERE contribution <> 0 QUALIFY rank_no <= 10
 """

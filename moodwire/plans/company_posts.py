@@ -39,7 +39,7 @@ def write_company_emotion(
     """Write the emotion of the posts about one watched company or each to ``company_emotion``."""
     if company is not None:
         companies = companies.where(F.col("company") == company)
-    mentions = WatchList(companies).scored_mentions(posts.originals(statuses), lexicon)
+    mentions = WatchList(companies).scored_mentions(posts.texts(statuses), lexicon)
     totals = companies.select("company").join(summarise(mentions, ["company"]), "company", "left")
     return publish(with_means(totals.fillna(0, MEASURES)), output, "company_emotion")
 
@@ -54,7 +54,7 @@ def company_days(
         F.lit(1).alias("n_news"),
         F.col("sentiment").alias("news_sentiment"),
     )
-    from_posts = watched.scored_mentions(posts.originals(statuses), lexicon).select(
+    from_posts = watched.scored_mentions(posts.texts(statuses, "created_at"), lexicon).select(
         "company",
         utc_day("created_at").alias("report_day"),
         F.lit(1).alias("n_posts"),
@@ -86,12 +86,13 @@ def spikes(statuses: DataFrame, watched: WatchList, lexicon: Lexicon) -> DataFra
     A day without posts counts as 0 in the baseline, so days of the first week have no baseline.
     """
     days = (
-        watched.scored_mentions(posts.originals(statuses), lexicon)
+        watched.scored_mentions(posts.texts(statuses, "created_at"), lexicon)
         .groupBy("company", posts.created_day())
         .agg(F.sum("sentiment").alias("sentiment"))
     )
     n = BASELINE_DAYS
-    baseline = Window.partitionBy("company").orderBy(F.unix_date("created_day")).rangeBetween(-n, -1)
+    calendar = Window.partitionBy("company").orderBy(F.unix_date("created_day"))
+    baseline = calendar.rangeBetween(-n, -1)
     # Whole numbers throughout, so that a day exactly on the threshold is never a spike by rounding.
     value = F.col("sentiment").cast("decimal(17)")
     summed, squares = (or_zero(F.sum(term).over(baseline)) for term in (value, value * value))
@@ -113,7 +114,7 @@ def spikes(statuses: DataFrame, watched: WatchList, lexicon: Lexicon) -> DataFra
 
 
 def lag_correlations(days: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
-    """Correlate the news sentiment of :func:`company_days` with the post sentiment some days later."""
+    """Correlate the news sentiment in :func:`company_days` with post sentiment some days later."""
     calendar = Window.partitionBy("company").orderBy(F.unix_date("report_day"))
     post_sum = F.max(F.when(F.col("n_posts") > 0, F.col("post_sentiment")))
     later = [post_sum.over(calendar.rangeBetween(n, n)) for n in range(-max_lag, max_lag + 1)]
@@ -126,7 +127,8 @@ def lag_correlations(days: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
         .where((F.col("n_news") > 0) & y.isNotNull())
         .groupBy("company", (F.col("position") - max_lag).alias("lag_days"))
         .agg(
-            F.count("*").alias("n_days"), F.when(both_vary, F.round(pearson, 6)).alias("correlation")
+            F.count("*").alias("n_days"),
+            F.when(both_vary, F.round(pearson, 6)).alias("correlation"),
         )
         .where(F.col("n_days") >= MIN_PAIRED_DAYS)
     )
@@ -144,8 +146,8 @@ def reactions(
     Posts and news are never paired. Each company's running totals are read off at the three edges
     of the two spans, and the differences are what lies between.
     """
-    tagged = watched.tag_and_score(statuses, lexicon)
-    mentions = per_company(posts.first_versions(tagged, "created_at", "companies", "sentiment"))
+    tagged = watched.tag_and_score(posts.versions(statuses, "created_at"), lexicon)
+    mentions = per_company(posts.first_versions(tagged))
     moments = mentions.groupBy("company", F.col("created_at").alias("at")).agg(
         F.count("*").alias("n"), F.sum("sentiment").alias("sentiment")
     )
@@ -187,16 +189,14 @@ def weigh_by_reach(statuses: DataFrame, watched: WatchList, lexicon: Lexicon) ->
         exact = by.cast("decimal(19)")
         return F.try_divide(F.sum(exact * F.col("sentiment")).cast("double"), F.sum(exact))
 
-    latest = posts.last_versions(
-        watched.tag_and_score(statuses, lexicon),
+    versions = posts.versions(
+        statuses,
         posts.created_day(),
-        "companies",
-        "sentiment",
         weight("author.followers_count").alias("followers"),
         weight("retweet_count").alias("retweets"),
     )
     return (
-        per_company(latest)
+        per_company(posts.last_versions(watched.tag_and_score(versions, lexicon)))
         .groupBy("company", "created_day")
         .agg(
             F.count("*").alias("n_posts"),

@@ -27,7 +27,7 @@ def spread_by_polarity(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
         .agg(F.count("*").alias("n_retweets"), F.sum("followers_count").alias("reach"))
     )
     return (
-        posts.first_versions(lexicon.score(statuses), "sentiment")
+        posts.first_versions(lexicon.score(posts.versions(statuses)))
         .join(spread, "status_id", "left")
         .groupBy(polarity(F.col("sentiment")).alias("polarity"))
         .agg(
@@ -57,9 +57,9 @@ def thread_emotion(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
     A post can only answer one with a lower id, which rules out cycles. If the post it answers
     never arrived, it begins a conversation of its own.
     """
-    columns = ["author_id", F.col("reply_to_status_id").alias("parent"), "sentiment", "passion"]
-    nodes = posts.first_versions(lexicon.score(statuses), *columns).drop("received_at")
-    nodes = checkpoint(nodes.withColumnRenamed("status_id", "node"))
+    versions = posts.versions(statuses, "author_id", F.col("reply_to_status_id").alias("parent"))
+    nodes = posts.first_versions(lexicon.score(versions)).withColumnRenamed("status_id", "node")
+    nodes = checkpoint(nodes.select("node", "parent", "author_id", "sentiment", "passion"))
     answers = nodes.where(F.col("parent") < F.col("node")).select("node", "parent")
     present = nodes.select(F.col("node").alias("parent"))
     replies = forest_roots(salted_join(answers, present, ["parent"], "left_semi"))
@@ -82,7 +82,7 @@ def _retweets(statuses: DataFrame, *columns: str) -> DataFrame:
 
 
 def retweet_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far positive, neutral and negative posts spread through the retweets that scoring drops."""
+    """How far posts of each polarity spread through the retweets that scoring drops."""
     tables = Tables(spark, data_dir)
     return spread_by_polarity(tables["statuses"], Lexicon.last_wins(tables["lexicon"]))
 

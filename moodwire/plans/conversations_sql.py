@@ -18,7 +18,8 @@ WITH RECURSIVE
 retweets AS MATERIALIZED (
     SELECT author_id AS src, retweeted_author_id AS dst,
         1 / count(*) OVER (PARTITION BY author_id) AS share
-    FROM {FIRST_DELIVERIES} WHERE retweeted_status_id IS NOT NULL AND retweeted_author_id <> author_id),
+    FROM {FIRST_DELIVERIES}
+    WHERE retweeted_status_id IS NOT NULL AND retweeted_author_id <> author_id),
 authors AS MATERIALIZED (
     SELECT author_id, count(*) OVER () AS n, author_id NOT IN (SELECT src FROM retweets) AS is_sink,
         (SELECT count(*) FROM retweets WHERE dst = author_id) AS n_retweets
@@ -42,10 +43,13 @@ replies AS MATERIALIZED (
     SELECT status_id, reply_to_status_id AS parent FROM posts
     WHERE reply_to_status_id < status_id AND reply_to_status_id IN (SELECT status_id FROM posts)),
 threads AS (
-    SELECT status_id, status_id AS root_id, 0 AS depth FROM posts ANTI JOIN replies USING (status_id)
+    SELECT status_id, status_id AS root_id, 0 AS depth
+    FROM posts ANTI JOIN replies USING (status_id)
     UNION ALL
-    SELECT replies.status_id, root_id, depth + 1 FROM threads JOIN replies ON parent = threads.status_id)
-SELECT root_id, count(*) AS n_posts, count(DISTINCT author_id) AS n_authors, max(depth) AS max_depth,
+    SELECT replies.status_id, root_id, depth + 1
+    FROM threads JOIN replies ON parent = threads.status_id)
+SELECT root_id, count(*) AS n_posts, count(DISTINCT author_id) AS n_authors,
+    max(depth) AS max_depth,
     max(sentiment) FILTER (depth = 0) AS root_sentiment,
     sum(sentiment)::BIGINT AS sentiment, sum(passion)::BIGINT AS passion
 FROM threads JOIN posts USING (status_id) GROUP BY root_id HAVING count(*) >= 2

@@ -39,7 +39,7 @@ def write_daily_audiences(
     if day is not None:
         statuses = statuses.where(on_day(F.col("created_at"), day))
     sketches = (
-        per_company(watched.tag(statuses))
+        per_company(watched.tag(statuses.select("created_at", "author_id", "text")))
         .groupBy("company", posts.created_day())
         .agg(
             F.count("*").alias("n_posts"),
@@ -59,13 +59,14 @@ def weekly_audiences(daily: DataFrame) -> DataFrame:
 
 def impact_percentiles(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Daily percentiles of ``impact``, a post's sentiment times its author's followers."""
-    followers = F.col("author.followers_count")
+    followers = F.col("followers_count")
+    texts = posts.texts(statuses, posts.created_day(), "author.followers_count")
     shares = [pct / 100 for pct in PERCENTILES]
     impacts = F.percentile_approx(F.col("sentiment") * followers, shares, PERCENTILE_ACCURACY)
     by_pct = F.map_from_arrays(F.lit(list(PERCENTILES)), "impacts")
     return (
-        lexicon.score(posts.originals(statuses).where(followers.isNotNull()))
-        .groupBy(posts.created_day())
+        lexicon.score(texts.where(followers.isNotNull()))
+        .groupBy("created_day")
         .agg(F.count("*").alias("n_posts"), impacts.alias("impacts"))
         .select("created_day", "n_posts", F.explode(by_pct).alias("pct", "impact"))
         .select("created_day", "pct", "n_posts", "impact")
@@ -74,7 +75,7 @@ def impact_percentiles(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def frequent_words(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The words that make up a notable share of positive and of negative posts, in one pass."""
-    worded = with_computed(posts.originals(statuses), "words", words("text")).select("words")
+    worded = with_computed(posts.texts(statuses), "words", words("text")).select("words")
     at_most = F.lit(int(1 / FREQUENT_SHARE * 1.5))
     top = F.call_function("approx_top_k", F.col("word"), at_most, F.lit(WORDS_TRACKED))
     return (

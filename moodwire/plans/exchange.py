@@ -14,7 +14,7 @@ from moodwire.storage.scratch import scratch_folder
 
 
 def import_post_archive(lines: DataFrame, output: str, fail_on_malformed: bool = False) -> Intake:
-    """Write the raw lines that pass strict validation to ``posts``, all others to ``quarantine``."""
+    """Write the raw lines that pass strict validation to ``posts``, others to ``quarantine``."""
     checked = check_posts(lines, fail_on_malformed)
     return publish_checked(checked, output, "posts", ["line_id", *POST_FIELDS], lines.columns)
 

@@ -38,7 +38,7 @@ POST_ARCHIVE_INGEST = f"""
 WITH valid AS (
     SELECT line_id, doc, doc ->> '$.place.place_type' AS kind, doc ->> '$.place.name' AS name,
         doc ->> '$.place.full_name' AS full_name,
-        [{json_string("text", "tag")} FOR tag IN json_extract(doc, '$.entities.hashtags[*]')] AS tags
+        [{json_string("text", "t")} FOR t IN json_extract(doc, '$.entities.hashtags[*]')] AS tags
     FROM ({LINE_OUTCOMES}) WHERE outcome = 'ok')
 SELECT line_id, doc ->> '$.id_str' AS id, doc ->> '$.text' AS text,
     {json_integer("retweet_count")} AS retweet_count,

@@ -42,7 +42,7 @@ def write_news_sentiment(
 
 
 def write_news(fetches: DataFrame, output: str) -> DataFrame:
-    """Write the feeds' entries to ``news``, a folder per company, and bad feeds to ``quarantine``."""
+    """Write feed entries to ``news``, a folder per company, and bad feeds to ``quarantine``."""
     with cached(parse_feeds(fetches)) as feeds:
         publish(unreadable(feeds), output, QUARANTINE)
         news = publish_by(news_records(feeds), output, "news", "company")

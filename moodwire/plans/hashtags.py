@@ -22,16 +22,11 @@ TOP_TRENDING = 10
 USED_TOGETHER = LinkRule(min_shared=2, one_in=10)
 
 
-def scored_tags(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """One scored row per delivered post and ``hashtag`` of it."""
-    tagged = posts.originals(statuses).where(_may_have_tags())
-    return lexicon.score(tagged).withColumn("hashtag", F.explode(posts.hashtags()))
-
-
 def emotion_by_hashtag(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The emotion of the delivered posts under each hashtag, and how many authors use it."""
-    n_authors = F.count_distinct("author_id").alias("n_authors")
-    summaries = summarise(scored_tags(statuses, lexicon), ["hashtag"], n_authors)
+    tagged = posts.texts(statuses.where(_may_have_tags()), "author_id", "entities")
+    tags = lexicon.score(tagged).withColumn("hashtag", F.explode(posts.hashtags()))
+    summaries = summarise(tags, ["hashtag"], F.count_distinct("author_id").alias("n_authors"))
     return with_means(summaries.select("hashtag", "n_authors", *MEASURES))
 
 
@@ -41,7 +36,7 @@ def most_divided(
     k: int = TOP_POLARIZING,
     min_posts: int = MIN_POLARIZING_POSTS,
 ) -> DataFrame:
-    """The ``k`` hashtags with the greatest ``division``: 1 if half is positive and half negative."""
+    """The ``k`` hashtags of greatest ``division``, which is 1 if posts are split half and half."""
     counts = (
         _tagged_posts(statuses, lexicon)
         .select(F.explode("hashtags").alias("hashtag"), "sentiment")
@@ -111,9 +106,10 @@ def _may_have_tags() -> Column:
 
 def _tagged_posts(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``created_day``, ``hashtags`` and ``sentiment`` of each post that has tags, once per post."""
-    scored = lexicon.score(statuses, F.when(posts.is_original() & _may_have_tags(), F.col("text")))
-    columns = [posts.created_day(), posts.hashtags().alias("hashtags"), "sentiment"]
-    return posts.first_versions(scored, *columns).where(F.size("hashtags") > 0)
+    versions = posts.versions(statuses, posts.created_day(), posts.hashtags().alias("hashtags"))
+    is_tagged = F.size("hashtags") > 0
+    scored = lexicon.score(versions, F.when(is_tagged, F.col("text")))
+    return posts.first_versions(scored).where(is_tagged)
 
 
 def hashtag_emotion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ uses AS MATERIALIZED (
     SELECT status_id, sentiment, hashtag, count(*) OVER (PARTITION BY hashtag) AS n
     FROM {POSTED_TAGS}),
 links AS (
-    SELECT one.hashtag AS a, other.hashtag AS b FROM uses AS one JOIN uses AS other USING (status_id)
+    SELECT one.hashtag AS a, other.hashtag AS b
+    FROM uses AS one JOIN uses AS other USING (status_id)
     GROUP BY a, b HAVING count(*) >= 2 AND 10 * count(*) >= max(one.n + other.n) - count(*)),
 reachable AS (
     SELECT hashtag, hashtag AS reached FROM uses

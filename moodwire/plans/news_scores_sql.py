@@ -20,7 +20,8 @@ FROM tokens JOIN lexicon USING (word)
 
 PHRASE_SENTIMENT = f"""
 WITH RECURSIVE
-phrases AS (SELECT {words("word")} AS phrase, arg_max(score, line_no) AS score FROM lexicon GROUP BY 1),
+phrases AS (
+    SELECT {words("word")} AS phrase, arg_max(score, line_no) AS score FROM lexicon GROUP BY 1),
 cut AS (SELECT news_id, {words("description")} AS words FROM news_items),
 places AS (SELECT news_id, words, generate_subscripts(words, 1) AS place FROM cut),
 longest AS MATERIALIZED (

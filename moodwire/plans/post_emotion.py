@@ -21,28 +21,27 @@ TOP_POSTS = 10
 
 def by_language(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The emotion of all delivered posts per author language, also as a printable ``summary``."""
-    summaries = summarise(lexicon.score(posts.originals(statuses)), [posts.author_lang()])
+    summaries = summarise(lexicon.score(posts.texts(statuses, posts.author_lang())), ["lang"])
     return with_means(summaries).withColumn("summary", emotion_label(*map(F.col, MEASURES)))
 
 
 def by_location(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The emotion of fully located posts per city, state and country; ``''`` stands for all."""
     levels = ["country", "state_code", "city"]
-    location = F.struct(posts.country(), *posts.state_and_city())
-    located = with_fields(posts.originals(statuses), location).where(has_location("country"))
-    cities = summarise(lexicon.score(located), levels)
+    location = F.struct(posts.country(), *posts.state_and_city()).alias("location")
+    located = with_fields(posts.texts(statuses, location), F.col("location"))
+    cities = summarise(lexicon.score(located.where(has_location("country"))), levels)
     all_levels = cities.rollup(*levels).agg(*(F.sum(name).alias(name) for name in MEASURES))
     return with_means(all_levels.fillna("", levels))
 
 
 def by_author(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each author's emotion, days of activity and latest known follower count, each post once."""
-    columns = ["author_id", "created_at", "author.followers_count", "sentiment", "passion"]
-    written = posts.first_versions(lexicon.score(statuses), *columns)
+    versions = posts.versions(statuses, "author_id", "created_at", "author.followers_count")
     position = F.struct("created_at", "status_id")
     follower_count = F.max_by("followers_count", F.when(F.isnotnull("followers_count"), position))
     profiles = summarise(
-        written,
+        posts.first_versions(lexicon.score(versions)),
         ["author_id"],
         F.count_distinct(posts.created_day()).alias("n_days"),
         follower_count.alias("follower_count"),
@@ -53,10 +52,10 @@ def by_author(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def histogram_by_country(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """How many of each country's delivered posts have each sentiment, and at most that sentiment."""
+    """The share of each country's delivered posts with each sentiment, and with at most that."""
     counts = (
-        lexicon.score(posts.originals(statuses))
-        .groupBy(posts.country(), "sentiment")
+        lexicon.score(posts.texts(statuses, posts.country()))
+        .groupBy("country", "sentiment")
         .agg(F.count("*").alias("n_posts"))
     )
     country = Window.partitionBy("country")
@@ -72,8 +71,8 @@ def strongest_of_each_day(statuses: DataFrame, lexicon: Lexicon, k: int = TOP_PO
 
     Only numbers are shuffled for the ranking; the winners' texts are looked up afterwards.
     """
-    columns = [posts.created_day(), "author_id", "sentiment", "passion"]
-    passionate = posts.first_versions(lexicon.score(statuses), *columns).where("passion > 0")
+    scored = lexicon.score(posts.versions(statuses, posts.created_day(), "author_id"))
+    passionate = posts.first_versions(scored.drop("text")).where(F.col("passion") > 0)
     top = top_per_group(passionate, ["created_day"], [F.desc("passion"), "status_id"], k)
     delivery = ["status_id", "received_at"]
     return (

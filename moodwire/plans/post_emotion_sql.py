@@ -8,7 +8,8 @@ WITH languages AS (
 SELECT *, concat(
     'Emotion(count=', n_posts,
     ', passionScore=', ((20000 * passion + n_posts) // (2 * n_posts)) * 0.0001,
-    ', sentimentScore=', ((20000 * sentiment + sign(sentiment) * n_posts) // (2 * n_posts)) * 0.0001,
+    ', sentimentScore=',
+    ((20000 * sentiment + sign(sentiment) * n_posts) // (2 * n_posts)) * 0.0001,
     ')') AS summary
 FROM languages
 """

@@ -20,6 +20,7 @@ from moodwire.operators import posts
 from moodwire.operators.joins import salted_join
 from moodwire.operators.posts import EXCLUDED_LANG
 from moodwire.operators.scoring import Lexicon, has_hit, matched_totals, score_matched
+from moodwire.operators.word_table import WordTable
 from moodwire.sources.tables import Tables
 from moodwire.storage.outputs import publish
 from moodwire.storage.scratch import checkpoint, scratch_folder
@@ -35,8 +36,9 @@ def write_matched_posts(
 
 def score_all_posts(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Every clean post's own ``sentiment`` and ``passion``."""
-    scored = lexicon.score(statuses.where(posts.is_clean()))
-    return scored.select(posts.post_id(), "received_at", "author.lang", "sentiment", "passion")
+    columns = [posts.post_id(), "received_at", "author.lang"]
+    clean = posts.texts(statuses.where(posts.is_clean()), *columns)
+    return lexicon.score(clean).drop("text", "n_hits")
 
 
 def locate(statuses: DataFrame) -> DataFrame:
@@ -59,42 +61,49 @@ def filter_funnel(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
         "n_original": posts.is_original(),
         "n_complete": posts.is_complete(),
         "n_not_en": posts.is_not_in_lang(EXCLUDED_LANG),
-        "n_scored": has_hit(),
     }
     survives = accumulate(filters.values(), lambda so_far, condition: so_far & condition)
+    flagged = statuses.select(
+        utc_day("received_at").alias("arrival_day"),
+        "text",
+        *(condition.alias(name) for name, condition in zip(filters, survives)),
+    )
     return (
-        lexicon.score(statuses, _text_if(posts.is_clean(EXCLUDED_LANG)))
-        .groupBy(utc_day("received_at").alias("arrival_day"))
-        .agg(*(F.count_if(condition).alias(name) for name, condition in zip(filters, survives)))
+        lexicon.score(flagged, _text_if(F.col("n_not_en")))
+        .withColumn("n_scored", has_hit())
+        .groupBy("arrival_day")
+        .agg(*(F.count_if(name).alias(name) for name in [*filters, "n_scored"]))
     )
 
 
 def compare_scoring_modes(statuses: DataFrame, entries: DataFrame) -> DataFrame:
     """Set matched against keep-all scoring of the clean posts, per author language."""
-    own = Lexicon.last_wins(entries).score(statuses.where(posts.is_clean()))
-    own = own.select("status_id", "author", "text", F.col("sentiment").alias("own"))
-    both = Lexicon.summed(entries).score(own, _text_if(posts.is_not_in_lang(EXCLUDED_LANG)))
-    both = checkpoint(both.select("status_id", "author.lang", "own", "sentiment", "n_hits"))
-    matched = matched_totals(both, ["status_id"])
+    scores = F.struct(F.max_by("score", "line_no").alias("last"), F.sum("score").alias("summed"))
+    both_lists = WordTable(entries.groupBy("word").agg(scores.alias("value")))
+    terms = {"own": lambda s: s.last, "sentiment": lambda s: s.summed, "n_hits": lambda _: F.lit(1)}
+    clean = posts.texts(statuses.where(posts.is_clean()), "status_id", "author.lang")
+    scored = checkpoint(both_lists.sum_up(clean, words("text"), terms, "bigint").drop("text"))
+
+    is_included = F.col("lang") != EXCLUDED_LANG
+    totals = matched_totals(scored.where(is_included), ["status_id"])
+    matched = F.when(is_included, F.col("sentiment"))
     return (
-        salted_join(both.select("status_id", "lang", "own"), matched, ["status_id"], "left")
-        .withColumn("sentiment", F.when(F.col("lang") != EXCLUDED_LANG, F.col("sentiment")))
+        salted_join(scored.select("status_id", "lang", "own"), totals, ["status_id"], "left")
         .groupBy("lang")
         .agg(
             F.count("*").alias("n_posts"),
-            F.count("sentiment").alias("n_matched"),
-            F.count_if(F.col("sentiment") != F.col("own")).alias("n_different"),
+            F.count(matched).alias("n_matched"),
+            F.count_if(matched != F.col("own")).alias("n_different"),
             total("own").alias("own_total"),
-            total("sentiment").alias("matched_total"),
+            total(matched).alias("matched_total"),
         )
     )
 
 
 def compare_word_rules(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Set scores from ASCII words against scores from Unicode words, per author language."""
-    by_ascii = lexicon.score(posts.originals(statuses)).select(
-        posts.author_lang(), "text", F.col("sentiment").alias("ascii")
-    )
+    scored = lexicon.score(posts.texts(statuses, posts.author_lang()))
+    by_ascii = scored.select("lang", "text", F.col("sentiment").alias("ascii"))
     # The two rules agree on a text of single-byte characters, so it is cut only once.
     may_differ = F.octet_length("text") > F.length("text")
     unicode = F.when(may_differ, F.col("sentiment")).otherwise(F.col("ascii"))

@@ -49,7 +49,7 @@ def post_id_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: how many news records there are, how many have a hit, and the sum of their scores."""
+    """One row: the number of news records, of those with a hit, and the sum of their scores."""
     tables = Tables(spark, data_dir)
     scored = Lexicon.summed(tables["lexicon"]).score(tables["news_items"], "description")
     return scored.agg(

@@ -48,7 +48,8 @@ class Store:
             start, end = (F.timestamp_micros(F.lit(micros)) for micros in gap)
             increment = rows.where((F.col(self.arrival) >= start) & (F.col(self.arrival) < end))
             if self.is_unfit:
-                publish_part(increment.where(self.is_unfit()), output, QUARANTINE, "load", gap.start)
+                unfit = increment.where(self.is_unfit())
+                publish_part(unfit, output, QUARANTINE, "load", gap.start)
                 increment = increment.where(~self.is_unfit())
             table.merge(gap, self.condense(increment, lexicon), self.combine)
 
@@ -66,8 +67,8 @@ class Store:
 
 
 def _summarise_days(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
-    scored = lexicon.score(posts.originals(statuses))
-    return with_means(summarise(scored, [posts.created_day(), posts.country()]))
+    scored = lexicon.score(posts.texts(statuses, posts.created_day(), posts.country()))
+    return with_means(summarise(scored, ["created_day", "country"]))
 
 
 def _combine_days(days: DataFrame) -> DataFrame:

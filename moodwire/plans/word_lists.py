@@ -54,7 +54,7 @@ def audit(entries: DataFrame, statuses: DataFrame, news: DataFrame) -> DataFrame
 
 def coverage_by_language(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
     """How many of each author language's posts and words the list knows."""
-    looked_up = _with_unlisted(posts.originals(statuses).select(posts.author_lang(), "text"), lexicon)
+    looked_up = _with_unlisted(posts.texts(statuses, posts.author_lang()), lexicon)
     per_unlisted_word = looked_up.select(
         "lang",
         F.size("words").alias("n_words"),
@@ -79,8 +79,9 @@ def coverage_by_language(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
 def candidates(
     statuses: DataFrame, lexicon: Lexicon, min_posts: int = MIN_CANDIDATE_POSTS
 ) -> DataFrame:
-    """Unlisted words and their ``lean``: how much likelier in a positive than in a negative post."""
-    looked_up = _with_unlisted(posts.first_versions(statuses, "text").select("text"), lexicon)
+    """Unlisted words and their ``lean``: how much likelier in positive than in negative posts."""
+    texts = posts.first_versions(posts.versions(statuses)).select("text")
+    looked_up = _with_unlisted(texts, lexicon)
     sentiment = F.aggregate(F.array_compact("scores"), F.lit(0).cast("bigint"), lambda a, b: a + b)
     # Every post also counts under the null word, whose row thus holds the overall counts.
     counted_under = F.explode(F.array_append("unlisted", F.lit(None).cast("string")))

@@ -11,12 +11,14 @@ split AS (
         string_split(rtrim(unnest(texts), chr(13) || chr(10)), chr(9)) AS fields
     FROM cut)
 SELECT file_name, line_no, fields[1] AS word,
-    CASE WHEN regexp_full_match(fields[2], '[+-]?[0-9]+') THEN try_cast(fields[2] AS INT) END AS score
+    CASE WHEN regexp_full_match(fields[2], '[+-]?[0-9]+')
+        THEN try_cast(fields[2] AS INT) END AS score
 FROM split
 """
 
 ACCEPTED_FILES = f"""
-SELECT file_name FROM lexicon_files EXCEPT SELECT file_name FROM ({UPLOADED_LINES}) WHERE score IS NULL
+SELECT file_name FROM lexicon_files
+EXCEPT SELECT file_name FROM ({UPLOADED_LINES}) WHERE score IS NULL
 """
 
 LEXICON_LOAD = f"SELECT * FROM ({UPLOADED_LINES}) WHERE file_name IN ({ACCEPTED_FILES})"
@@ -42,7 +44,8 @@ WITH posts AS (
     SELECT coalesce(author.lang, '') AS lang, {words()} AS words, n_hits FROM {scored(POSTS)}),
 unlisted AS (
     SELECT lang, count(DISTINCT word) AS n
-    FROM (SELECT lang, unnest(words) AS word FROM posts) ANTI JOIN lexicon USING (word) GROUP BY lang)
+    FROM (SELECT lang, unnest(words) AS word FROM posts) ANTI JOIN lexicon USING (word)
+    GROUP BY lang)
 SELECT lang, count(*) AS n_posts, count(*) FILTER (n_hits > 0) AS n_covered,
     sum(len(words))::BIGINT AS n_words, sum(n_hits)::BIGINT AS n_known,
     coalesce(max(n), 0) AS n_distinct_unknown, sum(n_hits) / nullif(sum(len(words)), 0) AS coverage

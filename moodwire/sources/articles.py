@@ -9,7 +9,7 @@ from moodwire.functions import strict_json
 from moodwire.operators.columns import with_computed
 
 SEARCHED_FIELDS = ("headline", "abstract", "lead_paragraph")
-LEADING_DAY = r"\A\d{4}-\d{2}-\d{2}"
+LEADING_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

@@ -115,7 +115,8 @@ def archive_events(lines: DataFrame) -> DataFrame:
     text = string(document, "text")
 
     def event(post_id: Column, post_text: Column, deleted: bool) -> Column:
-        return F.struct(post_id.alias("id"), post_text.alias("text"), F.lit(deleted).alias("deleted"))
+        flag = F.lit(deleted).alias("deleted")
+        return F.struct(post_id.alias("id"), post_text.alias("text"), flag)
 
     events = F.array(
         event(F.when(text.isNotNull(), string(document, "id_str")), text, False),

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from moodwire.storage.files import Folder
 
@@ -49,6 +53,13 @@ def follow_table(
     return reader.parquet(path)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few Python rows as a DataFrame that is part of the plan and so starts no Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
+
+
 def batch_size(files_per_batch: int | None) -> dict[str, int]:
     """The options of a file stream that bound each micro-batch, by files or else by bytes."""
     if files_per_batch:

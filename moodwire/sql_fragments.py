@@ -94,7 +94,7 @@ def json_integer(path: str) -> str:
 
 def json_boolean(path: str) -> str:
     """The JSON boolean at a path, null for any other value."""
-    return f"CASE WHEN json_type(doc, '$.{path}') = 'BOOLEAN' THEN (doc ->> '$.{path}') = 'true' END"
+    return f"CASE WHEN json_type(doc, '$.{path}') = 'BOOLEAN' THEN (doc ->> '$.{path}')::BOOL END"
 
 
 def flat_posts(statuses: str) -> str:

@@ -23,7 +23,7 @@ BATCH_INTERVAL = timedelta(seconds=10)
 
 
 def batch_start() -> Column:
-    """The start of a status's arrival batch. It is read from the row, so a replay gives the same."""
+    """The start of a status's arrival batch, taken from the row so that a replay gives the same."""
     return floor_time("received_at", BATCH_INTERVAL).alias("batch_start")
 
 

@@ -13,7 +13,7 @@ from moodwire.functions.times import HOUR, floor_time, shift, utc_day
 from moodwire.operators.columns import value_range
 from moodwire.operators.emotion import merge_sums
 from moodwire.operators.mentions import WatchList
-from moodwire.operators.posts import originals
+from moodwire.operators.posts import originals, texts
 from moodwire.operators.ranking import earliest
 from moodwire.operators.scoring import Lexicon, has_hit
 from moodwire.operators.timeline import as_of_join
@@ -89,7 +89,7 @@ def start_alerts(
         judged = (hour >= F.coalesce(preceding, oldest)) & (hour < still_open)
         alerts.replace_where(span, judged, hours.read().where(judged & _is_alarming()))
 
-    arrivals = originals(statuses).select(floor_time("received_at", HOUR).alias("hour_start"), "text")
+    arrivals = texts(statuses, floor_time("received_at", HOUR).alias("hour_start"))
     return start_batches(arrivals, load, output, live)
 
 
@@ -183,9 +183,10 @@ def start_tied_posts(
             news_times.merge(span, new_news, one_per_time)
             first, last = value_range(new_news, "news_fetched_at")
         in_reach = F.col("created_at").between(first, shift(last, NEWS_STAYS_CURRENT))
-        new_posts = watched.scored_mentions(batch.where("post is not null").select("post.*"), lexicon)
-        old_posts = tied.read().where(in_reach)
-        with cached(new_posts.select(*post_columns).union(old_posts.select(*post_columns))) as posts:
+        arrived = batch.where("post is not null").select("post.*")
+        new_posts = watched.scored_mentions(arrived, lexicon).select(*post_columns)
+        old_posts = tied.read().where(in_reach).select(*post_columns)
+        with cached(new_posts.union(old_posts)) as posts:
             first, last = value_range(posts, "created_at")
             current = F.col("news_fetched_at").between(shift(first, -NEWS_STAYS_CURRENT), last)
             marks = news_times.read().where(current)
@@ -195,7 +196,8 @@ def start_tied_posts(
             tied.replace_where(span, in_reach, ties)
 
     post = F.struct("status_id", "created_at", "text").alias("post")
-    item = F.struct("company", "news_id", F.col("fetched_at").alias("news_fetched_at")).alias("news")
+    fetched_at = F.col("fetched_at").alias("news_fetched_at")
+    item = F.struct("company", "news_id", fetched_at).alias("news")
     both = originals(statuses).select(post).unionByName(news.select(item), allowMissingColumns=True)
     return start_batches(both, load, output, live)
 

@@ -8,9 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.models.naive_bayes import NaiveBayes
 from moodwire.operators.joins import salted_join
-from moodwire.operators.posts import EXCLUDED_LANG, POST_SCHEMA, clean_posts, is_clean, originals, post_id
+from moodwire.operators.posts import (
+    EXCLUDED_LANG,
+    POST_SCHEMA,
+    clean_posts,
+    is_clean,
+    post_id,
+    texts,
+)
 from moodwire.operators.ranking import earliest
-from moodwire.operators.scoring import Lexicon, matched_totals
+from moodwire.operators.scoring import Lexicon, matched_totals, score_matched
 from moodwire.sources.payloads import as_statuses
 from moodwire.sources.tables import Tables
 from moodwire.storage.keyed_table import Span, TableSpec
@@ -81,12 +88,13 @@ def start_batch_scores(
         return salted_join(own, totals, table.keys, "left")
 
     def load(batch: DataFrame, span: Span) -> None:
-        scored = lexicon.score(batch).drop("passion").withColumnRenamed("sentiment", "own_sentiment")
-        with cached(scored):
-            table.merge(span, combine_copies(scored), combine_copies)
+        scored = lexicon.score(batch).withColumnRenamed("sentiment", "own_sentiment")
+        with cached(scored.drop("passion")) as own:
+            table.merge(span, combine_copies(own), combine_copies)
 
     kept = statuses.where(is_clean(exclude_lang))
-    return start_batches(kept.select(batch_start(), post_id(), "text", "author.lang"), load, output, live)
+    arrivals = kept.select(batch_start(), post_id(), "text", "author.lang")
+    return start_batches(arrivals, load, output, live)
 
 
 def read_batch_scores(spark: SparkSession, output: str) -> DataFrame:
@@ -119,7 +127,7 @@ def start_classified_posts(
     def load(batch: DataFrame, span: Span) -> None:
         table.append(span, model.classify(batch).drop("text"))
 
-    return start_batches(originals(statuses).select("status_id", "text"), load, output, live)
+    return start_batches(texts(statuses, "status_id"), load, output, live)
 
 
 def stream_clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ class NewestWordList:
         valid = accepted_files(files.withColumn("landed", landed)).where(F.col("file_text") != "")
         newest = valid.agg(F.max(F.struct("landed", "file_name"))).first()[0]
         if newest not in (None, self._upload):
-            is_newest = (F.col("landed") == newest.landed) & (F.col("file_name") == newest.file_name)
+            is_newest = F.struct("landed", "file_name") == F.struct(*map(F.lit, newest))
             self._lexicon = Lexicon.last_wins(accepted_entries(valid.where(is_newest)))
             self._upload = newest
         return self._upload and self._upload.file_name, self._lexicon

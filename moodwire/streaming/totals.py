@@ -48,7 +48,7 @@ def start_total(
     exclude_lang: str | None = EXCLUDED_LANG,
     live: bool = False,
 ) -> StreamingQuery:
-    """Publish the one row of ``total`` after every batch: clean posts, those with a hit, sentiment."""
+    """Publish the one row of ``total`` after every batch: posts, posts with a hit, sentiment."""
     table = TOTAL.open(statuses.sparkSession, output)
 
     def load(batch: DataFrame, span: Span) -> None:
@@ -97,9 +97,8 @@ def start_batch_log(
             closing = or_zero(F.max_by("running_total", "batch_start"))
             carried_over = log.where(~reopened).agg(closing).first()[0]
             tail = log.where(reopened).drop("running_total").unionByName(arrivals)
-            tail = running_totals(
-                merge_sums(tail, table.keys), [], "batch_start", {"running_total": "batch_sentiment"}
-            )
+            sums = {"running_total": "batch_sentiment"}
+            tail = running_totals(merge_sums(tail, table.keys), [], "batch_start", sums)
             tail = tail.withColumn("running_total", F.col("running_total") + carried_over)
             table.replace_where(span, reopened, tail)
 

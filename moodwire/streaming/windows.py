@@ -45,7 +45,7 @@ AUTHOR_SESSIONS = TableSpec(
 def start_hourly_emotion(
     statuses: DataFrame, lexicon: Lexicon, output: str, live: bool = False
 ) -> StreamingQuery:
-    """Keep ``hourly_emotion`` per language. Posts over an hour late go to ``late_posts`` unscored."""
+    """Keep ``hourly_emotion`` per language. Posts over an hour late go to ``late_posts``."""
     table = HOURLY_EMOTION.open(statuses.sparkSession, output)
     is_late = F.col("received_at") > shift("created_at", LATE_AFTER)
 
@@ -79,7 +79,8 @@ def start_hashtag_windows(
     Posts are summed per quarter hour first, and only those sums are repeated for each window.
     """
     table = HASHTAG_WINDOWS.open(statuses.sparkSession, output)
-    starts = F.array(*(shift("quarter", -WINDOW_SLIDE, n) for n in range(WINDOW_LENGTH // WINDOW_SLIDE)))
+    n_windows = WINDOW_LENGTH // WINDOW_SLIDE
+    starts = F.array(*(shift("quarter", -WINDOW_SLIDE, n) for n in range(n_windows)))
 
     def load(batch: DataFrame, span: Span) -> None:
         tags = lexicon.score(batch).withColumn("hashtag", F.explode("hashtags"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -26,7 +27,7 @@ def at(**offset: float) -> datetime:
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     """A DataFrame of dicts or tuples, given a DDL schema or the name of a standard table."""
-    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
+    return spark.createDataFrame(arrow_table(schema, rows))
 
 
 def arrow_table(schema: str, rows: list) -> pa.Table:
@@ -36,6 +37,15 @@ def arrow_table(schema: str, rows: list) -> pa.Table:
     return pa.Table.from_pylist(records, fields)
 
 
+def land(folder: Path, table: str, rows: list) -> None:
+    """Add a file to a landing folder, with a modification time later than that of all others."""
+    folder.mkdir(parents=True, exist_ok=True)
+    number = len(list(folder.iterdir()))
+    path = folder / f"part-{number}.parquet"
+    pq.write_table(arrow_table(table, rows), path)
+    os.utime(path, (at(seconds=number).timestamp(),) * 2)
+
+
 def write_tables(folder: Path, **tables: list) -> str:
     """Write standard tables into a folder and return its path."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from moodwire.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
+from moodwire.operators.scoring import Lexicon
 from moodwire.operators.word_table import INLINE_LIMIT_SETTING
 from moodwire.session import build_session
 from moodwire.sources.tables import SCHEMAS
+from moodwire.storage.files import Folder
 from moodwire.storage.keyed_table import COMPACTION_SETTING
 from tests import awkward
-from tests.builders import write_tables
+from tests.builders import entries, frame, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +24,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # With tiny tables most time goes into compiling and describing plans.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC and not by whole hours, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
@@ -50,6 +56,12 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
 
 
+@pytest.fixture(scope="session")
+def lexicon(spark: SparkSession) -> Lexicon:
+    """The small word list, in which no word is listed twice."""
+    return Lexicon.last_wins(frame(spark, "lexicon", entries()))
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     """A job's output folder."""
@@ -86,3 +98,17 @@ def as_if_large(configure: Callable[[dict], None]) -> None:
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }
     )
+
+
+@pytest.fixture
+def fail_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
+    """Makes the n-th table commit from now fail, once, after its data files have been written."""
+    create_text, countdown = Folder.create_text, []
+
+    def create_or_fail(folder: Folder, name: str, text: str) -> None:
+        if countdown and countdown.pop() == 0:
+            raise OSError("stopped before the commit")
+        create_text(folder, name, text)
+
+    monkeypatch.setattr(Folder, "create_text", create_or_fail)
+    return lambda n: countdown.extend(range(n))
