@@ -15,7 +15,7 @@ from moodwire.operators.posts import EXCLUDED_LANG
 from moodwire.operators.scoring import Lexicon
 from moodwire.sources.tables import follow_table, read_table
 from moodwire.sources.word_lists import read_word_list
-from moodwire.storage.keyed_table import Span
+from moodwire.storage.spans import Span
 
 
 class Option:

@@ -16,6 +16,7 @@ def parse(text: Column) -> Column:
 
     Spark stops reading after the first value, so ``{} junk`` would pass. The text is therefore
     parsed inside an array that ends with its own hash, which is only reached if nothing is left.
+    An object that names a member twice is ambiguous, and Spark refuses it.
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(

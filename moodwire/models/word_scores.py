@@ -6,7 +6,7 @@ nor the vocabulary has to fit on one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.measures import POLARITIES
@@ -19,7 +19,7 @@ from moodwire.operators.joins import repeated_lookup
 from moodwire.operators.scoring import Lexicon, explode_words, last_entries
 from moodwire.sources.tables import Tables
 from moodwire.storage.outputs import publish
-from moodwire.storage.scratch import checkpoint, scratch_folder
+from moodwire.storage.scratch import cached, checkpoint, scratch_folder
 
 PROPAGATION_STEPS = 5
 
@@ -43,17 +43,21 @@ def propagate(statuses: DataFrame, lexicon: Lexicon, steps: int = PROPAGATION_ST
         .withColumns({"listed_sum": listed_sum, "n_words": F.size("words")})
         .select("status_id", "listed_sum", "n_words", F.explode(unlisted).alias("word"))
     )
-    n_posts = F.count("*").alias("n_posts")
-    unlisted_sum = F.sum("score").over(Window.partitionBy("status_id"))
-    post_value = (F.col("listed_sum") + unlisted_sum) / F.col("n_words")
-
-    # In the first step all unlisted words are still 0, so it needs no join.
-    first_value = F.avg(F.col("listed_sum") / F.col("n_words"))
-    scores = checkpoint(cells.groupBy("word").agg(n_posts, first_value.alias("score")))
-    with repeated_lookup(cells, scores, ["word"]) as join:
-        for _ in range(steps - 1):
-            valued = join(scores.select("word", "score")).withColumn("value", post_value)
-            scores = checkpoint(valued.groupBy("word").agg(n_posts, F.avg("value").alias("score")))
+
+    def step(valued_cells: DataFrame, unlisted_sum: Column) -> DataFrame:
+        post_value = (F.col("listed_sum") + unlisted_sum) / F.col("n_words")
+        return checkpoint(
+            valued_cells.withColumn("post_value", post_value)
+            .groupBy("word")
+            .agg(F.count("*").alias("n_posts"), F.avg("post_value").alias("score"))
+        )
+
+    with cached(cells):
+        scores = step(cells, F.lit(0))
+        with repeated_lookup(cells, scores, ["word"]) as cells_with:
+            for _ in range(steps - 1):
+                in_post = F.sum("score").over(Window.partitionBy("status_id"))
+                scores = step(cells_with(scores.select("word", "score")), in_post)
     return scores
 
 

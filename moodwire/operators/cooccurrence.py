@@ -1,119 +1,114 @@
-"""Linking items that often share a basket, without pairing everything in a large basket."""
+"""Linking items that often share a basket, without pairing up the contents of large baskets."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.measures import total
 from moodwire.operators.joins import lookup_join, salted_join
 from moodwire.storage.scratch import checkpoint, checkpoint_measuring
 
-NO_CUTOFF = 2**31 - 1
-
 
 @dataclass(frozen=True)
 class LinkRule:
     """Items are linked if ``min_shared`` baskets, and one ``one_in`` that hold either, hold both.
 
-    ``wide`` does not change the result: it is the basket size above which avoiding pairs pays off.
+    ``max_narrow`` does not change the result. It is the size up to which a basket is paired up.
     """
 
     min_shared: int
     one_in: int
-    wide: int = 24
+    max_narrow: int = 24
 
     def holds(self, shared: Column, either: Column) -> Column:
-        """Whether two items with these basket counts are linked."""
+        """Whether these numbers of baskets make a link."""
         return (shared >= self.min_shared) & (shared * self.one_in >= either)
 
+    def links(self, shared: Column) -> Column:
+        """Whether this many shared baskets link the item profiles ``a`` and ``b``."""
+        return self.holds(shared, F.col("a.n") + F.col("b.n") - shared)
+
 
 def spanning_links(baskets: DataFrame, rule: LinkRule) -> DataFrame:
     """Links (``a``, ``b``) that connect exactly the items that the rule connects.
 
     ``baskets`` has a unique ``basket``, its distinct ``items``, and a ``weight`` that says how many
-    equal baskets it stands for. Four exact filters keep the pairs few:
+    equal baskets it stands for.
 
-    * An item in fewer than ``min_shared`` baskets has no link.
-    * Items in the very same baskets are tied to one of them, which alone is paired.
-    * Items of very different frequency cannot reach the required share.
-    * An item sits out its widest baskets as long as they are too few to make a link by themselves.
-      Each of its links then still shows in a narrower basket, and is counted in full afterwards.
+    Only narrow baskets are paired up, so each yields a bounded number of pairs. Wide baskets are
+    accounted for exactly in two ways: they are counted for the narrow pairs that they could tip,
+    and searched for links that need no narrow basket at all.
     """
     members = baskets.select(
         "basket", "weight", F.size("items").alias("width"), F.explode("items").alias("item")
+    ).withColumn("is_wide", F.col("width") > rule.max_narrow)
+    profiles, seen = checkpoint_measuring(
+        _profiles(members).where(F.col("profile.n") >= rule.min_shared),
+        n_wide=total("profile.n_wide"),
     )
-    items = checkpoint(_profile_items(members, rule))
-    leaders = items.groupBy("signature", "n", "cutoff", "sat_out").agg(F.min("item").alias("item"))
-    twins = lookup_join(
-        items.select("signature", F.col("item").alias("a")),
-        leaders.select("signature", F.col("item").alias("b")),
-        ["signature"],
-    ).where(F.col("a") != F.col("b"))
-
-    members = checkpoint(lookup_join(members, leaders.drop("signature"), ["item"]))
-    is_link = _is_link(rule, F.col("shared"))
-    pairs, seen = checkpoint_measuring(_candidates(members, rule), unsure=F.count_if(~is_link))
-    links = twins.select("a", "b").unionByName(pairs.where(is_link).select("a", "b"))
-    if not seen["unsure"]:
-        return links
-    recounted = _add_wide_baskets(pairs.where(~is_link), members)
-    return links.unionByName(recounted.where(is_link).select("a", "b"))
-
-
-def _is_link(rule: LinkRule, shared: Column) -> Column:
-    return rule.holds(shared, F.col("n_a") + F.col("n_b") - shared)
-
-
-def _profile_items(members: DataFrame, rule: LinkRule) -> DataFrame:
-    """Per item: ``n`` baskets, their ``signature``, and those ``sat_out`` from ``cutoff`` up."""
-    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "basket") for seed in range(2)}
-    by_width = members.groupBy("item", "width").agg(
-        F.sum("weight").alias("weight"), *(F.bit_xor(h).alias(name) for name, h in hashes.items())
-    )
-    of_item = Window.partitionBy("item")
-    as_wide = F.sum("weight").over(of_item.orderBy(F.desc("width")))
-    sits_out = (F.col("width") > rule.wide) & ~rule.holds(as_wide, F.sum("weight").over(of_item))
-    return (
-        by_width.withColumn("sits_out", sits_out)
-        .groupBy("item")
-        .agg(
-            F.sum("weight").alias("n"),
-            F.array(*map(F.bit_xor, hashes)).alias("signature"),
-            F.min(F.when(F.col("sits_out"), F.col("width")).otherwise(NO_CUTOFF)).alias("cutoff"),
-            total(F.when(F.col("sits_out"), F.col("weight"))).alias("sat_out"),
-        )
-        .where(F.col("n") >= rule.min_shared)
-    )
+    members = checkpoint(lookup_join(members.where(F.col("width") > 1), profiles, ["item"]))
+    narrow, wide = members.where(~F.col("is_wide")), members.where("is_wide")
 
+    pairs = _count_shared(narrow, F.col("a") < F.col("b"))
+    if seen["n_wide"]:
+        pairs = checkpoint(pairs)
+        pairs = pairs.union(_counted_in_full(pairs, wide, rule)).union(_wide_only(wide, rule))
+    linked = pairs.where(rule.links(F.col("shared")) & (F.col("a") != F.col("b")))
+    return linked.select(F.col("a.item").alias("a"), F.col("b.item").alias("b"))
 
-def _candidates(members: DataFrame, rule: LinkRule) -> DataFrame:
-    """Pairs that may be linked, and the baskets they share below the lower cutoff, ``a``'s."""
-    active = members.where(F.col("width") < F.col("cutoff"))
-    order = F.struct("cutoff", "item")
-    left = active.select("basket", order.alias("a"), F.col("n").alias("n_a"), "sat_out", "weight")
-    right = active.select("basket", order.alias("b"), F.col("n").alias("n_b"))
-    alike = rule.holds(F.least("n_a", "n_b"), F.greatest("n_a", "n_b"))
-    return (
-        salted_join(left, right, ["basket"])
-        .where(alike & (F.col("a") < F.col("b")))
-        .groupBy(F.col("a.item").alias("a"), F.col("b.item").alias("b"), "n_a", "n_b", "sat_out")
-        .agg(F.sum("weight").alias("shared"))
-        .where(_is_link(rule, F.col("shared") + F.col("sat_out")))
-        .drop("sat_out")
+
+def _profiles(members: DataFrame) -> DataFrame:
+    """Each item's ``profile``: it is in ``n`` baskets, ``n_wide`` of them wide.
+
+    Items have the same ``kind``, a 128-bit hash, if they are in the very same wide baskets.
+    """
+
+    def if_wide(value: Column) -> Column:
+        return F.when(F.col("is_wide"), value)
+
+    profile = F.struct(
+        F.sum("weight").alias("n"), total(if_wide(F.col("weight"))).alias("n_wide"), "item"
     )
+    kind = F.array(*(F.bit_xor(if_wide(F.xxhash64(F.lit(seed), "basket"))) for seed in range(2)))
+    return members.groupBy("item").agg(profile.alias("profile"), kind.alias("kind"))
+
+
+def _count_shared(members: DataFrame, wanted: Column) -> DataFrame:
+    """The wanted pairs of profiles ``a`` and ``b``, and the number of baskets ``shared``."""
+    left = members.select("basket", "weight", F.col("profile").alias("a"))
+    right = members.select("basket", F.col("profile").alias("b"))
+    pairs = salted_join(left, right, ["basket"]).where(wanted)
+    return pairs.groupBy("a", "b").agg(F.sum("weight").alias("shared"))
 
 
-def _add_wide_baskets(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs that also share baskets which ``a`` sat out, with ``shared`` counted in full."""
-    sat_out = members.where(F.col("width") >= F.col("cutoff"))
-    of_a = sat_out.select(F.col("item").alias("a"), "basket")
-    of_b = members.select(F.col("item").alias("b"), "basket", "weight")
+def _counted_in_full(pairs: DataFrame, wide: DataFrame, rule: LinkRule) -> DataFrame:
+    """The narrow pairs that wide baskets might turn into links, with those baskets added."""
+    at_most = F.col("shared") + F.least("a.n_wide", "b.n_wide")
+    undecided = pairs.where(rule.links(at_most) & ~rule.links(F.col("shared")))
     return (
-        salted_join(of_a, pairs, ["a"])
-        .join(of_b, ["basket", "b"])
-        .groupBy("a", "b", "n_a", "n_b")
+        salted_join(wide.select("basket", F.col("profile").alias("a")), undecided, ["a"])
+        .join(wide.select("basket", "weight", F.col("profile").alias("b")), ["basket", "b"])
+        .groupBy("a", "b")
         .agg((F.max("shared") + F.sum("weight")).alias("shared"))
     )
+
+
+def _wide_only(wide: DataFrame, rule: LinkRule) -> DataFrame:
+    """Pairs that connect all items which are linked by their wide baskets alone.
+
+    Whatever is linked in this way to an item is also linked to the rarest item of its kind. So only
+    those rarest items are paired, and the others try just the easiest partner of their kind.
+    """
+    hopeful = wide.where(rule.holds(F.col("profile.n_wide"), F.col("profile.n")))
+    items = hopeful.select("kind", "profile").distinct()
+    rarest = hopeful.groupBy("basket", "weight", "kind").agg(F.min("profile").alias("profile"))
+    linked = checkpoint(_count_shared(rarest, F.lit(True)).where(rule.links(F.col("shared"))))
+
+    room = (rule.one_in + 1) * F.col("shared") - F.col("b.n")
+    easiest = linked.groupBy("a").agg(F.max_by(F.struct("b", "shared"), room).alias("partner"))
+    partners = easiest.join(items.withColumnRenamed("profile", "a"), "a").select("kind", "partner")
+    tries = salted_join(items, partners, ["kind"]).select(F.col("profile").alias("a"), "partner.*")
+    return linked.union(tries)

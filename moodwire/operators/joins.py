@@ -10,13 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodwire.functions.measures import or_zero, total
+from moodwire.settings import HOT_KEY_ROWS, MAX_BROADCAST_BYTES
 from moodwire.storage.scratch import cached
 
-BROADCAST_LIMIT_SETTING = "spark.moodwire.maxBroadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
-
-HOT_KEY_SETTING = "spark.moodwire.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 SIGHTINGS_OF_A_HOT_KEY = 50
 
@@ -26,9 +22,8 @@ Lookup = Callable[[DataFrame], DataFrame]
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, in one pass over it, against the broadcast limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     row_bytes = sum((_bytes_of(field) for field in table.schema), F.lit(8))
-    return table.agg(total(row_bytes)).first()[0] <= limit
+    return table.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES.of(table.sparkSession)
 
 
 def join_for(table: DataFrame) -> Join:
@@ -73,8 +68,8 @@ def repeated_lookup(
             yield lambda table: _broadcast_join(rows, table, on, how)
     else:
         salts = _salts_per_key(rows, on, hot_keys(rows, on))
-        placed = _salted(rows, salts).repartition(*on, "_salt").sortWithinPartitions(*on, "_salt")
-        with cached(placed):
+        placed = _salted(rows, salts).repartition(_shuffle_partitions(rows), *on, "_salt")
+        with cached(placed.sortWithinPartitions(*on, "_salt")) as placed:
             yield lambda table: _join_salted(placed, table, on, how, salts)
 
 
@@ -84,7 +79,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     The keys are spotted in a sample. One that misses the list of ``MAX_HOT_KEYS`` holds about a
     thousandth of the rows at most.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, SIGHTINGS_OF_A_HOT_KEY / threshold)
     sightings = rows.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on)).count()
     hottest = sightings.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
@@ -96,8 +91,11 @@ def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: s
 
 
 def _salts_per_key(rows: DataFrame, on: Sequence[str], hot: list[int]) -> Column:
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(F.xxhash64(*on).isin(hot), n_partitions).otherwise(1)
+    return F.when(F.xxhash64(*on).isin(hot), _shuffle_partitions(rows)).otherwise(1)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _salted(rows: DataFrame, salts: Column) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import types as T
 
 from moodwire.operators.columns import with_fields
 from moodwire.operators.joins import join_for
+from moodwire.settings import MAX_INLINE_WORDS
 from moodwire.storage.scratch import checkpoint
 
-INLINE_LIMIT_SETTING = "spark.moodwire.maxInlineWords"
-DEFAULT_INLINE_LIMIT = 30_000
 MAX_INLINE_ENTRY_BYTES = 512
 
 
@@ -72,7 +71,7 @@ def _inline_lookup(entries: DataFrame) -> Callable[[Column], Column] | None:
     Spark searches a map from one end to the other, so the constant is not one map of thousands of
     words but an array of tiny maps, indexed by the word's hash.
     """
-    limit = int(entries.sparkSession.conf.get(INLINE_LIMIT_SETTING, str(DEFAULT_INLINE_LIMIT)))
+    limit = MAX_INLINE_WORDS.of(entries.sparkSession)
     entry = F.to_json(F.create_map("word", "value"))
     if_short = F.when(F.octet_length(entry) <= MAX_INLINE_ENTRY_BYTES, entry)
     found = entries.select(F.hash("word"), if_short).take(limit + 1)

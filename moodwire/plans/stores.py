@@ -20,9 +20,10 @@ from moodwire.operators.ranking import latest
 from moodwire.operators.scoring import Lexicon
 from moodwire.sources.payloads import archive_events
 from moodwire.sources.tables import Tables
-from moodwire.storage.keyed_table import Span, TableSpec, Transform
+from moodwire.storage.keyed_table import TableSpec, Transform
 from moodwire.storage.outputs import QUARANTINE, publish_part
 from moodwire.storage.scratch import scratch_folder
+from moodwire.storage.spans import Span
 
 BACKFILL_INCREMENTS = 2
 
@@ -90,13 +91,16 @@ DAILY_EMOTION = Store(
 
 
 def _condense_deliveries(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
-    current = statuses.groupBy("status_id").agg(
-        *_newest("received_at", "author_id", "text", "retweet_count"),
+    # Counted apart, because a distinct count would take the texts through a second shuffle.
+    deliveries = statuses.groupBy("status_id").agg(
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
         F.count_distinct("received_at").alias("n_deliveries"),
     )
-    return _with_sentiment(current, lexicon, "text")
+    current = statuses.groupBy("status_id").agg(
+        *_newest("received_at", "author_id", "text", "retweet_count")
+    )
+    return _with_sentiment(current.join(deliveries, "status_id"), lexicon, "text")
 
 
 def _combine_statuses(records: DataFrame) -> DataFrame:

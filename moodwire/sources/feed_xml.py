@@ -14,7 +14,7 @@ from xml.parsers import expat
 ENTRY_PATHS = {"rss": ("channel", "item"), "RDF": ("item",), "feed": ("entry",)}
 
 
-def parse_feed(body: str | None) -> dict:
+def parse_feed(body: bytes | str | None) -> dict:
     """The ``entries`` of a feed, or no entries and the ``reason`` why the body is none."""
     if not body:
         return {"reason": "empty", "entries": []}
@@ -31,9 +31,10 @@ def parse_feed(body: str | None) -> dict:
     return {"reason": None, "entries": [_entry(element, kind == "feed") for element in elements]}
 
 
-def _parse_xml(body: str) -> Element:
-    # Without namespace processing, so that an undeclared prefix does not spoil a feed.
-    builder, parser = TreeBuilder(), expat.ParserCreate()
+def _parse_xml(body: bytes | str) -> Element:
+    # A landed body is UTF-8 whatever it declares. Namespaces are not processed, so that an
+    # undeclared prefix does not spoil a feed.
+    builder, parser = TreeBuilder(), expat.ParserCreate("utf-8")
     parser.buffer_text = True
     parser.StartElementHandler = builder.start
     parser.EndElementHandler = builder.end

@@ -59,4 +59,5 @@ def _parsed(body: Column) -> Column:
     def parse_bodies(bodies: pa.Array) -> pa.Array:
         return pa.array([parse_feed(text) for text in bodies.to_pylist()], FEED)
 
-    return parse_bodies(body)
+    # As bytes, so that invalid UTF-8 makes one feed malformed instead of failing the task.
+    return parse_bodies(body.cast("binary"))

@@ -11,7 +11,7 @@ from moodwire.functions.places import city_and_state
 from moodwire.functions.strict_json import boolean, integer, string
 from moodwire.functions.text import or_empty
 from moodwire.operators.columns import with_computed
-from moodwire.sources.tables import batch_size
+from moodwire.sources.tables import stream_reader
 
 # The members that an archived post must have, with their JSON types, in the order of checking.
 REQUIRED = {
@@ -32,11 +32,9 @@ PLACE_FIELDS = ("place_type", "name", "full_name", "country_code", "country")
 UNKNOWN_STATUS_ID = -1
 
 
-def follow_json_lines(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
+def follow_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Stream text files of raw lines. A line arrives when its file does, and has no ``line_id``."""
-    lines = spark.readStream.options(**batch_size(files_per_batch)).text(folder)
+    lines = stream_reader(spark).text(folder)
     return lines.select(
         F.lit(None).cast("bigint").alias("line_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),

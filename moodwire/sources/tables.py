@@ -8,8 +8,10 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from moodwire.settings import MAX_BATCH_BYTES
 from moodwire.storage.files import Folder
 
 SCHEMAS = {
@@ -33,26 +35,26 @@ SCHEMAS = {
     "companies": "company string, company_name string, keyword string, sector string",
 }
 
-# A backlog is worked off in micro-batches of about this size, each committed on its own.
-MAX_BYTES_PER_BATCH = 256 * 1024**3
-
 
 def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read a Parquet file or folder as one of the standard tables."""
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def follow_table(
-    spark: SparkSession, table: str, path: str, files_per_batch: int | None = None
-) -> DataFrame:
+def follow_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Stream one of the standard tables from the Parquet files that land in a folder."""
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**batch_size(files_per_batch))
+    reader = stream_reader(spark).schema(SCHEMAS[table])
     if path.endswith(".parquet") and not Folder(spark, path).exists():
         # A file stream takes folders and patterns only, so a single file is named by a pattern.
         path = path.removesuffix("t") + "[t]"
     return reader.parquet(path)
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of landing files whose micro-batches have a bounded size."""
+    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES.of(spark))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows as a DataFrame that is part of the plan and so starts no Python worker."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -60,13 +62,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
 
 
-def batch_size(files_per_batch: int | None) -> dict[str, int]:
-    """The options of a file stream that bound each micro-batch, by files or else by bytes."""
-    if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
-
-
 @dataclass(frozen=True)
 class Tables:
     """A folder that holds each standard table as ``<name>.parquet``, a file or a folder."""

@@ -19,9 +19,10 @@ class Folder:
         """Whether there is a folder, and not a file or nothing, at the path."""
         return self._fs.isDirectory(self._path)
 
-    def has(self, name: str) -> bool:
-        """Whether the folder holds an entry of this name."""
-        return self._fs.exists(self._path_of(self._path, name))
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, if any does."""
+        matches = self._fs.globStatus(self._path_of(self._path, pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def sizes(self) -> dict[str, int]:
         """The size in bytes of each entry, apart from those whose names mark them as hidden."""
@@ -45,5 +46,6 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._path_of(self._path, name)):
-            raise FileExistsError(f"{self._path.toString()}/{name} was written by another job")
+        target = self._path_of(self._path, name)
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(f"{target.toString()} was written by another job")

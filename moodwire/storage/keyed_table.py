@@ -1,8 +1,9 @@
 """Parquet tables that take one load after another, each completely and only once.
 
-A load writes new files and then a small commit file, which lists the table's current files and
-the input loaded so far. Until that commit appears, readers see the earlier state. Only the files
-that hold changed rows are rewritten, and nothing is deleted. A table has one writer at a time.
+Overwriting Parquet in place is neither atomic nor safe to repeat when it adds to sums. So a load
+writes new files and then a small commit file, which lists the table's current files and the input
+loaded so far. Until that commit appears, readers see the earlier state. Only the files that hold
+changed rows are rewritten, and nothing is deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,45 +13,34 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodwire.operators.columns import value_range
+from moodwire.settings import COMPACTION_BYTES
 from moodwire.storage.files import Folder
 from moodwire.storage.scratch import cached
+from moodwire.storage.spans import Span, united
 
-# The smallest files, up to this many bytes in all, are rewritten together once they pile up.
-COMPACTION_SETTING = "spark.moodwire.compactionBytes"
-DEFAULT_COMPACTION_BYTES = 32 * 1024 * 1024
 MAX_SMALL_FILES = 16
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-class Span(NamedTuple):
-    """The input of a load, from ``start`` up to but without ``end``: batch ids or arrival times."""
-
-    start: int
-    end: int
-
-    @classmethod
-    def of_batch(cls, batch_id: int) -> Span:
-        """The span of one micro-batch."""
-        return cls(batch_id, batch_id + 1)
-
-
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, DDL schema and non-null keys. Rewritten files are sorted by the keys.
+    """A table's name, DDL schema and non-null keys, and whether each key has just one row.
 
-    With a time or a rising id as the first key, old files stop being rewritten or even read.
+    Rewritten files are sorted by the keys. With a time or a rising id as the first key, old files
+    therefore stop being rewritten or even read.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...]
+    unique: bool = True
 
     def open(self, spark: SparkSession, output: str) -> KeyedTable:
         """The table in a job's output folder, as of its last commit; empty if it has none."""
@@ -66,17 +56,16 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self.keys = list(spec.keys)
-        self._spark, self._folder, self._schema = spark, folder, spec.schema
-        self._compaction_bytes = int(
-            spark.conf.get(COMPACTION_SETTING, str(DEFAULT_COMPACTION_BYTES))
-        )
+        self._spark, self._folder, self._unique = spark, folder, spec.unique
+        self._schema = StructType.fromDDL(spec.schema)
         self._commits = Folder(spark, f"{folder}/commits")
-        self._version = max((int(name.split(".")[0]) for name in self._commits.sizes()), default=0)
+        self._version = 0
         self._files: dict[str, int] = {}
         self._loaded: list[Span] = []
-        if self._version:
-            commit = json.loads(self._commits.read_text(_commit_name(self._version)))
-            self._files, self._loaded = commit["files"], [Span(*s) for s in commit["loaded"]]
+        if last_commit := self._commits.last_name("*.json"):
+            commit = json.loads(self._commits.read_text(last_commit))
+            self._version, self._files = commit["version"], commit["files"]
+            self._loaded = [Span(*ends) for ends in commit["loaded"]]
 
     def read(self) -> DataFrame:
         """The current rows. Later loads do not change what this DataFrame returns."""
@@ -90,11 +79,7 @@ class KeyedTable:
 
     def missing(self, span: Span) -> list[Span]:
         """The parts of a span that no load has covered yet."""
-        gaps, start = [], span.start
-        for loaded in self._loaded:
-            gaps.append(Span(start, min(loaded.start, span.end)))
-            start = max(start, loaded.end)
-        return [gap for gap in [*gaps, Span(start, span.end)] if gap.start < gap.end]
+        return span.without(self._loaded)
 
     def merge(
         self, span: Span, changes: DataFrame, combine: Transform, affected: Transform | None = None
@@ -112,85 +97,93 @@ class KeyedTable:
             return
 
         def same_key(stored: DataFrame) -> DataFrame:
-            keys = changes.select(*self.keys).distinct()
-            return stored.where(self.near(changes)).join(keys, self.keys, "left_semi")
+            held = stored.where(self.near(changes)).select(*self.keys, "_file").distinct()
+            return held.join(changes.select(*self.keys).distinct(), self.keys, "left_semi")
 
         with cached(changes):
             replaced = self._files_to_rewrite(affected or same_key)
-            self._commit(span, combine(self._read(replaced).unionByName(changes)), replaced)
+            both = self._read(replaced).unionByName(changes)
+            if self._unique:
+                # One shuffle serves both the grouping by key and the order of the files.
+                merged = combine(both.repartitionByRange(*self.keys))
+                merged = merged.sortWithinPartitions(self.keys)
+            else:
+                merged = self._in_key_order(combine(both))
+            self._commit(span, merged, replaced)
 
     def replace_where(self, span: Span, outdated: Column, rows: DataFrame) -> None:
         """Take out the stored rows that meet a condition and put ``rows`` in."""
-        if not self.missing(span):
-            return
-        replaced = self._files_to_rewrite(lambda stored: stored.where(outdated))
-        staying = self._read(replaced).where(~outdated.eqNullSafe(True))
-        self._commit(span, staying.unionByName(rows), replaced)
+        if self.missing(span):
+            replaced = self._files_to_rewrite(lambda stored: stored.where(outdated))
+            self._rewrite(span, replaced, ~F.coalesce(outdated, F.lit(False)), rows)
 
     def append(self, span: Span, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
         if self.missing(span):
-            replaced = self._piled_up_files()
-            self._commit(span, self._read(replaced).unionByName(rows), replaced)
+            self._rewrite(span, self._piled_up_files(), F.lit(True), rows)
 
     def obsolete_files(self) -> list[str]:
-        """Data files outside the current state, for a retention job to expire between loads."""
-        loads = [f"data/{name}" for name in Folder(self._spark, f"{self._folder}/data").sizes()]
-        written = [name for load in loads for name in self._sizes_in(load)]
-        return sorted(f"{self._folder}/{name}" for name in written if name not in self._files)
+        """The files that the current state does not need, for a retention job to expire.
+
+        Those of a load that may still be under way are not among them.
+        """
+        next_load = f"data/{_numbered(self._version + 1)}"
+        finished = [load for load in self._sizes_in("data") if load < next_load]
+        data = [n for load in finished for n in self._sizes_in(load) if n not in self._files]
+        last_commit = f"commits/{_numbered(self._version)}"
+        commits = [name for name in self._sizes_in("commits") if name < last_commit]
+        return sorted(f"{self._folder}/{name}" for name in data + commits)
 
     def _read(self, names: list[str]) -> DataFrame:
+        if not names:
+            return self._spark.createDataFrame([], self._schema).limit(0)
         paths = [f"{self._folder}/{name}" for name in names]
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return rows if names else rows.limit(0)
-
-    def _piled_up_files(self) -> list[str]:
-        by_size = sorted(self._files, key=self._files.get)
-        totals = accumulate(self._files[name] for name in by_size)
-        small = [name for name, size in zip(by_size, totals) if size <= self._compaction_bytes]
-        return small if len(small) > MAX_SMALL_FILES else []
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _files_to_rewrite(self, affected: Transform) -> list[str]:
-        if sum(self._files.values()) <= self._compaction_bytes:
+        """The files that hold affected rows; all files if rewriting is cheaper than finding out."""
+        if sum(self._files.values()) <= COMPACTION_BYTES.of(self._spark):
             return list(self._files)
         name = F.substring_index("_metadata.file_path", "/", -3)
         holders = affected(self.read().withColumn("_file", name)).select("_file").distinct()
         return sorted({row["_file"] for row in holders.collect()}.union(self._piled_up_files()))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _piled_up_files(self) -> list[str]:
+        """The smallest files, if so many fit the compaction limit that they should be merged."""
+        limit, by_size = COMPACTION_BYTES.of(self._spark), sorted(self._files, key=self._files.get)
+        totals = accumulate(self._files[name] for name in by_size)
+        small = [name for name, size in zip(by_size, totals) if size <= limit]
+        return small if len(small) > MAX_SMALL_FILES else []
+
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows
         # The partition number lets a key with very many rows extend over several files.
-        spread = rows.withColumn("_part", F.spark_partition_id())
-        return spread.repartitionByRange(*self.keys, "_part").sortWithinPartitions(*self.keys)
+        numbered = rows.withColumn("_part", F.spark_partition_id())
+        ranges = numbered.repartitionByRange(*self.keys, "_part").drop("_part")
+        return ranges.sortWithinPartitions(self.keys)
 
-    def _sizes_in(self, load: str) -> dict[str, int]:
-        sizes = Folder(self._spark, f"{self._folder}/{load}").sizes()
-        return {f"{load}/{name}": size for name, size in sizes.items()}
+    def _rewrite(self, span: Span, replaced: list[str], stays: Column, rows: DataFrame) -> None:
+        if replaced:
+            rows = self._in_key_order(self._read(replaced).where(stays).unionByName(rows))
+        self._commit(span, rows, replaced)
 
     def _commit(self, span: Span, rows: DataFrame, replaced: list[str]) -> None:
         version = self._version + 1
-        load = f"data/{version:010d}-{uuid.uuid4().hex}"
-        if replaced and self.keys:
-            rows = self._clustered(rows)
-        rows.to(self._read([]).schema).write.parquet(f"{self._folder}/{load}")
+        load = f"data/{_numbered(version)}-{uuid.uuid4().hex}"
+        rows.to(self._schema).write.parquet(f"{self._folder}/{load}")
         staying = self._files.keys() - replaced
         files = {name: self._files[name] for name in sorted(staying)} | self._sizes_in(load)
-        loaded = _united([*self._loaded, span])
-        self._commits.create_text(
-            _commit_name(version), json.dumps({"loaded": loaded, "files": files})
-        )
+        loaded = united([*self._loaded, span])
+        commit = {"version": version, "loaded": loaded, "files": files}
+        self._commits.create_text(f"{_numbered(version)}.json", json.dumps(commit))
         self._version, self._files, self._loaded = version, files, loaded
 
-
-def _commit_name(version: int) -> str:
-    return f"{version:010d}.json"
+    def _sizes_in(self, subfolder: str) -> dict[str, int]:
+        sizes = Folder(self._spark, f"{self._folder}/{subfolder}").sizes()
+        return {f"{subfolder}/{name}": size for name, size in sizes.items()}
 
 
-def _united(spans: list[Span]) -> list[Span]:
-    """The same coverage as sorted spans that neither overlap nor touch."""
-    united: list[Span] = []
-    for span in sorted(spans):
-        if united and span.start <= united[-1].end:
-            united[-1] = Span(united[-1].start, max(united[-1].end, span.end))
-        else:
-            united.append(span)
-    return united
+def _numbered(version: int) -> str:
+    """A version as text that sorts like the number."""
+    return f"{version:010d}"

@@ -16,8 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from moodwire.functions.times import floor_time
 from moodwire.operators.emotion import merge_sums
 from moodwire.operators.ranking import earliest
-from moodwire.storage.keyed_table import KeyedTable, Span, Transform
+from moodwire.storage.keyed_table import KeyedTable, Transform
 from moodwire.storage.outputs import publish_part
+from moodwire.storage.spans import Span
 
 BATCH_INTERVAL = timedelta(seconds=10)
 

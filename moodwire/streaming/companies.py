@@ -19,9 +19,10 @@ from moodwire.operators.scoring import Lexicon, has_hit
 from moodwire.operators.timeline import as_of_join
 from moodwire.sources.feeds import news_records, parse_feeds, unreadable
 from moodwire.sources.tables import Tables
-from moodwire.storage.keyed_table import Span, TableSpec
+from moodwire.storage.keyed_table import TableSpec
 from moodwire.storage.outputs import QUARANTINE
 from moodwire.storage.scratch import cached, scratch_folder
+from moodwire.storage.spans import Span
 from moodwire.streaming.batches import add_sums, first_sightings, set_aside, start_batches
 
 MIN_NEGATIVE_POSTS = 2
@@ -54,6 +55,7 @@ TIED_POSTS = TableSpec(
     """status_id bigint, company string, created_at timestamp, sentiment bigint, news_id string,
     news_fetched_at timestamp""",
     ("created_at", "company"),
+    unique=False,
 )
 
 

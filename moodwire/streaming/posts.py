@@ -20,8 +20,9 @@ from moodwire.operators.ranking import earliest
 from moodwire.operators.scoring import Lexicon, matched_totals, score_matched
 from moodwire.sources.payloads import as_statuses
 from moodwire.sources.tables import Tables
-from moodwire.storage.keyed_table import Span, TableSpec
+from moodwire.storage.keyed_table import TableSpec
 from moodwire.storage.scratch import cached, scratch_folder
+from moodwire.storage.spans import Span
 from moodwire.streaming.batches import batch_start, first_sightings, start, start_batches
 
 # Posts without a hit are kept with a null sentiment: a later copy may still give their id one.
@@ -30,6 +31,7 @@ BATCH_SCORES = TableSpec(
     """batch_start timestamp, id string, text string, lang string, sentiment bigint,
     own_sentiment bigint, n_hits bigint""",
     ("batch_start", "id"),
+    unique=False,
 )
 DISTINCT_POSTS = TableSpec(
     "distinct_posts",
@@ -37,7 +39,10 @@ DISTINCT_POSTS = TableSpec(
     ("status_id",),
 )
 CLASSIFIED_POSTS = TableSpec(
-    "classified_posts", "status_id bigint, predicted string, probability double", ("status_id",)
+    "classified_posts",
+    "status_id bigint, predicted string, probability double",
+    ("status_id",),
+    unique=False,
 )
 
 

@@ -10,14 +10,16 @@ from moodwire.operators.posts import is_clean
 from moodwire.operators.scoring import Lexicon
 from moodwire.sources.tables import read_table
 from moodwire.sources.word_lists import accepted_entries, accepted_files
-from moodwire.storage.keyed_table import Span, TableSpec
+from moodwire.storage.keyed_table import TableSpec
+from moodwire.storage.spans import Span
 from moodwire.streaming.batches import start_batches
 
 RELOADED_SCORES = TableSpec(
     "reloaded_scores",
     """batch_id bigint, word_list string, status_id bigint, received_at timestamp,
     sentiment bigint, passion bigint""",
-    ("batch_id", "status_id"),
+    ("batch_id",),
+    unique=False,
 )
 
 

@@ -16,9 +16,10 @@ from moodwire.operators.timeline import running_totals
 from moodwire.sources.messages import decode_posts
 from moodwire.sources.payloads import as_statuses
 from moodwire.sources.tables import Tables
-from moodwire.storage.keyed_table import Span, TableSpec
+from moodwire.storage.keyed_table import TableSpec
 from moodwire.storage.outputs import QUARANTINE
 from moodwire.storage.scratch import cached, scratch_folder
+from moodwire.storage.spans import Span
 from moodwire.streaming.batches import add_sums, batch_start, set_aside, start_batches
 
 TOTAL = TableSpec("total", "n_posts bigint, n_scored bigint, total_sentiment bigint", ())

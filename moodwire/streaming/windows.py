@@ -15,8 +15,9 @@ from moodwire.operators.posts import author_lang, hashtags, originals
 from moodwire.operators.scoring import Lexicon
 from moodwire.operators.timeline import merge_sessions
 from moodwire.sources.tables import Tables
-from moodwire.storage.keyed_table import Span, TableSpec
+from moodwire.storage.keyed_table import TableSpec
 from moodwire.storage.scratch import cached, scratch_folder
+from moodwire.storage.spans import Span
 from moodwire.streaming.batches import add_sums, set_aside, start_batches
 
 LATE_AFTER = HOUR
@@ -38,7 +39,8 @@ AUTHOR_SESSIONS = TableSpec(
     "author_sessions",
     """author_id bigint, first_at timestamp, last_at timestamp, n_posts bigint, sentiment bigint,
     passion bigint""",
-    ("last_at", "author_id"),
+    ("last_at",),
+    unique=False,
 )
 
 

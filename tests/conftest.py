@@ -8,13 +8,11 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from moodwire.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from moodwire.operators.scoring import Lexicon
-from moodwire.operators.word_table import INLINE_LIMIT_SETTING
 from moodwire.session import build_session
+from moodwire.settings import COMPACTION_BYTES, HOT_KEY_ROWS, MAX_BROADCAST_BYTES, MAX_INLINE_WORDS
 from moodwire.sources.tables import SCHEMAS
 from moodwire.storage.files import Folder
-from moodwire.storage.keyed_table import COMPACTION_SETTING
 from tests import awkward
 from tests.builders import entries, frame, write_tables
 
@@ -91,10 +89,10 @@ def as_if_large(configure: Callable[[dict], None]) -> None:
     """Lowers every size limit, so that a few rows take the paths meant for huge tables."""
     configure(
         {
-            BROADCAST_LIMIT_SETTING: 0,
-            INLINE_LIMIT_SETTING: 0,
-            HOT_KEY_SETTING: 2,
-            COMPACTION_SETTING: 0,
+            MAX_BROADCAST_BYTES.name: 0,
+            MAX_INLINE_WORDS.name: 0,
+            HOT_KEY_ROWS.name: 2,
+            COMPACTION_BYTES.name: 0,
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }
     )

@@ -8,6 +8,7 @@ import pytest
 
 from moodwire.plans import feeds
 from moodwire.sources.feed_xml import parse_feed
+from moodwire.sources.feeds import parse_feeds
 from moodwire.streaming.companies import stream_feed_sentiment
 from tests import brute_force
 from tests.builders import at, described, frame, rss
@@ -77,7 +78,13 @@ def test_an_atom_entry_takes_its_summary_and_first_alternate_link():
 
 def test_a_declared_encoding_does_not_garble_text_that_is_already_decoded():
     body = '<?xml version="1.0" encoding="ISO-8859-1"?>' + described("café")
-    assert parse_feed(body)["entries"][0]["description"] == "café"
+    assert parse_feed(body.encode())["entries"][0]["description"] == "café"
+
+
+def test_invalid_utf8_spoils_only_its_own_feed(spark):
+    bodies = frame(spark, "raw binary", [(b"<rss>\xff</rss>",), (b"<rss/>",)])
+    parsed = parse_feeds(bodies.select(bodies["raw"].cast("string").alias("body")))
+    assert_same_rows(parsed.select("reason"), [("malformed",), (None,)])
 
 
 def test_external_entities_are_not_loaded(tmp_path):

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from moodwire.operators import cooccurrence
 from moodwire.operators.cooccurrence import LinkRule, spanning_links
 from moodwire.operators.graph import connected_components, forest_roots
-from moodwire.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, salted_join
+from moodwire.operators.joins import fits_broadcast, salted_join
 from moodwire.operators.neighbours import nearest
 from moodwire.operators.timeline import as_of_join, merge_sessions, running_totals
+from moodwire.settings import MAX_BROADCAST_BYTES
 from tests.builders import at, frame
 from tests.compare import assert_same_rows
 
@@ -33,7 +34,7 @@ def groups_of(edges) -> set[frozenset]:
 
 
 def test_the_broadcast_check_counts_bytes_and_not_rows(spark, configure):
-    configure({BROADCAST_LIMIT_SETTING: 1000})
+    configure({MAX_BROADCAST_BYTES.name: 1000})
     assert fits_broadcast(frame(spark, "words array<string>", [(["a"],), (None,)] * 5))
     assert not fits_broadcast(frame(spark, "words array<string>", [(["a" * 1000],)]))
 
@@ -114,8 +115,8 @@ def test_components_of_a_long_path_a_star_and_a_pair(spark):
     assert {frozenset(nodes) for _, nodes in found} == groups_of(edges)
 
 
-@pytest.mark.parametrize("wide", [0, 3, 100])
-def test_links_connect_what_counting_all_pairs_would(spark, wide):
+@pytest.mark.parametrize("max_narrow", [0, 3, 100])
+def test_links_connect_what_counting_all_pairs_would(spark, max_narrow):
     rng = random.Random(0)
     baskets = [
         ([f"{group}-{n}" for n in rng.sample(range(9), size)], rng.choice([1, 1, 1, 1, 2]))
@@ -128,7 +129,7 @@ def test_links_connect_what_counting_all_pairs_would(spark, wide):
     expected = {(a, b) for (a, b), n in shared.items() if n >= 2 and 3 * n >= uses[a] + uses[b] - n}
 
     table = frame(spark, BASKETS, [(no, *basket) for no, basket in enumerate(baskets)])
-    links = spanning_links(table, LinkRule(min_shared=2, one_in=3, wide=wide)).collect()
+    links = spanning_links(table, LinkRule(2, one_in=3, max_narrow=max_narrow)).collect()
     assert {tuple(sorted(link)) for link in links} <= expected
     assert groups_of(links) == groups_of(expected)
 
@@ -136,6 +137,7 @@ def test_links_connect_what_counting_all_pairs_would(spark, wide):
 def test_huge_baskets_are_not_paired_up(spark, monkeypatch):
     common, spam = [f"c{n}" for n in range(2000)], [f"s{n}" for n in range(2000)]
     baskets = [(common, 1), (spam, 500), (common[:2], 1), *(([item], 1) for item in common)]
+    baskets += [([item], 1) for item in spam]
     n_pairs = []
 
     def counting_join(*arguments):

@@ -13,10 +13,12 @@ from moodwire.functions.times import epoch_micros
 from moodwire.operators.emotion import merge_sums
 from moodwire.operators.scoring import Lexicon
 from moodwire.plans import stores, stores_sql
+from moodwire.settings import COMPACTION_BYTES
 from moodwire.sources.tables import Tables
 from moodwire.storage import keyed_table
-from moodwire.storage.keyed_table import COMPACTION_SETTING, Span, TableSpec
+from moodwire.storage.keyed_table import TableSpec
 from moodwire.storage.scratch import scratch_folder, shared_folder
+from moodwire.storage.spans import Span
 from tests.builders import at, frame, payload
 from tests.compare import assert_same_rows, sql_rows
 
@@ -51,17 +53,27 @@ def test_a_load_inserts_and_updates_once(spark, add, output):
 
 
 def test_only_files_with_changed_keys_are_rewritten(spark, add, configure, output):
-    configure({COMPACTION_SETTING: 0})
+    configure({COMPACTION_BYTES.name: 0})
     add(0, (1, 1), (9, 1))
     untouched = set(COUNTS.read(spark, output).inputFiles())
     add(1, (4, 1), (5, 1))
     add(2, (5, 1))
 
-    table = COUNTS.open(spark, output)
-    assert untouched < set(table.read().inputFiles())
-    [obsolete] = table.obsolete_files()
-    Path(obsolete).unlink()
-    assert_same_rows(table.read(), [(1, 1), (4, 1), (5, 2), (9, 1)])
+    assert untouched < set(COUNTS.read(spark, output).inputFiles())
+    assert_same_rows(COUNTS.read(spark, output), [(1, 1), (4, 1), (5, 2), (9, 1)])
+
+
+def test_obsolete_files_can_go_even_if_a_load_has_finished_meanwhile(spark, add, output):
+    add(0, (1, 1))
+    add(1, (1, 1))
+    seen_by_retention = COUNTS.open(spark, output)
+    add(2, (1, 1))
+
+    first_commit, first_data = seen_by_retention.obsolete_files()
+    for path in (first_commit, first_data):
+        Path(path).unlink()
+    add(0, (1, 1))
+    assert_same_rows(COUNTS.read(spark, output), [(1, 3)])
 
 
 def test_small_files_do_not_pile_up(spark, output, monkeypatch):

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from moodwire.models.naive_bayes import NaiveBayes
 from moodwire.operators.mentions import WatchList
 from moodwire.operators.scoring import Lexicon
+from moodwire.settings import MAX_BATCH_BYTES
 from moodwire.sources.payloads import follow_json_lines
 from moodwire.sources.tables import Tables, follow_table
 from moodwire.streaming import (
@@ -56,7 +57,7 @@ class Job:
     commits_per_batch: int = 1
 
     def run(self, tables: Tables, landing: Path, output: str) -> None:
-        streams = [follow_table(tables.spark, name, str(landing / name), 1) for name in self.inputs]
+        streams = [follow_table(tables.spark, name, str(landing / name)) for name in self.inputs]
         self.start(*streams, *self.needs(tables), output).awaitTermination()
 
     def check(self, tables: Tables, output: str) -> None:
@@ -156,6 +157,11 @@ JOBS = [
 each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.start.__name__)
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(configure):
+    configure({MAX_BATCH_BYTES.name: 1})
+
+
 def land_shuffled(landing: Path, job: Job, seed: int, n_files: int) -> None:
     for name in job.inputs:
         rows = random.Random(seed).sample(awkward.TABLES[name], len(awkward.TABLES[name]))
