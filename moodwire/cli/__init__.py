@@ -7,9 +7,11 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.cli.commands import COMMANDS
+from moodwire.cli.options import BadOption
 from moodwire.session import build_session
 from moodwire.sources.word_lists import MalformedWordList
 
@@ -38,8 +40,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"moodwire {arguments['command']}")
     try:
         values = {name: o.resolve(spark, arguments[name]) for name, o in command.options.items()}
-        result = command.job(**values)
-    except MalformedWordList as refusal:
-        raise SystemExit(str(refusal)) from None
+    except (AnalysisException, BadOption, MalformedWordList) as refusal:
+        raise SystemExit(f"moodwire: {refusal}") from None
+    result = command.job(**values)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,10 @@ from moodwire.sources.word_lists import read_word_list
 from moodwire.storage.spans import Span
 
 
+class BadOption(ValueError):
+    """An option's value would make the job do the wrong thing without failing."""
+
+
 class Option:
     """A flag with its ``argparse`` settings. It is required unless it has a default."""
 
@@ -40,7 +44,7 @@ class Option:
 
 def table(name: str, flag: str = "--input") -> Option:
     """A standard table, read as it is now."""
-    return Option(flag, f"the {name} table", lambda spark, path: read_table(spark, name, path))
+    return Option(flag, f"the {name} table", lambda spark, path: _read_checked(spark, name, path))
 
 
 def stream(name: str, flag: str = "--input") -> Option:
@@ -55,13 +59,29 @@ def word_list(prepare: Callable[[DataFrame], Any]) -> Option:
     return Option("--word-list", description, lambda spark, p: prepare(read_word_list(spark, p)))
 
 
+def _read_checked(spark: SparkSession, name: str, path: str) -> DataFrame:
+    # Under a declared schema the wrong files would read as rows of nulls.
+    rows = read_table(spark, name, path)
+    if rows.inputFiles() and (lacking := set(rows.columns) - set(spark.read.parquet(path).columns)):
+        raise BadOption(f"{path} is no {name} table: it lacks {', '.join(sorted(lacking))}")
+    return rows
+
+
+def _past_span(_spark: SparkSession, ends: list[datetime]) -> Span:
+    # A span counts as loaded for good, so rows that have yet to arrive in it would be lost.
+    span = Span(*map(epoch_micros, ends))
+    if not span.start < span.end <= epoch_micros(datetime.now(timezone.utc)):
+        raise BadOption("--arrived needs a START before its END, and an END that has passed")
+    return span
+
+
 ENTRIES = word_list(lambda entries: entries)
 EVERY_ENTRY = word_list(Lexicon.summed)
 LAST_ENTRY = word_list(Lexicon.last_wins)
 WATCH_LIST = Option(
     "--companies",
     "the companies table",
-    lambda spark, path: WatchList(read_table(spark, "companies", path)),
+    lambda spark, path: WatchList(_read_checked(spark, "companies", path)),
 )
 OUTPUT = Option("--output", "the job's own folder, in which it writes one subfolder per table")
 COMPANY = Option("--company", "work on this ticker only", default=None, metavar="TICKER")
@@ -84,7 +104,7 @@ LIVE = Option(
 ARRIVED = Option(
     "--arrived",
     "load the rows that arrived from START up to END, as ISO times (UTC unless said otherwise)",
-    lambda _spark, ends: Span(*map(epoch_micros, ends)),
+    _past_span,
     type=datetime.fromisoformat,
     nargs=2,
     metavar=("START", "END"),

@@ -77,6 +77,10 @@ class KeyedTable:
             return F.lit(False)
         return F.col(self.keys[0]).between(*value_range(rows, self.keys[0]))
 
+    def loaded_until(self) -> int:
+        """The end of the last loaded span, 0 if there is none."""
+        return self._loaded[-1].end if self._loaded else 0
+
     def missing(self, span: Span) -> list[Span]:
         """The parts of a span that no load has covered yet."""
         return span.without(self._loaded)

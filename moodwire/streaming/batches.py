@@ -6,7 +6,7 @@ outputs replace it, so every input row takes effect exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +16,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from moodwire.functions.times import floor_time
 from moodwire.operators.emotion import merge_sums
 from moodwire.operators.ranking import earliest
+from moodwire.storage.files import Folder
 from moodwire.storage.keyed_table import KeyedTable, Transform
 from moodwire.storage.outputs import publish_part
 from moodwire.storage.spans import Span
 
 BATCH_INTERVAL = timedelta(seconds=10)
+CHECKPOINT = "checkpoint"
 
 
 def batch_start() -> Column:
@@ -37,15 +39,32 @@ def start(writer: DataStreamWriter, output: str, live: bool) -> StreamingQuery:
         writer = writer.trigger(processingTime=f"{BATCH_INTERVAL.seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{output}/checkpoint").start()
+    return writer.option("checkpointLocation", f"{output}/{CHECKPOINT}").start()
 
 
 def start_batches(
-    stream: DataFrame, load: Callable[[DataFrame, Span], None], output: str, live: bool
+    stream: DataFrame,
+    load: Callable[[DataFrame, Span], None],
+    tables: Sequence[KeyedTable],
+    output: str,
+    live: bool,
 ) -> StreamingQuery:
-    """As :func:`start`, calling ``load`` with each micro-batch and its span."""
-    writer = stream.writeStream.foreachBatch(lambda rows, no: load(rows, Span.of_batch(no)))
-    return start(writer, output, live)
+    """As :func:`start`, with ``load`` putting each micro-batch into the tables.
+
+    The tables and the checkpoint must have come about together. Under a new checkpoint the batch
+    ids would start again and the tables skip new input; new tables would lack the earlier input.
+    """
+    mismatch = RuntimeError(f"the tables and the checkpoint in {output} do not belong together")
+    is_new = not Folder(stream.sparkSession, f"{output}/{CHECKPOINT}").exists()
+    if is_new and any(table.loaded_until() for table in tables):
+        raise mismatch
+
+    def checked_load(batch: DataFrame, batch_id: int) -> None:
+        if any(table.loaded_until() not in (batch_id, batch_id + 1) for table in tables):
+            raise mismatch
+        load(batch, Span.of_batch(batch_id))
+
+    return start(stream.writeStream.foreachBatch(checked_load), output, live)
 
 
 def set_aside(rows: DataFrame, output: str, table: str, span: Span) -> None:

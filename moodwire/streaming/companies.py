@@ -92,7 +92,7 @@ def start_alerts(
         alerts.replace_where(span, judged, hours.read().where(judged & _is_alarming()))
 
     arrivals = texts(statuses, floor_time("received_at", HOUR).alias("hour_start"))
-    return start_batches(arrivals, load, output, live)
+    return start_batches(arrivals, load, [hours, alerts], output, live)
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -141,7 +141,7 @@ def start_story_days(
                 days.merge(span, _day_changes(firsts), add_up_days)
                 stories.merge(span, firsts.drop("superseded"), keep_first_day)
 
-    return start_batches(parse_feeds(fetches), load, output, live)
+    return start_batches(parse_feeds(fetches), load, [stories, days], output, live)
 
 
 def _day_changes(firsts: DataFrame) -> DataFrame:
@@ -201,7 +201,7 @@ def start_tied_posts(
     fetched_at = F.col("fetched_at").alias("news_fetched_at")
     item = F.struct("company", "news_id", fetched_at).alias("news")
     both = originals(statuses).select(post).unionByName(news.select(item), allowMissingColumns=True)
-    return start_batches(both, load, output, live)
+    return start_batches(both, load, [news_times, tied], output, live)
 
 
 def stream_company_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def start_printing_scores(
         score_matched(batch, lexicon, ["id"]).show(truncate=80)
 
     kept = clean_posts(statuses, exclude_lang).select("id", "lang", "text")
-    return start_batches(kept, show, output, live)
+    return start_batches(kept, show, [], output, live)
 
 
 def start_batch_scores(
@@ -99,7 +99,7 @@ def start_batch_scores(
 
     kept = statuses.where(is_clean(exclude_lang))
     arrivals = kept.select(batch_start(), post_id(), "text", "author.lang")
-    return start_batches(arrivals, load, output, live)
+    return start_batches(arrivals, load, [table], output, live)
 
 
 def read_batch_scores(spark: SparkSession, output: str) -> DataFrame:
@@ -120,7 +120,7 @@ def start_distinct_posts(
             table.merge(span, firsts, lambda rows: earliest(rows, table.keys, "received_at"))
 
     kept = statuses.where(is_clean()).select("status_id", "received_at", "text")
-    return start_batches(kept, load, output, live)
+    return start_batches(kept, load, [table], output, live)
 
 
 def start_classified_posts(
@@ -132,7 +132,7 @@ def start_classified_posts(
     def load(batch: DataFrame, span: Span) -> None:
         table.append(span, model.classify(batch).drop("text"))
 
-    return start_batches(texts(statuses, "status_id"), load, output, live)
+    return start_batches(texts(statuses, "status_id"), load, [table], output, live)
 
 
 def stream_clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:

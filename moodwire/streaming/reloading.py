@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,8 @@ from moodwire.storage.keyed_table import TableSpec
 from moodwire.storage.spans import Span
 from moodwire.streaming.batches import start_batches
 
+log = logging.getLogger(__name__)
+
 RELOADED_SCORES = TableSpec(
     "reloaded_scores",
     """batch_id bigint, word_list string, status_id bigint, received_at timestamp,
@@ -32,20 +36,23 @@ class NewestWordList:
 
     def __init__(self, initial: DataFrame, uploads_path: str):
         self._spark, self._uploads_path = initial.sparkSession, uploads_path
-        self._upload = None
+        self._landed: int | None = None
+        self._name: str | None = None
         self._lexicon = Lexicon.last_wins(initial)
 
     def current(self) -> tuple[str | None, Lexicon]:
         """The name and the words of the newest valid upload, or no name and the initial list."""
-        landed = F.unix_micros("_metadata.file_modification_time")
         files = read_table(self._spark, "lexicon_files", self._uploads_path)
-        valid = accepted_files(files.withColumn("landed", landed)).where(F.col("file_text") != "")
+        files = files.withColumn("landed", F.unix_micros("_metadata.file_modification_time"))
+        valid = accepted_files(files).where(F.col("file_text") != "")
         newest = valid.agg(F.max(F.struct("landed", "file_name"))).first()[0]
-        if newest not in (None, self._upload):
-            is_newest = F.struct("landed", "file_name") == F.struct(*map(F.lit, newest))
-            self._lexicon = Lexicon.last_wins(accepted_entries(valid.where(is_newest)))
-            self._upload = newest
-        return self._upload and self._upload.file_name, self._lexicon
+        if newest is not None and newest != (self._landed, self._name):
+            landed, name = newest
+            upload = valid.where((F.col("landed") == landed) & (F.col("file_name") == name))
+            self._lexicon = Lexicon.last_wins(accepted_entries(upload))
+            self._landed, self._name = landed, name
+            log.info("now scoring with the word list %s", name)
+        return self._name, self._lexicon
 
 
 def start_reloaded_scores(
@@ -64,4 +71,4 @@ def start_reloaded_scores(
         table.append(span, lexicon.score(batch).drop("text", "n_hits").withColumns(origin))
 
     kept = statuses.where(is_clean()).select("status_id", "received_at", "text")
-    return start_batches(kept, load, output, live)
+    return start_batches(kept, load, [table], output, live)

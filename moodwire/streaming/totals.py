@@ -60,7 +60,8 @@ def start_total(
         )
         table.replace_where(span, F.lit(True), merge_sums(table.read().unionByName(added), []))
 
-    return start_batches(statuses.where(is_clean(exclude_lang)).select("text"), load, output, live)
+    kept = statuses.where(is_clean(exclude_lang)).select("text")
+    return start_batches(kept, load, [table], output, live)
 
 
 def read_total(spark: SparkSession, output: str) -> DataFrame:
@@ -104,7 +105,7 @@ def start_batch_log(
             table.replace_where(span, reopened, tail)
 
     text = F.when(is_clean(exclude_lang), F.col("text")).alias("text")
-    return start_batches(statuses.select(batch_start(), text), load, output, live)
+    return start_batches(statuses.select(batch_start(), text), load, [table], output, live)
 
 
 def start_daily_totals(
@@ -139,7 +140,8 @@ def start_daily_totals(
             "text": F.when(is_status & is_clean(exclude_lang), F.col("text")),
         }
     )
-    return start_batches(decoded.select(*lines.columns, is_status, "text"), load, output, live)
+    needed = decoded.select(*lines.columns, is_status, "text")
+    return start_batches(needed, load, [table], output, live)
 
 
 def start_state_emotion(
@@ -158,7 +160,7 @@ def start_state_emotion(
 
     decoded = decode_posts(messages).withColumn("msg_value", F.when(~fits, F.col("msg_value")))
     needed = decoded.select(*messages.columns, "reason", "retweet", "text", *table.keys)
-    return start_batches(needed, load, output, live)
+    return start_batches(needed, load, [table], output, live)
 
 
 def post_stream_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

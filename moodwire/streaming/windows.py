@@ -70,7 +70,7 @@ def start_hourly_emotion(
             add_sums(table, span, hours, with_mean)
 
     columns = ["status_id", "received_at", "created_at", author_lang(), "text"]
-    return start_batches(originals(statuses).select(*columns), load, output, live)
+    return start_batches(originals(statuses).select(*columns), load, [table], output, live)
 
 
 def start_hashtag_windows(
@@ -93,7 +93,7 @@ def start_hashtag_windows(
 
     tagged = with_computed(originals(statuses), "hashtags", hashtags()).where("size(hashtags) > 0")
     quarter = floor_time("created_at", WINDOW_SLIDE).alias("quarter")
-    return start_batches(tagged.select(quarter, "hashtags", "text"), load, output, live)
+    return start_batches(tagged.select(quarter, "hashtags", "text"), load, [table], output, live)
 
 
 def start_author_sessions(
@@ -127,7 +127,7 @@ def start_author_sessions(
         table.merge(span, sessions, unite, within_reach)
 
     written = originals(statuses).select("author_id", "created_at", "text")
-    return start_batches(written, load, output, live)
+    return start_batches(written, load, [table], output, live)
 
 
 def stream_hourly_emotion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def land(folder: Path, table: str, rows: list) -> None:
     number = len(list(folder.iterdir()))
     path = folder / f"part-{number}.parquet"
     pq.write_table(arrow_table(table, rows), path)
-    os.utime(path, (at(seconds=number).timestamp(),) * 2)
+    os.utime(path, (number, number))
 
 
 def write_tables(folder: Path, **tables: list) -> str:

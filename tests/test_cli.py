@@ -60,6 +60,21 @@ def test_a_bad_word_list_ends_the_command_before_anything_is_written(run, tmp_pa
     assert not Path(output).exists()
 
 
+@pytest.mark.parametrize(
+    ("options", "complaint"),
+    [
+        ("--input @nowhere --arrived 2015-06-01 2015-06-02", "does not exist"),
+        ("--input @feed_fetches --arrived 2015-06-01 2015-06-02", "lacks description, link"),
+        ("--input @news_items --arrived 2015-06-02 2015-06-01", "START before its END"),
+        ("--input @news_items --arrived 2015-06-01 9999-01-01", "END that has passed"),
+    ],
+)
+def test_options_that_would_lose_data_are_refused(run, output, options, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        run(f"load-stories --word-list @lexicon {options}")
+    assert not Path(output).exists()
+
+
 def test_post_emotion_of_one_company(run, written):
     inputs = "--input @statuses --companies @companies --word-list @lexicon"
     run(f"company-emotion {inputs} --company VOID")
@@ -109,7 +124,8 @@ def test_the_archive_import_can_fail_on_malformed_json_only(run, tmp_path):
 def test_exported_posts_import_unchanged(spark, run, written, tmp_path):
     land(tmp_path / "in", "statuses", [status(8, 'a "b" \\ \x07 é🙂', tags=["b", "", "a"])])
     run(f"export-messages --input {tmp_path}/in")
-    written("messages").selectExpr("1L AS message_id", "*").write.parquet(f"{tmp_path}/log")
+    sent = written("messages").selectExpr("1L AS message_id", "now() AS sent_at", "*")
+    sent.write.parquet(f"{tmp_path}/log")
     run(f"import-messages --input {tmp_path}/log")
     post = ("8", 'a "b" \\ \x07 é🙂', 2, 10, "es", ["", "a", "b"], False)
     assert_same_rows(written("posts"), [(1, *post, "United States", "TX", "Austin")])

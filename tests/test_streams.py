@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -222,6 +223,16 @@ def test_the_total_is_published_after_every_batch(spark, deliver, lexicon, outpu
         assert_same_rows(totals.TOTAL.read(spark, output), [published])
 
 
+@pytest.mark.parametrize("part", ["total", "checkpoint"])
+def test_a_table_or_checkpoint_on_its_own_is_refused(spark, deliver, lexicon, tmp_path, part):
+    deliver([status(1)], totals.start_total, lexicon)
+    shutil.copytree(tmp_path / "output" / part, tmp_path / "elsewhere" / part)
+    land(tmp_path / "landing", "statuses", [status(2)])
+    statuses = follow_table(spark, "statuses", str(tmp_path / "landing"))
+    with pytest.raises((RuntimeError, StreamingQueryException), match="do not belong together"):
+        totals.start_total(statuses, lexicon, str(tmp_path / "elsewhere")).awaitTermination()
+
+
 def test_a_live_stream_keeps_running_on_a_ten_second_trigger(spark, lexicon, tmp_path, output):
     land(tmp_path / "landing", "statuses", [status(1)])
     statuses = follow_table(spark, "statuses", str(tmp_path / "landing"))
