@@ -11,6 +11,7 @@ class Folder:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_of(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -48,4 +49,4 @@ class Folder:
             stream.close()
         target = self._path_of(self._path, name)
         if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{target.toString()} was written by another job")
+            raise FileExistsError(f"{self.path}/{name} was written by another job")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -16,6 +17,15 @@ from moodwire.storage.files import Folder
 from tests import awkward
 from tests.builders import entries, frame, write_tables
 
+# With these, a few rows take the paths meant for huge tables.
+LOWEST_LIMITS = {
+    MAX_BROADCAST_BYTES.name: 0,
+    MAX_INLINE_WORDS.name: 0,
+    HOT_KEY_ROWS.name: 2,
+    COMPACTION_BYTES.name: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -86,27 +96,31 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict], None]) -> None:
-    """Lowers every size limit, so that a few rows take the paths meant for huge tables."""
-    configure(
-        {
-            MAX_BROADCAST_BYTES.name: 0,
-            MAX_INLINE_WORDS.name: 0,
-            HOT_KEY_ROWS.name: 2,
-            COMPACTION_BYTES.name: 0,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    """Applies the lowest limits for the length of one test."""
+    configure(LOWEST_LIMITS)
 
 
-@pytest.fixture
-def fail_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
-    """Makes the n-th table commit from now fail, once, after its data files have been written."""
-    create_text, countdown = Folder.create_text, []
+@pytest.fixture(scope="module")
+def spark_as_if_large(spark: SparkSession) -> SparkSession:
+    """A second session that has the lowest limits, to run beside the first."""
+    session = spark.newSession()
+    for name, value in LOWEST_LIMITS.items():
+        session.conf.set(name, str(value))
+    return session
+
+
+@pytest.fixture(scope="module")
+def fail_commit() -> Iterator[Callable[[str, int], None]]:
+    """Makes the n-th commit from now in an output folder fail, after its data has been written."""
+    create_text, countdowns = Folder.create_text, {}
 
     def create_or_fail(folder: Folder, name: str, text: str) -> None:
-        if countdown and countdown.pop() == 0:
+        output = str(Path(folder.path).parents[1])
+        countdowns[output] = countdowns.get(output, 0) - 1
+        if countdowns[output] == 0:
             raise OSError("stopped before the commit")
         create_text(folder, name, text)
 
-    monkeypatch.setattr(Folder, "create_text", create_or_fail)
-    return lambda n: countdown.extend(range(n))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "create_text", create_or_fail)
+        yield countdowns.__setitem__

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from moodwire import catalog
@@ -125,17 +127,25 @@ SQL = {
 WITHOUT_SQL = [query for query in catalog.queries().values() if query not in SQL]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("query", SQL)
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), SQL[query], data_dir)
+@pytest.fixture(scope="module", params=SQL)
+def comparisons(request, spark, spark_as_if_large, sample_dir, awkward_dir, empty_dir):
+    """One query compared with its SQL four times, side by side as such small jobs mostly wait."""
+
+    def compare(session, data_dir: str) -> None:
+        assert_matches_sql(request.param(session, data_dir), SQL[request.param], data_dir)
+
+    with ThreadPoolExecutor() as pool:
+        return {
+            "sample": pool.submit(compare, spark, sample_dir),
+            "awkward": pool.submit(compare, spark, awkward_dir),
+            "empty": pool.submit(compare, spark, empty_dir),
+            "as_if_large": pool.submit(compare, spark_as_if_large, awkward_dir),
+        }
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("query", SQL)
-def test_query_gives_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), SQL[query], awkward_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty", "as_if_large"])
+def test_query_matches_its_sql(comparisons, tables):
+    comparisons[tables].result()
 
 
 @pytest.mark.parametrize("query", WITHOUT_SQL)

@@ -130,7 +130,7 @@ def test_increments_may_overlap_repeat_fail_and_come_in_any_order(
 
     load(at(hours=1), at(days=1, hours=1))
     before = store.table.read(spark, output).collect()
-    fail_commit(1)
+    fail_commit(output, 1)
     with pytest.raises(OSError, match="stopped before the commit"):
         load(at(), at(days=30))
     assert_same_rows(store.table.read(spark, output), before)

@@ -6,6 +6,7 @@ import random
 import shutil
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -46,7 +47,7 @@ def watch_list(tables: Tables) -> list:
     return [WatchList(tables["companies"]), *last_entry(tables)]
 
 
-@dataclass
+@dataclass(frozen=True)
 class Job:
     """A stream: how to start it, what else it needs, how to read it and what it should hold."""
 
@@ -155,12 +156,6 @@ JOBS = [
         commits_per_batch=2,
     ),
 ]
-each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.start.__name__)
-
-
-@pytest.fixture(autouse=True)
-def one_file_per_batch(configure):
-    configure({MAX_BATCH_BYTES.name: 1})
 
 
 def land_shuffled(landing: Path, job: Job, seed: int, n_files: int) -> None:
@@ -170,35 +165,54 @@ def land_shuffled(landing: Path, job: Job, seed: int, n_files: int) -> None:
             land(landing / name, name, rows[start::n_files])
 
 
-@each_job
-def test_shuffled_input_and_a_stop_in_mid_batch_change_nothing(
-    spark, awkward_dir, tmp_path, output, fail_commit, job
-):
-    tables = Tables(spark, awkward_dir)
-    land_shuffled(tmp_path, job, seed=1, n_files=3)
-    land(tmp_path / job.inputs[0], job.inputs[0], [])
+def stop_in_mid_batch(job: Job, tables: Tables, folder: Path, fail_commit: Callable) -> None:
+    output = str(folder / "output")
+    land_shuffled(folder, job, seed=1, n_files=3)
+    land(folder / job.inputs[0], job.inputs[0], [])
     if job.commits_per_batch:
-        fail_commit(2 * job.commits_per_batch)
+        fail_commit(output, 2 * job.commits_per_batch)
         with pytest.raises(StreamingQueryException, match="stopped before the commit"):
-            job.run(tables, tmp_path, output)
-    job.run(tables, tmp_path, output)
+            job.run(tables, folder, output)
+    job.run(tables, folder, output)
     job.check(tables, output)
 
 
-@each_job
-@pytest.mark.usefixtures("as_if_large")
-def test_a_batch_handed_over_twice_counts_once(spark, awkward_dir, tmp_path, output, job):
-    tables = Tables(spark, awkward_dir)
-    land_shuffled(tmp_path, job, seed=2, n_files=2)
-    job.run(tables, tmp_path, output)
+def hand_over_a_batch_twice(job: Job, tables: Tables, folder: Path) -> None:
+    output, commit_log = str(folder / "output"), folder / "output" / "checkpoint" / "commits"
+    land_shuffled(folder, job, seed=2, n_files=2)
+    job.run(tables, folder, output)
     # Without its entry in Spark's commit log, the last batch looks unfinished.
     for name in ("1", ".1.crc", "1.crc", ".1.crc.crc"):
-        Path(output, "checkpoint", "commits", name).unlink(missing_ok=True)
-    job.run(tables, tmp_path, output)
-    assert Path(output, "checkpoint", "commits", "1").exists()
+        (commit_log / name).unlink(missing_ok=True)
+    job.run(tables, folder, output)
+    assert (commit_log / "1").exists()
     job.check(tables, output)
 
 
+@pytest.fixture(scope="module")
+def trials(spark, spark_as_if_large, awkward_dir, tmp_path_factory, fail_commit):
+    """Both trials of every job, a file per batch, side by side as such small jobs mostly wait."""
+    ordinary = Tables(spark.newSession(), awkward_dir)
+    large = Tables(spark_as_if_large, awkward_dir)
+    for tables in (ordinary, large):
+        tables.spark.conf.set(MAX_BATCH_BYTES.name, "1")
+    new_folder = tmp_path_factory.mktemp
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            job: (
+                pool.submit(stop_in_mid_batch, job, ordinary, new_folder("stop"), fail_commit),
+                pool.submit(hand_over_a_batch_twice, job, large, new_folder("twice")),
+            )
+            for job in JOBS
+        }
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.start.__name__)
+def test_shuffled_input_stops_and_repeated_batches_change_nothing(trials, job):
+    for trial in trials[job]:
+        trial.result()
+
+
 @pytest.fixture
 def deliver(spark, tmp_path, output):
     """Lands one file of statuses and lets a stream catch up with it."""
