@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodwire.operators.columns import value_range
+from moodwire.operators.joins import lookup_join
 from moodwire.settings import COMPACTION_BYTES
 from moodwire.storage.files import Folder
 from moodwire.storage.scratch import cached
@@ -71,11 +73,9 @@ class KeyedTable:
         """The current rows. Later loads do not change what this DataFrame returns."""
         return self._read(list(self._files))
 
-    def near(self, rows: DataFrame) -> Column:
-        """A filter for stored rows that could share a key with ``rows``; Parquet skips the rest."""
-        if not self._files:
-            return F.lit(False)
-        return F.col(self.keys[0]).between(*value_range(rows, self.keys[0]))
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows that have a key of ``rows``, which is read more than once."""
+        return self._with_keys_of(rows, self.read()) if self._files else self.read()
 
     def loaded_until(self) -> int:
         """The end of the last loaded span, 0 if there is none."""
@@ -99,13 +99,8 @@ class KeyedTable:
         if not self._files:
             self._commit(span, changes, replaced=[])
             return
-
-        def same_key(stored: DataFrame) -> DataFrame:
-            held = stored.where(self.near(changes)).select(*self.keys, "_file").distinct()
-            return held.join(changes.select(*self.keys).distinct(), self.keys, "left_semi")
-
         with cached(changes):
-            replaced = self._files_to_rewrite(affected or same_key)
+            replaced = self._files_to_rewrite(affected or partial(self._with_keys_of, changes))
             both = self._read(replaced).unionByName(changes)
             if self._unique:
                 # One shuffle serves both the grouping by key and the order of the files.
@@ -144,6 +139,12 @@ class KeyedTable:
         paths = [f"{self._folder}/{name}" for name in names]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def _with_keys_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        # The range lets Parquet skip old data, and a small load does not shuffle the table at all.
+        in_range = F.col(self.keys[0]).between(*value_range(rows, self.keys[0]))
+        keys = rows.select(self.keys).distinct()
+        return lookup_join(stored.where(in_range), keys, self.keys, "left_semi")
+
     def _files_to_rewrite(self, affected: Transform) -> list[str]:
         """The files that hold affected rows; all files if rewriting is cheaper than finding out."""
         if sum(self._files.values()) <= COMPACTION_BYTES.of(self._spark):

@@ -84,11 +84,11 @@ def add_sums(
 def first_sightings(table: KeyedTable, rows: DataFrame, time: str) -> DataFrame:
     """Each key's earliest row, unless the table has the key as early or earlier.
 
-    ``superseded`` is the stored time that the row replaces, null for a new key.
+    The struct ``superseded`` is the stored row that it replaces, null for a new key.
     """
-    stored = table.read().where(table.near(rows))
+    stored = table.matching(rows).select(*table.keys, F.struct("*").alias("superseded"))
     return (
         earliest(rows, table.keys, time)
-        .join(stored.select(*table.keys, F.col(time).alias("superseded")), table.keys, "left")
-        .where(F.col("superseded").isNull() | (F.col(time) < F.col("superseded")))
+        .join(stored, table.keys, "left")
+        .where(F.col("superseded").isNull() | (F.col(time) < F.col("superseded")[time]))
     )

@@ -126,38 +126,44 @@ def start_story_days(
         return earliest(rows, stories.keys, "first_day")
 
     def load(feeds: DataFrame, span: Span) -> None:
-        with cached(feeds):
+        with (
+            cached(feeds),
+            cached(_scored_stories(feeds, lexicon)) as sightings,
+            cached(first_sightings(stories, sightings, "first_day")) as firsts,
+        ):
             set_aside(unreadable(feeds), output, QUARANTINE, span)
-            news = news_records(feeds).where(F.col("description").isNotNull())
-            sightings = lexicon.score(news, "description").select(
-                "company",
-                fingerprint("description").alias("story"),
-                utc_day("fetched_at").alias("first_day"),
-                "sentiment",
-                "n_hits",
-            )
-            with cached(first_sightings(stories, sightings, "first_day")) as firsts:
-                # The days go first: once the stories are stored, they no longer look new.
-                days.merge(span, _day_changes(firsts), add_up_days)
-                stories.merge(span, firsts.drop("superseded"), keep_first_day)
+            # The days go first: once the stories are stored, they no longer look new.
+            days.merge(span, _day_changes(firsts), add_up_days)
+            stories.merge(span, firsts.drop("superseded"), keep_first_day)
 
     return start_batches(parse_feeds(fetches), load, [stories, days], output, live)
 
 
+def _scored_stories(feeds: DataFrame, lexicon: Lexicon) -> DataFrame:
+    news = news_records(feeds).where(F.col("description").isNotNull())
+    return lexicon.score(news, "description").select(
+        "company",
+        fingerprint("description").alias("story"),
+        utc_day("fetched_at").alias("first_day"),
+        "sentiment",
+        "n_hits",
+    )
+
+
 def _day_changes(firsts: DataFrame) -> DataFrame:
     """Each story adds to its first day, and is taken off the later day it may have been put on."""
-    sign = 1 - 2 * F.col("is_superseded")
-    days = F.posexplode(F.array("first_day", "superseded")).alias("is_superseded", "first_day")
-    return (
-        firsts.select("company", "sentiment", "n_hits", days)
-        .where(F.col("first_day").isNotNull())
-        .groupBy("company", "first_day")
-        .agg(
-            F.sum(sign).alias("n_stories"),
-            F.sum(sign * has_hit().cast("int")).alias("n_scored"),
-            F.sum(sign * F.col("sentiment")).alias("total_sentiment"),
+
+    def counted(stories: DataFrame, sign: int) -> DataFrame:
+        return stories.select(
+            "company",
+            "first_day",
+            F.lit(sign).alias("n_stories"),
+            (sign * has_hit().cast("int")).alias("n_scored"),
+            (sign * F.col("sentiment")).alias("total_sentiment"),
         )
-    )
+
+    withdrawn = firsts.where(F.col("superseded").isNotNull()).select("superseded.*")
+    return merge_sums(counted(firsts, 1).union(counted(withdrawn, -1)), ["company", "first_day"])
 
 
 def start_tied_posts(

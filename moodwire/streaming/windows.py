@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moodwire.functions.times import HOUR, floor_time, shift
 from moodwire.operators.columns import value_range, with_computed
 from moodwire.operators.emotion import MEASURES, merge_sums, summarise
+from moodwire.operators.joins import lookup_join
 from moodwire.operators.posts import author_lang, hashtags, originals
 from moodwire.operators.scoring import Lexicon
 from moodwire.operators.timeline import merge_sessions
@@ -122,7 +123,7 @@ def start_author_sessions(
             since = shift(F.min("first_at"), -SESSION_GAP).alias("since")
             reach = sessions.groupBy("author_id").agg(since)
             recent = stored.where(F.col("last_at") >= value_range(reach, "since")[0])
-            return recent.join(reach, "author_id").where(F.col("last_at") >= F.col("since"))
+            return lookup_join(recent, reach, ["author_id"]).where("last_at >= since")
 
         table.merge(span, sessions, unite, within_reach)
 

@@ -31,7 +31,7 @@ from moodwire.streaming import (
     windows_sql,
 )
 from tests import awkward, brute_force
-from tests.builders import at, entries, frame, land, message, payload, status
+from tests.builders import at, described, entries, frame, land, message, payload, status
 from tests.compare import assert_same_rows, sql_rows
 
 
@@ -282,6 +282,19 @@ def test_an_alert_is_written_once_its_hour_is_over(spark, deliver, lexicon, outp
         assert_same_rows(companies.ALERTS.read(spark, output), written)
 
 
+def test_a_story_found_earlier_leaves_its_day_as_it_was_scored(spark, lexicon, tmp_path, output):
+    revised = Lexicon.summed(frame(spark, "lexicon", entries(("good", 1))))
+    later = [(1, "ACME", at(days=1), described("good", "loss")), (2, "ACME", at(), "<rss>")]
+    for rows, word_list in [(later, lexicon), ([(3, "ACME", at(), described("good"))], revised)]:
+        land(tmp_path / "landing", "feed_fetches", rows)
+        fetches = follow_table(spark, "feed_fetches", str(tmp_path / "landing"))
+        companies.start_story_days(fetches, word_list, output).awaitTermination()
+
+    expected = [("ACME", at().date(), 1, 1, 4), ("ACME", at(days=1).date(), 1, 1, -2)]
+    assert_same_rows(companies.STORY_DAYS.read(spark, output), expected)
+    assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("feed_id"), [(2,)])
+
+
 def test_late_posts_go_to_a_side_output(spark, deliver, lexicon, output):
     batch = [status(1, received_at=at(hours=1)), status(2, received_at=at(hours=1, microseconds=1))]
     deliver(batch, windows.start_hourly_emotion, lexicon)
