@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 POLARITIES = ("negative", "neutral", "positive")
 
+# The printed form of an emotion: its count, mean passion and mean sentiment.
+LABEL = "Emotion(count=%d, passionScore=%s, sentimentScore=%s)"
+
 
 def polarity(sentiment: Column) -> Column:
     """The name of a sentiment's sign."""
@@ -25,12 +28,7 @@ def total(number: Column | str) -> Column:
 
 def emotion_label(count: Column, sentiment: Column, passion: Column) -> Column:
     """A printable summary of summed emotions, with their exact means to four decimals."""
-    return F.format_string(
-        "Emotion(count=%d, passionScore=%s, sentimentScore=%s)",
-        count,
-        _exact_mean(passion, count),
-        _exact_mean(sentiment, count),
-    )
+    return F.format_string(LABEL, count, _exact_mean(passion, count), _exact_mean(sentiment, count))
 
 
 def _exact_mean(summed: Column, count: Column) -> Column:

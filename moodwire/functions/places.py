@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.text import or_empty
 
+# The parts of a display name are separated by commas with any ASCII white space around them.
 SEPARATOR = r"\s*,\s*"
 TRAILING_SEPARATORS = r"\s*,[\s,]*\z"
 

@@ -14,7 +14,6 @@ from moodwire.functions.text import words
 from moodwire.models.naive_bayes import is_labelled
 from moodwire.models.ridge import fit_word_weights
 from moodwire.operators import posts
-from moodwire.operators.columns import with_computed
 from moodwire.operators.joins import repeated_lookup
 from moodwire.operators.scoring import Lexicon, explode_words, last_entries
 from moodwire.sources.tables import Tables
@@ -35,17 +34,11 @@ def propagate(statuses: DataFrame, lexicon: Lexicon, steps: int = PROPAGATION_ST
     word, starting from 0, the mean value of its posts. Listed words keep their score.
     """
     texts = posts.first_versions(posts.versions(statuses))
-    worded = with_computed(texts, "words", F.array_distinct(words("text")))
-    listed_sum = F.aggregate(F.array_compact("scores"), F.lit(0.0), lambda a, b: a + b)
-    unlisted = F.filter("words", lambda _word, position: F.get("scores", position).isNull())
-    cells = (
-        lexicon.look_up(worded.select("status_id", "words"), F.col("words"), "scores")
-        .withColumns({"listed_sum": listed_sum, "n_words": F.size("words")})
-        .select("status_id", "listed_sum", "n_words", F.explode(unlisted).alias("word"))
-    )
+    split = lexicon.split_words(texts, F.array_distinct(words("text")))
+    cells = split.select("status_id", "sentiment", "n_words", F.explode("unlisted").alias("word"))
 
     def step(valued_cells: DataFrame, unlisted_sum: Column) -> DataFrame:
-        post_value = (F.col("listed_sum") + unlisted_sum) / F.col("n_words")
+        post_value = (F.col("sentiment") + unlisted_sum) / F.col("n_words")
         return checkpoint(
             valued_cells.withColumn("post_value", post_value)
             .groupBy("word")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import words
+from moodwire.operators.columns import with_computed, with_fields
 from moodwire.operators.joins import lookup_join, salted_join
 from moodwire.operators.word_table import WordTable
 
@@ -47,6 +48,20 @@ class Lexicon(WordTable):
         terms = {"sentiment": lambda score: score, "passion": F.abs, "n_hits": lambda _: F.lit(1)}
         return self.sum_up(rows, row_words, terms, "bigint")
 
+    def split_words(self, rows: DataFrame, row_words: Column) -> DataFrame:
+        """Add ``n_words``, ``sentiment``, ``n_hits`` and the distinct ``unlisted`` words."""
+        worded = with_computed(rows, "_words", row_words)
+        hits = F.array_compact("_scores")
+        unlisted = F.filter("_words", lambda _word, position: F.get("_scores", position).isNull())
+        parts = F.struct(
+            F.size("_words").alias("n_words"),
+            F.aggregate(hits, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("sentiment"),
+            F.size(hits).alias("n_hits"),
+            F.array_distinct(unlisted).alias("unlisted"),
+        )
+        looked_up = self.look_up(worded, F.col("_words"), "_scores")
+        return with_fields(looked_up, parts).drop("_words", "_scores")
+
 
 def has_hit() -> Column:
     """Whether a scored row has a listed word. Its scores may still sum to 0."""

@@ -38,12 +38,12 @@ def post_word_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those occurrences, each with every word-list entry that it matches."""
+    """Each word occurrence in the posts to score, with every word-list entry that it matches."""
     return word_hits(post_word_occurrences(spark, data_dir), Tables(spark, data_dir)["lexicon"])
 
 
 def post_id_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summed hits of each post id."""
+    """The summed word scores of each post id, before they are joined back to its posts."""
     lexicon = Lexicon.summed(Tables(spark, data_dir)["lexicon"])
     return matched_totals(lexicon.score(posts_to_score(spark, data_dir)), ["id"])
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from moodwire.functions.measures import POLARITIES, or_zero, polarity, total
 from moodwire.functions.text import is_word, words
 from moodwire.operators import posts
-from moodwire.operators.columns import with_computed
 from moodwire.operators.joins import lookup_join
-from moodwire.operators.scoring import Lexicon, explode_words, last_entries
+from moodwire.operators.scoring import Lexicon, explode_words, has_hit, last_entries
 from moodwire.sources.tables import Tables
 from moodwire.sources.word_lists import accepted_entries, accepted_files, bad_lines
 from moodwire.storage.outputs import publish
@@ -54,22 +53,17 @@ def audit(entries: DataFrame, statuses: DataFrame, news: DataFrame) -> DataFrame
 
 def coverage_by_language(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
     """How many of each author language's posts and words the list knows."""
-    looked_up = _with_unlisted(posts.texts(statuses, posts.author_lang()), lexicon)
-    per_unlisted_word = looked_up.select(
-        "lang",
-        F.size("words").alias("n_words"),
-        F.size(F.array_compact("scores")).alias("n_known"),
-        "unlisted",
-    ).select("lang", "n_words", "n_known", F.posexplode_outer("unlisted").alias("position", "word"))
+    split = lexicon.split_words(posts.texts(statuses, posts.author_lang()), words("text"))
+    per_unlisted_word = split.select("*", F.posexplode_outer("unlisted").alias("position", "word"))
     # A post has a row per unlisted word. Its own counts are taken from the first.
     once = or_zero("position") == 0
     return (
         per_unlisted_word.groupBy("lang")
         .agg(
             F.count_if(once).alias("n_posts"),
-            F.count_if(once & (F.col("n_known") > 0)).alias("n_covered"),
+            F.count_if(once & has_hit()).alias("n_covered"),
             total(F.when(once, F.col("n_words"))).alias("n_words"),
-            total(F.when(once, F.col("n_known"))).alias("n_known"),
+            total(F.when(once, F.col("n_hits"))).alias("n_known"),
             F.count_distinct("word").alias("n_distinct_unknown"),
         )
         .withColumn("coverage", F.try_divide("n_known", "n_words"))
@@ -81,13 +75,11 @@ def candidates(
 ) -> DataFrame:
     """Unlisted words and their ``lean``: how much likelier in positive than in negative posts."""
     texts = posts.first_versions(posts.versions(statuses)).select("text")
-    looked_up = _with_unlisted(texts, lexicon)
-    sentiment = F.aggregate(F.array_compact("scores"), F.lit(0).cast("bigint"), lambda a, b: a + b)
     # Every post also counts under the null word, whose row thus holds the overall counts.
     counted_under = F.explode(F.array_append("unlisted", F.lit(None).cast("string")))
     is_overall = F.col("word").isNull()
     counts, overall = checkpoint_measuring(
-        with_computed(looked_up, "sentiment", sentiment)
+        lexicon.split_words(texts, words("text"))
         .select("sentiment", counted_under.alias("word"))
         .groupBy("word")
         .agg(
@@ -107,14 +99,6 @@ def candidates(
     return counts.where(~is_overall).withColumn("lean", lean)
 
 
-def _with_unlisted(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add the text's ``words``, their ``scores``, and the distinct ``unlisted`` ones."""
-    worded = with_computed(rows, "words", words("text")).drop("text")
-    unlisted = F.filter("words", lambda _word, position: F.get("scores", position).isNull())
-    looked_up = lexicon.look_up(worded, F.col("words"), "scores")
-    return looked_up.withColumn("unlisted", F.array_distinct(unlisted))
-
-
 def confusion(labeled: DataFrame, lexicon: Lexicon) -> DataFrame:
     """All nine pairs of hand-given and scored polarity, with their share of the hand-given one."""
     examples = lexicon.score(labeled.where(F.col("polarity").isin(*POLARITIES)))
