@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodwire.functions.measures import or_zero, total
-from moodwire.settings import HOT_KEY_ROWS, MAX_BROADCAST_BYTES
+from moodwire.operators.columns import named
+from moodwire.settings import HOT_KEY_ROWS, MAX_BROADCAST_BYTES, shuffle_partitions
 from moodwire.storage.scratch import cached
 
 MAX_HOT_KEYS = 1_000
@@ -68,18 +69,18 @@ def repeated_lookup(
             yield lambda table: _broadcast_join(rows, table, on, how)
     else:
         salts = _salts_per_key(rows, on, hot_keys(rows, on))
-        placed = _salted(rows, salts).repartition(_shuffle_partitions(rows), *on, "_salt")
+        placed = _salted(rows, salts).repartition(shuffle_partitions(rows), *on, "_salt")
         with cached(placed.sortWithinPartitions(*on, "_salt")) as placed:
             yield lambda table: _join_salted(placed, table, on, how, salts)
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys. They steer where rows are joined, never which.
+def hot_keys(rows: DataFrame, on: Sequence[str], min_rows: int | None = None) -> list[int]:
+    """Hashes of the keys with about ``min_rows`` rows or more. They only steer where rows go.
 
     The keys are spotted in a sample. One that misses the list of ``MAX_HOT_KEYS`` holds about a
     thousandth of the rows at most.
     """
-    threshold = HOT_KEY_ROWS.of(rows.sparkSession)
+    threshold = min_rows or HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, SIGHTINGS_OF_A_HOT_KEY / threshold)
     sightings = rows.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on)).count()
     hottest = sightings.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
@@ -91,17 +92,15 @@ def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: s
 
 
 def _salts_per_key(rows: DataFrame, on: Sequence[str], hot: list[int]) -> Column:
-    return F.when(F.xxhash64(*on).isin(hot), _shuffle_partitions(rows)).otherwise(1)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.when(F.xxhash64(*on).isin(hot), shuffle_partitions(rows)).otherwise(1)
 
 
 def _salted(rows: DataFrame, salts: Column) -> DataFrame:
-    # Unlike a hash of the row, the partition number tells exact copies apart. Unlike a random
-    # number, it is the same when a lost task is run again.
-    return rows.withColumn("_salt", F.spark_partition_id() % salts)
+    # The row's values spread a key that lies in one partition, and the partition number spreads
+    # exact copies. Unlike a random number, both are the same when a lost task is run again.
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *map(named, hashable)), salts)
+    return rows.withColumn("_salt", F.when(salts > 1, spread.cast("int")).otherwise(0))
 
 
 def _join_salted(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MIB = 1024 * 1024
 
@@ -31,3 +31,8 @@ HOT_KEY_ROWS = Limit("spark.moodwire.hotKeyRows", 10_000)
 COMPACTION_BYTES = Limit("spark.moodwire.compactionBytes", 32 * MIB)
 # A stream works off a backlog in micro-batches of about this size, each committed on its own.
 MAX_BATCH_BYTES = Limit("spark.moodwire.maxBatchBytes", 256 * 1024 * MIB)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the rows' session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -41,12 +41,16 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a small file that appears whole or not at all. Fails if the name is taken."""
-        draft = self._path_of(self._path, f"_{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path_of(self._path, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._path_of(self._path, name)
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry another name. Fails if that is taken."""
+        source, target = (self._path_of(self._path, name) for name in (old, new))
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise FileExistsError(f"{self.path}/{new} was written by another job")

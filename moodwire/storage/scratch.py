@@ -47,6 +47,33 @@ def checkpoint_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return stored, seen.get
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows now and return them as a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table is compressed, has a known size and can be read by column.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_measuring(
+    rows: DataFrame, purpose: str, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """As :func:`materialize`, and the named aggregates of the rows, taken in the same pass."""
+    seen = Observation()
+    observed = rows.observe(seen, *(a.alias(name) for name, a in aggregates.items()))
+    return materialize(observed, purpose), seen.get
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the disk that finished shuffles take, before the next large one starts.
+
+    It does so when their plans are garbage collected, which may otherwise take half an hour.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so lost parts are recomputed."""
