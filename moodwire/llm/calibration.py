@@ -30,11 +30,11 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits with the least cross-entropy on examples not trained on, or 1.
 
-    The labels are smoothed by the rule of succession, so a few right answers prove no certainty.
+    The labels are smoothed by one undecided example, so a few right answers prove no certainty.
     """
     n_examples, n_classes = logits.shape
     if not n_examples:
         return 1.0
-    targets = (np.eye(n_classes)[labels] * n_examples + 1) / (n_examples + n_classes)
+    targets = (np.eye(n_classes)[labels] * n_examples + 1 / n_classes) / (n_examples + 1)
     losses = [-(targets * log_softmax(logits / t)).sum() for t in TEMPERATURES]
     return float(TEMPERATURES[np.argmin(losses)])

@@ -14,10 +14,10 @@ MEAN_DECAY, SQUARE_DECAY = 0.9, 0.999
 
 @dataclass(frozen=True)
 class Network:
-    """Standardised inputs, one layer of rectified units, and a logit per class."""
+    """Centred inputs, one layer of rectified units, and a logit per class."""
 
     centre: np.ndarray
-    spread: np.ndarray
+    scale: float
     hidden_weights: np.ndarray
     hidden_bias: np.ndarray
     output_weights: np.ndarray
@@ -29,7 +29,7 @@ class Network:
 
     def activations(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The values of the inputs, the hidden units and the outputs."""
-        inputs = (features - self.centre) / self.spread
+        inputs = (features - self.centre) / self.scale
         hidden = np.maximum(inputs @ self.hidden_weights + self.hidden_bias, 0)
         return inputs, hidden, hidden @ self.output_weights + self.output_bias
 
@@ -38,13 +38,18 @@ def train_network(
     features: np.ndarray,
     labels: np.ndarray,
     n_classes: int,
+    scale: float = 1.0,
     n_hidden: int = 32,
     steps: int = 1_000,
     batch_size: int = 128,
     rate: float = 0.005,
     weight_decay: float = 0.001,
 ) -> Network:
-    """Minimise cross-entropy with Adam, the same way in every run. No examples give even odds."""
+    """Minimise cross-entropy with Adam, the same way in every run. No examples give even odds.
+
+    ``scale`` is a telling difference in any feature. Scaling each by its own spread would blow up
+    those that hold only noise.
+    """
     random, width = np.random.default_rng(0), features.shape[1]
     parameters = [
         random.normal(0, width**-0.5, (width, n_hidden)),
@@ -53,8 +58,8 @@ def train_network(
         np.zeros(n_classes),
     ]
     if not len(labels):
-        return Network(np.zeros(width), np.ones(width), *parameters)
-    network = Network(features.mean(axis=0), np.maximum(features.std(axis=0), 1e-3), *parameters)
+        return Network(np.zeros(width), scale, *parameters)
+    network = Network(features.mean(axis=0), scale, *parameters)
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
 
     for step in range(1, steps + 1):

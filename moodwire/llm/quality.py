@@ -130,7 +130,7 @@ def train_quality_model(
     features = np.frombuffer(b"".join(examples["pooled"].to_pylist()), np.float32)
     features, marks = features.reshape(-1, N_FEATURES), examples["label"].to_numpy()
     aside = set_aside(marks)
-    network = train_network(features[~aside], marks[~aside], n_classes=2)
+    network = train_network(features[~aside], marks[~aside], n_classes=2, scale=N_DIMENSIONS**-0.5)
     temperature = fit_temperature(network.logits(features[aside]), marks[aside])
     return QualityModel(vectors, network, temperature)
 
