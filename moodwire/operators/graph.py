@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.measures import or_zero, total
 from moodwire.operators.joins import Join, join_for, lookup_join, repeated_lookup
-from moodwire.storage.scratch import checkpoint, checkpoint_measuring
+from moodwire.storage.scratch import checkpoint, checkpoint_measuring, materialize_measuring
 
 
 def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -94,7 +94,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             edges = _renamed(edges, end, renamings[-1], join)
         remaining = edges.where(F.col("a") != F.col("b")).distinct()
-        edges, seen = checkpoint_measuring(remaining, n=F.count("a"))
+        # A checkpoint would keep the estimated size, which each step cubes until planning stalls.
+        edges, seen = materialize_measuring(remaining, "edges", n=F.count("a"))
         if not seen["n"]:
             break
         renamings.append(checkpoint(_lowest_neighbours(edges, seed=len(renamings))))
