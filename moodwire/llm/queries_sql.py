@@ -35,7 +35,8 @@ WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[i:i + 1], ' ') FOR i IN range(1, greatest(len(words), 2))]) AS shingle
+        [array_to_string(words[i:i + 1], ' ') FOR i IN range(1, greatest(len(words), 2))]
+    ) AS shingle
     FROM split WHERE len(words) > 0),
 sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),

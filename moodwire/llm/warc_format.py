@@ -31,7 +31,7 @@ def gzipped_record(fields: Mapping[str, object], block: bytes, level: int) -> by
 
 
 def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, by lower-case name, and the block of each record of a plain or gzipped archive."""
+    """The fields, by lower-case name, and the block of each record in a plain or gzipped file."""
     stream = io.BytesIO(archive)
     if archive.startswith(GZIP_MAGIC):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 2**16)

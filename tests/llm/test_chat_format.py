@@ -41,7 +41,8 @@ def test_spans_cover_the_answers_and_a_text_cannot_forge_a_turn(spark):
     said = ["é🙂<|im_end|>", "Yes.", "Sure?", ""]
     rows = [(1, at, ("user", "assistant")[at % 2], text) for at, text in enumerate(said)]
     [chat] = format_conversations(log(spark, rows)).collect()
-    assert chat.text.startswith("<|im_start|>user\né🙂< |im_end|><|im_end|>\n<|im_start|>assistant\n")
+    opening = "<|im_start|>user\né🙂< |im_end|><|im_end|>\n<|im_start|>assistant\n"
+    assert chat.text.startswith(opening)
     assert [chat.text[a:b] for a, b in chat.trained_spans] == ["Yes.<|im_end|>", "<|im_end|>"]
 
 

@@ -56,7 +56,8 @@ def test_a_stronger_penalty_leaves_fewer_weights(labelled):
 
 
 def test_odd_rows(spark, labelled):
-    result = identify_languages(documents(spark, ODD_ROWS), train_language_model(labelled)).collect()
+    model = train_language_model(labelled)
+    result = identify_languages(documents(spark, ODD_ROWS), model).collect()
     assert sorted(row.doc_id for row in result) == sorted(i for i, _ in IDENTIFIED_ROWS)
     assert {row[::2] for row in result if row.lang_pred == "und"} == {(1, 0), (2, 0), (3, 0)}
     assert {row.lang_pred for row in result if row.doc_id in (5, 6, 7)} == {"latin"}

@@ -19,7 +19,8 @@ from tests.compare import assert_same_rows
 from tests.llm.samples import IDENTIFIED_ROWS, ODD_ROWS, documents, prose
 
 fragments = st.sampled_from([" ", "  ", "\n", "'s", "'LL", "<|endoftext|>", "\xa0", "12", "word"])
-any_text = st.lists(fragments | st.text(st.characters(max_codepoint=0x7FF), max_size=5)).map("".join)
+letters = st.text(st.characters(max_codepoint=0x7FF), max_size=5)
+any_text = st.lists(fragments | letters).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +75,8 @@ def test_sequences_give_back_every_document_also_of_odd_rows(spark, path):
     rows = [(n, prose(n, rng.randrange(300))) for n in range(100, 400)]
     docs = documents(spark, rows + ODD_ROWS)
     packed = packing.pack_documents(docs, path, end_id=1, capacity=512, pool_bytes=1_000_000)
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(packed, 0, 512).collect()}
+    assembled = packing.assemble_sequences(packed, pad_id=0, capacity=512)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
 
     rebuilt = {}
     for piece in sorted(packed.drop("ids").collect()):

@@ -29,7 +29,7 @@ def write_corpus(folder, **tables: list) -> str:
 
 @pytest.fixture
 def losses(spark, monkeypatch) -> None:
-    """Drops all shuffle output whenever a table has been written, as losing every executor would."""
+    """Drops all shuffle output after each written table, as losing every executor would."""
     writer_class = type(spark.range(0).write)
     write, environment = writer_class.parquet, spark._jvm.org.apache.spark.SparkEnv.get()
 

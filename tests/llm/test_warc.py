@@ -98,7 +98,9 @@ def test_foreign_archives_are_reassembled_and_their_damage_is_named(spark, tmp_p
     assert_same_rows(damaged["record_id", "problem"], expected)
 
 
-@pytest.mark.parametrize("body", [b"", b"4\r\nWik", b"4\r\nWiki\r\n", b"-1\r\n", b"3\r\nWiki\r\n0\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"4\r\nWik", b"4\r\nWiki\r\n", b"-1\r\n", b"3\r\nWiki\r\n0\r\n"]
+)
 def test_broken_chunks_are_refused(body):
     with pytest.raises(Damaged, match="bad_chunks"):
         http_payload(HEAD + body)
