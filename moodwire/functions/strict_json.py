@@ -7,23 +7,27 @@ Paths are dotted member names; the empty path is the value itself.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.operators.columns import with_computed
+from moodwire.settings import REPEATED_JSON_MEMBERS
 
-def parse(text: Column) -> Column:
-    """The one JSON value that a text holds, or null if it is anything else.
 
-    Spark stops reading after the first value, so ``{} junk`` would pass. The text is therefore
-    parsed inside an array that ends with its own hash, which is only reached if nothing is left.
-    An object that names a member twice is ambiguous, and Spark refuses it.
+def with_parsed(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the one JSON value that a text column holds, or null if it is anything else.
+
+    Of members with the same name, the last counts. Spark stops reading after the first value, so
+    ``{} junk`` would pass. The text is therefore parsed inside an array that ends with its own
+    hash, which is only reached if nothing is left.
     """
+    REPEATED_JSON_MEMBERS.apply_to(rows.sparkSession)
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(
         F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     )
     intact = F.filter(F.array(sealed), lambda v: F.try_variant_get(v, "$[1]", "bigint") == seal)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+    return with_computed(rows, name, F.try_variant_get(F.get(intact, 0), "$[0]", "variant"))
 
 
 def string(value: Column, path: str = "") -> Column:

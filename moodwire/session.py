@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # The default timestamp encoding has no statistics, so filters on time could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Text work costs far more than opening a file, so even small inputs are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     # Iterative jobs checkpoint every step; Spark drops the steps nothing refers to any more.

@@ -1,4 +1,4 @@
-"""Size limits that choose between ways of doing the same work. None of them changes a result."""
+"""The library's own size limits, none of which changes a result, and what it needs of Spark."""
 
 from __future__ import annotations
 
@@ -21,8 +21,31 @@ class Limit:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
+@dataclass(frozen=True)
+class Requirement:
+    """A setting of Spark's that cannot be given per query.
+
+    It is made in whichever session the code runs in, and never taken back, as other jobs may be
+    sharing that session.
+    """
+
+    name: str
+    value: str
+
+    def apply_to(self, spark: SparkSession) -> None:
+        """Make the setting in a session."""
+        spark.conf.set(self.name, self.value)
+
+
+# A JSON object may name a member twice, and the last one counts.
+REPEATED_JSON_MEMBERS = Requirement("spark.sql.variant.allowDuplicateKeys", "true")
+# The default timestamp encoding has no statistics, so filters on time could skip nothing.
+TIMESTAMP_STATISTICS = Requirement("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+# Otherwise a cached shuffle keeps all its partitions, and is written as that many tiny files.
+COALESCED_CACHES = Requirement("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+
 # The largest word table that travels inside the plan instead of being joined.
-MAX_INLINE_WORDS = Limit("spark.moodwire.maxInlineWords", 30_000)
+MAX_INLINE_BYTES = Limit("spark.moodwire.maxInlineBytes", 4 * MIB)
 # The largest table that is broadcast.
 MAX_BROADCAST_BYTES = Limit("spark.moodwire.maxBroadcastBytes", 32 * MIB)
 # The number of rows from which a join key is salted.

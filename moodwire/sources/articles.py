@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from moodwire.functions import strict_json
 from moodwire.operators.columns import with_computed
 
+ARTICLE_FIELDS = (
+    *("response_id", "doc_no", "lead_paragraph", "abstract"),
+    *("headline", "news_desk", "byline", "pub_day"),
+)
 SEARCHED_FIELDS = ("headline", "abstract", "lead_paragraph")
 LEADING_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}"
 
@@ -22,7 +26,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     docs = F.coalesce(
         strict_json.array(document, "docs"), strict_json.array(document, "response.docs")
     )
-    parsed = with_computed(responses, "_document", strict_json.parse(F.col("body")))
+    parsed = strict_json.with_parsed(responses, "_document", "body")
     return (
         with_computed(parsed, "docs", F.transform(docs, _article))
         .withColumn("reason", F.when(document.isNull(), "not_json"))
@@ -31,15 +35,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def unreadable(responses: DataFrame) -> DataFrame:
-    """The parsed responses that are not JSON, with their body."""
-    return responses.where(F.col("reason").isNotNull()).drop("docs")
+def articles_and_rejects(responses: DataFrame) -> DataFrame:
+    """As :func:`articles`, and a row with ``body`` and ``reason`` per response that is not JSON."""
+    docs = responses.select("*", F.posexplode_outer("docs").alias("doc_no", "doc"))
+    wanted = docs.where(F.col("doc").isNotNull() | F.col("reason").isNotNull())
+    return wanted.select("*", "doc.*").drop("docs", "doc")
 
 
 def articles(responses: DataFrame) -> DataFrame:
     """One row per article of the parsed responses, with its position ``doc_no`` from 0."""
-    docs = responses.select("response_id", F.posexplode("docs").alias("doc_no", "doc"))
-    return docs.where(F.col("doc").isNotNull()).select("response_id", "doc_no", "doc.*")
+    return articles_and_rejects(responses).where(F.col("reason").isNull()).select(*ARTICLE_FIELDS)
 
 
 def _article(doc: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moodwire.functions import strict_json
 from moodwire.functions.hashtags import tag_set
 from moodwire.functions.strict_json import boolean, integer, string, strings
-from moodwire.operators.columns import with_computed, with_fields
+from moodwire.operators.columns import with_fields
 
 
 class Member(NamedTuple):
@@ -55,7 +55,7 @@ def decode(rows: DataFrame, text: str, schema: Sequence[Member]) -> DataFrame:
     reason = F.when(~strict_json.is_object(document), "not_object")
     for member in schema:
         reason = reason.when(F.col(member.column).isNull(), member.name)
-    parsed = with_computed(rows, "_document", strict_json.parse(F.col(text)))
+    parsed = strict_json.with_parsed(rows, "_document", text)
     return with_fields(parsed, record).withColumn("reason", reason).drop("_document")
 
 

@@ -82,7 +82,7 @@ def check_posts(lines: DataFrame, fail_on_malformed: bool = False) -> DataFrame:
 
 
 def as_statuses(lines: DataFrame) -> DataFrame:
-    """Add ``is_status`` and the status columns that make a flat post, as a stream client would.
+    """Add ``is_object``, ``is_status`` and the status columns, as a stream client would read them.
 
     This reading is lenient: any object with an integer ``id`` is a status, and a member of the
     wrong type is null. A retweet is told by ``retweeted_status``, not by the ``retweeted`` flag.
@@ -93,6 +93,7 @@ def as_statuses(lines: DataFrame) -> DataFrame:
     place = F.struct(*(string(document, f"place.{name}").alias(name) for name in PLACE_FIELDS))
     return _with_document(lines).select(
         *lines.columns,
+        strict_json.is_object(document).alias("is_object"),
         strict_json.is_whole_number(document, "id").alias("is_status"),
         integer(document, "id").alias("status_id"),
         string(document, "text").alias("text"),
@@ -124,7 +125,7 @@ def archive_events(lines: DataFrame) -> DataFrame:
 
 
 def _with_document(lines: DataFrame) -> DataFrame:
-    return with_computed(lines, "_document", strict_json.parse(F.col("payload")))
+    return strict_json.with_parsed(lines, "_document", "payload")
 
 
 def _hashtags(document: Column) -> Column:

@@ -32,8 +32,11 @@ SCHEMAS = {
     "search_responses": "response_id bigint, search_term string, fetched_at timestamp, body string",
     "lexicon": "line_no bigint, word string, score int",
     "lexicon_files": "file_name string, file_text string",
+    "lexicon_uploads": "upload_id bigint, uploaded_at timestamp, file_name string",
     "companies": "company string, company_name string, keyword string, sector string",
 }
+# By default Spark skips files dated a week before the newest, as those of a backfill may be.
+ANY_FILE_AGE = "3650000d"
 
 
 def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
@@ -51,8 +54,9 @@ def follow_table(spark: SparkSession, table: str, path: str) -> DataFrame:
 
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader of landing files whose micro-batches have a bounded size."""
-    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES.of(spark))
+    """A reader of all landing files, whatever their dates, in micro-batches of a bounded size."""
+    limit = MAX_BATCH_BYTES.of(spark)
+    return spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge=ANY_FILE_AGE)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

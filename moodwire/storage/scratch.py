@@ -9,8 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from moodwire.settings import COALESCED_CACHES
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-COALESCE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -80,20 +81,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    _persist_coalesced(rows)
+    COALESCED_CACHES.apply_to(rows.sparkSession)
+    rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _persist_coalesced(rows: DataFrame) -> None:
-    # By default Spark caches a shuffle with all its partitions, however few rows they hold, and
-    # everything written from the cache then comes out as that many tiny files.
-    settings = rows.sparkSession.conf
-    before = settings.get(COALESCE_CACHE_SETTING)
-    settings.set(COALESCE_CACHE_SETTING, "true")
-    try:
-        rows.persist()
-    finally:
-        settings.set(COALESCE_CACHE_SETTING, before)
