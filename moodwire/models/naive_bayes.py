@@ -10,16 +10,14 @@ import logging
 import math
 from dataclasses import dataclass
 from functools import cached_property
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.measures import POLARITIES, or_zero, total
-from moodwire.functions.text import words
-from moodwire.operators.joins import lookup_join
+from moodwire.functions.text import fingerprint, words
+from moodwire.operators.joins import Join, join_for, lookup_join
 from moodwire.operators.scoring import explode_words
-from moodwire.operators.word_table import WordTable
 from moodwire.sources.tables import Tables, small_table
 from moodwire.storage.outputs import publish
 from moodwire.storage.scratch import checkpoint, checkpoint_measuring, scratch_folder
@@ -88,22 +86,35 @@ class NaiveBayes:
         publish(self.parameters, folder, "parameters")
 
     def classify(self, posts: DataFrame) -> DataFrame:
-        """Add each post's ``predicted`` polarity and its ``probability``. Unseen words are skipped.
+        """Replace each post's ``text`` by the ``predicted`` polarity and its ``probability``.
 
-        Both are null if the model has seen no labelled post.
+        Unseen words are skipped, and both are null if the model has seen no labelled post. The
+        words are joined to the model, which grows with the vocabulary, and summed once per post.
         """
-        priors = _log_priors(self.n_posts)
-        terms = {f"_{name}": itemgetter(k) for k, name in enumerate(POLARITIES)}
-        summed = self._likelihoods.sum_up(posts, words("text"), terms, "double")
-        weights = [F.col(f"_{name}") + F.lit(priors.get(name)) for name in POLARITIES]
-        return summed.select(*posts.columns, *_verdict(weights))
+        kept, priors = [name for name in posts.columns if name != "text"], _log_priors(self.n_posts)
+        likelihoods, join = self._likelihoods
+        tokens = posts.withColumn("_text", fingerprint("text")).select(
+            F.struct(*kept, "_text").alias("post"),
+            F.posexplode_outer(words("text")).alias("position", "word"),
+        )
+        # Exact copies are summed together, and told by how often their first word turns up.
+        summed = (
+            join(tokens, likelihoods, ["word"], "left")
+            .groupBy("post")
+            .agg(
+                F.count_if(or_zero("position") == 0).alias("n_copies"),
+                *(total(name).alias(name) for name in POLARITIES),
+            )
+            .withColumn("copy_no", F.explode(F.sequence(F.lit(1).cast("long"), "n_copies")))
+        )
+        weights = [F.col(p) / F.col("n_copies") + F.lit(priors.get(p)) for p in POLARITIES]
+        return summed.select("post.*", *_verdict(weights)).drop("_text")
 
     @cached_property
-    def _likelihoods(self) -> WordTable:
-        by_polarity = [
-            F.max(F.when(F.col("polarity") == name, F.col("log_likelihood"))) for name in POLARITIES
-        ]
-        return WordTable(self.parameters.groupBy("word").agg(F.array(*by_polarity).alias("value")))
+    def _likelihoods(self) -> tuple[DataFrame, Join]:
+        by_word = self.parameters.groupBy("word").pivot("polarity", list(POLARITIES))
+        likelihoods = checkpoint(by_word.max("log_likelihood"))
+        return likelihoods, join_for(likelihoods)
 
 
 def cross_validate(labeled: DataFrame) -> DataFrame:

@@ -78,8 +78,10 @@ def hot_keys(rows: DataFrame, on: Sequence[str], min_rows: int | None = None) ->
     """Hashes of the keys with about ``min_rows`` rows or more. They only steer where rows go.
 
     The keys are spotted in a sample. One that misses the list of ``MAX_HOT_KEYS`` holds about a
-    thousandth of the rows at most.
+    thousandth of the rows at most. A stream cannot be sampled ahead, so it has none.
     """
+    if rows.isStreaming:
+        return []
     threshold = min_rows or HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, SIGHTINGS_OF_A_HOT_KEY / threshold)
     sightings = rows.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on)).count()
@@ -87,6 +89,15 @@ def hot_keys(rows: DataFrame, on: Sequence[str], min_rows: int | None = None) ->
     return [key for key, _ in hottest.take(MAX_HOT_KEYS)]
 
 
+def spreading_hash(rows: DataFrame) -> Column:
+    """A number that tells rows apart, but for exact copies within one partition.
+
+    Unlike a random number or a row number, it is the same when a lost task is run again.
+    """
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *map(named, hashable))
+
+
 def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     return rows.join(F.broadcast(table), list(on), how)
 
@@ -96,11 +107,8 @@ def _salts_per_key(rows: DataFrame, on: Sequence[str], hot: list[int]) -> Column
 
 
 def _salted(rows: DataFrame, salts: Column) -> DataFrame:
-    # The row's values spread a key that lies in one partition, and the partition number spreads
-    # exact copies. Unlike a random number, both are the same when a lost task is run again.
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *map(named, hashable)), salts)
-    return rows.withColumn("_salt", F.when(salts > 1, spread.cast("int")).otherwise(0))
+    salt = F.pmod(spreading_hash(rows), salts).cast("int")
+    return rows.withColumn("_salt", F.when(salts > 1, salt).otherwise(0))
 
 
 def _join_salted(

@@ -4,39 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from moodwire.functions.measures import total
+from moodwire.functions.text import fingerprint
 from moodwire.operators.columns import with_fields
-from moodwire.operators.joins import join_for
-from moodwire.settings import MAX_INLINE_WORDS
-from moodwire.storage.scratch import checkpoint
+from moodwire.operators.joins import join_for, spreading_hash
+from moodwire.settings import MAX_INLINE_BYTES, shuffle_partitions
+from moodwire.storage.scratch import materialize
 
-MAX_INLINE_ENTRY_BYTES = 512
+USUAL_ENTRY_BYTES = 128
+GROUPS_PER_PARTITION = 16
 
 
 class WordTable:
     """A table of ``word`` and ``value`` with one row per word, ready for lookups.
 
-    A small table travels inside the plan as a constant, so a lookup needs no shuffle and no
-    Python. A table over the inline limit is joined instead, with the same result.
+    A table within the inline limit travels inside the plan as a constant, so a lookup needs no
+    shuffle and no Python. A larger one is joined. Either way a lookup reads its rows once, stores
+    none of them, takes streams as well, and gives the same result.
     """
 
     def __init__(self, entries: DataFrame):
         self.entries = entries.select("word", "value")
         self._value_of = _inline_lookup(self.entries)
         if self._value_of is None:
-            self.entries = checkpoint(self.entries)
+            self.entries = materialize(self.entries, "word-table")
             self._join = join_for(self.entries)
 
     def look_up(self, rows: DataFrame, words: Column, into: str) -> DataFrame:
         """Add the array ``into``: the value of each of the row's words, null for unlisted ones."""
         if self._value_of:
             return rows.withColumn(into, F.transform(words, self._value_of))
-        in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
-        found = self._joined(rows, words, "left", in_order.alias(into))
-        return found.withColumn(into, F.coalesce(into, F.array()))
+        return self._joined(rows, words).select("row.*", F.col("values").alias(into))
 
     def sum_up(
         self,
@@ -46,37 +52,64 @@ class WordTable:
         sum_type: str,
     ) -> DataFrame:
         """Add a column per term: its sum over the values of the row's listed words, or 0."""
-        if not self._value_of:
-            sums = (F.sum(term(F.col("value"))).alias(name) for name, term in terms.items())
-            return self._joined(rows, words, "inner", *sums).fillna(0, list(terms))
 
         def add(so_far: Column, value: Column) -> Column:
             return F.struct(*((so_far[name] + terms[name](value)).alias(name) for name in terms))
 
         zeros = F.struct(*(F.lit(0).cast(sum_type).alias(name) for name in terms))
-        values = F.array_compact(F.transform(words, self._value_of))
-        return with_fields(rows, F.aggregate(values, zeros, add))
-
-    def _joined(self, rows: DataFrame, words: Column, how: str, *aggregates: Column) -> DataFrame:
-        # The checkpoint fixes the row numbers, which could otherwise change when a task is retried.
-        numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-        tokens = numbered.select("_row", F.posexplode(words).alias("position", "word"))
-        found = self._join(tokens, self.entries, ["word"], how).groupBy("_row").agg(*aggregates)
-        return numbered.join(found, "_row", "left").drop("_row")
+        sums = F.aggregate(F.array_compact("_values"), zeros, add)
+        return with_fields(self.look_up(rows, words, "_values"), sums).drop("_values")
+
+    def _joined(self, rows: DataFrame, words: Column) -> DataFrame:
+        """Each ``row`` with the ``values`` of its words. A row travels with its first word."""
+        parts = rows.select(F.struct("*"), words, spreading_hash(rows)).toDF("row", "words", "salt")
+        key = F.concat(fingerprint("words"), F.col("salt").cast("string").cast("binary"))
+        tokens = (
+            parts.withColumn("key", key)
+            .select("key", "row", F.posexplode_outer("words").alias("position", "word"))
+            .withColumn("row", F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")))
+        )
+        return _gather_values(self._join(tokens, self.entries, ["word"], "left").drop("word"))
+
+
+def _gather_values(tokens: DataFrame) -> DataFrame:
+    # A grouped map, because an aggregate would keep state and hold its rows back on a stream.
+    schema = T.StructType([tokens.schema["row"]])
+    schema.add("values", T.ArrayType(tokens.schema["value"].dataType))
+    fields = to_arrow_schema(schema)
+
+    def gather(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("key", "ascending"), ("position", "ascending")])
+        key = pc.dictionary_encode(group["key"].combine_chunks()).indices.to_numpy()
+        position = group["position"].fill_null(-1).to_numpy()
+        is_new = (np.diff(key, prepend=-1) != 0) | (np.diff(position, prepend=-1) != 0)
+        words = np.flatnonzero(is_new & (position >= 0))
+        offsets = key[words].searchsorted(np.arange(key[-1] + 2)).astype(np.int32)
+        values = pa.ListArray.from_arrays(offsets, group["value"].combine_chunks().take(words))
+        carriers = np.flatnonzero(group["row"].is_valid())
+        columns = {"row": group["row"].take(carriers), "values": values.take(key[carriers])}
+        return pa.table(columns).cast(fields)
+
+    group = F.pmod(F.xxhash64("key"), F.lit(GROUPS_PER_PARTITION * shuffle_partitions(tokens)))
+    return tokens.withColumn("group", group).groupBy("group").applyInArrow(gather, schema)
 
 
 def _inline_lookup(entries: DataFrame) -> Callable[[Column], Column] | None:
-    """An expression for a word's value, or None if the entries are too many or too long.
+    """An expression for a word's value, or None if the entries take too many bytes.
 
     Spark searches a map from one end to the other, so the constant is not one map of thousands of
     words but an array of tiny maps, indexed by the word's hash.
     """
-    limit = MAX_INLINE_WORDS.of(entries.sparkSession)
+    limit = MAX_INLINE_BYTES.of(entries.sparkSession)
     entry = F.to_json(F.create_map("word", "value"))
-    if_short = F.when(F.octet_length(entry) <= MAX_INLINE_ENTRY_BYTES, entry)
-    found = entries.select(F.hash("word"), if_short).take(limit + 1)
-    if len(found) > limit or any(as_json is None for _, as_json in found):
-        return None
+    # A few entries of the usual size are within the limit for sure, which spares measuring them.
+    few = limit // USUAL_ENTRY_BYTES
+    if_usual = F.when(F.octet_length(entry) <= USUAL_ENTRY_BYTES, entry)
+    found = entries.select(F.hash("word"), if_usual).take(few + 1)
+    if len(found) > few or any(as_json is None for _, as_json in found):
+        if entries.agg(total(F.octet_length(entry))).first()[0] > limit:
+            return None
+        found = entries.select(F.hash("word"), entry).collect()
 
     mask = 2 ** len(found).bit_length() - 1
     members: list[list[str]] = [[] for _ in range(mask + 1)]

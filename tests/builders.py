@@ -41,9 +41,10 @@ def land(folder: Path, table: str, rows: list) -> None:
     """Add a file to a landing folder, with a modification time later than that of all others."""
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"part-{number}.parquet"
-    pq.write_table(arrow_table(table, rows), path)
-    os.utime(path, (number, number))
+    draft = folder / "_draft"
+    pq.write_table(arrow_table(table, rows), draft)
+    os.utime(draft, (number, number))
+    draft.rename(folder / f"part-{number}.parquet")
 
 
 def write_tables(folder: Path, **tables: list) -> str:

@@ -7,11 +7,11 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from moodwire.operators.scoring import Lexicon
 from moodwire.session import build_session
-from moodwire.settings import COMPACTION_BYTES, HOT_KEY_ROWS, MAX_BROADCAST_BYTES, MAX_INLINE_WORDS
+from moodwire.settings import COMPACTION_BYTES, HOT_KEY_ROWS, MAX_BROADCAST_BYTES, MAX_INLINE_BYTES
 from moodwire.sources.tables import SCHEMAS
 from moodwire.storage.files import Folder
 from tests import awkward
@@ -20,7 +20,7 @@ from tests.builders import entries, frame, write_tables
 # With these, a few rows take the paths meant for huge tables.
 LOWEST_LIMITS = {
     MAX_BROADCAST_BYTES.name: 0,
-    MAX_INLINE_WORDS.name: 0,
+    MAX_INLINE_BYTES.name: 0,
     HOT_KEY_ROWS.name: 2,
     COMPACTION_BYTES.name: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -49,6 +49,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Generated tables with realistic dirt."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the generated tables in sf0.01", 2)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -111,16 +113,25 @@ def spark_as_if_large(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="module")
 def fail_commit() -> Iterator[Callable[[str, int], None]]:
-    """Makes the n-th commit from now in an output folder fail, after its data has been written."""
-    create_text, countdowns = Folder.create_text, {}
+    """Makes the n-th table update from now in an output folder fail once its data is written."""
+    create_text, write, countdowns = Folder.create_text, DataFrameWriter.parquet, {}
+
+    def count_down(path: str) -> None:
+        for output in set(map(str, Path(path).parents)) & set(countdowns):
+            countdowns[output] -= 1
+            if countdowns[output] == 0:
+                raise OSError("stopped before the commit")
 
     def create_or_fail(folder: Folder, name: str, text: str) -> None:
-        output = str(Path(folder.path).parents[1])
-        countdowns[output] = countdowns.get(output, 0) - 1
-        if countdowns[output] == 0:
-            raise OSError("stopped before the commit")
+        count_down(folder.path)
         create_text(folder, name, text)
 
+    def write_and_fail(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        if Path(path).parent.name != "data":
+            count_down(path)
+
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "create_text", create_or_fail)
+        patch.setattr(DataFrameWriter, "parquet", write_and_fail)
         yield countdowns.__setitem__

@@ -12,12 +12,12 @@ from moodwire.functions.text import words
 from moodwire.operators.emotion import merge_sums, summarise, with_means
 from moodwire.operators.phrases import score_phrases
 from moodwire.operators.scoring import Lexicon, score_matched
-from moodwire.operators.word_table import MAX_INLINE_ENTRY_BYTES
 from moodwire.plans.word_lists import write_word_lists
-from moodwire.sources.tables import Tables
+from moodwire.sources.tables import Tables, follow_table
 from moodwire.sources.word_lists import MalformedWordList, read_word_list
+from moodwire.streaming.batches import start
 from tests import brute_force
-from tests.builders import SCORES, entries, frame
+from tests.builders import SCORES, entries, frame, land, status
 from tests.compare import assert_same_rows
 
 # Text, its words, sentiment, passion and number of hits.
@@ -69,12 +69,26 @@ def test_a_word_listed_twice_is_summed_or_overridden(spark):
 
 
 def test_sums_do_not_wrap_and_a_huge_entry_still_matches(spark):
-    word = "x" * (MAX_INLINE_ENTRY_BYTES + 1)
+    word = "x" * 600
     listed = Lexicon.summed(frame(spark, "lexicon", entries((word, -(2**31)))))
     scored = listed.score(frame(spark, "text string", [(f"{word} {word}",)]))
     assert_same_rows(scored.drop("text"), [(-(2**32), 2**32, 2)])
 
 
+@pytest.mark.parametrize("limits", [None, "as_if_large"])
+def test_a_huge_list_with_a_huge_word_scores_a_stream(spark, request, tmp_path, output, limits):
+    if limits:
+        request.getfixturevalue(limits)
+    listed = entries(("x" * 600, -1), *((f"w{n}", n) for n in range(100_000)))
+    texts = [f"w99999 good {'x' * 600}", "w1 w1", "w1 w1", None]
+    land(tmp_path / "in", "statuses", [status(1, text) for text in texts])
+    stream = follow_table(spark, "statuses", str(tmp_path / "in"))
+    scored = Lexicon.last_wins(frame(spark, "lexicon", listed)).score(stream)
+    start(scored.writeStream.option("path", f"{output}/scored"), output, False).awaitTermination()
+    written = spark.read.parquet(f"{output}/scored")
+    assert_same_rows(written["text", "sentiment"], list(zip(texts, [100_001, 2, 2, 0])))
+
+
 def test_matched_scoring_combines_ids_and_keeps_hits_that_cancel(spark, lexicon):
     rows = [("x", "good"), ("x", "loss"), ("x", "none"), ("y", "good bad"), ("z", "none")]
     scored = score_matched(frame(spark, "id string, text string", rows), lexicon, ["id"])
