@@ -8,21 +8,14 @@ Spark's own solver needs several times as many passes and cannot give that guara
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.measures import total
-from moodwire.operators.joins import Lookup, fits_broadcast, repeated_lookup
+from moodwire.operators.joins import Lookup, repeated_lookup
 from moodwire.storage.scratch import checkpoint, checkpoint_measuring
 
 MAX_STEPS = 10_000
-VECTORS_ADDED_AT_ONCE = 32
 
 
 class NotConverged(ArithmeticError):
@@ -46,87 +39,14 @@ def fit_word_weights(
         )
         .where(F.col("n_posts") >= min_posts)
     )
-    solve = _solve_by_broadcasts if fits_broadcast(vocabulary) else _solve_by_joins
-    solved = solve(cells.drop("target"), vocabulary, penalty, tolerance * penalty)
+    solved = _solve(cells.drop("target"), vocabulary, penalty, tolerance * penalty)
     return solved.select("word", "n_posts", "weight")
 
 
-def _solve_by_broadcasts(
-    cells: DataFrame, vocabulary: DataFrame, penalty: float, short_enough: float
-) -> DataFrame:
-    """For a vocabulary of checked size: its vectors are arrays, and a step needs no shuffle."""
-    spark, words = cells.sparkSession, vocabulary.toArrow()
-    numbered = spark.createDataFrame(words.append_column("index", [np.arange(len(words))]))
-    blocks = _as_blocks(cells.join(F.broadcast(numbered), "word"))
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        weights = _conjugate_gradients(
-            lambda vector: _gram_times(blocks, vector) + penalty * vector,
-            words["residual"].to_numpy(),
-            words["scale"].to_numpy(),
-            short_enough,
-        )
-    finally:
-        blocks.unpersist()
-    return spark.createDataFrame(words.append_column("weight", [weights]))
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray],
-    residual: np.ndarray,
-    scale: np.ndarray,
-    short_enough: float,
-) -> np.ndarray:
-    weights, direction = np.zeros_like(residual), residual / scale
-    for _ in range(MAX_STEPS):
-        if np.linalg.norm(residual) <= short_enough:
-            return weights
-        image, before = multiply(direction), residual @ (residual / scale)
-        step = before / (direction @ image)
-        weights, residual = weights + step * direction, residual - step * image
-        direction = residual / scale + residual @ (residual / scale) / before * direction
-    raise NotConverged
-
-
-def _as_blocks(cells: DataFrame) -> RDD:
-    """The cells as arrays of three rows (post, word index, count), each holding whole posts.
-
-    This is an RDD because the solver makes hundreds of short passes, and planning a query for each
-    would take longer than the pass.
-    """
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            index, count = batch[0].flatten().flatten()
-            block = np.array([batch[0].value_parent_indices(), index, count], "int32")
-            yield pa.record_batch([[block.tobytes()]], names=["block"])
-
-    posts = cells.groupBy("post_id").agg(F.collect_list(F.struct("index", "count")).alias("cells"))
-    packed = posts.select("cells").mapInArrow(pack, "block binary")
-    return packed.rdd.map(lambda row: np.frombuffer(row.block, "int32").reshape(3, -1))
-
-
-def _gram_times(blocks: RDD, vector: np.ndarray) -> np.ndarray:
-    """X'X times a vector."""
-    shared = blocks.context.broadcast(vector)
-
-    def partial_product(partition: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-        product = np.zeros_like(shared.value)
-        for post, word, count in partition:
-            predictions = np.bincount(post, count * shared.value[word])
-            np.add.at(product, word, count * predictions[post])
-        yield product
-
-    levels = math.ceil(math.log(blocks.getNumPartitions() + 1, VECTORS_ADDED_AT_ONCE))
-    product = blocks.mapPartitions(partial_product).treeReduce(np.add, levels)
-    shared.destroy()
-    return product
-
-
-def _solve_by_joins(
+def _solve(
     cells: DataFrame, vocabulary: DataFrame, penalty: float, short_enough: float
 ) -> DataFrame:
-    """For a vocabulary of any size: its vectors are columns and only dot products are collected."""
+    """The solver's vectors are columns of the vocabulary, and only dot products are collected."""
     residual, direction, image, scale = map(F.col, ("residual", "direction", "image", "scale"))
     state = vocabulary.withColumns({"weight": F.lit(0.0), "direction": residual / scale})
     with repeated_lookup(cells, vocabulary, ["word"]) as cells_with:

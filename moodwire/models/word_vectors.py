@@ -1,91 +1,107 @@
 """Word vectors by Hellinger PCA (Lebret and Collobert, 2014).
 
-A word is described by how often each of the most frequent words stands near it, and those
-distributions are reduced to their principal components. That takes counting and one small matrix,
-whereas Spark's Word2Vec needs the whole vocabulary in one process and few partitions to be good.
+A word is described by how often other words stand near it, all of them hashed to a fixed number of
+contexts, and those distributions are reduced to their principal components. That takes counting
+and one small matrix, whereas Spark's Word2Vec needs the whole vocabulary in one process.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import PCA, StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.measures import or_zero
 from moodwire.functions.text import words
 from moodwire.operators.columns import with_computed
 from moodwire.operators.neighbours import nearest
 from moodwire.operators.posts import originals
-from moodwire.operators.ranking import top_per_group
-from moodwire.operators.scoring import explode_words, last_entries
-from moodwire.operators.word_table import WordTable
+from moodwire.operators.scoring import last_entries
 from moodwire.sources.tables import Tables
-from moodwire.storage.scratch import checkpoint, checkpoint_measuring
+from moodwire.storage.scratch import checkpoint
 
-N_CONTEXT_WORDS = 256
+N_CONTEXTS = 512
 WINDOW = 10
 DIMENSIONS = 16
-MIN_USES = 5
 N_SIMILAR = 5
-
-# The context under which a word's own occurrences are counted. Context words are numbered from 1.
-ITSELF = 0
+# A word's reliability reaches one half when this many words have been seen near it.
+HALF_RELIABLE_AT = 100
 
 
 def learn_vectors(texts: DataFrame) -> DataFrame:
-    """``word`` and ``vector`` of each word that is used often enough in the column ``text``."""
-    is_context = F.col("context") != ITSELF
-    roots = F.transform(
-        F.sequence(F.lit(1), F.lit(N_CONTEXT_WORDS)),
-        lambda context: F.sqrt(or_zero(F.col("counts")[context]) / F.col("n_near")),
-    )
-    profiles, seen = checkpoint_measuring(
-        _count_contexts(texts)
-        .groupBy("word")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("context", "count"))).alias("counts"),
-            F.sum(F.when(is_context, F.col("count"))).alias("n_near"),
-        )
-        .where((F.col("counts")[ITSELF] >= MIN_USES) & (F.col("n_near") > 0))
-        .select("word", array_to_vector(roots).alias("profile")),
-        n=F.count("word"),
-    )
-    if seen["n"] < 2:
-        return profiles.select("word", vector_to_array(F.col("profile")).alias("vector"))
-    centring = StandardScaler(withMean=True, withStd=False, inputCol="profile", outputCol="centred")
-    centred = centring.fit(profiles).transform(profiles)
-    components = PCA(k=DIMENSIONS, inputCol="centred", outputCol="vector").fit(centred)
-    reduced = components.transform(centred)
-    return checkpoint(reduced.select("word", vector_to_array(F.col("vector")).alias("vector")))
+    """``word``, unit ``vector`` and ``reliability``, from 0 to 1, of every word in ``text``."""
+
+    def profiles_in(batch: pa.RecordBatch) -> np.ndarray:
+        """The square roots of each word's context shares, and a last column of ones."""
+        context, count = (field.to_numpy() for field in batch["contexts"].flatten().flatten())
+        counts = np.zeros((len(batch), N_CONTEXTS))
+        counts[batch["contexts"].value_parent_indices().to_numpy(), context] = count
+        return np.c_[np.sqrt(counts / counts.sum(axis=1, keepdims=True)), np.ones(len(batch))]
+
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((N_CONTEXTS + 1, N_CONTEXTS + 1))
+        for batch in batches:
+            weighted = profiles_in(batch) * batch["reliability"].to_numpy()[:, None]
+            sums += weighted.T @ weighted
+        cells = np.flatnonzero(np.tril(sums))
+        yield pa.record_batch({"cell": cells, "value": sums.ravel()[cells]})
+
+    def reduce_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = (profiles_in(batch)[:, :-1] - mean) @ components
+            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+            yield batch.drop_columns("contexts").append_column("vector", pa.array(list(vectors)))
+
+    counted = checkpoint(_count_contexts(texts))
+    products = counted.mapInArrow(sum_products, "cell long, value double").groupBy("cell")
+    mean, components = _principal_components(products.agg(F.sum("value").alias("value")).toArrow())
+    schema = "word string, reliability double, vector array<double>"
+    return checkpoint(counted.mapInArrow(reduce_profiles, schema))
 
 
 def _count_contexts(texts: DataFrame) -> DataFrame:
-    uses = explode_words(texts, []).groupBy("word").count()
-    frequent = top_per_group(uses, [], [F.desc("count"), "word"], N_CONTEXT_WORDS)
-    numbers = WordTable(frequent.withColumnRenamed("rank_no", "value"))
-    worded = with_computed(texts, "words", words("text")).select("words")
-
-    position, other = F.col("position"), F.col("other")
-    window = F.sequence(
-        F.greatest(position - WINDOW, F.lit(0)), F.least(position + WINDOW, F.size("numbers") - 1)
-    )
-    context = F.when(other == position, ITSELF).otherwise(F.get("numbers", other))
+    """Each word's counts per context. A word is near itself, so none is without a context."""
+    hashed = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(N_CONTEXTS)))
+    worded = with_computed(with_computed(texts, "words", words("text")), "hashed", hashed)
+    first = F.greatest(F.col("position") - WINDOW, F.lit(0))
+    near = F.slice("hashed", first + 1, F.col("position") + WINDOW + 1 - first)
     return (
-        numbers.look_up(worded, F.col("words"), "numbers")
-        .select("numbers", F.posexplode("words").alias("position", "word"))
-        .withColumn("other", F.explode(window))
-        .where(context.isNotNull())
-        .groupBy("word", context.alias("context"))
+        worded.select("hashed", F.posexplode("words").alias("position", "word"))
+        .select("word", F.explode(near).alias("context"))
+        .groupBy("word", "context")
         .count()
+        .groupBy("word")
+        .agg(
+            (F.sum("count") / (F.sum("count") + HALF_RELIABLE_AT)).alias("reliability"),
+            F.collect_list(F.struct("context", "count")).alias("contexts"),
+        )
     )
 
 
+def _principal_components(products: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The mean profile and the leading axes, from the lower half of the summed products."""
+    moments = np.zeros((N_CONTEXTS + 1, N_CONTEXTS + 1))
+    moments.ravel()[products["cell"].to_numpy()] = products["value"].to_numpy()
+    moments /= moments[-1, -1] or 1
+    mean = moments[-1, :-1]
+    _, axes = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean), UPLO="L")
+    return mean, axes[:, -DIMENSIONS:]
+
+
 def similar_unlisted(vectors: DataFrame, entries: DataFrame, k: int = N_SIMILAR) -> DataFrame:
-    """For each listed word with a vector, its ``score`` and the ``k`` nearest unlisted words."""
+    """For each listed word, its ``score`` and the ``k`` nearest unlisted words.
+
+    ``similarity`` is the cosine times the neighbour's reliability, so that a word seen once does
+    not come first by chance. A listed word that no text holds has one row, with nulls.
+    """
     listed = last_entries(entries).select("word", "score")
-    found = nearest(vectors.join(listed, "word"), vectors.join(listed, "word", "left_anti"), k)
-    return found.join(listed, "word").select("word", "score", "rank_no", "neighbour", "similarity")
+    discounted = F.transform("vector", lambda value: value * F.col("reliability"))
+    unlisted = vectors.join(listed, "word", "left_anti").withColumn("vector", discounted)
+    found = nearest(vectors.join(listed, "word", "left_semi"), checkpoint(unlisted), k)
+    columns = ["word", "score", "rank_no", "neighbour", "similarity"]
+    return listed.join(found, "word", "left").select(*columns)
 
 
 def similar_mood_words(spark: SparkSession, data_dir: str) -> DataFrame:

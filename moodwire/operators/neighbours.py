@@ -1,62 +1,112 @@
-"""Exact nearest neighbours by cosine similarity."""
+"""Nearest neighbours by a join on locality-sensitive buckets.
+
+A candidate's bucket is the side that it takes of each of some random hyperplanes (Charikar, 2002).
+A query also visits the buckets beyond the planes that it is closest to (Lv et al., 2007), so the
+candidates, of which there are many more, are shuffled only once.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from moodwire.operators.columns import with_computed
+from moodwire.operators.joins import join_for
 from moodwire.operators.ranking import top_per_group
+from moodwire.storage.scratch import checkpoint
 
-QUERIES_PER_PASS = 50_000
-SIMILARITIES_IN_MEMORY = 4_000_000
+BUCKET_ROWS = 256
+CROSSED_PLANES = 6
+# A bucket with more candidates than this is compared in parts.
+PART_ROWS = 4_096
+QUERIES_AT_ONCE = 1_024
 NEIGHBOURS_SCHEMA = "word string, neighbour string, similarity double"
 
 
 def nearest(
-    queries: DataFrame, candidates: DataFrame, k: int, per_pass: int = QUERIES_PER_PASS
+    queries: DataFrame, candidates: DataFrame, k: int, bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:
-    """The ``k`` candidates most similar to each query. Both tables have ``word`` and ``vector``.
+    """Each query's ``k`` candidates of about the greatest ``similarity``, the vectors' dot product.
 
-    The queries are broadcast, about ``per_pass`` at a time. Each task keeps only its best ``k``
-    per query, so the pairs are never materialised or shuffled.
+    Both tables have ``word`` and ``vector``, and are read more than once. A query that finds fewer
+    than ``k`` searches again in coarser buckets, until it has met every candidate.
     """
-    n_passes = max(1, math.ceil(queries.count() / per_pass))
-    in_pass = F.pmod(F.xxhash64("word"), F.lit(n_passes))
-    passes = (_best_per_task(queries.where(in_pass == n), candidates, k) for n in range(n_passes))
-    most_similar = [F.desc("similarity"), "neighbour"]
-    return top_per_group(reduce(DataFrame.union, passes), ["word"], most_similar, k)
-
-
-def _best_per_task(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    def unit_rows(table: pa.Table | pa.RecordBatch) -> np.ndarray:
-        vectors = np.array(table["vector"].to_pylist())
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
-
-    block = queries.select("word", "vector").toArrow()
-    context = queries.sparkSession.sparkContext
-    shared = context.broadcast((block["word"].to_numpy(), unit_rows(block)))
-    step = max(1, SIMILARITIES_IN_MEMORY // max(1, block.num_rows))
-
-    def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, vectors = shared.value
-        if not len(words):
-            return
-        best, names = np.empty((len(words), 0)), np.empty((len(words), 0), dtype=object)
-        for chunk in (b.slice(at, step) for b in batches for at in range(0, b.num_rows, step)):
-            scores = vectors @ unit_rows(chunk).T
-            top = np.argpartition(-scores, min(k, chunk.num_rows) - 1, axis=1)[:, :k]
-            best = np.hstack([best, np.take_along_axis(scores, top, axis=1)])
-            names = np.hstack([names, chunk["word"].to_numpy(zero_copy_only=False)[top]])
-            order = np.argsort(-best, axis=1)[:, :k]
-            best, names = (np.take_along_axis(a, order, axis=1) for a in (best, names))
-        if best.size:
-            columns = [np.repeat(words, best.shape[1]), names.ravel(), best.ravel()]
-            yield pa.record_batch(columns, names=["word", "neighbour", "similarity"])
-
-    return candidates.select("word", "vector").mapInArrow(keep_best, NEIGHBOURS_SCHEMA)
+    n_candidates, width = candidates.agg(F.count("word"), F.max(F.size("vector"))).first()
+    n_planes = max(1, math.ceil(math.log2(1 + n_candidates / bucket_rows)))
+    settled = []
+    while True:
+        found = _search(queries, candidates, k, _hyperplanes(n_planes, width or 1))
+        if n_planes <= CROSSED_PLANES:
+            return reduce(DataFrame.union, settled, found)
+        found = checkpoint(found)
+        served = found.where(F.col("rank_no") == k).select("word")
+        settled.append(found.join(served, "word", "left_semi"))
+        queries = checkpoint(queries.join(served, "word", "left_anti"))
+        if queries.isEmpty():
+            return reduce(DataFrame.union, settled)
+        n_planes = max(CROSSED_PLANES, n_planes - CROSSED_PLANES // 2)
+
+
+def _hyperplanes(count: int, width: int) -> np.ndarray:
+    """Random normals, at right angles as far as the dimensions allow."""
+    random = np.random.default_rng(0)
+    bases = [np.linalg.qr(random.normal(size=(width, width)))[0] for _ in range(0, count, width)]
+    return np.vstack(bases)[:count]
+
+
+def _search(queries: DataFrame, candidates: DataFrame, k: int, planes: np.ndarray) -> DataFrame:
+    def keep_best(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        def matrix(table: pa.Table) -> np.ndarray:
+            values = table["vector"].combine_chunks().flatten().to_numpy()
+            return values.reshape(len(table), planes.shape[1])
+
+        n_best, ours, theirs = min(k, len(offered)), matrix(asking), matrix(offered)
+        best = np.zeros((len(asking), n_best), np.int64)
+        for at in range(0, len(asking) if n_best else 0, QUERIES_AT_ONCE):
+            scores = ours[at : at + QUERIES_AT_ONCE] @ theirs.T
+            best[at : at + len(scores)] = np.argpartition(-scores, n_best - 1)[:, :n_best]
+        return pa.table(
+            {
+                "word": asking["word"].take(np.repeat(np.arange(len(asking)), n_best)),
+                "neighbour": offered["word"].take(best.ravel()),
+                "similarity": np.einsum("qd,qkd->qk", ours, theirs[best]).ravel(),
+            }
+        )
+
+    placed = _in_buckets(candidates, planes, n_crossed=0)
+    sizes = placed.groupBy("bucket").agg(F.ceil(F.count("word") / PART_ROWS).alias("n_parts"))
+    sizes = checkpoint(sizes)
+    join = join_for(sizes)
+
+    def in_parts(rows: DataFrame, part: Column) -> GroupedData:
+        parted = join(rows, sizes, ["bucket"], "inner").withColumn("part", part)
+        return parted.select("bucket", "part", "word", "vector").groupBy("bucket", "part")
+
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1))
+    asking = in_parts(_in_buckets(queries, planes, CROSSED_PLANES), every_part)
+    offered = in_parts(placed, F.pmod(F.xxhash64("word"), "n_parts"))
+    best = asking.cogroup(offered).applyInArrow(keep_best, NEIGHBOURS_SCHEMA)
+    return top_per_group(best, ["word"], [F.desc("similarity"), "neighbour"], k)
+
+
+def _in_buckets(rows: DataFrame, planes: np.ndarray, n_crossed: int) -> DataFrame:
+    """Each row in its own ``bucket`` and in all those beyond its ``n_crossed`` closest planes."""
+
+    def relation(normal: Column, number: Column) -> Column:
+        margin = F.aggregate(F.zip_with(normal, "vector", lambda a, b: a * b), F.lit(0.0), add)
+        return F.struct(margin.alias("margin"), F.pow(F.lit(2), number).cast("long").alias("bit"))
+
+    def cross(buckets: Column, plane: Column) -> Column:
+        return F.concat(buckets, F.transform(buckets, lambda bucket: bucket.bitwiseXOR(plane.bit)))
+
+    sided = with_computed(rows, "planes", F.transform(F.lit(planes.tolist()), relation))
+    own = F.aggregate(F.filter("planes", lambda p: p.margin > 0)["bit"], F.lit(0).cast("long"), add)
+    distances = F.transform("planes", lambda p: p.withField("margin", F.abs(p.margin)))
+    buckets = F.aggregate(F.slice(F.sort_array(distances), 1, n_crossed), F.array(own), cross)
+    return sided.select(F.explode(buckets), "word", "vector").toDF("bucket", "word", "vector")

@@ -156,11 +156,12 @@ def test_topics_recover_the_sectors_that_the_model_never_saw(spark, sample_dir):
         )
     )
     found = topics.news_topics(spark, sample_dir).collect()
+    assert sum(topic.n_news for topic in found) == Tables(spark, sample_dir)["news_items"].count()
     leading = [Counter(sectors.get(word) for word in topic.leading_words[:5]) for topic in found]
     assert len({sector for counts in leading for sector, n in counts.items() if n >= 3}) >= 5
 
 
-def test_topics_count_every_record_with_a_subject_and_name_no_mood_or_markup(spark, lexicon):
+def test_topics_count_every_record_and_name_no_mood_or_markup(spark, lexicon):
     rng = random.Random(0)
     subjects = [rng.sample([f"s{n % 15}w{w}" for w in range(6)], 4) for n in range(150)]
     descriptions = [f"<p>the {' '.join(words)}</p>&nbsp;gain" for words in subjects]
@@ -168,6 +169,9 @@ def test_topics_count_every_record_with_a_subject_and_name_no_mood_or_markup(spa
     news = [(str(no), "ACME", at(), None, None, text) for no, text in enumerate(descriptions)]
     found = topics.discover_topics(frame(spark, "news_items", news), lexicon).collect()
 
+    [without_subject] = [topic for topic in found if topic.topic is None]
+    assert without_subject[1:4] == ([], 2, 3)
+    found.remove(without_subject)
     assert sum(topic.n_news for topic in found) == 160
     assert all(topic.sentiment == 2 * topic.n_news for topic in found)
     assert all(word.startswith("s") for topic in found for word in topic.leading_words)
@@ -186,9 +190,14 @@ def test_held_out_mood_words_come_back_as_neighbours_of_the_same_sign(spark, sam
     assert n_alike > 50 and n_alike > 3 * n_opposed
 
 
-def test_similar_words_pair_listed_with_unlisted_words_in_order(spark, data_dir):
+def test_every_entry_has_its_unlisted_neighbours_in_order_or_nulls(spark, data_dir):
     listed = dict(sql_rows(sql.LAST_WINS, data_dir))
+    texts = f"SELECT text FROM {sql.POSTS} UNION ALL SELECT description FROM news_items"
+    used = {word for (text,) in sql_rows(texts, data_dir) for word in brute_force.words(text)}
     rows = word_vectors.similar_mood_words(spark, data_dir).orderBy("word", "rank_no").collect()
-    assert rows and all(listed[row.word] == row.score for row in rows)
+
+    ranks = {word: range(1, 6) if word in used else [None] for word in listed}
+    expected = [(word, listed[word], rank) for word in ranks for rank in ranks[word]]
+    assert_same_rows([row[:3] for row in rows], expected)
     assert not any(row.neighbour in listed for row in rows)
-    assert rows == sorted(rows, key=lambda row: (row.word, -row.similarity))
+    assert rows == sorted(rows, key=lambda row: (row.word, -(row.similarity or 0)))
