@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.measures import total
+from moodwire.operators.graph import connected_components
 from moodwire.operators.joins import lookup_join, salted_join
+from moodwire.settings import shuffle_partitions
 from moodwire.storage.scratch import checkpoint, checkpoint_measuring
 
+# How many partners an item tries in each wide basket before any basket is paired up.
+TRIAL_PARTNERS = 3
+PAIRS_PER_BLOCK = 250_000
+
 
 @dataclass(frozen=True)
 class LinkRule:
@@ -52,10 +58,17 @@ def spanning_links(baskets: DataFrame, rule: LinkRule) -> DataFrame:
     members = checkpoint(lookup_join(members.where(F.col("width") > 1), profiles, ["item"]))
     narrow, wide = members.where(~F.col("is_wide")), members.where("is_wide")
 
-    pairs = _count_shared(narrow, F.col("a") < F.col("b"))
-    if seen["n_wide"]:
-        pairs = checkpoint(pairs)
-        pairs = pairs.union(_counted_in_full(pairs, wide, rule)).union(_wide_only(wide, rule))
+    left = narrow.select("basket", "weight", F.col("profile").alias("a"))
+    paired = left.join(narrow.select("basket", F.col("profile").alias("b")), "basket")
+    pairs = _count_shared(paired.where(F.col("a") < F.col("b")))
+    if not seen["n_wide"]:
+        return _links(pairs, rule)
+    pairs = checkpoint(pairs)
+    links = _links(pairs.union(_counted_in_full(pairs, wide, rule)), rule)
+    return _with_wide_only(links, wide, rule)
+
+
+def _links(pairs: DataFrame, rule: LinkRule) -> DataFrame:
     linked = pairs.where(rule.links(F.col("shared")) & (F.col("a") != F.col("b")))
     return linked.select(F.col("a.item").alias("a"), F.col("b.item").alias("b"))
 
@@ -76,16 +89,13 @@ def _profiles(members: DataFrame) -> DataFrame:
     return members.groupBy("item").agg(profile.alias("profile"), kind.alias("kind"))
 
 
-def _count_shared(members: DataFrame, wanted: Column) -> DataFrame:
-    """The wanted pairs of profiles ``a`` and ``b``, and the number of baskets ``shared``."""
-    left = members.select("basket", "weight", F.col("profile").alias("a"))
-    right = members.select("basket", F.col("profile").alias("b"))
-    pairs = salted_join(left, right, ["basket"]).where(wanted)
+def _count_shared(pairs: DataFrame) -> DataFrame:
+    """Each pair of profiles ``a`` and ``b`` once, with the number of baskets ``shared``."""
     return pairs.groupBy("a", "b").agg(F.sum("weight").alias("shared"))
 
 
 def _counted_in_full(pairs: DataFrame, wide: DataFrame, rule: LinkRule) -> DataFrame:
-    """The narrow pairs that wide baskets might turn into links, with those baskets added."""
+    """The pairs that wide baskets might turn into links, with those baskets added."""
     at_most = F.col("shared") + F.least("a.n_wide", "b.n_wide")
     undecided = pairs.where(rule.links(at_most) & ~rule.links(F.col("shared")))
     return (
@@ -96,19 +106,81 @@ def _counted_in_full(pairs: DataFrame, wide: DataFrame, rule: LinkRule) -> DataF
     )
 
 
-def _wide_only(wide: DataFrame, rule: LinkRule) -> DataFrame:
-    """Pairs that connect all items which are linked by their wide baskets alone.
+def _with_wide_only(links: DataFrame, wide: DataFrame, rule: LinkRule) -> DataFrame:
+    """The links, and enough others to connect all items that their wide baskets alone link.
 
     Whatever is linked in this way to an item is also linked to the rarest item of its kind. So only
-    those rarest items are paired, and the others try just the easiest partner of their kind.
+    those rarest items are paired, and the others try just the easiest partner of their kind. A few
+    trials per item come first and usually connect nearly all. Only what they leave apart is paired.
     """
     hopeful = wide.where(rule.holds(F.col("profile.n_wide"), F.col("profile.n")))
-    items = hopeful.select("kind", "profile").distinct()
+    items = checkpoint(hopeful.select("kind", F.col("profile").alias("a")).distinct())
     rarest = hopeful.groupBy("basket", "weight", "kind").agg(F.min("profile").alias("profile"))
-    linked = checkpoint(_count_shared(rarest, F.lit(True)).where(rule.links(F.col("shared"))))
+    rarest = checkpoint(rarest)
+
+    of_own_kind = salted_join(items, items.groupBy("kind").agg(F.min("a").alias("b")), ["kind"])
+    trials = of_own_kind.select("a", "b", F.col("a.n_wide").alias("shared"))
+    trials = trials.union(_counted_in_full(_trial_pairs(rarest), rarest, rule))
+    links = checkpoint(links.union(_links(trials, rule)))
 
+    camps = checkpoint(_camps(items, connected_components(links)))
+    apart = _count_shared(_pairs_across_camps(lookup_join(rarest, camps, ["kind"])))
+    linked = checkpoint(apart.where(rule.links(F.col("shared"))))
+
+    both_ways = linked.union(linked.select("b", "a", "shared"))
     room = (rule.one_in + 1) * F.col("shared") - F.col("b.n")
-    easiest = linked.groupBy("a").agg(F.max_by(F.struct("b", "shared"), room).alias("partner"))
-    partners = easiest.join(items.withColumnRenamed("profile", "a"), "a").select("kind", "partner")
-    tries = salted_join(items, partners, ["kind"]).select(F.col("profile").alias("a"), "partner.*")
-    return linked.union(tries)
+    easiest = both_ways.groupBy("a").agg(F.max_by(F.struct("b", "shared"), room).alias("partner"))
+    partners = easiest.join(items, "a").select("kind", "partner")
+    tries = salted_join(items, partners, ["kind"]).select("a", "partner.*")
+    return links.union(_links(linked.union(tries), rule))
+
+
+def _trial_pairs(members: DataFrame) -> DataFrame:
+    """Each item with the next few of its baskets, in an order that puts likely partners close."""
+    by_use = Window.partitionBy("basket").orderBy("profile.n", "kind")
+    partners = F.array(*(F.lead("profile", n + 1).over(by_use) for n in range(TRIAL_PARTNERS)))
+    pairs = members.withColumn("partners", partners).select(
+        F.col("profile").alias("a"), F.explode(F.array_compact("partners")).alias("b")
+    )
+    return pairs.distinct().withColumn("shared", F.lit(0))
+
+
+def _camps(items: DataFrame, components: DataFrame) -> DataFrame:
+    """Each kind's ``camp``. Kinds share one only if all their items are connected already."""
+    placed = items.join(components, F.col("a.item") == F.col("node"), "left")
+    component = F.coalesce("component", "a.item")
+    if_divided = F.when(F.min(component) != F.max(component), F.col("kind"))
+    camp = F.struct(F.min(component).alias("component"), if_divided.alias("kind"))
+    return placed.groupBy("kind").agg(camp.alias("camp"))
+
+
+def _pairs_across_camps(members: DataFrame) -> DataFrame:
+    """Each basket's pairs of items in different camps, once, made in blocks of a bounded size.
+
+    One item of such a pair is outside the basket's largest camp, so only those outsiders are dealt
+    into blocks, each of which then meets the whole basket.
+    """
+    basket = Window.partitionBy("basket")
+    sized = members.withColumn("n_allies", F.count("*").over(Window.partitionBy("basket", "camp")))
+    width = F.count("*").over(basket)
+    n_pairs = (width - F.max("n_allies").over(basket)) * width
+    members = checkpoint(
+        sized.withColumn("rank", F.struct("n_allies", "camp"))
+        .withColumn("is_outsider", F.col("rank") < F.max("rank").over(basket))
+        .withColumn("n_blocks", F.ceil(n_pairs / PAIRS_PER_BLOCK))
+        .where("n_blocks > 0")
+    )
+    own_block = F.pmod(F.xxhash64("kind"), "n_blocks")
+    all_blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))
+    sides = (
+        members.where("is_outsider").select("basket", own_block, F.struct("*")),
+        members.select("basket", all_blocks, F.struct("*")),
+    )
+    # The blocks are small going in, so Spark would merge their partitions unless given a number.
+    one, other = (
+        side.toDF("basket", "block", name).repartition(shuffle_partitions(side), "basket", "block")
+        for side, name in zip(sides, ("one", "other"))
+    )
+    pairs = one.join(other, ["basket", "block"]).where(F.col("one.rank") < F.col("other.rank"))
+    ends = "one.profile", "other.profile"
+    return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), "one.weight")

@@ -39,7 +39,10 @@ def test_the_broadcast_check_counts_bytes_and_not_rows(spark, configure):
     assert not fits_broadcast(frame(spark, "words array<string>", [(["a" * 1000],)]))
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, configure):
+@pytest.mark.parametrize(("n_partitions", "others"), [(16, []), (1, ["id"])])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(
+    spark, configure, n_partitions, others
+):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -48,7 +51,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, configure):
         }
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
-    rows = spark.range(0, 90_000, numPartitions=16).select(key)
+    rows = spark.range(0, 90_000, numPartitions=n_partitions).select(key, *others)
     joined = salted_join(rows, rows.groupBy("key").count(), ["key"])
 
     per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
@@ -152,15 +155,48 @@ def test_huge_baskets_are_not_paired_up(spark, monkeypatch):
     assert sum(n_pairs) < 3000
 
 
-def test_nearest_neighbours_are_exact_over_several_passes(spark):
-    vectors = np.random.default_rng(0).normal(size=(60, 4))
-    rows = [(f"w{no}", vector.tolist()) for no, vector in enumerate(vectors)]
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    expected = [
-        (f"w{query}", f"w{10 + other}", float(scores[other]), rank)
-        for query, scores in enumerate(units[:10] @ units[10:].T)
-        for rank, other in enumerate(np.argsort(-scores)[:3], start=1)
-    ]
+def test_overlapping_huge_baskets_are_connected_from_few_pairs(spark, monkeypatch):
+    rng = random.Random(0)
+    pools = [range(3000)] * 16 + [range(3000, 5000)] * 4
+    baskets = [[f"t{n}" for n in rng.sample(pool, 1000)] for pool in pools]
+    holds = np.zeros((5000, 20), np.float32)
+    for no, basket in enumerate(baskets):
+        holds[[int(tag[1:]) for tag in basket], no] = 1
+    is_linked = np.triu(holds @ holds.T >= 2, 1)
+    linked = np.flatnonzero(is_linked.any(axis=0) | is_linked.any(axis=1))
+    n_pairs = []
+
+    def counting(make_pairs):
+        def make_and_count(members):
+            pairs = make_pairs(members)
+            n_pairs.append(pairs.count())
+            return pairs
+
+        return make_and_count
+
+    for name in ("_trial_pairs", "_pairs_across_camps"):
+        monkeypatch.setattr(cooccurrence, name, counting(getattr(cooccurrence, name)))
+    table = frame(spark, BASKETS, [(no, basket, 1) for no, basket in enumerate(baskets)])
+    themes = connected_components(spanning_links(table, LinkRule(min_shared=2, one_in=10)))
+    found = themes.groupBy("component").agg(F.collect_set("node")).collect()
+    expected = [{f"t{n}" for n in part} for part in (linked[linked < 3000], linked[linked >= 3000])]
+    assert {frozenset(tags) for _, tags in found} == set(map(frozenset, expected))
+    assert sum(n_pairs) < 500_000
+
+
+@pytest.mark.parametrize(
+    ("bucket_rows", "k", "min_recall"),
+    [(256, 5, 1), (16, 5, 0.9), (1, 99, 0.5)],
+    ids=["all_buckets", "some_buckets", "second_search"],
+)
+def test_every_query_gets_k_neighbours_close_to_brute_force(spark, bucket_rows, k, min_recall):
+    vectors = np.random.default_rng(0).normal(size=(4100, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(str(no), vector.tolist()) for no, vector in enumerate(vectors)]
+    best = 100 + np.argsort(-vectors[:100] @ vectors[100:].T)[:, :k]
+
     schema = "word string, vector array<double>"
-    queries, candidates = frame(spark, schema, rows[:10]), frame(spark, schema, rows[10:])
-    assert_same_rows(nearest(queries, candidates, k=3, per_pass=4), expected)
+    queries, candidates = frame(spark, schema, rows[:100]), frame(spark, schema, rows[100:])
+    found = nearest(queries, candidates, k, bucket_rows).collect()
+    assert len({(row.word, row.neighbour) for row in found}) == len(found) == best.size
+    assert np.mean([int(row.neighbour) in best[int(row.word)] for row in found]) >= min_recall
