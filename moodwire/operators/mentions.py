@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ from moodwire.operators.columns import with_computed
 from moodwire.operators.joins import lookup_join
 from moodwire.operators.scoring import Lexicon
 from moodwire.operators.word_table import WordTable
+from moodwire.storage.scratch import checkpoint
+
+KEYWORDS_PER_BLOCK = 2_000
 
 
 class WatchList:
@@ -56,32 +60,18 @@ def per_company(tagged: DataFrame) -> DataFrame:
 def keyword_matches(rows: DataFrame, texts: Sequence[str], companies: DataFrame) -> DataFrame:
     """Pair rows with each ``company`` whose keyword is in one of their texts, even inside a word.
 
-    Case is ignored. The result is distinct and has the rows' other columns only. Each position of
-    a text is equi-joined to the keywords that begin as it does, so the work grows with the amount
-    of text rather than with texts times keywords.
+    Case is ignored, and the result has the rows' other columns only. The keywords are packed into
+    blocks, usually just one, and each row searches its own texts for those of every block.
     """
-    keyword = F.lower("keyword").cast("binary").alias("keyword")
-    keywords = companies.where(F.col("keyword") != "").select("company", keyword)
-    length = F.length("keyword")
-    shortest, longest = (n or 1 for n in keywords.agg(F.min(length), F.max(length)).first())
-
-    kept = [name for name in rows.columns if name not in texts]
-    # Bytes rather than characters, because cutting at a byte offset takes constant time.
-    lowered = F.array(*(F.lower(name).cast("binary") for name in texts))
-    starts = (
-        rows.select(*kept, F.explode(lowered).alias("_text"))
-        .where(F.length("_text") >= shortest)
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length("_text") - shortest + 1)))
-        .select(
-            *kept,
-            F.substring("_text", F.col("_start"), shortest).alias("_head"),
-            F.substring("_text", F.col("_start"), longest).alias("_ahead"),
-        )
+    keywords = companies.where(F.col("keyword") != "")
+    n_blocks = max(1, math.ceil(keywords.count() / KEYWORDS_PER_BLOCK))
+    blocks = keywords.groupBy(F.pmod(F.hash("company"), F.lit(n_blocks)).alias("_block")).agg(
+        F.collect_list(F.struct("company", F.lower("keyword").alias("keyword"))).alias("_watched")
     )
-    heads = keywords.withColumn("_head", F.substring("keyword", 1, shortest))
-    return (
-        lookup_join(starts, heads, ["_head"])
-        .where(F.startswith("_ahead", "keyword"))
-        .select("company", *kept)
-        .distinct()
+    searches = rows.withColumn("_texts", F.array(*map(F.lower, texts))).withColumn(
+        "_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
     )
+    found = F.filter("_watched", lambda one: F.exists("_texts", lambda t: t.contains(one.keyword)))
+    kept = [name for name in rows.columns if name not in texts]
+    searched = lookup_join(searches, checkpoint(blocks), ["_block"])
+    return searched.select(F.explode(found["company"]).alias("company"), *kept)

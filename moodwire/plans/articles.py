@@ -7,13 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.text import fingerprint, or_empty
+from moodwire.functions.text import or_empty
 from moodwire.operators.mentions import keyword_matches
 from moodwire.operators.scoring import Lexicon
-from moodwire.sources.articles import SEARCHED_FIELDS, articles, parse_responses, unreadable
+from moodwire.sources.articles import (
+    ARTICLE_FIELDS,
+    SEARCHED_FIELDS,
+    articles,
+    articles_and_rejects,
+    parse_responses,
+)
 from moodwire.sources.tables import Tables
-from moodwire.storage.outputs import QUARANTINE, publish
-from moodwire.storage.scratch import cached, scratch_folder
+from moodwire.storage.outputs import publish, publish_checked
+from moodwire.storage.scratch import scratch_folder
 
 # The search that is run when no other is asked for.
 DEFAULT_TERM = "apple"
@@ -22,10 +28,9 @@ DEFAULT_LAST_DAY = date(2015, 6, 11)
 
 
 def write_articles(responses: DataFrame, output: str) -> DataFrame:
-    """Write one row per article to ``articles``, and bodies that are not JSON to ``quarantine``."""
-    with cached(parse_responses(responses)) as parsed:
-        publish(unreadable(parsed), output, QUARANTINE)
-        return publish(articles(parsed), output, "articles")
+    """Write one row per article to ``articles``, quarantining the bodies that are not JSON."""
+    checked = articles_and_rejects(parse_responses(responses))
+    return publish_checked(checked, output, "articles", ARTICLE_FIELDS, responses.columns).table
 
 
 def search(found: DataFrame, term: str, first_day: date, last_day: date) -> DataFrame:
@@ -53,10 +58,10 @@ def sentiment_by_desk(found: DataFrame, companies: DataFrame, lexicon: Lexicon)
     The lead paragraph is what is scored. An article returned by several searches counts once.
     """
     content = [*SEARCHED_FIELDS, "news_desk"]
-    filled = found.select(*(or_empty(name).alias(name) for name in content))
-    scored = lexicon.score(filled.withColumn("article", fingerprint(*content)), "lead_paragraph")
+    distinct = found.select(*(or_empty(name).alias(name) for name in content)).distinct()
+    scored = lexicon.score(distinct, "lead_paragraph")
     return (
-        keyword_matches(scored.select("article", *content, "sentiment"), SEARCHED_FIELDS, companies)
+        keyword_matches(scored.select(*content, "sentiment"), SEARCHED_FIELDS, companies)
         .groupBy("company", "news_desk")
         .agg(F.count("*").alias("n_articles"), F.sum("sentiment").alias("total_sentiment"))
     )

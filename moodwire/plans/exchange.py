@@ -14,7 +14,7 @@ from moodwire.storage.scratch import scratch_folder
 
 
 def import_post_archive(lines: DataFrame, output: str, fail_on_malformed: bool = False) -> Intake:
-    """Write the raw lines that pass strict validation to ``posts``, others to ``quarantine``."""
+    """Write the raw lines that pass strict validation to ``posts``, and quarantine the others."""
     checked = check_posts(lines, fail_on_malformed)
     return publish_checked(checked, output, "posts", ["line_id", *POST_FIELDS], lines.columns)
 
@@ -34,7 +34,7 @@ def export_post_messages(statuses: DataFrame, output: str) -> DataFrame:
 
 
 def import_post_messages(messages: DataFrame, output: str) -> Intake:
-    """Write the messages that fit the post schema to ``posts``, all others to ``quarantine``."""
+    """Write the messages that fit the post schema to ``posts``, and quarantine the others."""
     kept = ["message_id", *POST_FIELDS]
     return publish_checked(decode_posts(messages), output, "posts", kept, messages.columns)
 
@@ -53,7 +53,7 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def import_news(lines: DataFrame, output: str) -> Intake:
-    """Write the JSON lines that have all four texts to ``news``, all others to ``quarantine``."""
+    """Write the JSON lines that have all four texts to ``news``, and quarantine the others."""
     kept = [member.column for member in NEWS_OBJECT]
     return publish_checked(decode(lines, "line", NEWS_OBJECT), output, "news", kept, ["line"])
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from moodwire.functions.measures import total
 from moodwire.functions.text import is_nonblank
 from moodwire.operators.scoring import Lexicon, has_hit
-from moodwire.sources.feeds import entries, news_records, parse_feeds, unreadable
+from moodwire.sources.feeds import NEWS_FIELDS, entries, news_and_rejects, parse_feeds
 from moodwire.sources.tables import Tables
-from moodwire.storage.outputs import QUARANTINE, publish, publish_by
-from moodwire.storage.scratch import cached, scratch_folder
+from moodwire.storage.outputs import publish, publish_checked
+from moodwire.storage.scratch import scratch_folder
 
 
 def write_news_sentiment(
@@ -19,15 +19,14 @@ def write_news_sentiment(
 ) -> DataFrame:
     """Score the feeds of one company or all, and return each company's totals.
 
-    Writes ``scored_news``, ``company_totals`` and the ``quarantine`` of unreadable feeds. A story
+    Writes ``scored_news``, which quarantines unreadable feeds, and ``company_totals``. A story
     counts every time it is fetched, and a company whose feeds have no entries totals 0.
     """
     if company is not None:
         fetches = fetches.where(F.col("company") == company)
-    with cached(parse_feeds(fetches)) as feeds:
-        publish(unreadable(feeds), output, QUARANTINE)
-        scored = lexicon.score(news_records(feeds), "description").drop("passion")
-        scored = publish(scored, output, "scored_news")
+    checked = lexicon.score(news_and_rejects(parse_feeds(fetches)), "description")
+    kept = [*NEWS_FIELDS, "sentiment", "n_hits"]
+    scored = publish_checked(checked, output, "scored_news", kept, fetches.columns).table
     totals = (
         scored.select("company", "sentiment", "n_hits")
         .unionByName(fetches.select("company"), allowMissingColumns=True)
@@ -42,12 +41,13 @@ def write_news_sentiment(
 
 
 def write_news(fetches: DataFrame, output: str) -> DataFrame:
-    """Write feed entries to ``news``, a folder per company, and bad feeds to ``quarantine``."""
-    with cached(parse_feeds(fetches)) as feeds:
-        publish(unreadable(feeds), output, QUARANTINE)
-        news = publish_by(news_records(feeds), output, "news", "company")
-    # Spark reads the folder of an empty company name back as null.
-    return news.fillna("", ["company"])
+    """Write feed entries to ``news``, quarantining unreadable feeds.
+
+    The files hold ranges of companies in order, so a filter on the company reads little else.
+    """
+    checked = news_and_rejects(parse_feeds(fetches.repartitionByRange("company", "feed_id")))
+    order = ["company", "id"]
+    return publish_checked(checked, output, "news", NEWS_FIELDS, fetches.columns, order).table
 
 
 def nonblank_descriptions(fetches: DataFrame) -> DataFrame:

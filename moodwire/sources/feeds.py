@@ -12,6 +12,7 @@ from moodwire.sources import feed_xml
 # The parser travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(feed_xml)
 
+NEWS_FIELDS = ("company", "id", "title", "link", "description", "fetched_at")
 ENTRY = pa.struct({"title": pa.string(), "link": pa.string(), "description": pa.string()})
 FEED = pa.struct({"reason": pa.string(), "entries": pa.list_(ENTRY)})
 
@@ -37,19 +38,24 @@ def entries(feeds: DataFrame) -> DataFrame:
     return numbered.select(*fetch, "entry_no", "entry.*")
 
 
+def news_and_rejects(feeds: DataFrame) -> DataFrame:
+    """As :func:`news_records`, and a row with ``body`` and ``reason`` per unreadable fetch."""
+    numbered = feeds.select("*", F.posexplode_outer("entries").alias("entry_no", "entry"))
+    return numbered.where(F.col("entry").isNotNull() | F.col("reason").isNotNull()).select(
+        *feeds.drop("entries").columns,
+        F.concat_ws(":", "feed_id", "entry_no").alias("id"),
+        "entry.title",
+        "entry.link",
+        F.coalesce("entry.description", "entry.title").alias("description"),
+    )
+
+
 def news_records(feeds: DataFrame) -> DataFrame:
     """One news record per entry of the parsed feeds; the title stands in for a missing description.
 
     The id is made of the fetch and the position, so it is unique and the same in every run.
     """
-    return entries(feeds).select(
-        "company",
-        F.concat_ws(":", "feed_id", "entry_no").alias("id"),
-        "title",
-        "link",
-        F.coalesce("description", "title").alias("description"),
-        "fetched_at",
-    )
+    return news_and_rejects(feeds).where(F.col("reason").isNull()).select(*NEWS_FIELDS)
 
 
 def _parsed(body: Column) -> Column:

@@ -7,17 +7,16 @@ table. Anything else in the output folder is left alone.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.storage.scratch import cached
-
 log = logging.getLogger(__name__)
 
-QUARANTINE = "quarantine"
+OUTCOME, KEPT, QUARANTINE = "outcome", "kept", "quarantine"
 
 
 def publish(rows: DataFrame, output: str, table: str) -> DataFrame:
@@ -33,9 +32,7 @@ def publish_by(rows: DataFrame, output: str, table: str, partition: str) -> Data
     Rebalancing gives a rare value one file and splits a frequent one over many tasks.
     """
     folder = f"{output}/{table}"
-    rows.hint("rebalance", partition).write.mode("overwrite").option(
-        "partitionOverwriteMode", "static"
-    ).partitionBy(partition).parquet(folder)
+    _replace_partitioned(rows.hint("rebalance", partition), folder, partition)
     return _read_back(rows, folder)
 
 
@@ -56,6 +53,11 @@ def publish_days(
     return _read_back(rows, f"{output}/{table}")
 
 
+def _replace_partitioned(rows: DataFrame, folder: str, partition: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(partition).parquet(folder)
+
+
 def _read_back(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
@@ -75,30 +77,38 @@ class Intake:
 
 
 def publish_checked(
-    checked: DataFrame, output: str, table: str, kept: list[str], rejected: list[str]
+    checked: DataFrame,
+    output: str,
+    table: str,
+    kept: Sequence[str],
+    rejected: Sequence[str],
+    order: Sequence[str] = (),
 ) -> Intake:
-    """Write rows with a null ``reason`` to a table and all others to the quarantine.
+    """Replace a table that has two partitions: the rows with a null ``reason``, and all others.
 
-    ``kept`` and ``rejected`` name the columns of each. The input is decoded once, and the job
-    fails unless every row read has been written to one of the two.
+    ``kept`` and ``rejected`` name the columns of each; the latter lie, with the reason, in the
+    struct ``rejected``. One pass decodes and writes every row, so none is cached and none can be
+    lost in between. Each file is sorted by ``order``.
     """
-    read, accepted, refused = Observation(), Observation(), Observation()
-    count = F.count(F.lit(1)).alias("n")
-    is_rejected = F.col("reason").isNotNull()
-    sorted_out = checked.select(
-        F.when(~is_rejected, F.struct(*kept)).alias("kept"),
-        F.when(is_rejected, F.struct(*rejected, "reason")).alias("rejected"),
+    is_kept, seen = F.col("reason").isNull(), Observation()
+    counts = F.count_if(is_kept).alias("n_kept"), F.count("reason").alias("n_rejected")
+    sorted_out = checked.observe(seen, *counts).select(
+        *(F.when(is_kept, F.col(name)).alias(name) for name in kept),
+        F.when(~is_kept, F.struct(*rejected, "reason")).alias("rejected"),
+        F.when(is_kept, KEPT).otherwise(QUARANTINE).alias(OUTCOME),
     )
-    with cached(sorted_out):
-        good = sorted_out.observe(read, count).where("kept is not null").select("kept.*")
-        bad = sorted_out.where("rejected is not null").select("rejected.*")
-        intake = Intake(
-            publish(good.observe(accepted, count), output, table),
-            publish(bad.observe(refused, count), output, QUARANTINE),
-            accepted.get["n"],
-            refused.get["n"],
-        )
-    if intake.n_kept + intake.n_rejected != read.get["n"]:
-        raise RuntimeError(f"{read.get['n']} rows came in, but the outputs say: {intake}")
+    folder = f"{output}/{table}"
+    _replace_partitioned(sorted_out.sortWithinPartitions(OUTCOME, *order), folder, OUTCOME)
+    intake = Intake(*_by_outcome(_read_back(sorted_out, folder)), **seen.get)
     log.info("%s: %s", table, intake)
     return intake
+
+
+def read_checked(spark: SparkSession, output: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """The kept and the quarantined rows of a table that an ingest job has written rows to."""
+    return _by_outcome(spark.read.parquet(f"{output}/{table}"))
+
+
+def _by_outcome(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_kept = F.col(OUTCOME) == KEPT
+    return rows.where(is_kept).drop("rejected", OUTCOME), rows.where(~is_kept).select("rejected.*")

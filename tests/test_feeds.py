@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from moodwire.plans import feeds
 from moodwire.sources.feed_xml import parse_feed
 from moodwire.sources.feeds import parse_feeds
+from moodwire.storage.outputs import read_checked
 from moodwire.streaming.companies import stream_feed_sentiment
 from tests import brute_force
 from tests.builders import at, described, frame, rss
@@ -98,9 +100,9 @@ def test_sentiment_job_writes_scores_totals_and_quarantine(spark, fetches, lexic
 
     expected = [("ACME", 4, 3, 6), ("BOLT", 0, 0, 0), ("007", 1, 1, -3), ("É", 1, 0, 0)]
     assert_same_rows(totals, expected)
-    scored = spark.read.parquet(f"{output}/scored_news").where("company = 'ACME'")
+    scored, quarantine = read_checked(spark, output, "scored_news")
+    scored = scored.where("company = 'ACME'")
     assert_same_rows(scored["id", "sentiment"], [("1:0", 5), ("1:1", -2), ("1:2", 0), ("1:3", 3)])
-    quarantine = spark.read.parquet(f"{output}/quarantine")
     assert_same_rows(quarantine["feed_id", "body", "reason"], [(2, "<rss>", "malformed")])
 
 
@@ -110,17 +112,17 @@ def test_a_rerun_replaces_the_tables_and_nothing_else(spark, fetches, lexicon, o
     totals = feeds.write_news_sentiment(fetches, lexicon, output, company="007")
 
     assert_same_rows(totals, [("007", 1, 1, -3)])
-    assert spark.read.parquet(f"{output}/scored_news").count() == 1
-    assert spark.read.parquet(f"{output}/quarantine").count() == 0
+    assert [rows.count() for rows in read_checked(spark, output, "scored_news")] == [1, 0]
     assert Path(output, "notes.txt").read_text() == "keep"
 
 
-def test_news_have_a_folder_per_company_and_keep_their_ids(spark, fetches, output):
+def test_news_lie_by_company_in_few_files_and_keep_their_ids(spark, fetches, output):
     first = feeds.write_news(fetches, output).collect()
 
     assert_same_rows(feeds.write_news(fetches.repartition(3), output), first)
     assert {row.company for row in first} == {"ACME", "007", "É"}
-    assert spark.read.parquet(f"{output}/news/company=ACME").count() == 4
+    [path] = Path(output, "news", "outcome=kept").glob("part-*")
+    assert pq.read_table(path)["company"].to_pylist() == ["007", *["ACME"] * 4, "É"]
 
 
 def test_news_match_brute_force(spark, data_dir):
