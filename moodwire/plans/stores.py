@@ -168,6 +168,7 @@ CURRENT_STORIES = Store(
         """company string, link string, first_seen_at timestamp, last_seen_at timestamp,
         n_fetches bigint, title string, description string, sentiment bigint, news_id string""",
         ("company", "link"),
+        cluster_by="first_seen_at",
     ),
     arrival="fetched_at",
     condense=_condense_fetches,

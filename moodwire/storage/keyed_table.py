@@ -21,9 +21,9 @@ from pyspark.sql.types import StructType
 
 from moodwire.operators.columns import value_range
 from moodwire.operators.joins import lookup_join
-from moodwire.settings import COMPACTION_BYTES
+from moodwire.settings import COMPACTION_BYTES, TIMESTAMP_STATISTICS
 from moodwire.storage.files import Folder
-from moodwire.storage.scratch import cached
+from moodwire.storage.scratch import cached, checkpoint
 from moodwire.storage.spans import Span, united
 
 MAX_SMALL_FILES = 16
@@ -36,13 +36,15 @@ class TableSpec:
     """A table's name, DDL schema and non-null keys, and whether each key has just one row.
 
     Rewritten files are sorted by the keys. With a time or a rising id as the first key, old files
-    therefore stop being rewritten or even read.
+    therefore stop being rewritten or even read. A table whose rows settle with age in another way
+    names that time as ``cluster_by``; all its files are sorted by it, from the first load on.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...]
     unique: bool = True
+    cluster_by: str | None = None
 
     def open(self, spark: SparkSession, output: str) -> KeyedTable:
         """The table in a job's output folder, as of its last commit; empty if it has none."""
@@ -58,7 +60,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self.keys = list(spec.keys)
-        self._spark, self._folder, self._unique = spark, folder, spec.unique
+        self._spark, self._folder, self._spec = spark, folder, spec
         self._schema = StructType.fromDDL(spec.schema)
         self._commits = Folder(spark, f"{folder}/commits")
         self._version = 0
@@ -74,7 +76,7 @@ class KeyedTable:
         return self._read(list(self._files))
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows that have a key of ``rows``, which is read more than once."""
+        """The current rows that have a key of ``rows``."""
         return self._with_keys_of(rows, self.read()) if self._files else self.read()
 
     def loaded_until(self) -> int:
@@ -96,30 +98,33 @@ class KeyedTable:
         """
         if not self.missing(span):
             return
-        if not self._files:
+        if not self._files and not self._spec.cluster_by:
             self._commit(span, changes, replaced=[])
             return
         with cached(changes):
             replaced = self._files_to_rewrite(affected or partial(self._with_keys_of, changes))
             both = self._read(replaced).unionByName(changes)
-            if self._unique:
+            if not replaced:
+                merged = self._in_order(changes)
+            elif self._spec.unique and not self._spec.cluster_by:
                 # One shuffle serves both the grouping by key and the order of the files.
                 merged = combine(both.repartitionByRange(*self.keys))
                 merged = merged.sortWithinPartitions(self.keys)
             else:
-                merged = self._in_key_order(combine(both))
+                merged = self._in_order(combine(both))
             self._commit(span, merged, replaced)
 
-    def replace_where(self, span: Span, outdated: Column, rows: DataFrame) -> None:
-        """Take out the stored rows that meet a condition and put ``rows`` in."""
-        if self.missing(span):
-            replaced = self._files_to_rewrite(lambda stored: stored.where(outdated))
-            self._rewrite(span, replaced, ~F.coalesce(outdated, F.lit(False)), rows)
+    def replace_where(self, span: Span | None, outdated: Column, rows: DataFrame) -> None:
+        """Take out the stored rows that meet a condition and put ``rows`` in.
 
-    def append(self, span: Span, rows: DataFrame) -> None:
-        """Add rows without looking at the stored ones."""
-        if self.missing(span):
-            self._rewrite(span, self._piled_up_files(), F.lit(True), rows)
+        Without a span no input is recorded as loaded, so the change must be safe to repeat.
+        """
+        if span is None or self.missing(span):
+            replaced = self._files_to_rewrite(lambda stored: stored.where(outdated))
+            if replaced:
+                staying = self._read(replaced).where(~F.coalesce(outdated, F.lit(False)))
+                rows = self._in_order(staying.unionByName(rows))
+            self._commit(span, rows, replaced)
 
     def obsolete_files(self) -> list[str]:
         """The files that the current state does not need, for a retention job to expire.
@@ -141,8 +146,8 @@ class KeyedTable:
 
     def _with_keys_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         # The range lets Parquet skip old data, and a small load does not shuffle the table at all.
-        in_range = F.col(self.keys[0]).between(*value_range(rows, self.keys[0]))
-        keys = rows.select(self.keys).distinct()
+        keys = checkpoint(rows.select(self.keys).distinct())
+        in_range = F.col(self.keys[0]).between(*value_range(keys, self.keys[0]))
         return lookup_join(stored.where(in_range), keys, self.keys, "left_semi")
 
     def _files_to_rewrite(self, affected: Transform) -> list[str]:
@@ -160,26 +165,21 @@ class KeyedTable:
         small = [name for name, size in zip(by_size, totals) if size <= limit]
         return small if len(small) > MAX_SMALL_FILES else []
 
-    def _in_key_order(self, rows: DataFrame) -> DataFrame:
-        if not self.keys:
-            return rows
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        order = [self._spec.cluster_by] if self._spec.cluster_by else self.keys
         # The partition number lets a key with very many rows extend over several files.
         numbered = rows.withColumn("_part", F.spark_partition_id())
-        ranges = numbered.repartitionByRange(*self.keys, "_part").drop("_part")
-        return ranges.sortWithinPartitions(self.keys)
-
-    def _rewrite(self, span: Span, replaced: list[str], stays: Column, rows: DataFrame) -> None:
-        if replaced:
-            rows = self._in_key_order(self._read(replaced).where(stays).unionByName(rows))
-        self._commit(span, rows, replaced)
+        ranges = numbered.repartitionByRange(*order, "_part").drop("_part")
+        return ranges.sortWithinPartitions(order)
 
-    def _commit(self, span: Span, rows: DataFrame, replaced: list[str]) -> None:
+    def _commit(self, span: Span | None, rows: DataFrame, replaced: list[str]) -> None:
+        TIMESTAMP_STATISTICS.apply_to(rows.sparkSession)
         version = self._version + 1
         load = f"data/{_numbered(version)}-{uuid.uuid4().hex}"
         rows.to(self._schema).write.parquet(f"{self._folder}/{load}")
         staying = self._files.keys() - replaced
         files = {name: self._files[name] for name in sorted(staying)} | self._sizes_in(load)
-        loaded = united([*self._loaded, span])
+        loaded = united([*self._loaded, span]) if span else self._loaded
         commit = {"version": version, "loaded": loaded, "files": files}
         self._commits.create_text(f"{_numbered(version)}.json", json.dumps(commit))
         self._version, self._files, self._loaded = version, files, loaded

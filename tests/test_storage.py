@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,13 +77,46 @@ def test_obsolete_files_can_go_even_if_a_load_has_finished_meanwhile(spark, add,
     assert_same_rows(COUNTS.read(spark, output), [(1, 3)])
 
 
-def test_small_files_do_not_pile_up(spark, output, monkeypatch):
+def test_small_files_do_not_pile_up(spark, add, configure, output, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_SMALL_FILES", 2)
-    table = COUNTS.open(spark, output)
-    for load_no in range(7):
-        table.append(Span.of_batch(load_no), frame(spark, COUNTS.schema, [(1, load_no)]))
-    assert len(table.read().inputFiles()) <= 3
-    assert_same_rows(table.read(), [(1, n) for n in range(7)])
+    configure({COMPACTION_BYTES.name: 5000})
+    large = [(-n, n) for n in range(3000)]
+    add(0, *large)
+    untouched = set(COUNTS.read(spark, output).inputFiles())
+    for load_no in range(1, 8):
+        add(load_no, (load_no, 1))
+    table = COUNTS.read(spark, output)
+    assert untouched < set(table.inputFiles()) and len(table.inputFiles()) <= 4
+    assert_same_rows(table, large + [(n, 1) for n in range(1, 8)])
+
+
+def test_times_are_stored_with_statistics_in_any_session(spark, output):
+    spec, session = TableSpec("times", "time timestamp", ("time",)), spark.newSession()
+    rows = frame(session, spec.schema, [(at(),)])
+    spec.open(session, output).replace_where(Span.of_batch(0), F.lit(True), rows)
+    [path] = Path(output).rglob("part-*.parquet")
+    assert pq.read_metadata(path).row_group(0).column(0).statistics.min == at()
+
+
+@pytest.mark.parametrize("n_days", [1, 10])
+def test_updating_recent_stories_rewrites_as_little_after_a_long_history(
+    spark, configure, lexicon, output, n_days
+):
+    configure({COMPACTION_BYTES.name: 0, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.sql.shuffle.partitions": n_days})
+    store, companies = stores.CURRENT_STORIES, [f"C{n}" for n in range(20)]
+
+    def load(first_day: int, last_day: int, lag: int) -> None:
+        days = range(first_day, last_day)
+        rows = [(f"{c}{d}", c, at(days=d), "", f"l/{d - lag}") for d in days for c in companies]
+        span = between(at(days=first_day), at(days=last_day))
+        store.load(frame(spark, "news_items", rows), lexicon, output, span)
+
+    load(0, n_days, lag=0)
+    before = set(store.table.read(spark, output).inputFiles())
+    load(n_days, n_days + 1, lag=1)
+    written = set(store.table.read(spark, output).inputFiles()) - before
+    assert spark.read.parquet(*written).count() == len(companies)
 
 
 def test_a_null_condition_replaces_nothing(spark, add, output):
@@ -105,7 +139,7 @@ def test_a_second_writer_is_refused(spark, add, output):
     stale = COUNTS.open(spark, output)
     add(0, (1, 1))
     with pytest.raises(FileExistsError):
-        stale.append(Span.of_batch(1), frame(spark, COUNTS.schema, [(2, 2)]))
+        stale.replace_where(Span.of_batch(1), F.lit(False), frame(spark, COUNTS.schema, [(2, 2)]))
     assert_same_rows(COUNTS.read(spark, output), [(1, 1)])
 
 
