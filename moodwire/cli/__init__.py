@@ -14,6 +14,7 @@ from moodwire.cli.commands import COMMANDS
 from moodwire.cli.options import BadOption
 from moodwire.session import build_session
 from moodwire.sources.word_lists import MalformedWordList
+from moodwire.streaming.batches import Streams
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -43,5 +44,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (AnalysisException, BadOption, MalformedWordList) as refusal:
         raise SystemExit(f"moodwire: {refusal}") from None
     result = command.job(**values)
-    if isinstance(result, StreamingQuery):
+    if isinstance(result, StreamingQuery | Streams):
         result.awaitTermination()

@@ -20,6 +20,7 @@ from moodwire.cli.options import (
     OUTPUT,
     WATCH_LIST,
     Option,
+    optional_folder,
     stream,
     table,
 )
@@ -32,14 +33,16 @@ from moodwire.plans import (
     feeds,
     news_scores,
     post_scores,
+    raw_backfill,
     stores,
     word_lists,
 )
 from moodwire.sources.payloads import follow_json_lines
+from moodwire.sources.raw_files import read_feed_files, read_post_files
 from moodwire.sources.tables import Tables
 from moodwire.sources.word_lists import read_text_list
 from moodwire.storage.outputs import publish
-from moodwire.streaming import companies, posts, reloading, totals, windows
+from moodwire.streaming import companies, posts, raw_posts, reloading, totals, windows
 
 
 class Command:
@@ -88,6 +91,7 @@ def _status_stream(job: Callable[..., object], **options: Option) -> Command:
 _STORED_TABLE = Option(
     "--table", "one of %(choices)s", choices=sorted(catalog.stored_tables()), metavar="NAME"
 )
+_JSON_LINES = Option("--input", "the folder in which files of JSON lines land", follow_json_lines)
 _MATCHED = {"lexicon": EVERY_ENTRY, "exclude_lang": EXCLUDE_LANG}
 
 COMMANDS = {
@@ -101,6 +105,12 @@ COMMANDS = {
     "score-news": Command(
         news_scores.write_matched_news, news=table("news_items"), lexicon=EVERY_ENTRY
     ),
+    "score-all-posts": Command(
+        post_scores.write_all_posts, statuses=table("statuses"), lexicon=LAST_ENTRY
+    ),
+    "score-all-news": Command(
+        news_scores.write_all_news, news=table("news_items"), lexicon=LAST_ENTRY
+    ),
     "company-emotion": Command(
         company_posts.write_company_emotion,
         statuses=table("statuses"),
@@ -128,6 +138,12 @@ COMMANDS = {
         first_day=_search_day("--first-day", articles.DEFAULT_FIRST_DAY),
         last_day=_search_day("--last-day", articles.DEFAULT_LAST_DAY),
     ),
+    "import-raw": Command(
+        raw_backfill.backfill,
+        lines=optional_folder("--posts", "files of post JSON lines", read_post_files),
+        fetches=optional_folder("--feeds", "files named <company>/<feed id>.xml", read_feed_files),
+        lexicon=LAST_ENTRY,
+    ),
     "import-feeds": Command(feeds.write_news, fetches=table("feed_fetches")),
     "import-articles": Command(articles.write_articles, responses=table("search_responses")),
     "import-archive": Command(
@@ -158,7 +174,11 @@ COMMANDS = {
     "stream-total": _status_stream(totals.start_total, **_MATCHED),
     "stream-batch-log": _status_stream(totals.start_batch_log, **_MATCHED),
     "stream-scores": _status_stream(posts.start_batch_scores, **_MATCHED),
-    "stream-print": _status_stream(posts.start_printing_scores, **_MATCHED),
+    "stream-print": _status_stream(
+        posts.start_printing_scores,
+        **_MATCHED,
+        max_rows=Option("--max-rows", "per batch, not all", type=int, default=None, metavar="N"),
+    ),
     "stream-clean": _status_stream(posts.start_clean_posts),
     "stream-distinct": _status_stream(posts.start_distinct_posts, lexicon=LAST_ENTRY),
     "stream-hourly": _status_stream(windows.start_hourly_emotion, lexicon=LAST_ENTRY),
@@ -178,17 +198,16 @@ COMMANDS = {
     "stream-reloading": _status_stream(
         reloading.start_reloaded_scores,
         entries=ENTRIES,
-        uploads=Option("--uploads", "the folder in which files of the lexicon_files table land"),
+        files=Option("--files", "the lexicon_files table, which may grow or not exist yet"),
+        uploads=Option("--uploads", "the lexicon_uploads table, which may grow or not exist yet"),
     ),
     "stream-payloads": Command(
         totals.start_daily_totals, lines=stream("status_payloads"), **_MATCHED, live=LIVE
     ),
     "stream-json-lines": Command(
-        totals.start_daily_totals,
-        lines=Option("--input", "the folder in which files of JSON lines land", follow_json_lines),
-        **_MATCHED,
-        live=LIVE,
+        totals.start_daily_totals, lines=_JSON_LINES, **_MATCHED, live=LIVE
     ),
+    "stream-raw": Command(raw_posts.start_raw_scoring, lines=_JSON_LINES, **_MATCHED, live=LIVE),
     "stream-messages": Command(
         totals.start_state_emotion, messages=stream("post_messages"), lexicon=LAST_ENTRY, live=LIVE
     ),

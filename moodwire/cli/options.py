@@ -53,6 +53,15 @@ def stream(name: str, flag: str = "--input") -> Option:
     return Option(flag, description, lambda spark, path: follow_table(spark, name, path))
 
 
+def optional_folder(
+    flag: str, holds: str, read: Callable[[SparkSession, str], DataFrame]
+) -> Option:
+    """A folder of raw files that may be left out."""
+    return Option(
+        flag, f"a folder of {holds}", lambda spark, path: path and read(spark, path), default=None
+    )
+
+
 def word_list(prepare: Callable[[DataFrame], Any]) -> Option:
     """The word list, in the form that a job wants."""
     description = "a .txt or .tsv file of word<TAB>score lines, or the lexicon table"

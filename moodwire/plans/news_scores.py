@@ -21,6 +21,11 @@ def write_matched_news(news: DataFrame, lexicon: Lexicon, output: str) -> DataFr
     return publish(scored, output, "scored_news")
 
 
+def write_all_news(news: DataFrame, lexicon: Lexicon, output: str) -> DataFrame:
+    """Write every record to ``scored_news``, with its sentiment and passion."""
+    return publish(lexicon.score(news, "description").drop("n_hits"), output, "scored_news")
+
+
 def news_scored_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The news records that match the word list, every entry of which counts."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "scored-news")

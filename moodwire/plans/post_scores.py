@@ -34,6 +34,12 @@ def write_matched_posts(
     return publish(scored, output, "scored_posts")
 
 
+def write_all_posts(statuses: DataFrame, lexicon: Lexicon, output: str) -> DataFrame:
+    """Write every flat clean post to ``scored_posts``, with its own sentiment and passion."""
+    scored = lexicon.score(posts.clean_posts(statuses)).drop("n_hits")
+    return publish(scored, output, "scored_posts")
+
+
 def score_all_posts(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Every clean post's own ``sentiment`` and ``passion``."""
     columns = [posts.post_id(), "received_at", "author.lang"]

@@ -20,9 +20,14 @@ class MalformedWordList(ValueError):
     """A word list has lines without a whole-number score."""
 
 
+def is_accepted() -> Column:
+    """Whether a ``file_text`` has only valid lines, or no lines at all."""
+    return F.forall(_lines(), lambda line: _score(line).isNotNull())
+
+
 def accepted_files(files: DataFrame) -> DataFrame:
-    """The rows of ``files`` whose ``file_text`` has only valid lines, or no lines at all."""
-    return files.where(F.forall(_lines(), lambda line: _score(line).isNotNull()))
+    """The rows of ``files`` for which :func:`is_accepted` holds."""
+    return files.where(is_accepted())
 
 
 def accepted_entries(files: DataFrame) -> DataFrame:

@@ -16,9 +16,10 @@ from moodwire.operators.posts import POST_FIELDS
 from moodwire.plans.company_posts_sql import COMPANY_DAILY_SENTIMENT
 from moodwire.plans.post_emotion_sql import LANGUAGE_EMOTION
 from moodwire.plans.stores_sql import DAILY_EMOTION_MERGE
+from moodwire.storage.outputs import read_checked
 from moodwire.streaming.totals import read_total
 from tests import awkward
-from tests.builders import land, status
+from tests.builders import described, land, payload, status
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 
 
@@ -39,6 +40,18 @@ def written(spark, output):
     return lambda table: spark.read.parquet(f"{output}/{table}")
 
 
+@pytest.fixture
+def checked(spark, output):
+    return lambda table: read_checked(spark, output, table)
+
+
+@pytest.fixture
+def word_list(tmp_path) -> Path:
+    path = tmp_path / "list.tsv"
+    path.write_text("good\t1\ngood\t3\nloss\t-2\n")
+    return path
+
+
 @pytest.mark.parametrize("name", COMMANDS)
 def test_each_command_has_help_and_fits_its_job(name, capsys):
     signature(COMMANDS[name].job).bind(**COMMANDS[name].options)
@@ -99,19 +112,20 @@ def test_searching_with_another_term_and_days(run, written):
     assert_same_rows(written("matching_articles")["response_id", "doc_no"], [(0, 4)])
 
 
-def test_responses_that_are_not_json_are_quarantined(run, written):
+def test_responses_that_are_not_json_are_quarantined(run, checked):
     run("import-articles --input @search_responses")
     expected = [(3, awkward.RESPONSES[3]), (5, None)]
-    assert_same_rows(written("quarantine")["response_id", "body"], expected)
+    assert_same_rows(checked("articles")[1]["response_id", "body"], expected)
 
 
-def test_every_archived_line_is_kept_or_quarantined(run, written):
+def test_every_archived_line_is_kept_or_quarantined(run, checked):
     for _ in range(2):
         run("import-archive --input @status_payloads")
-    kept = [row.line_id for row in written("posts").collect()]
+    posts, quarantine = checked("posts")
+    kept = [row.line_id for row in posts.collect()]
     rejected = [(no, text) for no, text in enumerate(awkward.PAYLOADS) if no not in kept]
     assert len(kept) + len(rejected) == len(awkward.PAYLOADS)
-    assert_same_rows(written("quarantine")["line_id", "payload"], rejected)
+    assert_same_rows(quarantine["line_id", "payload"], rejected)
 
 
 def test_the_archive_import_can_fail_on_malformed_json_only(run, tmp_path):
@@ -121,14 +135,14 @@ def test_the_archive_import_can_fail_on_malformed_json_only(run, tmp_path):
     run(f"import-archive --input {tmp_path}/in --fail-on-malformed")
 
 
-def test_exported_posts_import_unchanged(spark, run, written, tmp_path):
+def test_exported_posts_import_unchanged(run, written, checked, tmp_path):
     land(tmp_path / "in", "statuses", [status(8, 'a "b" \\ \x07 é🙂', tags=["b", "", "a"])])
     run(f"export-messages --input {tmp_path}/in")
     sent = written("messages").selectExpr("1L AS message_id", "now() AS sent_at", "*")
     sent.write.parquet(f"{tmp_path}/log")
     run(f"import-messages --input {tmp_path}/log")
     post = ("8", 'a "b" \\ \x07 é🙂', 2, 10, "es", ["", "a", "b"], False)
-    assert_same_rows(written("posts"), [(1, *post, "United States", "TX", "Austin")])
+    assert_same_rows(checked("posts")[0], [(1, *post, "United States", "TX", "Austin")])
 
 
 def test_news_are_exported_with_nulls_and_the_import_reports_refusals(run, output, caplog):
@@ -168,3 +182,49 @@ def test_loading_increments_and_taking_a_snapshot(run, written, awkward_dir, cap
 def test_any_query_can_be_written_as_a_report(run, written, awkward_dir):
     run(f"report --name language_emotion --tables {awkward_dir}")
     assert_matches_sql(written("language_emotion"), LANGUAGE_EMOTION, awkward_dir)
+
+
+def test_keep_all_scoring_takes_a_text_word_list(run, written, word_list, tmp_path):
+    land(tmp_path / "in", "statuses", [status(1, "good loss", lang="en"), status(1, "none")])
+    run(f"score-all-posts --input {tmp_path}/in --word-list {word_list}")
+    assert_same_rows(written("scored_posts")["sentiment", "passion"], [(1, 5), (0, 0)])
+    run(f"score-all-news --input @news_items --word-list {word_list}")
+    scores = dict(written("scored_news")["news_id", "sentiment"].collect())
+    assert len(scores) == len(awkward.NEWS) and (scores["n02"], scores["n03"]) == (6, 0)
+
+
+def test_folders_of_raw_files_are_imported_together_or_apart(run, checked, word_list, tmp_path):
+    # The cut-off line and feed are made up.
+    files = {
+        "posts/day+1/é.json": f"{payload(text='Good loss')}\n{{cut\n",
+        "feeds/ACME.B/7.xml": described("good", "nothing"),
+        "feeds/company=A%2FB/feed_id=8/saved": described("loss"),
+        "feeds/BOLT/9.xml": "<rss>",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(text)
+    run(f"import-raw --posts {tmp_path}/posts --feeds {tmp_path}/feeds --word-list {word_list}")
+    run(f"import-raw --posts {tmp_path}/posts --word-list {word_list}")
+
+    (posts, bad_lines), (news, bad_feeds) = checked("posts"), checked("news")
+    assert_same_rows(posts["id", "city", "sentiment", "passion"], [("1", "Austin", 1, 5)])
+    expected = [("ACME.B", "7:0", 3), ("ACME.B", "7:1", 0), ("A/B", "8:0", -2)]
+    assert_same_rows(news["company", "id", "sentiment"], expected)
+    [line], [feed] = bad_lines.collect(), bad_feeds.collect()
+    assert line.file_name.endswith("/day+1/é.json") and line.payload == "{cut"
+    assert feed.file_name.endswith("/BOLT/9.xml") and feed.reason == "malformed"
+
+
+def test_raw_lines_feed_posts_scores_and_the_running_total(run, written, word_list, tmp_path):
+    english = payload(id=2, user={"lang": "en"})
+    (tmp_path / "in").mkdir()
+    for number, (lines, total) in enumerate(
+        [([payload(), english, "{cut", '{"limit": {}}'], 4), ([payload(text="loss")] * 3, -2)]
+    ):
+        (tmp_path / "in" / f"{number}.json").write_text("\n".join(lines))
+        run(f"stream-raw --input {tmp_path}/in --word-list {word_list}")
+        assert_same_rows(written("total").select("running_total"), [(total,)])
+    assert written("posts").columns == [*POST_FIELDS, "batch_id"] and written("posts").count() == 5
+    assert_same_rows(written("scored_posts")["id", "sentiment"], [("1", 4), *[("1", -2)] * 3])
+    assert_same_rows(written("quarantine").select("payload"), [("{cut",)])
