@@ -4,6 +4,7 @@ A ``start_*`` function takes a streaming DataFrame and an output folder and retu
 query. The functions of ``(spark, data_dir)`` catch up with a folder of the standard input tables
 and return what the job has written.
 
-No job may lose a late row, so none has a watermark. What a job must remember lives in its output
-tables instead of executor state, which would grow without end.
+No job may lose a late row, so none has a watermark. Totals and the stories seen so far are kept in
+Spark's state. Results with a row per post or per window, whose state could never be dropped, are
+kept in their output tables instead.
 """

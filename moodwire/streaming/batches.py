@@ -7,30 +7,55 @@ outputs replace it, so every input row takes effect exactly once.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodwire.functions.times import floor_time
 from moodwire.operators.emotion import merge_sums
 from moodwire.operators.ranking import earliest
+from moodwire.sources.tables import small_table
 from moodwire.storage.files import Folder
 from moodwire.storage.keyed_table import KeyedTable, Transform
-from moodwire.storage.outputs import publish_part
+from moodwire.storage.outputs import QUARANTINE, publish, publish_part
+from moodwire.storage.scratch import cached
 from moodwire.storage.spans import Span
 
 BATCH_INTERVAL = timedelta(seconds=10)
 CHECKPOINT = "checkpoint"
 
 
+@dataclass(frozen=True)
+class Streams:
+    """Several queries that make one job, and so end together if one of them fails."""
+
+    queries: Sequence[StreamingQuery]
+
+    def awaitTermination(self) -> None:
+        """Wait until all have ended, as for a single query."""
+        try:
+            while not all([query.awaitTermination(0.1) for query in self.queries]):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop them all."""
+        for query in self.queries:
+            query.stop()
+
+
 def batch_start() -> Column:
     """The start of a status's arrival batch, taken from the row so that a replay gives the same."""
     return floor_time("received_at", BATCH_INTERVAL).alias("batch_start")
 
 
-def start(writer: DataStreamWriter, output: str, live: bool) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, output: str, live: bool, checkpoint: str = CHECKPOINT
+) -> StreamingQuery:
     """Start a stream that runs every ten seconds if ``live``, and else stops once it has caught up.
 
     Its checkpoint lies in the output folder, so the two are kept or discarded together.
@@ -39,7 +64,46 @@ def start(writer: DataStreamWriter, output: str, live: bool) -> StreamingQuery:
         writer = writer.trigger(processingTime=f"{BATCH_INTERVAL.seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{output}/{CHECKPOINT}").start()
+    return writer.option("checkpointLocation", f"{output}/{checkpoint}").start()
+
+
+def start_publishing(totals: DataFrame, output: str, table: str, live: bool) -> StreamingQuery:
+    """Replace a small table after every batch by all rows of a streaming aggregate."""
+
+    def replace(rows: DataFrame, _batch_id: int) -> None:
+        # The batch is worked off first, so that the earlier totals stay readable meanwhile.
+        with cached(rows):
+            rows.count()
+            publish(rows.coalesce(1), output, table)
+
+    return start(totals.writeStream.outputMode("complete").foreachBatch(replace), output, live)
+
+
+def start_appending(
+    stream: DataFrame, transform: Transform, output: str, table: str, live: bool
+) -> StreamingQuery:
+    """Write each transformed micro-batch to its own ``batch_id`` folder of a table."""
+    if _is_new(stream, output) and Folder(stream.sparkSession, f"{output}/{table}").exists():
+        raise _mismatch(output)
+
+    def load(batch: DataFrame, span: Span) -> None:
+        set_aside(transform(batch), output, table, span)
+
+    return start_batches(stream, load, [], output, live)
+
+
+def with_quarantine(query: StreamingQuery, rejects: DataFrame, output: str, live: bool) -> Streams:
+    """A running query, together with a new one that appends ``rejects`` to ``quarantine``."""
+    writer = rejects.writeStream.format("parquet").option("path", f"{output}/{QUARANTINE}")
+    return Streams([query, start(writer, output, live, f"{QUARANTINE}_{CHECKPOINT}")])
+
+
+def read_written(spark: SparkSession, output: str, table: str, schema: str) -> DataFrame:
+    """The declared columns of a stream's plain Parquet table; no rows before its first batch."""
+    nothing = small_table(spark, [], schema)
+    if not Folder(spark, f"{output}/{table}").exists():
+        return nothing
+    return spark.read.schema(schema).parquet(f"{output}/{table}").select(*nothing.columns)
 
 
 def start_batches(
@@ -48,27 +112,26 @@ def start_batches(
     tables: Sequence[KeyedTable],
     output: str,
     live: bool,
+    mode: str = "append",
 ) -> StreamingQuery:
     """As :func:`start`, with ``load`` putting each micro-batch into the tables.
 
     The tables and the checkpoint must have come about together. Under a new checkpoint the batch
     ids would start again and the tables skip new input; new tables would lack the earlier input.
     """
-    mismatch = RuntimeError(f"the tables and the checkpoint in {output} do not belong together")
-    is_new = not Folder(stream.sparkSession, f"{output}/{CHECKPOINT}").exists()
-    if is_new and any(table.loaded_until() for table in tables):
-        raise mismatch
+    if _is_new(stream, output) and any(table.loaded_until() for table in tables):
+        raise _mismatch(output)
 
     def checked_load(batch: DataFrame, batch_id: int) -> None:
         if any(table.loaded_until() not in (batch_id, batch_id + 1) for table in tables):
-            raise mismatch
+            raise _mismatch(output)
         load(batch, Span.of_batch(batch_id))
 
-    return start(stream.writeStream.foreachBatch(checked_load), output, live)
+    return start(stream.writeStream.outputMode(mode).foreachBatch(checked_load), output, live)
 
 
 def set_aside(rows: DataFrame, output: str, table: str, span: Span) -> None:
-    """Write a batch's rows to a side output that has a folder per ``batch_id``."""
+    """Write a batch's rows to a plain table that has a folder per ``batch_id``."""
     publish_part(rows, output, table, "batch_id", span.start)
 
 
@@ -92,3 +155,11 @@ def first_sightings(table: KeyedTable, rows: DataFrame, time: str) -> DataFrame:
         .join(stored, table.keys, "left")
         .where(F.col("superseded").isNull() | (F.col(time) < F.col("superseded")[time]))
     )
+
+
+def _is_new(stream: DataFrame, output: str) -> bool:
+    return not Folder(stream.sparkSession, f"{output}/{CHECKPOINT}").exists()
+
+
+def _mismatch(output: str) -> RuntimeError:
+    return RuntimeError(f"the tables and the checkpoint in {output} do not belong together")

@@ -12,18 +12,17 @@ from moodwire.functions.text import fingerprint
 from moodwire.functions.times import HOUR, floor_time, shift, utc_day
 from moodwire.operators.columns import value_range
 from moodwire.operators.emotion import merge_sums
+from moodwire.operators.joins import lookup_join
 from moodwire.operators.mentions import WatchList
-from moodwire.operators.posts import originals, texts
-from moodwire.operators.ranking import earliest
+from moodwire.operators.posts import is_original, originals
 from moodwire.operators.scoring import Lexicon, has_hit
 from moodwire.operators.timeline import as_of_join
 from moodwire.sources.feeds import news_records, parse_feeds, unreadable
 from moodwire.sources.tables import Tables
 from moodwire.storage.keyed_table import TableSpec
-from moodwire.storage.outputs import QUARANTINE
-from moodwire.storage.scratch import cached, scratch_folder
+from moodwire.storage.scratch import cached, checkpoint, scratch_folder
 from moodwire.storage.spans import Span
-from moodwire.streaming.batches import add_sums, first_sightings, set_aside, start_batches
+from moodwire.streaming.batches import Streams, add_sums, start_batches, with_quarantine
 
 MIN_NEGATIVE_POSTS = 2
 NEWS_STAYS_CURRENT = timedelta(hours=6)
@@ -34,11 +33,6 @@ _HOUR_SCHEMA = (
 COMPANY_HOURS = TableSpec("company_hours", _HOUR_SCHEMA, ("hour_start", "company"))
 ALERTS = TableSpec("alerts", _HOUR_SCHEMA, ("hour_start", "company"))
 
-STORIES = TableSpec(
-    "stories",
-    "company string, story binary, first_day date, sentiment bigint, n_hits bigint",
-    ("company", "story"),
-)
 STORY_DAYS = TableSpec(
     "story_days",
     "company string, first_day date, n_stories bigint, n_scored bigint, total_sentiment bigint",
@@ -56,6 +50,7 @@ TIED_POSTS = TableSpec(
     news_fetched_at timestamp""",
     ("created_at", "company"),
     unique=False,
+    cluster_by="created_at",
 )
 
 
@@ -64,14 +59,21 @@ def start_alerts(
 ) -> StreamingQuery:
     """Write to ``alerts`` each hour in which most arriving posts about a company are negative.
 
-    ``company_hours`` holds the running counts. An hour is judged when a later one has begun, so an
-    alert is written once, with the counts of the whole hour. Only input that is read out of order
-    makes an hour be judged again, and the verdict then replaces the earlier one.
+    ``company_hours`` holds the running counts. An hour is judged when any status of a later one has
+    arrived, so an alert is written once, with the counts of the whole hour. A run that is not
+    ``live`` returns when it has caught up and judged the last hour too. Only further posts for a
+    judged hour make it be judged again, and the verdict then replaces the earlier one.
     """
     hours = COMPANY_HOURS.open(statuses.sparkSession, output)
     alerts = ALERTS.open(statuses.sparkSession, output)
     hour = F.col("hour_start")
 
+    def judge(span: Span | None, chosen: Column) -> None:
+        alerts.replace_where(span, chosen, hours.read().where(chosen & _is_alarming()))
+
+    def last_hour(chosen: Column) -> Column:
+        return value_range(hours.read().where(chosen), "hour_start")[1]
+
     def load(batch: DataFrame, span: Span) -> None:
         counts = (
             watched.scored_mentions(batch, lexicon)
@@ -82,25 +84,19 @@ def start_alerts(
                 F.sum("sentiment").alias("sentiment"),
             )
         )
-        with cached(counts):
-            add_sums(hours, span, counts)
-            oldest, _ = value_range(counts, "hour_start")
+        add_sums(hours, span, counts)
+        oldest, newest = value_range(batch, "hour_start")
         # The hour just before this batch's oldest may have been the open one until now.
-        _, preceding = value_range(hours.read().where(hour < oldest), "hour_start")
-        _, still_open = value_range(hours.read().where(hour >= oldest), "hour_start")
-        judged = (hour >= F.coalesce(preceding, oldest)) & (hour < still_open)
-        alerts.replace_where(span, judged, hours.read().where(judged & _is_alarming()))
+        since = F.coalesce(last_hour(hour < oldest), oldest)
+        judge(span, (hour >= since) & (hour < F.greatest(newest, last_hour(hour > newest))))
 
-    arrivals = texts(statuses, floor_time("received_at", HOUR).alias("hour_start"))
-    return start_batches(arrivals, load, [hours, alerts], output, live)
-
-
-def read_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """The written alerts, and those that the newest hour would raise if it ended now."""
-    hours = COMPANY_HOURS.read(spark, output)
-    _, newest = value_range(hours, "hour_start")
-    pending = hours.where((F.col("hour_start") == newest) & _is_alarming())
-    return ALERTS.read(spark, output).where(F.col("hour_start") < newest).unionByName(pending)
+    text = F.when(is_original(), F.col("text")).alias("text")
+    arrivals = statuses.select(floor_time("received_at", HOUR).alias("hour_start"), text)
+    query = start_batches(arrivals, load, [hours, alerts], output, live)
+    if not live:
+        query.awaitTermination()
+        judge(None, hour == last_hour(F.lit(True)))
+    return query
 
 
 def _is_alarming() -> Column:
@@ -110,60 +106,67 @@ def _is_alarming() -> Column:
 
 def start_story_days(
     fetches: DataFrame, lexicon: Lexicon, output: str, live: bool = False
-) -> StreamingQuery:
+) -> Streams:
     """Keep ``story_days``: company sentiment with each story counted on the day it was first seen.
 
-    A story is a company and a description; ``stories`` remembers them by fingerprint. Unreadable
-    feeds go to ``quarantine``.
+    A story is a company and a description. Spark's state holds, by fingerprint, the days on which
+    each was seen, so a batch touches only its own stories. Unreadable feeds go to ``quarantine``.
     """
-    stories = STORIES.open(fetches.sparkSession, output)
-    days = STORY_DAYS.open(fetches.sparkSession, output)
+    days, feeds = STORY_DAYS.open(fetches.sparkSession, output), parse_feeds(fetches)
 
     def add_up_days(rows: DataFrame) -> DataFrame:
         return merge_sums(rows, days.keys).where(F.col("n_stories") > 0)
 
-    def keep_first_day(rows: DataFrame) -> DataFrame:
-        return earliest(rows, stories.keys, "first_day")
+    def load(stories: DataFrame, span: Span) -> None:
+        with cached(_day_changes(stories)) as changes:
+            # Spark stores its state only if the batch is run, even when the table has it already.
+            changes.count()
+            days.merge(span, changes, add_up_days)
 
-    def load(feeds: DataFrame, span: Span) -> None:
-        with (
-            cached(feeds),
-            cached(_scored_stories(feeds, lexicon)) as sightings,
-            cached(first_sightings(stories, sightings, "first_day")) as firsts,
-        ):
-            set_aside(unreadable(feeds), output, QUARANTINE, span)
-            # The days go first: once the stories are stored, they no longer look new.
-            days.merge(span, _day_changes(firsts), add_up_days)
-            stories.merge(span, firsts.drop("superseded"), keep_first_day)
-
-    return start_batches(parse_feeds(fetches), load, [stories, days], output, live)
+    query = start_batches(_first_days(feeds, lexicon), load, [days], output, live, "update")
+    return with_quarantine(query, unreadable(feeds), output, live)
 
 
-def _scored_stories(feeds: DataFrame, lexicon: Lexicon) -> DataFrame:
+def _first_days(feeds: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each story seen on a new day, with its ``first`` sighting and the ``former`` first one."""
     news = news_records(feeds).where(F.col("description").isNotNull())
-    return lexicon.score(news, "description").select(
+    sightings = lexicon.score(news, "description").select(
         "company",
         fingerprint("description").alias("story"),
         utc_day("fetched_at").alias("first_day"),
         "sentiment",
         "n_hits",
     )
+    # In a stream this is the time of the micro-batch, also when the batch is run again.
+    this_batch = F.current_timestamp()
+    sighting = F.struct("first_day", "sentiment", "n_hits", "batch")
+    return (
+        sightings.dropDuplicates(["company", "story", "first_day"])
+        .withColumn("batch", this_batch)
+        .groupBy("company", "story")
+        .agg(F.collect_list(sighting).alias("seen"))
+        .select(
+            "company",
+            F.array_min("seen").alias("first"),
+            F.array_min(F.filter("seen", lambda one: one.batch != this_batch)).alias("former"),
+        )
+    )
 
 
-def _day_changes(firsts: DataFrame) -> DataFrame:
+def _day_changes(stories: DataFrame) -> DataFrame:
     """Each story adds to its first day, and is taken off the later day it may have been put on."""
-
-    def counted(stories: DataFrame, sign: int) -> DataFrame:
-        return stories.select(
-            "company",
-            "first_day",
-            F.lit(sign).alias("n_stories"),
-            (sign * has_hit().cast("int")).alias("n_scored"),
-            (sign * F.col("sentiment")).alias("total_sentiment"),
+    signs = {"first": 1, "former": -1}
+    moves = F.array(*(F.col(name).withField("sign", F.lit(sign)) for name, sign in signs.items()))
+    return (
+        stories.where(~F.col("first").eqNullSafe(F.col("former")))
+        .select("company", F.inline(F.array_compact(moves)))
+        .groupBy("company", "first_day")
+        .agg(
+            F.sum("sign").alias("n_stories"),
+            F.sum(F.col("sign") * has_hit().cast("int")).alias("n_scored"),
+            F.sum(F.col("sign") * F.col("sentiment")).alias("total_sentiment"),
         )
-
-    withdrawn = firsts.where(F.col("superseded").isNotNull()).select("superseded.*")
-    return merge_sums(counted(firsts, 1).union(counted(withdrawn, -1)), ["company", "first_day"])
+    )
 
 
 def start_tied_posts(
@@ -177,31 +180,28 @@ def start_tied_posts(
     """Keep ``tied_posts``: each post about a company, with its latest news of the last six hours.
 
     Either stream may run ahead. ``news_times`` remembers the news for posts that come late, and
-    news that come late make the posts in their reach be tied again.
+    new news are offered to the stored posts of just the companies and hours that they reach.
     """
     news_times = NEWS_TIMES.open(statuses.sparkSession, output)
     tied = TIED_POSTS.open(statuses.sparkSession, output)
-    post_columns = ["status_id", "company", "created_at", "sentiment"]
 
     def one_per_time(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*news_times.keys).agg(F.max("news_id").alias("news_id"))
 
     def load(batch: DataFrame, span: Span) -> None:
-        with cached(one_per_time(batch.where("news is not null").select("news.*"))) as new_news:
+        arrived = watched.scored_mentions(batch.where("post is not null").select("post.*"), lexicon)
+        with (
+            cached(one_per_time(batch.where("news is not null").select("news.*"))) as new_news,
+            cached(arrived.select("status_id", "company", "created_at", "sentiment")) as new_posts,
+        ):
             news_times.merge(span, new_news, one_per_time)
-            first, last = value_range(new_news, "news_fetched_at")
-        in_reach = F.col("created_at").between(first, shift(last, NEWS_STAYS_CURRENT))
-        arrived = batch.where("post is not null").select("post.*")
-        new_posts = watched.scored_mentions(arrived, lexicon).select(*post_columns)
-        old_posts = tied.read().where(in_reach).select(*post_columns)
-        with cached(new_posts.union(old_posts)) as posts:
-            first, last = value_range(posts, "created_at")
-            current = F.col("news_fetched_at").between(shift(first, -NEWS_STAYS_CURRENT), last)
-            marks = news_times.read().where(current)
-            ties = as_of_join(
-                posts, marks, "company", "created_at", "news_fetched_at", NEWS_STAYS_CURRENT
+            current = _near(news_times.read(), "news_fetched_at", new_posts, "created_at", -1)
+            tied.merge(
+                span,
+                _tie(new_posts, current),
+                combine=lambda posts: _tie_if_later(posts, new_news),
+                affected=lambda posts: _near(posts, "created_at", new_news, "news_fetched_at", 1),
             )
-            tied.replace_where(span, in_reach, ties)
 
     post = F.struct("status_id", "created_at", "text").alias("post")
     fetched_at = F.col("fetched_at").alias("news_fetched_at")
@@ -210,12 +210,35 @@ def start_tied_posts(
     return start_batches(both, load, [news_times, tied], output, live)
 
 
+def _near(rows: DataFrame, time: str, others: DataFrame, other_time: str, side: int) -> DataFrame:
+    """The rows whose company and hour are in reach after (1) or before (-1) one of ``others``."""
+    steps = [side * n for n in range(NEWS_STAYS_CURRENT // HOUR + 1)]
+    hours = F.array(*(shift(floor_time(other_time, HOUR), HOUR, n) for n in steps))
+    reached = checkpoint(others.select("company", F.explode(hours).alias("hour")).distinct())
+    first, last = value_range(reached, "hour")
+    in_range = rows.where(F.col(time).between(first, shift(last, HOUR)))
+    hourly = in_range.withColumn("hour", floor_time(time, HOUR))
+    return lookup_join(hourly, reached, ["company", "hour"], "left_semi").drop("hour")
+
+
+def _tie(posts: DataFrame, news: DataFrame) -> DataFrame:
+    return as_of_join(posts, news, "company", "created_at", "news_fetched_at", NEWS_STAYS_CURRENT)
+
+
+def _tie_if_later(tied: DataFrame, news: DataFrame) -> DataFrame:
+    """Tied posts, each with the later of the story it has and the latest one among ``news``."""
+    tie = ["news_fetched_at", "news_id"]
+    offered = _tie(tied.withColumn("held", F.struct(*tie)).drop(*tie), news)
+    later = F.greatest("held", F.struct(*tie))
+    return offered.withColumns({name: later[name] for name in tie}).drop("held")
+
+
 def stream_company_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each hour in which most arriving posts about a watched company are negative."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "alerts")
     watched, lexicon = WatchList(tables["companies"]), Lexicon.last_wins(tables["lexicon"])
     start_alerts(tables.follow("statuses"), watched, lexicon, output).awaitTermination()
-    return read_alerts(spark, output)
+    return ALERTS.read(spark, output)
 
 
 def stream_feed_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,14 @@ from moodwire.sources.tables import Tables
 from moodwire.storage.keyed_table import TableSpec
 from moodwire.storage.scratch import cached, scratch_folder
 from moodwire.storage.spans import Span
-from moodwire.streaming.batches import batch_start, first_sightings, start, start_batches
+from moodwire.streaming.batches import (
+    batch_start,
+    first_sightings,
+    read_written,
+    start,
+    start_appending,
+    start_batches,
+)
 
 # Posts without a hit are kept with a null sentiment: a later copy may still give their id one.
 BATCH_SCORES = TableSpec(
@@ -38,12 +45,6 @@ DISTINCT_POSTS = TableSpec(
     "status_id bigint, received_at timestamp, sentiment bigint, passion bigint",
     ("status_id",),
 )
-CLASSIFIED_POSTS = TableSpec(
-    "classified_posts",
-    "status_id bigint, predicted string, probability double",
-    ("status_id",),
-    unique=False,
-)
 
 
 def start_clean_posts(statuses: DataFrame, output: str, live: bool = False) -> StreamingQuery:
@@ -63,12 +64,18 @@ def start_printing_scores(
     output: str,
     exclude_lang: str | None = EXCLUDED_LANG,
     live: bool = False,
+    max_rows: int | None = None,
 ) -> StreamingQuery:
-    """Print the first matched scores of every micro-batch, to watch a stream without storing it."""
+    """Print how many matched posts each micro-batch has, and all their scores or ``max_rows``.
+
+    This is for watching a stream without storing it.
+    """
 
     def show(batch: DataFrame, span: Span) -> None:
-        print(f"Batch {span.start}")
-        score_matched(batch, lexicon, ["id"]).show(truncate=80)
+        with cached(score_matched(batch, lexicon, ["id"])) as scored:
+            print(f"Batch {span.start}: {scored.count()} scored posts")
+            for post in (scored if max_rows is None else scored.limit(max_rows)).toLocalIterator():
+                print(post.id, post.lang, post.sentiment, repr(post.text), sep="\t")
 
     kept = clean_posts(statuses, exclude_lang).select("id", "lang", "text")
     return start_batches(kept, show, [], output, live)
@@ -127,12 +134,14 @@ def start_classified_posts(
     statuses: DataFrame, model: NaiveBayes, output: str, live: bool = False
 ) -> StreamingQuery:
     """Append each delivered post's predicted polarity to ``classified_posts``."""
-    table = CLASSIFIED_POSTS.open(statuses.sparkSession, output)
+    delivered = texts(statuses, "status_id")
+    return start_appending(delivered, model.classify, output, "classified_posts", live)
 
-    def load(batch: DataFrame, span: Span) -> None:
-        table.append(span, model.classify(batch).drop("text"))
 
-    return start_batches(texts(statuses, "status_id"), load, [table], output, live)
+def read_classified_posts(spark: SparkSession, output: str) -> DataFrame:
+    """The rows of all batches in ``classified_posts``."""
+    schema = "status_id bigint, predicted string, probability double"
+    return read_written(spark, output, "classified_posts", schema)
 
 
 def stream_clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,4 +181,4 @@ def stream_classified_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     NaiveBayes.train(tables["labeled_posts"]).save(f"{output}/model")
     model = NaiveBayes.load(spark, f"{output}/model")
     start_classified_posts(tables.follow("statuses"), model, output).awaitTermination()
-    return CLASSIFIED_POSTS.read(spark, output)
+    return read_classified_posts(spark, output)

@@ -1,74 +1,120 @@
-"""Scoring a stream while its word list is being replaced."""
+"""Scoring a stream while its word list is being replaced.
+
+Each ten-second arrival batch takes the newest valid list that was uploaded by its start. That goes
+by the rows' own times, so a backlog or a replay is scored just as it would have been live.
+"""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodwire.functions.text import words
+from moodwire.operators.columns import value_range, with_computed
 from moodwire.operators.posts import is_clean
 from moodwire.operators.scoring import Lexicon
-from moodwire.sources.tables import read_table
-from moodwire.sources.word_lists import accepted_entries, accepted_files
-from moodwire.storage.keyed_table import TableSpec
-from moodwire.storage.spans import Span
-from moodwire.streaming.batches import start_batches
+from moodwire.sources.tables import SCHEMAS, Tables, read_table, small_table
+from moodwire.sources.word_lists import accepted_entries, is_accepted
+from moodwire.storage.scratch import scratch_folder
+from moodwire.streaming.batches import batch_start, read_written, start_appending
 
 log = logging.getLogger(__name__)
 
-RELOADED_SCORES = TableSpec(
-    "reloaded_scores",
-    """batch_id bigint, word_list string, status_id bigint, received_at timestamp,
-    sentiment bigint, passion bigint""",
-    ("batch_id",),
-    unique=False,
-)
-
 
-class NewestWordList:
-    """Follows a table of uploaded word lists.
+class UploadedWordLists:
+    """Follows the tables ``lexicon_uploads`` and ``lexicon_files``, which need not exist yet.
 
-    The newest upload is the one in the file that landed last, then the one with the greatest name.
-    Uploads with a malformed line, or with no line, are passed over.
+    Of uploads at the same instant, the greatest id is the newest. An upload is passed over if its
+    file is unknown, empty or has a malformed line. Each file is validated only once.
     """
 
-    def __init__(self, initial: DataFrame, uploads_path: str):
-        self._spark, self._uploads_path = initial.sparkSession, uploads_path
-        self._landed: int | None = None
-        self._name: str | None = None
+    def __init__(self, initial: DataFrame, files: str, uploads: str):
+        self._spark, self._initial = initial.sparkSession, initial
+        self._paths = {"lexicon_files": files, "lexicon_uploads": uploads}
+        self._is_valid: dict[str, bool] = {}
+        self._loaded: set[str] = set()
         self._lexicon = Lexicon.last_wins(initial)
 
-    def current(self) -> tuple[str | None, Lexicon]:
-        """The name and the words of the newest valid upload, or no name and the initial list."""
-        files = read_table(self._spark, "lexicon_files", self._uploads_path)
-        files = files.withColumn("landed", F.unix_micros("_metadata.file_modification_time"))
-        valid = accepted_files(files).where(F.col("file_text") != "")
-        newest = valid.agg(F.max(F.struct("landed", "file_name"))).first()[0]
-        if newest is not None and newest != (self._landed, self._name):
-            landed, name = newest
-            upload = valid.where((F.col("landed") == landed) & (F.col("file_name") == name))
-            self._lexicon = Lexicon.last_wins(accepted_entries(upload))
-            self._landed, self._name = landed, name
-            log.info("now scoring with the word list %s", name)
-        return self._name, self._lexicon
+    def score(self, posts: DataFrame) -> DataFrame:
+        """Add scores by the ``word_list`` in force at ``batch_start``, null for the initial one."""
+        changes = self._changes_during(posts)
+        times = F.lit([micros for micros, _ in changes]).cast("array<bigint>")
+        names = F.lit([name for _, name in changes]).cast("array<string>")
+        n_passed = F.size(F.filter(times, lambda time: time <= F.unix_micros("batch_start")))
+        listed = with_computed(posts, "word_list", F.get(names, n_passed - 1))
+        # One table holds all the lists, each word under the name of its list.
+        own_words = F.transform(words("text"), lambda word: F.concat_ws("\t", "word_list", word))
+        return self._lexicon_of({name for _, name in changes}).score_words(listed, own_words)
+
+    def _changes_during(self, posts: DataFrame) -> list[tuple[int, str]]:
+        """Time and name of the upload in force at the first post, and of the later valid ones."""
+        first, last = value_range(posts, "batch_start")
+        uploads = self._read("lexicon_uploads").where(F.col("uploaded_at") <= last)
+        unchecked = self._read("lexicon_files").where(~F.col("file_name").isin(*self._is_valid))
+        is_valid = is_accepted() & (F.col("file_text") != "")
+        self._is_valid.update(unchecked.select("file_name", is_valid).collect())
+
+        valid = uploads.where(F.col("file_name").isin(*filter(self._is_valid.get, self._is_valid)))
+        upload = F.struct(F.unix_micros("uploaded_at"), "upload_id", "file_name")
+        # All uploads up to the first post make one group, of which only the newest matters.
+        newest = valid.groupBy(F.greatest("uploaded_at", first)).agg(F.max(upload).alias("upload"))
+        return [(micros, name) for micros, _, name in sorted(newest.select("upload.*").collect())]
+
+    def _lexicon_of(self, names: set[str]) -> Lexicon:
+        if not names <= self._loaded:
+            log.info("loading the word lists %s", sorted(names))
+            files = self._read("lexicon_files").where(F.col("file_name").isin(*names))
+            word = F.concat_ws("\t", "file_name", "word").alias("word")
+            uploaded = accepted_entries(files).select("line_no", word, "score")
+            self._lexicon = Lexicon.last_wins(self._initial.unionByName(uploaded))
+            self._loaded = names
+        return self._lexicon
+
+    def _read(self, table: str) -> DataFrame:
+        try:
+            return read_table(self._spark, table, self._paths[table])
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return small_table(self._spark, [], SCHEMAS[table])
 
 
 def start_reloaded_scores(
-    statuses: DataFrame, entries: DataFrame, uploads: str, output: str, live: bool = False
+    statuses: DataFrame,
+    entries: DataFrame,
+    files: str,
+    uploads: str,
+    output: str,
+    live: bool = False,
 ) -> StreamingQuery:
-    """Append each clean post's scores to ``reloaded_scores``, looking for a new list every batch.
+    """Append each clean post's scores to ``reloaded_scores``, looking for new lists every batch.
 
-    ``word_list`` names the upload that scored the post, and is null for the initial ``entries``.
+    ``word_list`` names the file that scored the post, and is null for the initial ``entries``.
     """
-    table = RELOADED_SCORES.open(statuses.sparkSession, output)
-    word_lists = NewestWordList(entries, uploads)
+    word_lists = UploadedWordLists(entries, files, uploads)
+
+    def score(batch: DataFrame) -> DataFrame:
+        return word_lists.score(batch).drop("batch_start", "text", "n_hits")
+
+    kept = statuses.where(is_clean()).select("status_id", "received_at", batch_start(), "text")
+    return start_appending(kept, score, output, "reloaded_scores", live)
+
+
+def read_reloaded_scores(spark: SparkSession, output: str) -> DataFrame:
+    """The rows of all batches in ``reloaded_scores``."""
+    schema = """status_id bigint, received_at timestamp, word_list string, sentiment bigint,
+        passion bigint"""
+    return read_written(spark, output, "reloaded_scores", schema)
 
-    def load(batch: DataFrame, span: Span) -> None:
-        name, lexicon = word_lists.current()
-        origin = {"batch_id": F.lit(span.start), "word_list": F.lit(name).cast("string")}
-        table.append(span, lexicon.score(batch).drop("text", "n_hits").withColumns(origin))
 
-    kept = statuses.where(is_clean()).select("status_id", "received_at", "text")
-    return start_batches(kept, load, [table], output, live)
+def stream_lexicon_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean post, scored with the newest valid word list at the time of its arrival batch."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "reloaded-scores")
+    paths = tables.path("lexicon_files"), tables.path("lexicon_uploads")
+    statuses = tables.follow("statuses")
+    start_reloaded_scores(statuses, tables["lexicon"], *paths, output).awaitTermination()
+    return read_reloaded_scores(spark, output)

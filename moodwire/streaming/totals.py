@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodwire.functions.measures import or_zero, total
-from moodwire.functions.times import utc_day
+from moodwire.functions.measures import total
+from moodwire.functions.times import shift, utc_day
 from moodwire.operators.columns import value_range
 from moodwire.operators.emotion import merge_sums, summarise, with_means
 from moodwire.operators.posts import EXCLUDED_LANG, is_clean
@@ -16,30 +18,26 @@ from moodwire.operators.timeline import running_totals
 from moodwire.sources.messages import decode_posts
 from moodwire.sources.payloads import as_statuses
 from moodwire.sources.tables import Tables
-from moodwire.storage.keyed_table import TableSpec
-from moodwire.storage.outputs import QUARANTINE
+from moodwire.storage.keyed_table import KeyedTable, TableSpec
 from moodwire.storage.scratch import cached, scratch_folder
 from moodwire.storage.spans import Span
-from moodwire.streaming.batches import add_sums, batch_start, set_aside, start_batches
+from moodwire.streaming.batches import (
+    Streams,
+    batch_start,
+    read_written,
+    start_batches,
+    start_publishing,
+    with_quarantine,
+)
 
-TOTAL = TableSpec("total", "n_posts bigint, n_scored bigint, total_sentiment bigint", ())
 BATCH_LOG = TableSpec(
     "batch_log",
     """batch_start timestamp, n_received bigint, n_scored bigint, batch_sentiment bigint,
     running_total bigint""",
     ("batch_start",),
 )
-DAILY_TOTALS = TableSpec(
-    "daily_totals",
-    "arrival_day date, n_lines bigint, n_statuses bigint, n_posts bigint, total_sentiment bigint",
-    ("arrival_day",),
-)
-STATE_EMOTION = TableSpec(
-    "state_emotion",
-    """country_code string, state_code string, n_posts bigint, sentiment bigint, passion bigint,
-    mean_sentiment double, mean_passion double""",
-    ("country_code", "state_code"),
-)
+# How far back the log is searched for its last entry, before all of it is.
+LOOK_BACK = (timedelta(hours=1), timedelta(days=30))
 
 
 def start_total(
@@ -50,23 +48,18 @@ def start_total(
     live: bool = False,
 ) -> StreamingQuery:
     """Publish the one row of ``total`` after every batch: posts, posts with a hit, sentiment."""
-    table = TOTAL.open(statuses.sparkSession, output)
-
-    def load(batch: DataFrame, span: Span) -> None:
-        added = lexicon.score(batch).select(
-            F.lit(1).alias("n_posts"),
-            has_hit().cast("int").alias("n_scored"),
-            F.col("sentiment").alias("total_sentiment"),
-        )
-        table.replace_where(span, F.lit(True), merge_sums(table.read().unionByName(added), []))
-
-    kept = statuses.where(is_clean(exclude_lang)).select("text")
-    return start_batches(kept, load, [table], output, live)
+    totals = lexicon.score(statuses.where(is_clean(exclude_lang)).select("text")).agg(
+        F.count("*").alias("n_posts"),
+        F.count_if(has_hit()).alias("n_scored"),
+        total("sentiment").alias("total_sentiment"),
+    )
+    return start_publishing(totals, output, "total", live)
 
 
 def read_total(spark: SparkSession, output: str) -> DataFrame:
     """The published total, all zeros before the first batch."""
-    return merge_sums(TOTAL.read(spark, output), [])
+    schema = "n_posts bigint, n_scored bigint, total_sentiment bigint"
+    return merge_sums(read_written(spark, output, "total", schema), [])
 
 
 def start_batch_log(
@@ -76,91 +69,94 @@ def start_batch_log(
     exclude_lang: str | None = EXCLUDED_LANG,
     live: bool = False,
 ) -> StreamingQuery:
-    """Keep ``batch_log``: each ten-second arrival batch with its sentiment and the total so far.
-
-    The log goes on from the stored total just before the oldest new row, so input in order of
-    arrival only ever adds to its end.
-    """
+    """Keep ``batch_log``: each ten-second arrival batch with its sentiment and the total so far."""
     table = BATCH_LOG.open(statuses.sparkSession, output)
 
     def load(batch: DataFrame, span: Span) -> None:
-        arrivals = (
-            lexicon.score(batch)
-            .groupBy("batch_start")
-            .agg(
-                F.count("*").alias("n_received"),
-                F.count_if(has_hit()).alias("n_scored"),
-                F.sum("sentiment").alias("batch_sentiment"),
-            )
-        )
-        with cached(arrivals):
-            oldest, _ = value_range(arrivals, "batch_start")
-            reopened, log = F.col("batch_start") >= oldest, table.read()
-            closing = or_zero(F.max_by("running_total", "batch_start"))
-            carried_over = log.where(~reopened).agg(closing).first()[0]
-            tail = log.where(reopened).drop("running_total").unionByName(arrivals)
-            sums = {"running_total": "batch_sentiment"}
-            tail = running_totals(merge_sums(tail, table.keys), [], "batch_start", sums)
-            tail = tail.withColumn("running_total", F.col("running_total") + carried_over)
-            table.replace_where(span, reopened, tail)
+        extend_log(table, span, lexicon.score(batch), F.count("*").alias("n_received"))
 
     text = F.when(is_clean(exclude_lang), F.col("text")).alias("text")
     return start_batches(statuses.select(batch_start(), text), load, [table], output, live)
 
 
+def extend_log(table: KeyedTable, span: Span, scored: DataFrame, *counts: Column) -> DataFrame:
+    """Add scored rows to a log of arrival batches, and return the log from the oldest of them on.
+
+    The log goes on from the stored total just before that, so input in order of arrival only ever
+    reads and writes its end.
+    """
+    arrivals = scored.groupBy("batch_start").agg(
+        *counts,
+        F.count_if(has_hit()).alias("n_scored"),
+        F.sum("sentiment").alias("batch_sentiment"),
+    )
+    with cached(arrivals):
+        oldest, _ = value_range(arrivals, "batch_start")
+        reopened, log = F.col("batch_start") >= oldest, table.read()
+        carried_over = _total_before(log, oldest) if table.loaded_until() else 0
+        tail = log.where(reopened).drop("running_total").unionByName(arrivals)
+        sums = {"running_total": "batch_sentiment"}
+        tail = running_totals(merge_sums(tail, table.keys), [], "batch_start", sums)
+        tail = tail.withColumn("running_total", F.col("running_total") + carried_over)
+        table.replace_where(span, reopened, tail)
+    return table.read().where(reopened)
+
+
+def _total_before(log: DataFrame, moment: Column) -> int:
+    earlier = log.where(F.col("batch_start") < moment)
+    ends = [earlier.where(F.col("batch_start") >= shift(moment, -reach)) for reach in LOOK_BACK]
+    closing = F.max_by("running_total", "batch_start")
+    found = (part.agg(closing).first()[0] for part in [*ends, earlier])
+    return next((value for value in found if value is not None), 0)
+
+
 def start_daily_totals(
     lines: DataFrame,
     lexicon: Lexicon,
     output: str,
     exclude_lang: str | None = EXCLUDED_LANG,
     live: bool = False,
-) -> StreamingQuery:
+) -> Streams:
     """Keep ``daily_totals`` of raw JSON lines; lines that are no status go to ``quarantine``."""
-    table = DAILY_TOTALS.open(lines.sparkSession, output)
-    is_status = F.col("is_status")
-
-    def load(batch: DataFrame, span: Span) -> None:
-        with cached(batch):
-            set_aside(batch.where(~is_status).select(*lines.columns), output, QUARANTINE, span)
-            days = (
-                lexicon.score(batch)
-                .groupBy(utc_day("received_at").alias("arrival_day"))
-                .agg(
-                    F.count("*").alias("n_lines"),
-                    F.count_if(is_status).alias("n_statuses"),
-                    F.count("text").alias("n_posts"),
-                    total("sentiment").alias("total_sentiment"),
-                )
-            )
-            add_sums(table, span, days)
-
-    decoded = as_statuses(lines).withColumns(
-        {
-            "payload": F.when(~is_status, F.col("payload")),
-            "text": F.when(is_status & is_clean(exclude_lang), F.col("text")),
-        }
+    decoded, is_status = as_statuses(lines), F.col("is_status")
+    text = F.when(is_status & is_clean(exclude_lang), F.col("text")).alias("text")
+    days = (
+        lexicon.score(decoded.select("received_at", is_status, text))
+        .groupBy(utc_day("received_at").alias("arrival_day"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(is_status).alias("n_statuses"),
+            F.count("text").alias("n_posts"),
+            total("sentiment").alias("total_sentiment"),
+        )
     )
-    needed = decoded.select(*lines.columns, is_status, "text")
-    return start_batches(needed, load, [table], output, live)
+    query = start_publishing(days, output, "daily_totals", live)
+    return with_quarantine(query, decoded.where(~is_status).select(*lines.columns), output, live)
+
+
+def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The published totals of each arrival day."""
+    counts = "n_lines bigint, n_statuses bigint, n_posts bigint, total_sentiment bigint"
+    return read_written(spark, output, "daily_totals", f"arrival_day date, {counts}")
 
 
 def start_state_emotion(
     messages: DataFrame, lexicon: Lexicon, output: str, live: bool = False
-) -> StreamingQuery:
+) -> Streams:
     """Keep ``state_emotion`` of post messages; messages that do not fit go to ``quarantine``."""
-    table = STATE_EMOTION.open(messages.sparkSession, output)
-    fits = F.col("reason").isNull()
+    decoded, fits = decode_posts(messages), F.col("reason").isNull()
+    keys = ["country_code", "state_code"]
+    scored = lexicon.score(decoded.where(fits & ~F.col("retweet")).select(*keys, "text"))
+    query = start_publishing(with_means(summarise(scored, keys)), output, "state_emotion", live)
+    misfits = decoded.where(~fits).select(*messages.columns, "reason")
+    return with_quarantine(query, misfits, output, live)
 
-    def load(batch: DataFrame, span: Span) -> None:
-        with cached(batch):
-            misfits = batch.where(~fits).select(*messages.columns, "reason")
-            set_aside(misfits, output, QUARANTINE, span)
-            scored = lexicon.score(batch.where(fits & ~F.col("retweet")))
-            add_sums(table, span, summarise(scored, table.keys), with_means)
 
-    decoded = decode_posts(messages).withColumn("msg_value", F.when(~fits, F.col("msg_value")))
-    needed = decoded.select(*messages.columns, "reason", "retweet", "text", *table.keys)
-    return start_batches(needed, load, [table], output, live)
+def read_state_emotion(spark: SparkSession, output: str) -> DataFrame:
+    """The published emotion of each country and state."""
+    schema = """country_code string, state_code string, n_posts bigint, sentiment bigint,
+        passion bigint, mean_sentiment double, mean_passion double"""
+    return read_written(spark, output, "state_emotion", schema)
 
 
 def post_stream_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +180,7 @@ def landed_stream_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "daily-totals")
     lexicon = Lexicon.summed(tables["lexicon"])
     start_daily_totals(tables.follow("status_payloads"), lexicon, output).awaitTermination()
-    return DAILY_TOTALS.read(spark, output)
+    return read_daily_totals(spark, output)
 
 
 def stream_message_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,4 +188,4 @@ def stream_message_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "state-emotion")
     lexicon = Lexicon.last_wins(tables["lexicon"])
     start_state_emotion(tables.follow("post_messages"), lexicon, output).awaitTermination()
-    return STATE_EMOTION.read(spark, output)
+    return read_state_emotion(spark, output)

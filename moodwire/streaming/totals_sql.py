@@ -48,3 +48,19 @@ STREAM_MESSAGE_EMOTION = f"""
 SELECT country_code, state_code, {SUMS}, {MEANS}
 FROM {scored(f"({POST_MESSAGE_IMPORT})")} WHERE NOT retweet GROUP BY country_code, state_code
 """
+
+RAW_BATCH_LOG = f"""
+WITH landed AS (
+    SELECT {floored("received_at", 10)} AS batch_start,
+        json_type(doc, '$.id') IN ('BIGINT', 'UBIGINT') AND json_type(doc, '$.place') = 'OBJECT'
+            AND coalesce(json_type(doc, '$.retweeted_status'), 'NULL') = 'NULL'
+            AND json_type(doc, '$.text') = 'VARCHAR'
+            AND json_type(doc, '$.user.lang') = 'VARCHAR' AS is_post,
+        CASE WHEN is_post AND {json_string("user.lang")} <> 'en'
+            THEN {json_string("text")} END AS text
+    FROM {documents("status_payloads", "payload")})
+SELECT batch_start, count(*) AS n_lines, count(*) FILTER (is_post) AS n_posts,
+    count(*) FILTER (n_hits > 0) AS n_scored, sum(sentiment)::BIGINT AS batch_sentiment,
+    (sum(sum(sentiment)) OVER (ORDER BY batch_start))::BIGINT AS running_total
+FROM {scored("landed", entries=EVERY_ENTRY)} GROUP BY batch_start
+"""

@@ -17,7 +17,7 @@ from moodwire.operators.scoring import Lexicon
 from moodwire.operators.timeline import merge_sessions
 from moodwire.sources.tables import Tables
 from moodwire.storage.keyed_table import TableSpec
-from moodwire.storage.scratch import cached, scratch_folder
+from moodwire.storage.scratch import cached, checkpoint, scratch_folder
 from moodwire.storage.spans import Span
 from moodwire.streaming.batches import add_sums, set_aside, start_batches
 
@@ -121,7 +121,7 @@ def start_author_sessions(
 
         def within_reach(stored: DataFrame) -> DataFrame:
             since = shift(F.min("first_at"), -SESSION_GAP).alias("since")
-            reach = sessions.groupBy("author_id").agg(since)
+            reach = checkpoint(sessions.groupBy("author_id").agg(since))
             recent = stored.where(F.col("last_at") >= value_range(reach, "since")[0])
             return lookup_join(recent, reach, ["author_id"]).where("last_at >= since")
 

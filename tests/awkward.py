@@ -211,6 +211,14 @@ TABLES = {
         ("large.txt", "good\t2147483648"),
         ("mixed.txt", "word\tscore\ngood\t1\nbad\t1.5\nloss\ngain\t٣"),
     ],
+    "lexicon_uploads": [
+        (1, at(seconds=1), "ended.txt"),
+        (3, at(days=1), "plain.txt"),
+        (2, at(days=1), "ended.txt"),
+        *((4 + n, at(days=2), name) for n, name in enumerate(["blank.txt", "empty.txt", None])),
+        (7, at(days=5, hours=6), "ended.txt"),
+        (8, at(days=7), "Plain.txt"),
+    ],
     "companies": [
         ("ACME", "Acme Works", "Acme", "tools"),
         ("ACME.B", "Acme Works B", "acme", "tools"),

@@ -39,6 +39,9 @@ from moodwire.streaming import (
     companies_sql,
     posts,
     posts_sql,
+    raw_posts,
+    reloading,
+    reloading_sql,
     totals,
     totals_sql,
     windows,
@@ -113,6 +116,8 @@ SQL = {
     posts.stream_scored_posts: posts_sql.STREAM_SCORED_POSTS,
     posts.stream_distinct_posts: posts_sql.STREAM_DISTINCT_POSTS,
     posts.stream_classified_posts: posts_sql.STREAM_CLASSIFIED_POSTS,
+    raw_posts.raw_stream_scoring: totals_sql.RAW_BATCH_LOG,
+    reloading.stream_lexicon_reload: reloading_sql.RELOADED_SCORES,
     totals.post_stream_sentiment: totals_sql.POST_STREAM_SENTIMENT,
     totals.stream_running_total: totals_sql.STREAM_RUNNING_TOTAL,
     totals.landed_stream_sentiment: totals_sql.LANDED_STREAM_SENTIMENT,

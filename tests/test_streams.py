@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import os
 import random
 import shutil
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from moodwire.models.naive_bayes import NaiveBayes
 from moodwire.operators.mentions import WatchList
 from moodwire.operators.scoring import Lexicon
-from moodwire.settings import MAX_BATCH_BYTES
+from moodwire.settings import COMPACTION_BYTES, MAX_BATCH_BYTES
 from moodwire.sources.payloads import follow_json_lines
 from moodwire.sources.tables import Tables, follow_table
 from moodwire.streaming import (
@@ -24,7 +27,9 @@ from moodwire.streaming import (
     companies_sql,
     posts,
     posts_sql,
+    raw_posts,
     reloading,
+    reloading_sql,
     totals,
     totals_sql,
     windows,
@@ -78,14 +83,14 @@ JOBS = [
     Job(
         totals.start_daily_totals,
         every_entry,
-        totals.DAILY_TOTALS.read,
+        totals.read_daily_totals,
         totals_sql.LANDED_STREAM_SENTIMENT,
         inputs=("status_payloads",),
     ),
     Job(
         totals.start_state_emotion,
         last_entry,
-        totals.STATE_EMOTION.read,
+        totals.read_state_emotion,
         totals_sql.STREAM_MESSAGE_EMOTION,
         inputs=("post_messages",),
     ),
@@ -111,7 +116,7 @@ JOBS = [
     Job(
         posts.start_classified_posts,
         lambda tables: [NaiveBayes.train(tables["labeled_posts"])],
-        posts.CLASSIFIED_POSTS.read,
+        posts.read_classified_posts,
         posts_sql.STREAM_CLASSIFIED_POSTS,
     ),
     Job(
@@ -119,6 +124,7 @@ JOBS = [
         last_entry,
         windows.HOURLY_EMOTION.read,
         windows_sql.STREAM_HOURLY_EMOTION,
+        commits_per_batch=2,
     ),
     Job(
         windows.start_hashtag_windows,
@@ -135,7 +141,7 @@ JOBS = [
     Job(
         companies.start_alerts,
         watch_list,
-        companies.read_alerts,
+        companies.ALERTS.read,
         companies_sql.STREAM_COMPANY_ALERTS,
         commits_per_batch=2,
     ),
@@ -145,7 +151,6 @@ JOBS = [
         companies.STORY_DAYS.read,
         brute_force.story_days,
         inputs=("feed_fetches",),
-        commits_per_batch=2,
     ),
     Job(
         companies.start_tied_posts,
@@ -155,6 +160,20 @@ JOBS = [
         inputs=("statuses", "news_items"),
         commits_per_batch=2,
     ),
+    Job(
+        reloading.start_reloaded_scores,
+        lambda tables: [tables["lexicon"], *map(tables.path, ["lexicon_files", "lexicon_uploads"])],
+        reloading.read_reloaded_scores,
+        reloading_sql.RELOADED_SCORES,
+    ),
+    Job(
+        raw_posts.start_raw_scoring,
+        every_entry,
+        raw_posts.RAW_BATCH_LOG.read,
+        totals_sql.RAW_BATCH_LOG,
+        inputs=("status_payloads",),
+        commits_per_batch=5,
+    ),
 ]
 
 
@@ -234,17 +253,28 @@ def test_the_total_is_published_after_every_batch(spark, deliver, lexicon, outpu
         ([status(1), status(6, "loss")], (4, 3, 8)),
     ]:
         deliver(batch, totals.start_total, lexicon)
-        assert_same_rows(totals.TOTAL.read(spark, output), [published])
+        assert_same_rows(spark.read.parquet(f"{output}/total"), [published])
 
 
-@pytest.mark.parametrize("part", ["total", "checkpoint"])
+def test_a_file_dated_a_month_back_is_counted_after_a_restart(spark, lexicon, tmp_path, output):
+    landing = tmp_path / "landing"
+    for number, days_ago in enumerate([0, 30, 0]):
+        land(landing, "statuses", [status(number)])
+        date = time.time() - timedelta(days_ago).total_seconds()
+        os.utime(landing / f"part-{number}.parquet", (date, date))
+        statuses = follow_table(spark, "statuses", str(landing))
+        totals.start_total(statuses, lexicon, output).awaitTermination()
+    assert_same_rows(totals.read_total(spark, output), [(3, 3, 15)])
+
+
+@pytest.mark.parametrize("part", ["batch_log", "checkpoint"])
 def test_a_table_or_checkpoint_on_its_own_is_refused(spark, deliver, lexicon, tmp_path, part):
-    deliver([status(1)], totals.start_total, lexicon)
+    deliver([status(1)], totals.start_batch_log, lexicon)
     shutil.copytree(tmp_path / "output" / part, tmp_path / "elsewhere" / part)
     land(tmp_path / "landing", "statuses", [status(2)])
     statuses = follow_table(spark, "statuses", str(tmp_path / "landing"))
     with pytest.raises((RuntimeError, StreamingQueryException), match="do not belong together"):
-        totals.start_total(statuses, lexicon, str(tmp_path / "elsewhere")).awaitTermination()
+        totals.start_batch_log(statuses, lexicon, str(tmp_path / "elsewhere")).awaitTermination()
 
 
 def test_a_live_stream_keeps_running_on_a_ten_second_trigger(spark, lexicon, tmp_path, output):
@@ -262,24 +292,50 @@ def test_a_live_stream_keeps_running_on_a_ten_second_trigger(spark, lexicon, tmp
     assert_same_rows(totals.read_total(spark, output), [(1, 1, 5)])
 
 
-def test_scores_can_be_printed(deliver, lexicon, capsys):
-    deliver([status(7, "love gain"), status(8, "x")], posts.start_printing_scores, lexicon)
-    printed = capsys.readouterr().out.replace(" ", "")
-    assert "|7|es|lovegain|5|" in printed and "|8|" not in printed
+@pytest.mark.parametrize(("max_rows", "n_printed"), [(None, 30), (2, 2)])
+def test_scores_can_be_printed(deliver, lexicon, capsys, max_rows, n_printed):
+    batch = [status(n, "love gain" if n < 30 else "x") for n in range(40)]
+    deliver(batch, posts.start_printing_scores, lexicon, max_rows=max_rows)
+    printed = capsys.readouterr().out
+    assert "30 scored posts" in printed and printed.count("\tes\t5\t'love gain'") == n_printed
+
+
+@pytest.fixture
+def quick_triggers(monkeypatch):
+    """Live streams look for new files at once instead of every ten seconds."""
+    trigger = DataStreamWriter.trigger
+
+    def at_once(writer: DataStreamWriter, **when: object) -> DataStreamWriter:
+        return trigger(writer, **when) if "availableNow" in when else writer
+
+    monkeypatch.setattr(DataStreamWriter, "trigger", at_once)
 
 
-def test_an_alert_is_written_once_its_hour_is_over(spark, deliver, lexicon, output):
+@pytest.mark.usefixtures("quick_triggers")
+def test_any_later_status_closes_an_hour_and_a_bounded_run_the_last(
+    spark, deliver, lexicon, tmp_path, output
+):
     watched = WatchList(frame(spark, "companies", [("ACME",), ("BOLT",)]))
-    alert = ("ACME", at(), 3, 2, -3)
-    for minute, texts, written in [
-        (0, ["bad acme bolt"] * 2, []),
-        (59, ["good acme bolt", "good bolt"], []),
-        (60, ["acme"], [alert]),
-        (130, ["acme"], [alert]),
-    ]:
-        batch = [status(minute, text, at(minutes=minute)) for text in texts]
-        deliver(batch, companies.start_alerts, watched, lexicon)
-        assert_same_rows(companies.ALERTS.read(spark, output), written)
+    alert, last_alert = ("ACME", at(), 3, 2, -3), ("BOLT", at(hours=6), 2, 2, -6)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    statuses = follow_table(spark, "statuses", str(landing))
+    query = companies.start_alerts(statuses, watched, lexicon, output, live=True)
+    try:
+        for minute, texts, written in [
+            (0, ["bad acme bolt"] * 2, []),
+            (59, ["good acme bolt", "good bolt"], []),
+            (300, ["about nobody"], [alert]),
+            (360, ["bad bolt"] * 2, [alert]),
+        ]:
+            land(landing, "statuses", [status(minute, text, at(minutes=minute)) for text in texts])
+            query.processAllAvailable()
+            assert_same_rows(companies.ALERTS.read(spark, output), written)
+    finally:
+        query.stop()
+    for _ in range(2):
+        deliver([], companies.start_alerts, watched, lexicon)
+        assert_same_rows(companies.ALERTS.read(spark, output), [alert, last_alert])
 
 
 def test_a_story_found_earlier_leaves_its_day_as_it_was_scored(spark, lexicon, tmp_path, output):
@@ -309,7 +365,7 @@ def test_text_files_of_raw_lines_are_followed_and_rubbish_is_kept(spark, lexicon
     lines = follow_json_lines(spark, str(landing))
     totals.start_daily_totals(lines, lexicon, output).awaitTermination()
 
-    assert_same_rows(totals.DAILY_TOTALS.read(spark, output).drop("arrival_day"), [(3, 2, 1, 5)])
+    assert_same_rows(totals.read_daily_totals(spark, output).drop("arrival_day"), [(3, 2, 1, 5)])
     assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("payload"), [("{cut off",)])
 
 
@@ -329,26 +385,46 @@ def test_messages_that_do_not_fit_are_quarantined(spark, lexicon, tmp_path, outp
     assert_same_rows(quarantine["msg_value", "reason"], [(message(lang=7), "lang")])
 
 
-def test_the_newest_valid_word_list_is_picked_up_without_a_restart(spark, tmp_path):
-    land(tmp_path, "lexicon_files", [])
-    newest = reloading.NewestWordList(frame(spark, "lexicon", entries()), str(tmp_path))
-    post = frame(spark, "text string", [("good",)])
-    for upload, name, sentiment in [
-        ([], None, 3),
-        ([("b.txt", "good\t1"), ("c.txt", "good\t2")], "c.txt", 2),
-        ([("bad.txt", "good\tnine"), ("empty.txt", "")], "c.txt", 2),
-        ([("a.txt", "good\t9\ngood\t-4")], "a.txt", -4),
-        ([("a.txt", "good\t5")], "a.txt", 5),
-    ]:
-        land(tmp_path, "lexicon_files", upload)
-        current_name, current = newest.current()
-        assert (current_name, current.score(post).first().sentiment) == (name, sentiment)
-
-
-def test_each_batch_is_scored_with_the_list_of_its_time(spark, deliver, tmp_path, output):
-    initial, uploads = frame(spark, "lexicon", entries()), tmp_path / "uploads"
-    for status_id, upload in [(1, []), (2, [("new.txt", "gain\t-1")])]:
-        land(uploads, "lexicon_files", upload)
-        deliver([status(status_id)], reloading.start_reloaded_scores, initial, str(uploads))
-    scores = reloading.RELOADED_SCORES.read(spark, output)
-    assert_same_rows(scores, [(0, None, 1, at(), 5, 5), (1, "new.txt", 2, at(), -1, 1)])
+@pytest.mark.usefixtures("quick_triggers")
+def test_one_running_stream_picks_up_each_new_valid_word_list(spark, tmp_path, output):
+    landing, files, uploads = (tmp_path / name for name in ("landing", "files", "uploads"))
+    landing.mkdir()
+    inputs = follow_table(spark, "statuses", str(landing)), frame(spark, "lexicon", entries())
+    query = reloading.start_reloaded_scores(*inputs, str(files), str(uploads), output, live=True)
+    try:
+        for hour, sent in enumerate(
+            [
+                {},
+                {"b.txt": "good\t1", "a.txt": "good\t9\ngood\t2"},
+                {"bad.txt": "good\tnine", "empty.txt": ""},
+            ]
+        ):
+            if sent:
+                land(files, "lexicon_files", list(sent.items()))
+                times = [(10 * hour + n, at(hours=hour), name) for n, name in enumerate(sent)]
+                land(uploads, "lexicon_uploads", times)
+            land(landing, "statuses", [status(hour, "good", at(hours=hour))])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    scores = reloading.read_reloaded_scores(spark, output)["status_id", "word_list", "sentiment"]
+    assert_same_rows(scores, [(0, None, 3), (1, "a.txt", 2), (2, "a.txt", 2)])
+
+
+def test_late_news_rewrite_only_the_posts_in_reach(spark, configure, lexicon, tmp_path, output):
+    configure({COMPACTION_BYTES.name: 0, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    watched = WatchList(frame(spark, "companies", [("ACME",), ("BOLT",)]))
+
+    def run(**arrivals: list) -> set[str]:
+        for name, rows in arrivals.items():
+            land(tmp_path / name, name, rows)
+        streams = [follow_table(spark, name, str(tmp_path / name)) for name in arrivals]
+        companies.start_tied_posts(*streams, watched, lexicon, output).awaitTermination()
+        return set(companies.TIED_POSTS.read(spark, output).inputFiles())
+
+    before = run(statuses=[status(n, "acme", at(days=n)) for n in range(80)], news_items=[])
+    news = [("late", "ACME", at(days=3)), ("new", "BOLT", at(days=79))]
+    after = run(statuses=[], news_items=news)
+    assert len(before) >= 8 and len(before - after) == 1
+    tied = companies.TIED_POSTS.read(spark, output)
+    assert_same_rows(tied["status_id", "news_id"], [(n, {3: "late"}.get(n)) for n in range(80)])
