@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from moodwire.llm import arrays
 from moodwire.llm.arrays import GOLDEN, mix
 from moodwire.llm.corpus import lottery
-from moodwire.llm.linking import LinkTest, components_within, flood
+from moodwire.llm.linking import LinkTest, components_within, flood, united
 from moodwire.operators.joins import join_for
 from moodwire.settings import Limit, shuffle_partitions
 from moodwire.storage.scratch import materialize, materialize_measuring
@@ -87,7 +87,7 @@ class Forest:
             is_deep = ~is_small & (depth >= MAX_DEPTH)
             for search, chosen in ((_pairs_in_leaves, is_small), (_stars_in_crowds, is_deep)):
                 for a, b in search(member[chosen], node[chosen], tokens, self.min_agreement):
-                    roots = _united(roots, a, b)
+                    roots = united(roots, a, b)
             rest = ~is_small & ~is_deep
             parent, node = self._children(node[rest], tokens, member[rest])
             member, depth = member[rest][parent], depth[rest][parent] + 1
@@ -187,13 +187,3 @@ def _stars_in_crowds(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for crowd in np.split(member, arrays.run_offsets(node)[1:-1]):
         yield crowd, crowd[flood(len(crowd), _agreement_test(tokens[crowd], min_agreement))]
-
-
-def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Each member's lowest relative, once the pairs of ``a`` and ``b`` are related too."""
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from moodwire.operators.graph import connected_components
 from moodwire.operators.joins import lookup_join
 from moodwire.settings import MIB, Limit
-from moodwire.storage.scratch import materialize, materialize_measuring
+from moodwire.storage.scratch import checkpoint_measuring, materialize, materialize_measuring
 
 # How many bytes of a group one task compares. It does not change the result.
 TILE_BYTES = Limit("spark.moodwire.llm.tileBytes", 4 * MIB)
 # What a member weighs besides its payload, which bounds the members of a tile.
 MEMBER_BYTES = 1024
 MEMBERS_PER_ANCHOR = 32
+LINK_BYTES = 16
 
 # Given one member's number and those of others, tells which of the others it is linked with.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
@@ -44,6 +45,39 @@ def flood(size: int, is_linked: LinkTest) -> np.ndarray:
     return roots
 
 
+def united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each member's lowest relative, once the pairs of ``a`` and ``b`` are related too."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def smallest_roots(links: DataFrame) -> DataFrame:
+    """``doc_id`` and ``root``, the smallest id in its component, of all ends of the links.
+
+    Tasks first contract a tile's worth of links (``a``, ``b``) each. If that took more than one,
+    the stars that they leave are connected by joins.
+    """
+
+    def contract(tile: pa.Table) -> pa.Table:
+        ids, ends = np.unique([tile["a"].to_numpy(), tile["b"].to_numpy()], return_inverse=True)
+        roots = united(np.arange(len(ids)), *ends.reshape(2, -1))
+        return pa.table({"doc_id": ids, "root": ids[roots]})
+
+    links, seen = checkpoint_measuring(links.select("a", "b"), n=F.count("a"))
+    n_tiles = 1 + seen["n"] * LINK_BYTES // TILE_BYTES.of(links.sparkSession)
+    tiles = links.withColumn("tile", F.pmod(F.xxhash64("a", "b"), F.lit(n_tiles))).groupBy("tile")
+    stars = materialize(tiles.applyInArrow(contract, "doc_id long, root long"), "stars")
+    if n_tiles == 1:
+        return stars
+    components = connected_components(stars.toDF("a", "b"))
+    roots = materialize(components.groupBy("component").agg(F.min("node").alias("root")), "roots")
+    return components.join(roots, "component").select(F.col("node").alias("doc_id"), "root")
+
+
 def components_within(
     members: DataFrame, payloads: DataFrame, link_test: Callable[[pa.ChunkedArray], LinkTest]
 ) -> DataFrame:
@@ -81,14 +115,14 @@ def components_within(
     if not seen["n_split"]:
         return whole
 
-    members, parts = members.where("n_tiles > 1"), _smallest_roots(links.where("is_part"))
+    members, parts = members.where("n_tiles > 1"), smallest_roots(links.where("is_part"))
     strays = materialize(_strays(members, parts), "strays")
     parties = materialize(_tile_counts(strays, "n_parties"), "party-counts")
     guests = strays.join(parties, "group").withColumn("tile", F.explode(_all_of("n_tiles")))
     guests = guests.withColumn("party", _one_of("n_parties", "party"))
     hosts = members.join(parties, "group").withColumn("party", F.explode(_all_of("n_parties")))
     late = links_in(guests.unionByName(hosts.withColumn("tile", own_tile))).select("a", "b")
-    return whole.unionByName(_smallest_roots(late.union(parts)))
+    return whole.unionByName(smallest_roots(late.union(parts)))
 
 
 def _tile_counts(members: DataFrame, name: str) -> DataFrame:
@@ -105,12 +139,6 @@ def _all_of(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def _smallest_roots(links: DataFrame) -> DataFrame:
-    components = connected_components(links)
-    roots = materialize(components.groupBy("component").agg(F.min("node").alias("root")), "roots")
-    return components.join(roots, "component").select(F.col("node").alias("doc_id"), "root")
-
-
 def _strays(members: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = members.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     sizes = rooted.groupBy("group", "root").count()

@@ -22,9 +22,8 @@ from moodwire.llm import arrays
 from moodwire.llm.arrays import GOLDEN, mix
 from moodwire.llm.chosen_path import Forest, likely_links, minwise_sketches
 from moodwire.llm.corpus import id_and_text, without_ids
-from moodwire.llm.linking import LinkTest, components_within
+from moodwire.llm.linking import LinkTest, components_within, smallest_roots
 from moodwire.llm.words import Words, window_hashes
-from moodwire.operators.graph import connected_components
 from moodwire.operators.joins import salted_join
 from moodwire.operators.ranking import earliest
 from moodwire.settings import MIB
@@ -60,11 +59,10 @@ def find_near_duplicates(
     sketched = materialize(sketched, "sketches")
     sets = materialize(earliest(sketched.where("n_shingles > 0"), ["set_key"], "doc_id"), "sets")
 
-    neighbourhoods = connected_components(likely_links(sets, forest))
+    neighbourhoods = smallest_roots(likely_links(sets, forest)).withColumnRenamed("root", "group")
     release_shuffles(docs.sparkSession)
-    members = neighbourhoods.withColumnsRenamed({"component": "group", "node": "doc_id"})
     roots = components_within(
-        members.join(sets.select("doc_id", "n_bytes"), "doc_id"),
+        neighbourhoods.join(sets.select("doc_id", "n_bytes"), "doc_id"),
         texts.withColumnRenamed("text", "payload"),
         partial(_jaccard_test, width=shingle_words, threshold=threshold),
     )
