@@ -50,13 +50,15 @@ class LeakRules:
     """What counts as a leak, and how candidates are searched.
 
     ``min_overlap`` is the share of an item's words that must stand in order in one place, and
-    ``min_overlap_with_answer`` the share that does if the answer stands there too. An item under
-    ``min_words`` proves nothing and is ignored. The latent space has ``rank`` dimensions and is
-    fitted on the items and about ``sample_passages`` passages of the documents.
+    ``min_overlap_with_answer`` the share that does if the answer stands there too. Either way, the
+    words found there must carry ``min_weight`` of the item's squared IDF, as common words line up
+    by chance. An item under ``min_words`` proves nothing and is ignored. The latent space has
+    ``rank`` dimensions, fitted on the items and about ``sample_passages`` of the documents'.
     """
 
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
+    min_weight: float = 1 / 3
     min_words: int = 6
     min_cosine: float = 0.2
     rank: int = 128
@@ -196,6 +198,9 @@ class ItemIndex:
     def _verify(self, words: np.ndarray, start: int, item: int) -> dict | None:
         wanted, answer = self.passages.words_of(item), self.answers[item]
         nearby = words[max(0, start - len(wanted)) : start + PASSAGE_WORDS + len(wanted)]
+        weights = self.space.idf[wanted % latent_space.N_TERMS] ** 2
+        if weights[np.isin(wanted, nearby)].sum() < self.rules.min_weight * weights.sum():
+            return None
         overlap = common_subsequence(wanted.tolist(), nearby.tolist()) / len(wanted)
         has_answer = bool(answer) and answer in nearby.tobytes()
         if overlap < (self.rules.min_overlap_with_answer if has_answer else self.rules.min_overlap):

@@ -22,6 +22,9 @@ PASSAGE_WORDS = 2 * STRIDE
 N_TERMS = 2**15
 PADDING = N_TERMS
 OVERSAMPLING = 8
+# A direction with more than this many passages' worth of weight is scaled down to it, so that what
+# all passages share does not dominate. Scaling weaker ones up would push near copies apart.
+SHARED_FROM = 2.0
 # The spaces and punctuation of Latin-1, of general typography and of CJK scripts.
 WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
@@ -124,8 +127,7 @@ def fit_latent_space(
     for _ in range(power_steps):
         sketch = _gram_times(texts, idf, basis)
         basis = sketch @ _inverse_root(sketch.T @ sketch, shape[1])
-    # Dividing by the singular values keeps directions that all passages share from dominating.
-    folding = basis @ _inverse_root(basis.T @ _gram_times(texts, idf, basis), rank)
+    folding = basis @ _inverse_root(basis.T @ _gram_times(texts, idf, basis), rank, SHARED_FROM)
     return LatentSpace(idf, folding * idf[:, None])
 
 
@@ -144,8 +146,8 @@ def _gram_times(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndar
     return np.ascontiguousarray(product.T)
 
 
-def _inverse_root(gram: np.ndarray, rank: int) -> np.ndarray:
+def _inverse_root(gram: np.ndarray, rank: int, floor: float = 0.0) -> np.ndarray:
     """The leading eigenvectors over the roots of their eigenvalues, but for negligible ones."""
     values, vectors = np.linalg.eigh(gram.astype(np.float64))
     leading = np.flatnonzero(values > 1e-7 * values.max(initial=0))[-rank:]
-    return (vectors[:, leading] / np.sqrt(values[leading])).astype(np.float32)
+    return (vectors[:, leading] / np.sqrt(np.maximum(values[leading], floor))).astype(np.float32)

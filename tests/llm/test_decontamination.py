@@ -76,6 +76,7 @@ def test_a_loose_rewording_counts_only_with_the_answer(spark):
     question = " ".join(f"q{n}" for n in range(30))
     loose = edited(question, 0, 15)
     rows = [(1, hidden(f"{loose} It is Blue Whale.", 1)), (2, hidden(f"{loose} a red whale", 2))]
+    rows += [(n, prose(n, 300)) for n in range(3, 30)]
     benchmark = frame(spark, BENCHMARK, [(9, question, "blue whale")])
     leaks = find_leaks(documents(spark, rows), benchmark, LeakRules(rank=16), answer_col="answer")
     assert_same_rows(leaks["doc_id", "item_id", "overlap", "has_answer"], [(1, 9, 0.5, True)])
