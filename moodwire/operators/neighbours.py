@@ -22,7 +22,7 @@ from moodwire.operators.ranking import top_per_group
 from moodwire.storage.scratch import checkpoint
 
 BUCKET_ROWS = 256
-CROSSED_PLANES = 6
+CROSSED_PLANES = 8
 # A bucket with more candidates than this is compared in parts.
 PART_ROWS = 4_096
 QUERIES_AT_ONCE = 1_024

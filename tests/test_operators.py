@@ -39,10 +39,12 @@ def test_the_broadcast_check_counts_bytes_and_not_rows(spark, configure):
     assert not fits_broadcast(frame(spark, "words array<string>", [(["a" * 1000],)]))
 
 
-@pytest.mark.parametrize(("n_partitions", "others"), [(16, []), (1, ["id"])])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(
-    spark, configure, n_partitions, others
-):
+@pytest.mark.parametrize(
+    ("is_hot", "others"),
+    [("id % 3 = 0", []), ("id < 30000", ["id"])],
+    ids=["copies_in_every_partition", "different_rows_in_one_partition"],
+)
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, configure, is_hot, others):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -50,8 +52,8 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(
             "spark.sql.shuffle.partitions": 32,
         }
     )
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
-    rows = spark.range(0, 90_000, numPartitions=n_partitions).select(key, *others)
+    key = F.when(F.expr(is_hot), 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 90_000, numPartitions=3 if others else 16).select(key, *others)
     joined = salted_join(rows, rows.groupBy("key").count(), ["key"])
 
     per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
@@ -186,7 +188,7 @@ def test_overlapping_huge_baskets_are_connected_from_few_pairs(spark, monkeypatc
 
 @pytest.mark.parametrize(
     ("bucket_rows", "k", "min_recall"),
-    [(256, 5, 1), (16, 5, 0.9), (1, 99, 0.5)],
+    [(256, 5, 1), (8, 5, 0.9), (1, 260, 0.5)],
     ids=["all_buckets", "some_buckets", "second_search"],
 )
 def test_every_query_gets_k_neighbours_close_to_brute_force(spark, bucket_rows, k, min_recall):
