@@ -31,7 +31,11 @@ N_DIMENSIONS = 64
 INDEX_NONZEROS = 4
 # The cosines by which neighbouring words count as related, close and all but the same.
 LIKENESS_LEVELS = np.array([0.5, 0.9, 0.99, 0.999], np.float32)
-N_FEATURES = 2 * N_DIMENSIONS + len(LIKENESS_LEVELS)
+# Where the pooled values lie: each dimension's mean, its mean size, and the shares of likeness.
+MEANS, SIZES = slice(0, N_DIMENSIONS), slice(N_DIMENSIONS, 2 * N_DIMENSIONS)
+LIKENESS = slice(SIZES.stop, SIZES.stop + len(LIKENESS_LEVELS))
+N_FEATURES = LIKENESS.stop + 2
+FEATURE_SCALE = 0.06
 # Every text is pooled as if it had this many average words more, which steadies very short ones.
 PRIOR_WORDS = 8
 BLOCK_BYTES = MIB
@@ -46,7 +50,7 @@ class WordVectors:
     average: np.ndarray
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the mean and the mean size of each dimension, and how alike neighbours are."""
+        """Per text: the pooled values, and how far its means and sizes lie from the average."""
         blocks = (self._pool(texts[rows]) for rows in arrays.text_slices(texts, BLOCK_BYTES))
         return np.vstack([np.zeros((0, N_FEATURES)), *blocks])
 
@@ -60,10 +64,12 @@ class WordVectors:
                 with_next = self.table.take(slots[at : min(at + WORDS_AT_ONCE + 1, end)], axis=0)
                 vectors = with_next[:WORDS_AT_ONCE]
                 likeness = np.einsum("ij,ij->i", with_next[:-1], with_next[1:])
-                row[:N_DIMENSIONS] += ones[: len(vectors)] @ vectors
-                row[N_DIMENSIONS : 2 * N_DIMENSIONS] += ones[: len(vectors)] @ np.abs(vectors)
-                row[2 * N_DIMENSIONS :] += (likeness >= LIKENESS_LEVELS[:, None]).sum(axis=1)
-        return sums / (words.counts + PRIOR_WORDS)[:, None]
+                row[MEANS] += ones[: len(vectors)] @ vectors
+                row[SIZES] += ones[: len(vectors)] @ np.abs(vectors)
+                row[LIKENESS] += (likeness >= LIKENESS_LEVELS[:, None]).sum(axis=1)
+        pooled = sums / (words.counts + PRIOR_WORDS)[:, None]
+        gaps = [np.linalg.norm((pooled - self.average)[:, part], axis=1) for part in (MEANS, SIZES)]
+        return np.column_stack([pooled, *gaps])
 
 
 @dataclass(frozen=True)
@@ -130,7 +136,7 @@ def train_quality_model(
     features = np.frombuffer(b"".join(examples["pooled"].to_pylist()), np.float32)
     features, marks = features.reshape(-1, N_FEATURES), examples["label"].to_numpy()
     aside = set_aside(marks)
-    network = train_network(features[~aside], marks[~aside], n_classes=2, scale=N_DIMENSIONS**-0.5)
+    network = train_network(features[~aside], marks[~aside], n_classes=2, scale=FEATURE_SCALE)
     temperature = fit_temperature(network.logits(features[aside]), marks[aside])
     return QualityModel(vectors, network, temperature)
 

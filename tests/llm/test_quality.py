@@ -28,14 +28,14 @@ def test_held_out_junk_is_rejected_and_good_documents_are_kept(spark, sample_dir
 def test_words_that_keep_the_same_company_get_like_vectors(spark):
     texts = ["the cat sleeps", "the dog sleeps", "a cat eats", "a dog eats", "very quickly done"]
     vectors = quality.learn_word_vectors(documents(spark, list(enumerate(texts))))
-    # Between the two words of each probe, the last feature counts all but identical vectors.
-    alike, unlike = vectors.pool(pa.array(["cat dog", "cat quickly"]))[:, -1]
+    # Between the two words of each probe, the last level counts all but identical vectors.
+    alike, unlike = vectors.pool(pa.array(["cat dog", "cat quickly"]))[:, quality.LIKENESS.stop - 1]
     assert alike > 0 == unlike
 
 
 def test_pooling_in_steps_covers_the_whole_text(monkeypatch):
     table = np.random.default_rng(0).normal(0, 0.125, (quality.N_SLOTS, quality.N_DIMENSIONS))
-    vectors = quality.WordVectors(table, np.zeros(quality.N_FEATURES))
+    vectors = quality.WordVectors(table, np.zeros(quality.LIKENESS.stop))
     texts = pa.array([prose(0, 1000), "", prose(1, 8)])
     at_once = vectors.pool(texts)
     monkeypatch.setattr(quality, "WORDS_AT_ONCE", 7)
