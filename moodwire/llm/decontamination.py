@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodwire.llm import arrays, latent_space
-from moodwire.llm.corpus import id_and_text, lottery, readable, text_volume, without_ids
+from moodwire.llm.corpus import id_and_text, identified, lottery, readable, text_volume, without_ids
 from moodwire.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, plain_words
+from moodwire.operators.columns import named
 from moodwire.operators.ranking import top_per_group
 from moodwire.settings import MIB, Limit
 from moodwire.storage.scratch import materialize, materialize_measuring
@@ -52,13 +53,15 @@ class LeakRules:
     ``min_overlap`` is the share of an item's words that must stand in order in one place, and
     ``min_overlap_with_answer`` the share that does if the answer stands there too. Either way, the
     words found there must carry ``min_weight`` of the item's squared IDF, as common words line up
-    by chance. An item under ``min_words`` proves nothing and is ignored. The latent space has
-    ``rank`` dimensions, fitted on the items and about ``sample_passages`` of the documents'.
+    by chance. A quotation of ``min_quote`` words in a row is a leak whatever the item's length,
+    and an item under ``min_words`` proves nothing and is ignored. The latent space has ``rank``
+    dimensions, fitted on the items and about ``sample_passages`` of the documents'.
     """
 
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     min_weight: float = 1 / 3
+    min_quote: int = 13
     min_words: int = 6
     min_cosine: float = 0.2
     rank: int = 128
@@ -112,7 +115,8 @@ def find_leaks(
 def flag_contaminated(docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Per row with an id: ``doc_id``, ``contaminated`` and its strongest leak, or nulls."""
     strongest = _strongest(leaks, ["doc_id"])
-    flagged = id_and_text(docs, id_col, id_col).select("doc_id").join(strongest, "doc_id", "left")
+    ids = identified(docs, id_col).select(named(id_col).alias("doc_id"))
+    flagged = ids.join(strongest, "doc_id", "left")
     contaminated = F.col("overlap").isNotNull().alias("contaminated")
     return flagged.select("doc_id", contaminated, *strongest.columns[1:])
 
@@ -198,17 +202,23 @@ class ItemIndex:
     def _verify(self, words: np.ndarray, start: int, item: int) -> dict | None:
         wanted, answer = self.passages.words_of(item), self.answers[item]
         nearby = words[max(0, start - len(wanted)) : start + PASSAGE_WORDS + len(wanted)]
-        weights = self.space.idf[wanted % latent_space.N_TERMS] ** 2
-        if weights[np.isin(wanted, nearby)].sum() < self.rules.min_weight * weights.sum():
-            return None
         overlap = common_subsequence(wanted.tolist(), nearby.tolist()) / len(wanted)
         has_answer = bool(answer) and answer in nearby.tobytes()
-        if overlap < (self.rules.min_overlap_with_answer if has_answer else self.rules.min_overlap):
+        weights, rules = self.space.idf[wanted % latent_space.N_TERMS] ** 2, self.rules
+        is_reworded = (
+            overlap >= (rules.min_overlap_with_answer if has_answer else rules.min_overlap)
+            and weights[np.isin(wanted, nearby)].sum() >= rules.min_weight * weights.sum()
+        )
+        if not (is_reworded or _runs(wanted, rules.min_quote) & _runs(nearby, rules.min_quote)):
             return None
         found = {"near_word": start, "overlap": overlap, "has_answer": has_answer}
         return found | {"item_id": self.item_ids[item]}
 
 
+def _runs(words: np.ndarray, length: int) -> set[bytes]:
+    return {words[at : at + length].tobytes() for at in range(len(words) - length + 1)}
+
+
 def _strongest(leaks: DataFrame, keys: list[str]) -> DataFrame:
     order = [F.desc("overlap"), F.asc_nulls_last("item_id"), "near_word"]
     return top_per_group(leaks, keys, order, 1).drop("rank_no")

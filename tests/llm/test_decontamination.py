@@ -72,14 +72,16 @@ def test_copies_and_rewordings_are_all_found_and_nothing_else(spark, configure,
     assert_same_rows(leaks["doc_id", "item_id"], [(n, n) for n, _ in ITEMS])
 
 
-def test_a_loose_rewording_counts_only_with_the_answer(spark):
+def test_a_loose_rewording_needs_the_answer_and_a_quotation_thirteen_words(spark):
     question = " ".join(f"q{n}" for n in range(30))
     loose = edited(question, 0, 15)
     rows = [(1, hidden(f"{loose} It is Blue Whale.", 1)), (2, hidden(f"{loose} a red whale", 2))]
-    rows += [(n, prose(n, 300)) for n in range(3, 30)]
+    rows += [(n, hidden(" ".join(question.split()[:n]), n)) for n in (12, 13)]
+    rows += [(n, prose(n, 300)) for n in range(20, 50)]
     benchmark = frame(spark, BENCHMARK, [(9, question, "blue whale")])
     leaks = find_leaks(documents(spark, rows), benchmark, LeakRules(rank=16), answer_col="answer")
-    assert_same_rows(leaks["doc_id", "item_id", "overlap", "has_answer"], [(1, 9, 0.5, True)])
+    expected = [(1, 9, 0.5, True), (13, 9, 13 / 30, False)]
+    assert_same_rows(leaks["doc_id", "item_id", "overlap", "has_answer"], expected)
 
 
 def test_odd_rows_on_both_sides(spark):
