@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import struct
+import zlib
+
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from moodwire.llm import __main__ as command_line
 from moodwire.llm import queries, queries_sql
 from moodwire.llm.corpus import SCHEMAS
 from moodwire.storage.scratch import materialize
@@ -73,3 +77,25 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tmp_pa
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_the_command_line_writes_a_query_under_its_name(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda _name: spark)
+    # The conversation is made up.
+    turns = [(1, 0, "user", "Hi"), (2, 0, "user", "Hi"), (2, 1, "assistant", "Hello")]
+    tables = write_corpus(tmp_path, conversations=turns)
+    command_line.main(["chat_transcripts", "--tables", tables, "--output", output])
+    written = spark.read.parquet(f"{output}/chat_transcripts")
+    assert_same_rows(written["conv_id", "n_turns"], [(2, 2)])
+
+
+def test_the_manifests_of_packing_sharding_and_archiving(spark, tmp_path):
+    pages = [(1, None, "abc"), (2, None, "abc")]
+    folder = write_corpus(tmp_path, documents=[(7, "!")], pages=pages)
+    # The tokenizer's first id is "!", and this is the well-known SHA-1 of "abc".
+    ids_crc, sha1 = zlib.crc32(struct.pack("<2I", 0, 1)), "VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5"
+    assert_same_rows(queries.packed_pieces(spark, folder), [(7, 0, 2, ids_crc, 2, 0, 0)])
+    slot = (7, 2, zlib.crc32(b"!"), "bytes", 0, 0, None)
+    assert_same_rows(queries.shard_manifest(spark, folder), [slot])
+    records = [(1, 3, sha1, "response", None, 1, None), (2, 3, sha1, "revisit", 1, 1, None)]
+    assert_same_rows(queries.archived_pages(spark, folder), records)
