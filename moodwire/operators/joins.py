@@ -40,15 +40,20 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """Shuffle join that spreads each hot key of ``rows`` over many tasks.
 
     Only the hot keys' rows of ``table`` are replicated. Adaptive execution cannot do this when
     ``table`` is an aggregate on the join key, which is the usual case here. The key columns must
     have the same types on both sides, and ``how`` must not preserve unmatched rows of ``table``.
+    ``rows`` are sampled for their ``hot`` keys unless the caller knows those.
     """
-    hot = hot_keys(rows, on)
+    hot = hot_keys(rows, on) if hot is None else hot
     if not hot:
         return rows.join(table, list(on), how)
     salts = _salts_per_key(rows, on, hot)
@@ -84,9 +89,15 @@ def hot_keys(rows: DataFrame, on: Sequence[str], min_rows: int | None = None) ->
         return []
     threshold = min_rows or HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, SIGHTINGS_OF_A_HOT_KEY / threshold)
-    sightings = rows.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on)).count()
-    hottest = sightings.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return [key for key, _ in hottest.take(MAX_HOT_KEYS)]
+    sightings = rows.select(*on).sample(fraction, seed=0).groupBy(*on).count()
+    return hot_among(sightings, on, threshold * fraction)
+
+
+def hot_among(counts: DataFrame, on: Sequence[str], min_count: float | None = None) -> list[int]:
+    """As :func:`hot_keys`, from a table that has each key's ``count`` already."""
+    threshold = min_count or HOT_KEY_ROWS.of(counts.sparkSession)
+    hottest = counts.where(F.col("count") >= threshold).orderBy(F.desc("count"))
+    return [key for (key,) in hottest.select(F.xxhash64(*on)).take(MAX_HOT_KEYS)]
 
 
 def spreading_hash(rows: DataFrame) -> Column:

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.text import words
 from moodwire.operators.columns import with_computed, with_fields
-from moodwire.operators.joins import lookup_join, salted_join
+from moodwire.operators.emotion import merge_sums
+from moodwire.operators.joins import hot_among, lookup_join, salted_join
 from moodwire.operators.word_table import WordTable
+from moodwire.storage.scratch import checkpoint
 
 
 def last_entries(entries: DataFrame) -> DataFrame:
@@ -77,7 +79,10 @@ def score_matched(
     rows: DataFrame, lexicon: Lexicon, keys: Sequence[str], text: str = "text"
 ) -> DataFrame:
     """Give each row the summed ``sentiment`` of all rows with its key; drop keys without a hit."""
-    return salted_join(rows, matched_totals(lexicon.score(rows, text), keys), keys)
+    scored = lexicon.score(rows, text).select(*keys, "sentiment", "n_hits", F.lit(1).alias("count"))
+    totals = checkpoint(merge_sums(scored, keys))
+    matched = totals.where(has_hit()).select(*keys, "sentiment")
+    return salted_join(rows, matched, keys, hot=hot_among(totals, keys))
 
 
 def explode_words(rows: DataFrame, keep: Sequence[str], text: str = "text") -> DataFrame:
