@@ -65,17 +65,19 @@ def drop_copies(
 ) -> DataFrame:
     """The rows that :func:`find_copies` keeps, unchanged and with all their columns."""
     rare, crowded = _by_frequency(identified(docs, id_col), id_col, text_col)
-    compared = _compare_neighbours(rare, text_col, keep)
-    if crowded is not None:
-        in_lanes = _compare_neighbours(crowded, text_col, keep)
-        compared = compared.unionByName(_compare_across_lanes(in_lanes, text_col, keep))
-    return compared.where("kept").select("row.*")
+    kept = _compare_neighbours(rare, text_col, keep).where("kept").select("row.*")
+    if crowded is None:
+        return kept
+    finals = _compare_across_lanes(_compare_neighbours(crowded, text_col, keep), text_col, keep)
+    return kept.union(finals.where("kept").select("row.*"))
 
 
 def normalised(text: Column) -> Column:
-    """A text's UTF-8 bytes, with A-Z and nothing else in lower case."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """A text's bytes, even if they are not UTF-8, with A-Z and nothing else in lower case."""
+    is_ascii = (F.octet_length(text) == F.length(text)) & F.is_valid_utf8(text)
+    by_letter = text
+    for letter in string.ascii_uppercase:
+        by_letter = F.replace(by_letter, F.lit(letter), F.lit(letter.lower()))
     return F.when(is_ascii, F.lower(text)).otherwise(by_letter).cast("binary")
 
 
@@ -89,7 +91,6 @@ def _by_frequency(
         named(id_col).alias("doc_id"),
         normalised(F.substring(text, 1, SPLITTER_CHARS)).alias("head"),
         F.octet_length(text).alias("n_bytes"),
-        F.lit(0).cast("long").alias("lane"),
         F.lit(1).alias("group_size"),
     )
     n_ranges = shuffle_partitions(docs)
@@ -104,7 +105,7 @@ def _by_frequency(
 def _compare_neighbours(rows: DataFrame, text_col: str, keep: Keep) -> DataFrame:
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep is 'smallest' or 'largest', not {keep!r}")
-    keys = ["head", "n_bytes", "lane"]
+    keys = [name for name in ("head", "n_bytes", "lane") if name in rows.columns]
     preference = F.asc("doc_id") if keep == "smallest" else F.desc("doc_id")
     by_content = Window.partitionBy(*keys).orderBy("content", preference)
     among_equals = Window.partitionBy(*keys, "content").orderBy(preference)
