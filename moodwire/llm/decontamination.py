@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodwire.llm import arrays, latent_space
 from moodwire.llm.corpus import id_and_text, identified, lottery, readable, text_volume, without_ids
-from moodwire.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, plain_words
+from moodwire.llm.latent_space import N_TERMS, PASSAGE_WORDS, LatentSpace, Passages, plain_words
 from moodwire.operators.columns import named
 from moodwire.operators.ranking import top_per_group
 from moodwire.settings import MIB, Limit
@@ -153,6 +153,7 @@ class ItemIndex:
     item_ids: list[int | None]
     passages: Passages
     answers: list[bytes]
+    weights: list[np.ndarray]
     probes: np.ndarray
     floors: np.ndarray
     space: LatentSpace
@@ -175,7 +176,9 @@ class ItemIndex:
         filled = np.minimum(n_words - passages.start, PASSAGE_WORDS) / PASSAGE_WORDS
         floors = np.where(n_words < rules.min_words, np.inf, rules.min_cosine * np.sqrt(filled))
         ids, answers = items["item_id"].to_pylist(), [answer.tobytes() for answer in answers]
-        return cls(ids, passages, answers, probes, floors.astype(np.float32), space, rules)
+        squares = (space.idf[passages.words_of(i) % N_TERMS] ** 2 for i in range(len(ids)))
+        weights = [square / (square.sum() or 1) for square in squares]
+        return cls(ids, passages, answers, weights, probes, floors.astype(np.float32), space, rules)
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The leaks in batches of ``doc_id`` and ``text``."""
@@ -200,23 +203,28 @@ class ItemIndex:
             yield from zip(*(column.tolist() for column in columns))
 
     def _verify(self, words: np.ndarray, start: int, item: int) -> dict | None:
-        wanted, answer = self.passages.words_of(item), self.answers[item]
+        wanted, answer, rules = self.passages.words_of(item), self.answers[item], self.rules
         nearby = words[max(0, start - len(wanted)) : start + PASSAGE_WORDS + len(wanted)]
+        # Which of the item's words are there at all settles most candidates.
+        present = bytes(map(set(nearby.tolist()).__contains__, wanted.tolist()))
+        has_weight = self.weights[item] @ np.frombuffer(present, bool) >= rules.min_weight
+        may_be_quoted = b"\1" * rules.min_quote in present
+        is_quoted = may_be_quoted and _share_run(wanted, nearby, rules.min_quote)
+        if not (has_weight or is_quoted):
+            return None
+
         overlap = common_subsequence(wanted.tolist(), nearby.tolist()) / len(wanted)
         has_answer = bool(answer) and answer in nearby.tobytes()
-        weights, rules = self.space.idf[wanted % latent_space.N_TERMS] ** 2, self.rules
-        is_reworded = (
-            overlap >= (rules.min_overlap_with_answer if has_answer else rules.min_overlap)
-            and weights[np.isin(wanted, nearby)].sum() >= rules.min_weight * weights.sum()
-        )
-        if not (is_reworded or _runs(wanted, rules.min_quote) & _runs(nearby, rules.min_quote)):
+        enough = rules.min_overlap_with_answer if has_answer else rules.min_overlap
+        if overlap < enough and not is_quoted:
             return None
         found = {"near_word": start, "overlap": overlap, "has_answer": has_answer}
         return found | {"item_id": self.item_ids[item]}
 
 
-def _runs(words: np.ndarray, length: int) -> set[bytes]:
-    return {words[at : at + length].tobytes() for at in range(len(words) - length + 1)}
+def _share_run(one: np.ndarray, other: np.ndarray, length: int) -> bool:
+    text = other.tobytes()
+    return any(one[at : at + length].tobytes() in text for at in range(len(one) - length + 1))
 
 
 def _strongest(leaks: DataFrame, keys: list[str]) -> DataFrame:
