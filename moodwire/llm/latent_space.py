@@ -13,6 +13,7 @@ from moodwire.llm import arrays
 from moodwire.llm.sums import sum_over_texts
 from moodwire.llm.words import WITHOUT_PUNCTUATION, Words
 from moodwire.settings import MIB
+from moodwire.storage.scratch import release_shuffles
 
 BLOCK_BYTES = MIB // 2
 # A passage is two strides long, so every word lies in two passages.
@@ -81,24 +82,24 @@ class Passages:
         passage, term, count = self.term_counts()
         return np.sqrt(np.bincount(passage, (count * idf[term]) ** 2)).astype(np.float32)
 
-    def project(self, term_vectors: np.ndarray, idf: np.ndarray) -> np.ndarray:
-        """The unit TF-IDF vectors times a matrix, given as that matrix's rows times their IDF."""
-        sums = np.zeros((len(self.strides), term_vectors.shape[1]), np.float32)
-        for terms in self.strides.T:
-            sums += term_vectors.take(terms, axis=0)
-        return (sums[self.first_stride] + sums[self.first_stride + 1]) / self.norms(idf)[:, None]
 
-
-@dataclass(frozen=True)
 class LatentSpace:
-    """Maps passages to the leading singular directions of a passage-term matrix."""
+    """Maps passages to a basis of term space, given as each term's row of it times its IDF."""
+
+    def __init__(self, idf: np.ndarray, term_vectors: np.ndarray):
+        self.idf, self.term_vectors = idf, term_vectors.astype(np.float32, copy=False)
 
-    idf: np.ndarray
-    term_vectors: np.ndarray
+    def __reduce__(self) -> tuple:
+        # Every executor stores what a pass sends it, and half the precision is plenty.
+        return LatentSpace, (self.idf, self.term_vectors.astype(np.float16))
 
     def embed(self, passages: Passages) -> np.ndarray:
         """One latent vector per passage, short if little of the passage lies in the space."""
-        return passages.project(self.term_vectors, self.idf)
+        sums = np.zeros((len(passages.strides), self.term_vectors.shape[1]), np.float32)
+        for terms in passages.strides.T:
+            sums += self.term_vectors.take(terms, axis=0)
+        both_strides = sums[passages.first_stride] + sums[passages.first_stride + 1]
+        return both_strides / passages.norms(self.idf)[:, None]
 
 
 def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -132,17 +133,18 @@ def fit_latent_space(
 
 
 def _gram_times(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    term_vectors = basis * idf[:, None]
+    space = LatentSpace(idf, basis * idf[:, None])
 
     def multiply(product: np.ndarray, block: pa.RecordBatch) -> None:
         passages = Passages.of(block["text"])
         passage, term, count = passages.term_counts()
         scale = block["weight"].to_numpy()[passages.row] / passages.norms(idf)
         cells = count * idf[term] * scale[passage]
-        for column, latent in enumerate(passages.project(term_vectors, idf).T.copy()):
+        for column, latent in enumerate(space.embed(passages).T.copy()):
             product[column] += np.bincount(term, cells * latent[passage], N_TERMS + 1)
 
     product = sum_over_texts(texts, multiply, basis.T.shape, np.float32, BLOCK_BYTES)
+    release_shuffles(texts.sparkSession)
     return np.ascontiguousarray(product.T)
 
 
