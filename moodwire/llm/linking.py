@@ -75,7 +75,8 @@ def smallest_roots(links: DataFrame) -> DataFrame:
         return stars
     components = connected_components(stars.toDF("a", "b"))
     roots = materialize(components.groupBy("component").agg(F.min("node").alias("root")), "roots")
-    return components.join(roots, "component").select(F.col("node").alias("doc_id"), "root")
+    rooted = lookup_join(components, roots, ["component"])
+    return rooted.select(F.col("node").alias("doc_id"), "root")
 
 
 def components_within(
@@ -103,7 +104,7 @@ def components_within(
         return materialize(links, "links")
 
     members, seen = materialize_measuring(
-        members.join(materialize(_tile_counts(members, "n_tiles"), "tile-counts"), "group"),
+        lookup_join(members, _tile_counts(members, "n_tiles"), ["group"]),
         "members",
         n_split=F.count_if(F.col("n_tiles") > 1),
     )
@@ -117,10 +118,11 @@ def components_within(
 
     members, parts = members.where("n_tiles > 1"), smallest_roots(links.where("is_part"))
     strays = materialize(_strays(members, parts), "strays")
-    parties = materialize(_tile_counts(strays, "n_parties"), "party-counts")
-    guests = strays.join(parties, "group").withColumn("tile", F.explode(_all_of("n_tiles")))
+    parties = _tile_counts(strays, "n_parties")
+    guests, hosts = (lookup_join(rows, parties, ["group"]) for rows in (strays, members))
     guests = guests.withColumn("party", _one_of("n_parties", "party"))
-    hosts = members.join(parties, "group").withColumn("party", F.explode(_all_of("n_parties")))
+    guests = guests.withColumn("tile", F.explode(_all_of("n_tiles")))
+    hosts = hosts.withColumn("party", F.explode(_all_of("n_parties")))
     late = links_in(guests.unionByName(hosts.withColumn("tile", own_tile))).select("a", "b")
     return whole.unionByName(smallest_roots(late.union(parts)))
 
@@ -128,7 +130,7 @@ def components_within(
 def _tile_counts(members: DataFrame, name: str) -> DataFrame:
     weight = F.sum(F.col("n_bytes") + MEMBER_BYTES)
     n_tiles = F.least(F.ceil(weight / TILE_BYTES.of(members.sparkSession)), F.count("doc_id"))
-    return members.groupBy("group").agg(n_tiles.alias(name))
+    return materialize(members.groupBy("group").agg(n_tiles.alias(name)), "tile-counts")
 
 
 def _one_of(count: Column | str, purpose: str) -> Column:
@@ -143,5 +145,5 @@ def _strays(members: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = members.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     sizes = rooted.groupBy("group", "root").count()
     mains = sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-    compared = rooted.join(materialize(mains, "main-components"), "group")
+    compared = lookup_join(rooted, materialize(mains, "main-components"), ["group"])
     return compared.where("root != main").select(*members.columns)

@@ -145,14 +145,14 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     sized = captures.withColumn("payload_bytes", F.length("payload").cast("long"))
     index = materialize(sized.drop("payload", "file").distinct(), "capture-index")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    revisits, reference = index.where(is_revisit), ["refers_to_record", "payload_digest"]
+    revisits, original = index.where(is_revisit), ["refers_to_record", "payload_digest"]
     originals = (
         index.where("record_type = 'response' and problem is null")
         .groupBy(F.col("record_id").alias("refers_to_record"), "payload_digest")
         .agg(F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("n"))
-        .join(revisits.select(*reference).distinct(), reference, "left_semi")
+        .join(revisits.select(*original).distinct(), original, "left_semi")
     )
-    revisits = lookup_join(revisits, materialize(originals, "responses"), reference, "left")
+    revisits = lookup_join(revisits, materialize(originals, "responses"), original, "left")
     problem = F.coalesce("problem", F.when(F.col("n").isNull(), "missing_original"))
     revisits = revisits.withColumns({"payload_bytes": F.col("n"), "problem": problem}).drop("n")
     return index.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
