@@ -22,9 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from moodwire.llm import arrays, latent_space
+from moodwire.llm import arrays
 from moodwire.llm.corpus import id_and_text, identified, lottery, readable, text_volume, without_ids
-from moodwire.llm.latent_space import N_TERMS, PASSAGE_WORDS, LatentSpace, Passages, plain_words
+from moodwire.llm.latent_space import (
+    BLOCK_BYTES,
+    N_TERMS,
+    PASSAGE_WORDS,
+    LatentSpace,
+    Passages,
+    fit_latent_space,
+    inverse_frequencies,
+    plain_words,
+)
 from moodwire.operators.columns import named
 from moodwire.operators.ranking import top_per_group
 from moodwire.settings import MIB, Limit
@@ -94,7 +103,7 @@ def find_leaks(
     item_bytes = text_volume(items.select(F.concat_ws("", "text", "answer").alias("text")))
     n_shards = max(1, math.ceil(item_bytes / SHARD_BYTES.of(docs.sparkSession)))
 
-    idf, n_passages = latent_space.inverse_frequencies(texts.unionByName(items, True))
+    idf, n_passages = inverse_frequencies(texts.unionByName(items, True))
     sample = texts.where(lottery("doc_id") * n_passages < rules.sample_passages).hint("rebalance")
     sample, seen = materialize_measuring(sample, "sample", n_bytes=F.sum(F.octet_length("text")))
     # The sample brings in how words are used, but may not outweigh the items it is to tell apart.
@@ -104,7 +113,7 @@ def find_leaks(
     def search(shard_no: int) -> DataFrame:
         shard = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_shards)) == shard_no)
         weighted = background.union(shard.select("text", F.lit(1.0)))
-        space = latent_space.fit_latent_space(weighted, idf, rules.rank)
+        space = fit_latent_space(weighted, idf, rules.rank)
         index = ItemIndex.of(shard.toArrow(), space, rules)
         return materialize(texts.mapInArrow(index.search, from_arrow_schema(LEAKS)), "leaks")
 
@@ -182,7 +191,7 @@ class ItemIndex:
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The leaks in batches of ``doc_id`` and ``text``."""
-        for block in arrays.text_blocks(batches, latent_space.BLOCK_BYTES):
+        for block in arrays.text_blocks(batches, BLOCK_BYTES):
             passages, ids, leaks = Passages.of(block["text"]), block["doc_id"].to_pylist(), {}
             for cosine, row, start, item in sorted(self.candidates(passages), reverse=True):
                 if (row, item) not in leaks:
