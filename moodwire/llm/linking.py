@@ -3,12 +3,13 @@
 A group that fits a task is flooded there: a member that has been reached is not compared again, so
 near copies cost one comparison each. A larger group is cut into tiles, which a few shared anchors
 tie together. Only the members that this leaves outside the group's main component, the *strays*,
-have to meet every tile.
+have to meet every tile. Where strays abound, the caller's shortlist spares most of them that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,13 @@ LINK_BYTES = 16
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
 
 
+class Shortlist(NamedTuple):
+    """Every link is one of the ``pairs`` (``a``, ``b``) or touches an ``unsettled`` ``doc_id``."""
+
+    pairs: DataFrame
+    unsettled: DataFrame
+
+
 def flood(size: int, is_linked: LinkTest) -> np.ndarray:
     """For each of ``size`` members, the lowest member that a chain of links leads to."""
     roots, waiting = np.arange(size), np.arange(size)
@@ -80,13 +88,17 @@ def smallest_roots(links: DataFrame) -> DataFrame:
 
 
 def components_within(
-    members: DataFrame, payloads: DataFrame, link_test: Callable[[pa.ChunkedArray], LinkTest]
+    members: DataFrame,
+    payloads: DataFrame,
+    link_test: Callable[[pa.ChunkedArray], LinkTest],
+    shortlist: Callable[[DataFrame], Shortlist] | None = None,
 ) -> DataFrame:
     """``doc_id`` and ``root``, the smallest id it is linked to through members of its groups.
 
     ``members`` has ``group``, ``doc_id`` and ``n_bytes``, the size of that document's ``payload``
-    in ``payloads``. ``link_test`` prepares the comparison of some payloads. A document that is its
-    own root may be missing, and one in several groups may have a root in each.
+    in ``payloads``. ``link_test`` prepares the comparison of some payloads, and ``shortlist`` says
+    where links can lie among many. A document that is its own root may be missing, and one in
+    several groups may have a root in each.
     """
 
     def flood_tile(tile: pa.Table) -> pa.Table:
@@ -117,9 +129,19 @@ def components_within(
         return whole
 
     members, parts = members.where("n_tiles > 1"), smallest_roots(links.where("is_part"))
-    strays = materialize(_strays(members, parts), "strays")
-    parties = _tile_counts(strays, "n_parties")
-    guests, hosts = (lookup_join(rows, parties, ["group"]) for rows in (strays, members))
+    guests = materialize(_strays(members, parts), "strays")
+    parties = _tile_counts(guests, "n_parties")
+    loose_groups = parties.where("n_parties > 1")
+    if shortlist and not loose_groups.isEmpty():
+        loose = lookup_join(members, loose_groups, ["group"], "left_semi")
+        found = shortlist(lookup_join(payloads, loose.select("doc_id"), ["doc_id"], "left_semi"))
+        families = smallest_roots(found.pairs).withColumnRenamed("root", "group")
+        families = families.join(loose.select("doc_id", "n_bytes"), "doc_id")
+        parts = parts.union(components_within(families, payloads, link_test))
+        guests = _fewer(guests, loose.join(found.unsettled, "doc_id", "left_semi"), loose_groups)
+        parties = _tile_counts(guests, "n_parties")
+
+    guests, hosts = (lookup_join(rows, parties, ["group"]) for rows in (guests, members))
     guests = guests.withColumn("party", _one_of("n_parties", "party"))
     guests = guests.withColumn("tile", F.explode(_all_of("n_tiles")))
     hosts = hosts.withColumn("party", F.explode(_all_of("n_parties")))
@@ -133,6 +155,15 @@ def _tile_counts(members: DataFrame, name: str) -> DataFrame:
     return materialize(members.groupBy("group").agg(n_tiles.alias(name)), "tile-counts")
 
 
+def _fewer(strays: DataFrame, unsettled: DataFrame, groups: DataFrame) -> DataFrame:
+    """The strays, replaced by the unsettled members in those groups where these are fewer."""
+    rivals = groups.join(_tile_counts(unsettled, "n_unsettled"), "group", "left")
+    replaced = rivals.where("coalesce(n_unsettled, 0) < n_parties").select("group")
+    strays = lookup_join(strays, replaced, ["group"], "left_anti")
+    unsettled = lookup_join(unsettled, replaced, ["group"], "left_semi")
+    return materialize(strays.unionByName(unsettled), "guests")
+
+
 def _one_of(count: Column | str, purpose: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(purpose), "doc_id"), count)
 

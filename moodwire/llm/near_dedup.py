@@ -3,7 +3,8 @@
 1. One pass sketches every text. Of documents with the same shingles, only one goes on.
 2. A chosen-path join over the sketches gathers the documents that look alike into neighbourhoods.
 3. Within each neighbourhood, links are confirmed on the full shingle sets. A text is thus fetched
-   for its neighbourhood, and not for every tree or pair in which it turns up.
+   for its neighbourhood, and not for every tree or pair in which it turns up. A large
+   neighbourhood that only a shared template holds together is taken apart by its rare shingles.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from moodwire.llm import arrays
 from moodwire.llm.arrays import GOLDEN, mix
 from moodwire.llm.chosen_path import Forest, likely_links, minwise_sketches
 from moodwire.llm.corpus import id_and_text, without_ids
-from moodwire.llm.linking import LinkTest, components_within, smallest_roots
+from moodwire.llm.linking import LinkTest, Shortlist, components_within, smallest_roots
+from moodwire.llm.rare_shingles import shortlist_links
 from moodwire.llm.words import Words, window_hashes
 from moodwire.operators.joins import salted_join
 from moodwire.operators.ranking import earliest
@@ -53,7 +55,7 @@ def find_near_duplicates(
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
-    forest = Forest(threshold, recall)
+    forest, share = Forest(threshold, recall), Fraction(threshold).limit_denominator(10**6)
     texts = id_and_text(docs, id_col, text_col)
     sketched = texts.mapInArrow(partial(_sketch, width=shingle_words), SKETCHES)
     sketched = materialize(sketched, "sketches")
@@ -64,7 +66,8 @@ def find_near_duplicates(
     roots = components_within(
         neighbourhoods.join(sets.select("doc_id", "n_bytes"), "doc_id"),
         texts.withColumnRenamed("text", "payload"),
-        partial(_jaccard_test, width=shingle_words, threshold=threshold),
+        partial(_jaccard_test, width=shingle_words, share=share),
+        partial(_shortlist, width=shingle_words, share=share),
     )
 
     root_of_set = sets.join(roots, "doc_id", "left").select(
@@ -119,7 +122,18 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
         )
 
 
-def _jaccard_test(texts: pa.ChunkedArray, width: int, threshold: float) -> LinkTest:
+def _shortlist(payloads: DataFrame, width: int, share: Fraction) -> Shortlist:
+    def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in arrays.text_blocks(batches, BLOCK_BYTES):
+            shingles, offsets = shingle_sets(block["text"], width)
+            sets = arrays.list_column(shingles.view(np.int64), offsets)
+            yield pa.record_batch({"doc_id": block["doc_id"], "shingles": sets})
+
+    texts = payloads.withColumnRenamed("payload", "text")
+    return shortlist_links(texts.mapInArrow(as_sets, "doc_id long, shingles array<long>"), share)
+
+
+def _jaccard_test(texts: pa.ChunkedArray, width: int, share: Fraction) -> LinkTest:
     shingles, offsets = shingle_sets(texts, width)
     sizes = np.diff(offsets)
     # Each set becomes a bitmap over the shingles that more than one of the texts has.
@@ -128,7 +142,6 @@ def _jaccard_test(texts: pa.ChunkedArray, width: int, threshold: float) -> LinkT
     bitmaps = np.zeros((len(sizes), len(vocabulary) // 64 + 1), np.uint64)
     cell = arrays.owners(sizes)[shared] * bitmaps.shape[1] + bit // 64
     np.add.at(bitmaps.ravel(), cell, np.uint64(1) << (bit % 64).astype(np.uint64))
-    share = Fraction(threshold).limit_denominator(10**6)
 
     def is_linked(one: int, others: np.ndarray) -> np.ndarray:
         common = np.bitwise_count(bitmaps[others] & bitmaps[one]).sum(axis=1, dtype=np.int64)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from moodwire.llm.chosen_path import TASK_NODE_ROWS, Forest
 from moodwire.llm.linking import TILE_BYTES, smallest_roots
 from moodwire.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from moodwire.llm.rare_shingles import MAX_HOLDERS, shortlist_links
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.samples import IDENTIFIED_ROWS, ODD_ROWS, documents, edited, numbered, prose
@@ -51,6 +53,32 @@ def test_crowds_chains_and_templates_whether_or_not_they_fit_a_task(spark, confi
     assert_same_rows(find_near_duplicates(documents(spark, rows)), by_all_pairs(rows, 5))
 
 
+def test_copies_among_the_documents_of_one_template_are_all_linked(spark, configure):
+    configure({TILE_BYTES.name: 100_000})
+    filled = [f"{prose(1, 250)} {prose(n, 50)}" for n in range(100, 300)]
+    few = [edited(text, n, 1 + n % 9) for n, text in enumerate(filled[:40])]
+    many = [edited(filled[50 + n % 2], n, 1) for n in range(3 * MAX_HOLDERS)]
+    rows = numbered([*filled, *few, *many])
+    rows += rows[:5]
+    assert_same_rows(find_near_duplicates(documents(spark, rows)), by_all_pairs(rows, 5))
+
+
+def test_rare_shingles_rule_out_a_template_but_no_pair_at_the_threshold(spark):
+    def own(first: int, count: int) -> list[int]:
+        return list(range(1000 * first, 1000 * first + count))
+
+    template = own(0, 70)
+    sets = {n: template + own(n, 20) for n in range(10, 200)}
+    # 1 and 2 share 80 of 100 shingles, 3 and 4 only 79 of 101, and 5 has next to nothing rare.
+    sets |= {n: template + own(500, 10) + own(n, 10) for n in (1, 2)}
+    sets |= {n: template + own(501, 9) + own(n, 11) for n in (3, 4)}
+    sets[5] = template + own(5, 1)
+    table = frame(spark, "doc_id bigint, shingles array<bigint>", list(sets.items()))
+    found = shortlist_links(table, Fraction(4, 5))
+    assert_same_rows(found.pairs, [(1, 2)])
+    assert_same_rows(found.unsettled, [(5,)])
+
+
 def test_links_that_fill_several_tiles_are_connected_across_them(spark, configure):
     configure({TILE_BYTES.name: 200})
     links = frame(spark, "a bigint, b bigint", [(n + 2, n) for n in range(30)])
