@@ -72,6 +72,23 @@ def test_copies_and_rewordings_are_all_found_and_nothing_else(spark, configure,
     assert_same_rows(leaks["doc_id", "item_id"], [(n, n) for n, _ in ITEMS])
 
 
+def test_short_quotations_of_long_items_are_recalled_as_by_comparing_all_windows(spark):
+    def windows(text: str) -> set[tuple]:
+        words = text.split()
+        return {tuple(words[at : at + 13]) for at in range(len(words) - 12)}
+
+    items = [(n, prose(2000 + n, 60 + n % 100)) for n in range(400)]
+    quotations = [" ".join(text.split()[n % 40 :][: 13 + n % 4]) for n, text in items]
+    rows = [(n, hidden(quotation, n)) for n, quotation in enumerate(quotations)]
+    item_of = {window: n for n, text in items for window in windows(text)}
+    expected = {(n, item_of[w]) for n, text in rows for w in windows(text) & item_of.keys()}
+
+    leaks = find_leaks(documents(spark, rows), frame(spark, BENCHMARK, items))
+    found = set(map(tuple, leaks["doc_id", "item_id"].collect()))
+    assert found <= expected
+    assert len(found) >= 0.9 * len(expected)
+
+
 def test_a_loose_rewording_needs_the_answer_and_a_quotation_thirteen_words(spark):
     question = " ".join(f"q{n}" for n in range(30))
     loose = edited(question, 0, 15)
