@@ -22,7 +22,9 @@ from moodwire.operators.ranking import top_per_group
 from moodwire.storage.scratch import checkpoint
 
 BUCKET_ROWS = 256
+# A query crosses this many planes, or this share of them if that is more, to keep up its recall.
 CROSSED_PLANES = 8
+CROSSED_SHARE = 2 / 3
 # A bucket with more candidates than this is compared in parts.
 PART_ROWS = 4_096
 QUERIES_AT_ONCE = 1_024
@@ -89,7 +91,8 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int, planes: np.ndarra
         return parted.select("bucket", "part", "word", "vector").groupBy("bucket", "part")
 
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1))
-    asking = in_parts(_in_buckets(queries, planes, CROSSED_PLANES), every_part)
+    n_crossed = max(CROSSED_PLANES, math.ceil(CROSSED_SHARE * len(planes)))
+    asking = in_parts(_in_buckets(queries, planes, n_crossed), every_part)
     offered = in_parts(placed, F.pmod(F.xxhash64("word"), "n_parts"))
     best = asking.cogroup(offered).applyInArrow(keep_best, NEIGHBOURS_SCHEMA)
     return top_per_group(best, ["word"], [F.desc("similarity"), "neighbour"], k)
