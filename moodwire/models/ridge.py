@@ -76,11 +76,9 @@ def _solve(
 def _with_image(state: DataFrame, cells_with: Lookup, penalty: float) -> DataFrame:
     """Add ``image``, which is (X'X + penalty) times ``direction``."""
     prediction = F.sum(F.col("count") * F.col("direction")).over(Window.partitionBy("post_id"))
-    products = (
-        cells_with(state.select("word", "direction"))
-        .withColumn("prediction", prediction)
-        .groupBy("word")
-        .agg(F.sum(F.col("count") * F.col("prediction")).alias("image"))
-    )
-    image = F.col("image") + penalty * F.col("direction")
-    return state.join(products, "word").withColumn("image", image)
+    cells = cells_with(state.select("word", "direction"))
+    products = cells.select("word", (F.col("count") * prediction).alias("image"))
+    # A word's own row is summed with its products, which takes one shuffle less than a join.
+    own = state.withColumn("image", penalty * F.col("direction"))
+    sums = (F.sum(name).alias(name) for name in own.columns if name != "word")
+    return own.unionByName(products, allowMissingColumns=True).groupBy("word").agg(*sums)
