@@ -1,9 +1,9 @@
 """Exact connected components inside groups of any size, without listing the groups' pairs.
 
-A group that fits a task is flooded there: a member that has been reached is not compared again, so
-near copies cost one comparison each. A larger group is cut into tiles, which a few shared anchors
-tie together. Only the members that this leaves outside the group's main component, the *strays*,
-have to meet every tile. Where strays abound, the caller's shortlist spares most of them that.
+A small group is flooded in one task: a member that has been reached is not compared again, so near
+copies cost one comparison each. A larger group is dealt over lanes, which a few shared anchors tie
+together. Only the members that this leaves outside the group's main component, the *strays*, have
+to meet all others, a tile at a time. Where strays abound, the caller's shortlist spares most that.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from moodwire.storage.scratch import checkpoint_measuring, materialize, material
 TILE_BYTES = Limit("spark.moodwire.llm.tileBytes", 4 * MIB)
 # What a member weighs besides its payload, which bounds the members of a tile.
 MEMBER_BYTES = 1024
-MEMBERS_PER_ANCHOR = 32
+# A lane costs no more than its members, so it is far smaller than a tile, which strays must visit.
+MEMBERS_PER_LANE = 128
+MEMBERS_PER_ANCHOR = 16
 LINK_BYTES = 16
 
 # Given one member's number and those of others, tells which of the others it is linked with.
@@ -106,31 +108,36 @@ def components_within(
         ids = tile["doc_id"].to_numpy()
         roots = ids[flood(len(ids), link_test(tile["payload"]))]
         linked, first = np.unique(ids[ids != roots], return_index=True)
-        is_part = np.full(len(linked), tile["n_tiles"][0].as_py() > 1)
+        is_part = np.full(len(linked), tile["n_lanes"][0].as_py() > 1)
         return pa.table({"a": linked, "b": roots[ids != roots][first], "is_part": is_part})
 
     def links_in(seats: DataFrame) -> DataFrame:
-        seats = seats.select("group", "doc_id", "n_tiles", "tile", "party")
+        seats = seats.select("group", "doc_id", "n_lanes", "tile", "party")
         tiles = lookup_join(payloads, seats, ["doc_id"]).groupBy("group", "tile", "party")
         links = tiles.applyInArrow(flood_tile, "a long, b long, is_part boolean")
         return materialize(links, "links")
 
     members, seen = materialize_measuring(
-        lookup_join(members, _tile_counts(members, "n_tiles"), ["group"]),
+        lookup_join(members, _layouts(members), ["group"]),
         "members",
-        n_split=F.count_if(F.col("n_tiles") > 1),
+        n_split=F.count_if(F.col("n_lanes") > 1),
     )
-    is_anchor = _one_of(F.col("n_tiles") * MEMBERS_PER_ANCHOR, "anchor") == 0
-    own_tile = _one_of("n_tiles", "tile")
-    tiles = F.when(is_anchor, _all_of("n_tiles")).otherwise(F.array(own_tile))
-    links = links_in(members.withColumn("tile", F.explode(tiles)).withColumn("party", F.lit(0)))
+    n_lanes = F.col("n_lanes")
+    # Lanes of a few long texts may draw no anchor, so the group's first member always is one.
+    is_drawn = _one_of(n_lanes * MEMBERS_PER_ANCHOR, "anchor") == 0
+    is_anchor = is_drawn | (F.col("doc_id") == F.col("first_id"))
+    lanes = F.when(is_anchor, _all_of(n_lanes)).otherwise(F.array(_one_of(n_lanes, "lane")))
+    links = links_in(members.withColumn("tile", F.explode(lanes)).withColumn("party", F.lit(0)))
     whole = links.where("not is_part").select(F.col("a").alias("doc_id"), F.col("b").alias("root"))
     if not seen["n_split"]:
         return whole
 
-    members, parts = members.where("n_tiles > 1"), smallest_roots(links.where("is_part"))
-    guests = materialize(_strays(members, parts), "strays")
-    parties = _tile_counts(guests, "n_parties")
+    members, parts = members.where("n_lanes > 1"), smallest_roots(links.where("is_part"))
+    guests, seen = materialize_measuring(_strays(members, parts), "strays", n=F.count("doc_id"))
+    if not seen["n"]:
+        return whole.unionByName(parts)
+
+    parties = _parties(guests)
     loose_groups = parties.where("n_parties > 1")
     if shortlist and not loose_groups.isEmpty():
         loose = lookup_join(members, loose_groups, ["group"], "left_semi")
@@ -139,25 +146,45 @@ def components_within(
         families = families.join(loose.select("doc_id", "n_bytes"), "doc_id")
         parts = parts.union(components_within(families, payloads, link_test))
         guests = _fewer(guests, loose.join(found.unsettled, "doc_id", "left_semi"), loose_groups)
-        parties = _tile_counts(guests, "n_parties")
+        parties = _parties(guests)
 
     guests, hosts = (lookup_join(rows, parties, ["group"]) for rows in (guests, members))
+    # A few guests can afford to visit every lane, which keeps their hosts spread over many tasks.
+    are_few = F.col("n_guests") <= MEMBERS_PER_LANE
+    n_stops = F.when(are_few, F.col("n_lanes")).otherwise(F.col("n_tiles"))
     guests = guests.withColumn("party", _one_of("n_parties", "party"))
-    guests = guests.withColumn("tile", F.explode(_all_of("n_tiles")))
-    hosts = hosts.withColumn("party", F.explode(_all_of("n_parties")))
-    late = links_in(guests.unionByName(hosts.withColumn("tile", own_tile))).select("a", "b")
+    guests = guests.withColumn("tile", F.explode(_all_of(n_stops)))
+    hosts = hosts.withColumn("party", F.explode(_all_of(F.col("n_parties"))))
+    hosts = hosts.withColumn("tile", _one_of(n_stops, "tile"))
+    late = links_in(guests.unionByName(hosts)).select("a", "b")
     return whole.unionByName(smallest_roots(late.union(parts)))
 
 
-def _tile_counts(members: DataFrame, name: str) -> DataFrame:
+def _tiles_needed(members: DataFrame) -> Column:
     weight = F.sum(F.col("n_bytes") + MEMBER_BYTES)
-    n_tiles = F.least(F.ceil(weight / TILE_BYTES.of(members.sparkSession)), F.count("doc_id"))
-    return materialize(members.groupBy("group").agg(n_tiles.alias(name)), "tile-counts")
+    return F.least(F.ceil(weight / TILE_BYTES.of(members.sparkSession)), F.count("doc_id"))
+
+
+def _layouts(members: DataFrame) -> DataFrame:
+    """Each group's ``n_tiles``, ``n_lanes`` and ``first_id``."""
+    n_tiles = _tiles_needed(members)
+    n_lanes = F.greatest(n_tiles, F.ceil(F.count("doc_id") / MEMBERS_PER_LANE))
+    layouts = members.groupBy("group").agg(
+        n_tiles.alias("n_tiles"), n_lanes.alias("n_lanes"), F.min("doc_id").alias("first_id")
+    )
+    return materialize(layouts, "layouts")
+
+
+def _parties(guests: DataFrame) -> DataFrame:
+    """Each group's ``n_guests``, and the ``n_parties`` of a tile's size in which they travel."""
+    counts = (_tiles_needed(guests).alias("n_parties"), F.count("doc_id").alias("n_guests"))
+    return materialize(guests.groupBy("group").agg(*counts), "parties")
 
 
 def _fewer(strays: DataFrame, unsettled: DataFrame, groups: DataFrame) -> DataFrame:
     """The strays, replaced by the unsettled members in those groups where these are fewer."""
-    rivals = groups.join(_tile_counts(unsettled, "n_unsettled"), "group", "left")
+    counts = _parties(unsettled).select("group", F.col("n_parties").alias("n_unsettled"))
+    rivals = groups.join(counts, "group", "left")
     replaced = rivals.where("coalesce(n_unsettled, 0) < n_parties").select("group")
     strays = lookup_join(strays, replaced, ["group"], "left_anti")
     unsettled = lookup_join(unsettled, replaced, ["group"], "left_semi")
@@ -168,8 +195,8 @@ def _one_of(count: Column | str, purpose: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(purpose), "doc_id"), count)
 
 
-def _all_of(count: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+def _all_of(count: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), count - 1)
 
 
 def _strays(members: DataFrame, roots: DataFrame) -> DataFrame:
