@@ -149,9 +149,9 @@ def components_within(
         parties = _parties(guests)
 
     guests, hosts = (lookup_join(rows, parties, ["group"]) for rows in (guests, members))
-    # A few guests can afford to visit every lane, which keeps their hosts spread over many tasks.
-    are_few = F.col("n_guests") <= MEMBERS_PER_LANE
-    n_stops = F.when(are_few, F.col("n_lanes")).otherwise(F.col("n_tiles"))
+    # A party meets about as many hosts at a stop as it has guests, or at least a lane of them.
+    lanes_per_stop = F.ceil(F.col("n_guests") / F.col("n_parties") / MEMBERS_PER_LANE)
+    n_stops = F.greatest("n_tiles", F.ceil(n_lanes / lanes_per_stop))
     guests = guests.withColumn("party", _one_of("n_parties", "party"))
     guests = guests.withColumn("tile", F.explode(_all_of(n_stops)))
     hosts = hosts.withColumn("party", F.explode(_all_of(F.col("n_parties"))))
