@@ -1,29 +1,36 @@
 """Shards of near-equal size, by longest-processing-time scheduling of groups that stay together.
 
 The rule (Graham, 1969) takes the groups from largest to smallest and gives each to the shard with
-the least load. It is sequential, so it runs in two steps. The few largest groups, which decide how
-even the result can be, are scheduled together. All others are dealt into lanes, and each lane
-schedules its own groups on top of its share of the loads so far.
+the least load. It is sequential, but groups of one size are interchangeable. So one task follows
+the rule over just the sizes and their counts, and says how many groups of each size each shard
+takes. B bytes make fewer than √(2B) different sizes. The groups themselves stay spread over the
+tasks, and every shard gets exactly the load that one heap over all groups would give it.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from moodwire.llm import arrays
 from moodwire.llm.corpus import identified, or_empty
 from moodwire.llm.sums import in_stretches, running_sums
 from moodwire.operators.columns import named
 from moodwire.operators.joins import salted_join
-from moodwire.storage.scratch import materialize, materialize_measuring
+from moodwire.storage.scratch import materialize
 
-# Per shard: how many of the largest groups are scheduled first, and how many groups make a lane.
-LARGE_GROUPS_PER_SHARD = 16
-LANE_GROUPS_PER_SHARD = 128
+# A shard takes the groups of a load that rank from ``first`` to ``last`` among them.
+QUOTAS = pa.schema(
+    {"load": pa.int64(), "shard": pa.int32(), "first": pa.int64(), "last": pa.int64()}
+)
+# Groups meet their quotas in blocks of so many ranks, so that a common load is no hot key.
+BLOCK_RANKS = 128
 
 
 def assign_shards(
@@ -71,15 +78,22 @@ def write_shards(docs: DataFrame, slots: DataFrame, folder: str, id_col: str = "
 
 
 def schedule_groups(groups: DataFrame, n_shards: int) -> DataFrame:
-    """Add a ``shard`` to rows of ``group`` (binary) and ``load``."""
-    groups, seen = materialize_measuring(groups, "groups", n=F.count("load"))
-    largest = groups.orderBy(F.desc("load")).limit(LARGE_GROUPS_PER_SHARD * n_shards)
-    is_large = F.col("load") > (largest.agg(F.min("load")).first()[0] or 0)
-    large = materialize(_schedule_lanes(groups.where(is_large), [0] * n_shards, 1), "large-groups")
-    load_of = dict(large.groupBy("shard").sum("load").collect())
-    loads = [load_of.get(shard, 0) for shard in range(n_shards)]
-    n_lanes = max(1, seen["n"] // (LANE_GROUPS_PER_SHARD * n_shards))
-    return large.union(_schedule_lanes(groups.where(~is_large), loads, n_lanes))
+    """Add a ``shard`` to rows of ``group`` (binary) and a positive ``load``."""
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return arrays.record_batches(_quotas(arrays.python_rows(batches), n_shards), QUOTAS)
+
+    groups = in_stretches(groups, "load", ["group"])
+    counts = groups.groupBy("load").count().repartition(1).sortWithinPartitions(F.desc("load"))
+    quotas = materialize(counts.mapInArrow(schedule, from_arrow_schema(QUOTAS)), "quotas")
+    blocks = quotas.withColumn("block", F.explode(F.sequence(_block("first"), _block("last"))))
+    return (
+        running_sums(groups, "load", ["group"], rank=F.lit(1))
+        .withColumn("block", _block("rank"))
+        .join(blocks, ["load", "block"])
+        .where(F.col("rank").between(F.col("first"), F.col("last")))
+        .select("group", "load", "shard")
+    )
 
 
 def to_least_loaded(sizes: Sequence[int], loads: Sequence[float], first: int = 0) -> list[int]:
@@ -94,12 +108,29 @@ def to_least_loaded(sizes: Sequence[int], loads: Sequence[float], first: int = 0
     return chosen
 
 
-def _schedule_lanes(groups: DataFrame, loads: Sequence[int], n_lanes: int) -> DataFrame:
-    def schedule(lane: pa.Table) -> pa.Table:
-        lane = lane.sort_by([("load", "descending"), ("group", "ascending")])
-        shares = [load / n_lanes for load in loads]
-        shards = to_least_loaded(lane["load"].to_pylist(), shares, lane["lane"][0].as_py())
-        return lane.drop_columns("lane").append_column("shard", pa.array(shards, pa.int32()))
-
-    lanes = groups.withColumn("lane", F.pmod(F.xxhash64("group"), F.lit(n_lanes))).groupBy("lane")
-    return lanes.applyInArrow(schedule, "group binary, load long, shard int")
+def share_out(size: int, count: int, loads: Sequence[int]) -> list[int]:
+    """How many of ``count`` equal sizes :func:`to_least_loaded` gives each shard, in few steps."""
+    # All but one per shard are poured in like water. The heap would fill every shard up to that
+    # level before it added to one beyond, and those held back make up for rounding up.
+    poured = max(0, count - len(loads)) * size
+    level = min((poured + below) // n for n, below in enumerate(accumulate(sorted(loads)), 1))
+    taken = [max(0, level - load + size - 1) // size for load in loads]
+    filled = [load + n * size for load, n in zip(loads, taken)]
+    for shard in to_least_loaded([size] * (count - sum(taken)), filled):
+        taken[shard] += 1
+    return taken
+
+
+def _quotas(counts: Iterable[dict], n_shards: int) -> Iterator[dict]:
+    loads = [0] * n_shards
+    for row in counts:
+        size, dealt = row["load"], 0
+        for shard, n in enumerate(share_out(size, row["count"], loads)):
+            if n:
+                yield {"load": size, "shard": shard, "first": dealt + 1, "last": dealt + n}
+                loads[shard] += n * size
+                dealt += n
+
+
+def _block(rank_col: str) -> Column:
+    return F.floor(F.col(rank_col) / BLOCK_RANKS)

@@ -7,8 +7,12 @@ import zlib
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from moodwire.llm.sharding import assign_shards, to_least_loaded, write_shards
+from moodwire.llm import sharding
+from moodwire.llm.sharding import assign_shards, schedule_groups, to_least_loaded, write_shards
+from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.samples import IDENTIFIED_ROWS, ODD_ROWS, documents, numbered
 
@@ -30,6 +34,32 @@ def test_each_size_goes_to_the_least_loaded_shard():
     assert to_least_loaded([1, 1], [0, 0, 0], first=2) == [2, 0]
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.integers(1, 40), st.integers(0, 300), st.lists(st.integers(0, 500), min_size=1))
+def test_equal_sizes_are_shared_out_as_if_one_by_one(size, count, loads):
+    one_by_one = Counter(to_least_loaded([size] * count, loads))
+    assert sharding.share_out(size, count, loads) == [one_by_one[s] for s in range(len(loads))]
+
+
+def test_many_heavy_groups_among_light_ones_give_the_loads_of_one_heap(spark, configure):
+    rng = random.Random(0)
+    sizes = rng.sample(range(10**6, 3 * 10**6), 200) + rng.choices([1, 2, 7], k=30_000)
+    rows = [(n.to_bytes(4), size) for n, size in enumerate(sizes)]
+    groups = frame(spark, "group binary, load bigint", rows)
+    placed = schedule_groups(groups, 4).collect()
+
+    loads, ideal = [0] * 4, [0] * 4
+    for row in placed:
+        loads[row.shard] += row.load
+    for size in sorted(sizes, reverse=True):
+        ideal[ideal.index(min(ideal))] += size
+    assert loads == ideal
+    assert sorted(row[:2] for row in placed) == rows
+
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    assert sorted(schedule_groups(groups.repartition(5), 4).collect()) == sorted(placed)
+
+
 @pytest.mark.parametrize("n_copies", [2, 1500])
 def test_lanes_balance_nearly_as_well_as_one_heap(spark, configure, n_copies):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
