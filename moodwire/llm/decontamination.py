@@ -89,7 +89,8 @@ def find_leaks(
 
     Besides the ids it has ``near_word``, about where the item stands, the ``cosine`` that led
     there, the ``overlap`` and ``has_answer``. Without ``answer_col`` an item's last three words are
-    its answer, as in completion tasks. Case and punctuation do not matter.
+    its answer, as in completion tasks. Case and punctuation do not matter, and in scripts without
+    spaces each character counts as a word.
 
     Null and empty texts match nothing, on either side. An item without an id is still searched.
     Repeated documents and items give one row, and documents without an id none.

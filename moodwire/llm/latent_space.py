@@ -26,14 +26,28 @@ OVERSAMPLING = 8
 # A direction with more than this many passages' worth of weight is scaled down to it, so that what
 # all passages share does not dominate. Scaling weaker ones up would push near copies apart.
 SHARED_FROM = 2.0
-# The spaces and punctuation of Latin-1, of general typography and of CJK scripts.
-WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# The spaces and punctuation of Latin-1, of general typography and of the unspaced scripts.
+WIDE_PUNCTUATION = (
+    r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{30FB}"
+    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}"
+    r"\x{E5A}\x{E5B}\x{F04}-\x{F14}\x{104A}\x{104B}\x{17D4}-\x{17D6}]"
+)
+# A character, with its marks, of a script that puts no spaces between words.
+UNSPACED_CHARACTER = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Bopomofo}\p{Yi}"
+    r"\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+    r"\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}]\p{M}*"
+)
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and offsets of the texts' words, without regard to case or punctuation."""
+    """The hashes and offsets of the texts' words, without regard to case or punctuation.
+
+    In scripts without spaces, such as Chinese, Japanese and Thai, each character is a word.
+    """
     plain = pc.utf8_lower(pc.replace_substring_regex(texts, WIDE_PUNCTUATION, " "))
-    words = Words.of(plain, WITHOUT_PUNCTUATION)
+    spaced = pc.replace_substring_regex(plain, UNSPACED_CHARACTER, r" \0 ")
+    words = Words.of(spaced, WITHOUT_PUNCTUATION)
     return words.hashes(), words.offsets
 
 

@@ -101,6 +101,26 @@ def test_a_loose_rewording_needs_the_answer_and_a_quotation_thirteen_words(spark
     assert_same_rows(leaks["doc_id", "item_id", "overlap", "has_answer"], expected)
 
 
+def test_items_in_unspaced_scripts_are_found_unless_they_are_short(spark):
+    # These questions and the sentences around them are made up for the test.
+    chinese = "小镇的钟楼每天敲响七次，那么三个星期一共敲响多少次？"
+    japanese = "青いロボットは毎朝りんごを三つ運びます。五日でいくつ運びますか。"
+    thai = "แมวสีเขียวกินปลาวันละสามตัวในห้าวันจะกินกี่ตัว"
+    items = [(1, chinese), (2, japanese), (3, thai), (4, "早上好")]
+    rows = [
+        (1, f"老师昨天问我们{chinese}大家都答不上来"),
+        (2, f"宿題はこれです{japanese}むずかしいですね"),
+        (3, f"ครูถามว่า{thai}ไม่มีใครตอบ"),
+        (4, hidden(chinese.replace("，", ", ").replace("一共", "总计"), 4)),
+        (5, "早上好，小镇的面包店今天休息。"),
+        (6, chinese[::-1]),
+    ]
+    rows += [(n, prose(n, 300)) for n in range(20, 50)]
+    leaks = find_leaks(documents(spark, rows), frame(spark, BENCHMARK, items))
+    expected = [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 1, 22 / 24)]
+    assert_same_rows(leaks["doc_id", "item_id", "overlap"], expected)
+
+
 def test_odd_rows_on_both_sides(spark):
     ending = " ".join(LONG_TEXT.split()[-20:])
     items = [(1, SHARED), (1, SHARED), (2, SHARED), (None, ending), (3, None), (4, "lowest id")]
