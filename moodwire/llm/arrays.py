@@ -22,6 +22,7 @@ LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 # What a row weighs besides its text, so that a block of very short texts is bounded too.
 ROW_BYTES = 64
 ROWS_AT_ONCE = 512
+ROWS_PER_SUM = 128
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -68,6 +69,29 @@ def sum_items(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def add_rows(totals: np.ndarray, targets: np.ndarray, rows: np.ndarray, picks: np.ndarray) -> None:
+    """As ``np.add.at(totals, targets, rows[picks])``, but fast for wide rows.
+
+    The rows of a target are summed in a tree, each step adding a row to all sums that lack one.
+    """
+    order = np.argsort(targets.astype(np.min_scalar_type(len(totals))), kind="stable")
+    targets, picks = targets[order], picks[order]
+    while len(targets):
+        starts = np.flatnonzero(ranges(0, np.diff(run_offsets(targets))) % ROWS_PER_SUM == 0)
+        lengths = np.diff(starts, append=len(targets))
+        longest_first = np.argsort(-lengths)
+        firsts = starts[longest_first]
+        sums = rows.take(picks[firsts], axis=0)
+        for step in range(1, lengths.max()):
+            n_open = np.count_nonzero(lengths > step)
+            sums[:n_open] += rows.take(picks[firsts[:n_open] + step], axis=0)
+
+        targets, rows, picks = targets[starts], sums, np.argsort(longest_first)
+        is_whole = multiplicity(targets) == 1
+        totals[targets[is_whole]] += rows[picks[is_whole]]
+        targets, picks = targets[~is_whole], picks[~is_whole]
+
+
 def first_seen(values: np.ndarray) -> np.ndarray:
     """Which elements are the first with their value."""
     return ~pd.Series(values, copy=False).duplicated().to_numpy()

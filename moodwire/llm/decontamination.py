@@ -1,7 +1,7 @@
 """Finding benchmark items that have leaked into documents, word for word or reworded.
 
 1. Documents and items are cut into passages, weighted by an IDF counted over all of them.
-2. A randomised SVD of the items' passages and a sample of the documents' gives a latent space.
+2. A randomised SVD of all passages, the items' and the documents', gives a latent space.
 3. Every passage of every document is searched against the items by cosine in that space.
 4. Around each candidate, the longest common subsequence of words says how much of the item stands
    there in order. A looser match counts only if the item's answer is there as well.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodwire.llm import arrays
-from moodwire.llm.corpus import id_and_text, identified, lottery, readable, text_volume, without_ids
+from moodwire.llm.corpus import id_and_text, identified, readable, text_volume, without_ids
 from moodwire.llm.latent_space import (
     BLOCK_BYTES,
     N_TERMS,
@@ -37,10 +37,12 @@ from moodwire.llm.latent_space import (
 from moodwire.operators.columns import named
 from moodwire.operators.ranking import top_per_group
 from moodwire.settings import MIB, Limit
-from moodwire.storage.scratch import materialize, materialize_measuring
+from moodwire.storage.scratch import materialize
 
 # How much of the benchmark is indexed and sent to the tasks at once.
 SHARD_BYTES = Limit("spark.moodwire.llm.benchmarkShardBytes", 4 * MIB)
+# Every task of the SVD hands on a whole basis, so it should read several times as much text.
+FIT_TASK_BYTES = 128 * MIB
 SCORES_AT_ONCE = 2**21
 CLOSING_WORDS = 3
 LEAKS = pa.schema(
@@ -64,7 +66,7 @@ class LeakRules:
     words found there must carry ``min_weight`` of the item's squared IDF, as common words line up
     by chance. A quotation of ``min_quote`` words in a row is a leak whatever the item's length,
     and an item under ``min_words`` proves nothing and is ignored. The latent space has ``rank``
-    dimensions, fitted on the items and about ``sample_passages`` of the documents'.
+    dimensions, fitted on all passages of the items and the documents.
     """
 
     min_overlap: float = 0.6
@@ -74,7 +76,6 @@ class LeakRules:
     min_words: int = 6
     min_cosine: float = 0.2
     rank: int = 128
-    sample_passages: int = 20_000
 
 
 def find_leaks(
@@ -104,12 +105,12 @@ def find_leaks(
     item_bytes = text_volume(items.select(F.concat_ws("", "text", "answer").alias("text")))
     n_shards = max(1, math.ceil(item_bytes / SHARD_BYTES.of(docs.sparkSession)))
 
-    idf, n_passages = inverse_frequencies(texts.unionByName(items, True))
-    sample = texts.where(lottery("doc_id") * n_passages < rules.sample_passages).hint("rebalance")
-    sample, seen = materialize_measuring(sample, "sample", n_bytes=F.sum(F.octet_length("text")))
-    # The sample brings in how words are used, but may not outweigh the items it is to tell apart.
-    sample_weight = min(1.0, item_bytes / n_shards / (seen["n_bytes"] or 1))
-    background = sample.select("text", F.lit(sample_weight).alias("weight"))
+    idf, _ = inverse_frequencies(texts.unionByName(items, True))
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    n_tasks = max(docs.sparkSession.sparkContext.defaultParallelism, text_bytes // FIT_TASK_BYTES)
+    # The corpus brings in how words are used, but may not outweigh the items it is to tell apart.
+    text_weight = min(1.0, item_bytes / n_shards / text_bytes)
+    background = texts.select("text", F.lit(text_weight).alias("weight")).coalesce(n_tasks)
 
     def search(shard_no: int) -> DataFrame:
         shard = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_shards)) == shard_no)

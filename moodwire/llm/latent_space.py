@@ -23,6 +23,8 @@ PASSAGE_WORDS = 2 * STRIDE
 N_TERMS = 2**15
 PADDING = N_TERMS
 OVERSAMPLING = 8
+# So few vectors stay in the processor's cache while they are summed.
+STRIDES_AT_ONCE = 256
 # A direction with more than this many passages' worth of weight is scaled down to it, so that what
 # all passages share does not dominate. Scaling weaker ones up would push near copies apart.
 SHARED_FROM = 2.0
@@ -109,11 +111,16 @@ class LatentSpace:
 
     def embed(self, passages: Passages) -> np.ndarray:
         """One latent vector per passage, short if little of the passage lies in the space."""
+        return self.term_sums(passages) / passages.norms(self.idf)[:, None]
+
+    def term_sums(self, passages: Passages) -> np.ndarray:
+        """The sum of each passage's term vectors."""
         sums = np.zeros((len(passages.strides), self.term_vectors.shape[1]), np.float32)
-        for terms in passages.strides.T:
-            sums += self.term_vectors.take(terms, axis=0)
-        both_strides = sums[passages.first_stride] + sums[passages.first_stride + 1]
-        return both_strides / passages.norms(self.idf)[:, None]
+        for first in range(0, len(sums), STRIDES_AT_ONCE):
+            some = sums[first : first + STRIDES_AT_ONCE]
+            for terms in passages.strides[first : first + STRIDES_AT_ONCE].T:
+                some += self.term_vectors.take(terms, axis=0)
+        return sums[passages.first_stride] + sums[passages.first_stride + 1]
 
 
 def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -151,15 +158,18 @@ def _gram_times(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndar
 
     def multiply(product: np.ndarray, block: pa.RecordBatch) -> None:
         passages = Passages.of(block["text"])
-        passage, term, count = passages.term_counts()
-        scale = block["weight"].to_numpy()[passages.row] / passages.norms(idf)
-        cells = count * idf[term] * scale[passage]
-        for column, latent in enumerate(space.embed(passages).T.copy()):
-            product[column] += np.bincount(term, cells * latent[passage], N_TERMS + 1)
-
-    product = sum_over_texts(texts, multiply, basis.T.shape, np.float32, BLOCK_BYTES)
+        scale = block["weight"].to_numpy()[passages.row] / passages.norms(idf) ** 2
+        latent = space.term_sums(passages) * scale.astype(np.float32)[:, None]
+        # Each word takes the vectors of both passages that its stride lies in.
+        by_stride = np.zeros((len(passages.strides), latent.shape[1]), np.float32)
+        by_stride[passages.first_stride] = latent
+        by_stride[passages.first_stride + 1] += latent
+        terms = passages.strides.ravel()
+        arrays.add_rows(product, terms, by_stride, np.arange(len(terms)) // STRIDE)
+
+    product = sum_over_texts(texts, multiply, basis.shape, np.float32, BLOCK_BYTES)
     release_shuffles(texts.sparkSession)
-    return np.ascontiguousarray(product.T)
+    return product * idf[:, None]
 
 
 def _inverse_root(gram: np.ndarray, rank: int, floor: float = 0.0) -> np.ndarray:

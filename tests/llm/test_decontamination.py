@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from moodwire.llm import latent_space
+from moodwire.llm import arrays, decontamination, latent_space
 from moodwire.llm.decontamination import (
     SHARD_BYTES,
     LeakRules,
@@ -55,6 +55,32 @@ def test_the_randomised_svd_finds_the_leading_singular_directions(spark):
     assert found @ found.T == pytest.approx(exact[:, :4] @ exact[:, :4].T, abs=0.01)
 
 
+@pytest.mark.parametrize("n_picks", [0, 1, 60_000])
+def test_rows_summed_in_a_tree_equal_those_added_one_by_one(n_picks):
+    rng = np.random.default_rng(0)
+    rows, picks = rng.integers(-9, 9, (50, 3)), rng.integers(0, 50, n_picks)
+    targets = rng.zipf(1.5, n_picks) % 1000
+    found, expected = np.ones((2, 1000, 3), np.int64)
+    arrays.add_rows(found, targets, rows, picks)
+    np.add.at(expected, targets, rows[picks])
+    assert (found == expected).all()
+
+
+def test_every_passage_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch):
+    spaces = []
+
+    def fit_and_keep(*args):
+        spaces.append(latent_space.fit_latent_space(*args))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", fit_and_keep)
+    rows = [(n, f"own{n} {prose(n, 3200)}") for n in range(300)]
+    find_leaks(documents(spark, rows), frame(spark, BENCHMARK, ITEMS[:5]))
+    # A word that the fit has never seen gets no vector.
+    own_words = Passages.of(pa.array([f"own{n}" for n, _ in rows]))
+    assert spaces[0].embed(own_words).any(axis=1).sum() == len(rows)
+
+
 @pytest.mark.parametrize("shard_bytes", [SHARD_BYTES.default, 25_000])
 def test_copies_and_rewordings_are_all_found_and_nothing_else(spark, configure, shard_bytes):
     configure({SHARD_BYTES.name: shard_bytes})
