@@ -1,24 +1,24 @@
 """Finding scores for words, by learning them from labels or spreading them from the word list.
 
-Both work on a table of (post, word) cells and a table with a row per word, so neither the posts
-nor the vocabulary has to fit on one machine.
+Both keep the posts' words and the words' values in distributed tables, so neither the posts nor
+the vocabulary has to fit on one machine.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.measures import POLARITIES
 from moodwire.functions.text import words
 from moodwire.models.naive_bayes import is_labelled
+from moodwire.models.post_blocks import spread_scores
 from moodwire.models.ridge import fit_word_weights
 from moodwire.operators import posts
-from moodwire.operators.joins import repeated_lookup
 from moodwire.operators.scoring import Lexicon, explode_words, last_entries
 from moodwire.sources.tables import Tables
 from moodwire.storage.outputs import publish
-from moodwire.storage.scratch import cached, checkpoint, scratch_folder
+from moodwire.storage.scratch import scratch_folder
 
 PROPAGATION_STEPS = 5
 
@@ -35,23 +35,7 @@ def propagate(statuses: DataFrame, lexicon: Lexicon, steps: int = PROPAGATION_ST
     """
     texts = posts.first_versions(posts.versions(statuses))
     split = lexicon.split_words(texts, F.array_distinct(words("text")))
-    cells = split.select("status_id", "sentiment", "n_words", F.explode("unlisted").alias("word"))
-
-    def step(valued_cells: DataFrame, unlisted_sum: Column) -> DataFrame:
-        post_value = (F.col("sentiment") + unlisted_sum) / F.col("n_words")
-        return checkpoint(
-            valued_cells.withColumn("post_value", post_value)
-            .groupBy("word")
-            .agg(F.count("*").alias("n_posts"), F.avg("post_value").alias("score"))
-        )
-
-    with cached(cells):
-        scores = step(cells, F.lit(0))
-        with repeated_lookup(cells, scores, ["word"]) as cells_with:
-            for _ in range(steps - 1):
-                in_post = F.sum("score").over(Window.partitionBy("status_id"))
-                scores = step(cells_with(scores.select("word", "score")), in_post)
-    return scores
+    return spread_scores(split, steps)
 
 
 def learn_weights(labeled: DataFrame, min_posts: int = MIN_POSTS) -> DataFrame:

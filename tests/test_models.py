@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from moodwire import sql_fragments as sql
 from moodwire.models import regression, segments, topics, word_scores, word_vectors
 from moodwire.models.naive_bayes import NaiveBayes, cross_validate
+from moodwire.models.word_scores_sql import LEXICON_PROPAGATION
 from moodwire.plans.company_posts_sql import COMPANY_DAILY_SENTIMENT
+from moodwire.settings import BLOCK_WORDS
 from moodwire.sources.tables import Tables
 from tests import brute_force
 from tests.builders import at, frame, status
-from tests.compare import assert_same_rows, sql_rows
+from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 
 TARGETS = {"negative": -1, "neutral": 0, "positive": 1}
 
@@ -201,3 +203,30 @@ def test_every_entry_has_its_unlisted_neighbours_in_order_or_nulls(spark, data_d
     assert_same_rows([row[:3] for row in rows], expected)
     assert not any(row.neighbour in listed for row in rows)
     assert rows == sorted(rows, key=lambda row: (row.word, -(row.similarity or 0)))
+
+
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_step_of_propagation_shuffles_less_than_a_byte_per_word_of_the_posts(spark, lexicon):
+    rng, vocabulary = random.Random(0), ["good", *(f"w{n}" for n in range(99))]
+    n_posts, n_words = 5000, 40
+    rows = [status(n, " ".join(rng.sample(vocabulary, n_words))) for n in range(n_posts)]
+    statuses = frame(spark, "statuses", rows)
+
+    def cost(steps: int) -> int:
+        before = shuffled_bytes(spark)
+        assert len(word_scores.propagate(statuses, lexicon, steps).collect()) == 99
+        return shuffled_bytes(spark) - before
+
+    assert 0 < cost(3) - cost(2) < n_posts * n_words
+
+
+def test_propagated_scores_are_the_same_in_many_small_blocks(spark, configure, sample_dir):
+    configure({BLOCK_WORDS.name: 2000, "spark.sql.execution.arrow.maxRecordsPerBatch": 70})
+    found = word_scores.lexicon_propagation(spark, sample_dir)
+    assert_matches_sql(found, LEXICON_PROPAGATION, sample_dir)
