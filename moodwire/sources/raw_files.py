@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.functions.measures import total
+from moodwire.settings import MIB
+
 # How a folder of the form name=value spells an empty value.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# How many bytes of feeds a task takes, and as how many bytes the opening of a file counts.
+TASK_BYTES = 64 * MIB
+OPENING_BYTES = 16 * 1024
 
 
 def read_post_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +26,8 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each XML file in a folder as one fetch, made when the file was last changed.
 
     The path says whose feed it is: either ``<company>/<feed id>.xml``, or any file below folders
-    named ``company=<company>`` and ``feed_id=<feed id>``. Spark does not see files of no bytes.
+    named ``company=<company>`` and ``feed_id=<feed id>``, or ``company=<company>/<feed id>.xml``.
+    Spark does not see files of no bytes.
     """
 
     def from_path(name: str, plain_pattern: str) -> Column:
@@ -28,13 +35,24 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
         named = _unescaped(F.replace(value, F.lit(EMPTY_PARTITION)))
         return F.coalesce(named, F.regexp_extract("path", plain_pattern, 1)).alias(name)
 
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    n_tasks = _tasks_for(files)
+    fetches = files.coalesce(n_tasks).select(
         F.col("path").alias("file_name"),
         from_path("feed_id", r"/([^/]+?)(\.[^./]*)?\z"),
         from_path("company", r"/([^/]+)/[^/]+\z"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").alias("body"),
     )
+    # Spark reads files in the order of their size, which would leave one task all the large ones.
+    return fetches.repartition(n_tasks, "file_name")
+
+
+def _tasks_for(files: DataFrame) -> int:
+    """How many tasks the files' sizes call for. By default Spark starts one per 32 small files."""
+    n_cores = files.sparkSession.sparkContext.defaultParallelism
+    n_bytes = files.coalesce(n_cores).agg(total(F.col("length") + OPENING_BYTES)).first()[0]
+    return max(n_cores, n_bytes // TASK_BYTES)
 
 
 def _unescaped(path: Column) -> Column:
