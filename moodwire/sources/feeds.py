@@ -1,5 +1,7 @@
 """Landed headline feeds, in RSS 2.0, RSS 1.0 or Atom, as entries and news records."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -59,11 +61,13 @@ def news_records(feeds: DataFrame) -> DataFrame:
 
 
 def _parsed(body: Column) -> Column:
-    parse_feed = feed_xml.parse_feed
+    parse_in_portions = feed_xml.parse_in_portions
 
     @F.arrow_udf(from_arrow_type(FEED))
-    def parse_bodies(bodies: pa.Array) -> pa.Array:
-        return pa.array([parse_feed(text) for text in bodies.to_pylist()], FEED)
+    def parse_bodies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for bodies in batches:
+            for feeds in parse_in_portions(text.as_py() for text in bodies):
+                yield pa.array(feeds, FEED)
 
     # As bytes, so that invalid UTF-8 makes one feed malformed instead of failing the task.
     return parse_bodies(body.cast("binary"))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from moodwire.plans import feeds
+from moodwire.sources import feed_xml
 from moodwire.sources.feed_xml import parse_feed
 from moodwire.sources.feeds import parse_feeds
 from moodwire.storage.outputs import read_checked
@@ -89,6 +90,26 @@ def test_invalid_utf8_spoils_only_its_own_feed(spark):
     assert_same_rows(parsed.select("reason"), [("malformed",), (None,)])
 
 
+def test_a_task_holds_only_a_few_parsed_feeds_at_a_time(spark, monkeypatch):
+    class Counted(dict):
+        """Stands in for a parsed feed; its reason is how many of its kind are in memory."""
+
+        alive = 0
+
+        def __init__(self, body: bytes):
+            type(self).alive += 1
+            super().__init__(reason=str(self.alive), entries=[{"title": body.decode().strip()}])
+
+        def __del__(self):
+            type(self).alive -= 1
+
+    monkeypatch.setattr(feed_xml, "parse_feed", Counted)
+    bodies = spark.range(300, numPartitions=1).selectExpr("id", "rpad(id, 50000, ' ') AS body")
+    parsed = parse_feeds(bodies).select("id", "entries.title", "reason").collect()
+    assert [(row.id, row.title) for row in parsed] == [(n, [str(n)]) for n in range(300)]
+    assert max(int(row.reason) for row in parsed) <= 20
+
+
 def test_external_entities_are_not_loaded(tmp_path):
     (tmp_path / "local.txt").write_text("private")
     doctype = f'<!DOCTYPE rss [<!ENTITY x SYSTEM "{tmp_path}/local.txt">]>'
