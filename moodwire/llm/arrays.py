@@ -23,6 +23,7 @@ LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 ROW_BYTES = 64
 ROWS_AT_ONCE = 512
 ROWS_PER_SUM = 128
+ROWS_IN_CACHE = 512
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -72,24 +73,23 @@ def sum_items(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def add_rows(totals: np.ndarray, targets: np.ndarray, rows: np.ndarray, picks: np.ndarray) -> None:
     """As ``np.add.at(totals, targets, rows[picks])``, but fast for wide rows.
 
-    The rows of a target are summed in a tree, each step adding a row to all sums that lack one.
+    Targets with equally many rows are summed side by side, each in a tree, and so few at a time
+    that their rows stay in the processor's cache.
     """
     order = np.argsort(targets.astype(np.min_scalar_type(len(totals))), kind="stable")
     targets, picks = targets[order], picks[order]
-    while len(targets):
-        starts = np.flatnonzero(ranges(0, np.diff(run_offsets(targets))) % ROWS_PER_SUM == 0)
-        lengths = np.diff(starts, append=len(targets))
-        longest_first = np.argsort(-lengths)
-        firsts = starts[longest_first]
-        sums = rows.take(picks[firsts], axis=0)
-        for step in range(1, lengths.max()):
-            n_open = np.count_nonzero(lengths > step)
-            sums[:n_open] += rows.take(picks[firsts[:n_open] + step], axis=0)
-
-        targets, rows, picks = targets[starts], sums, np.argsort(longest_first)
-        is_whole = multiplicity(targets) == 1
-        totals[targets[is_whole]] += rows[picks[is_whole]]
-        targets, picks = targets[~is_whole], picks[~is_whole]
+    offsets = run_offsets(targets)
+    counts = np.diff(offsets)
+    for count in np.unique(counts).tolist():
+        starts = offsets[:-1][counts == count]
+        alike, addends = targets[starts], picks[starts + np.arange(count)[:, None]]
+        step = max(1, ROWS_IN_CACHE // count)
+        for first in range(0, len(alike), step):
+            some, chosen = alike[first : first + step], addends[:, first : first + step]
+            sums = rows.take(chosen[:ROWS_PER_SUM], axis=0).sum(axis=0)
+            for at in range(ROWS_PER_SUM, count, ROWS_PER_SUM):
+                sums += rows.take(chosen[at : at + ROWS_PER_SUM], axis=0).sum(axis=0)
+            totals[some] = totals.take(some, axis=0) + sums
 
 
 def first_seen(values: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,6 +41,8 @@ UNSPACED_CHARACTER = (
     r"\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
     r"\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}]\p{M}*"
 )
+# The least UTF-8 byte beyond ASCII, and the least that begins such a character (U+02EA, Bopomofo).
+BEYOND_ASCII, UNSPACED_LEAD = 0x80, 0xCB
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,12 +50,31 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     In scripts without spaces, such as Chinese, Japanese and Thai, each character is a word.
     """
-    plain = pc.utf8_lower(pc.replace_substring_regex(texts, WIDE_PUNCTUATION, " "))
-    spaced = pc.replace_substring_regex(plain, UNSPACED_CHARACTER, r" \0 ")
-    words = Words.of(spaced, WITHOUT_PUNCTUATION)
+    plain = _where_wide(pc.ascii_lower(texts), BEYOND_ASCII, _plain)
+    words = Words.of(_where_wide(plain, UNSPACED_LEAD, _spaced), WITHOUT_PUNCTUATION)
     return words.hashes(), words.offsets
 
 
+def _plain(texts: pa.Array) -> pa.Array:
+    return pc.utf8_lower(pc.replace_substring_regex(texts, WIDE_PUNCTUATION, " "))
+
+
+def _spaced(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(texts, UNSPACED_CHARACTER, r" \0 ")
+
+
+def _where_wide(
+    texts: pa.Array | pa.ChunkedArray, min_byte: int, change: Callable[[pa.Array], pa.Array]
+) -> pa.Array:
+    """Change only the texts with a byte of ``min_byte`` or more, as patterns are costly."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    data, offsets = arrays.flat_bytes(texts)
+    is_wide = np.diff(offsets) > 0
+    is_wide[is_wide] = np.maximum.reduceat(data, offsets[:-1][is_wide]) >= min_byte
+    return pc.replace_with_mask(texts, is_wide, change(texts.filter(is_wide)))
+
+
 @dataclass(frozen=True)
 class Passages:
     """Some texts' words, cut into strides. A passage is a stride together with the next one."""
@@ -88,15 +110,18 @@ class Passages:
 
     def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The passage, term and count of each nonzero cell of the passage-term matrix."""
-        halves = (self.strides[self.first_stride], self.strides[self.first_stride + 1])
-        terms = np.sort(np.hstack(halves), axis=1)
-        starts = np.flatnonzero(np.diff(terms, axis=1, prepend=-1) != 0)
-        return starts // PASSAGE_WORDS, terms.ravel()[starts], np.diff(starts, append=terms.size)
+        halves = self.strides.take(self.first_stride[:, None] + [0, 1], axis=0)
+        terms = np.sort(halves.reshape(-1, PASSAGE_WORDS), axis=1).ravel()
+        is_border = np.ones(len(terms) + 1, bool)
+        is_border[1:-1] = terms[1:] != terms[:-1]
+        is_border[::PASSAGE_WORDS] = True
+        borders = np.flatnonzero(is_border)
+        return borders[:-1] // PASSAGE_WORDS, terms[borders[:-1]], np.diff(borders)
 
     def norms(self, idf: np.ndarray) -> np.ndarray:
         """The length of each passage's TF-IDF vector."""
         passage, term, count = self.term_counts()
-        return np.sqrt(np.bincount(passage, (count * idf[term]) ** 2)).astype(np.float32)
+        return np.sqrt(np.bincount(passage, (count * idf.take(term)) ** 2)).astype(np.float32)
 
 
 class LatentSpace:

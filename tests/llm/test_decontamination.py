@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,6 +21,7 @@ from moodwire.llm.decontamination import (
     flag_contaminated,
 )
 from moodwire.llm.latent_space import Passages
+from moodwire.llm.words import WITHOUT_PUNCTUATION, Words
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.samples import IDENTIFIED_ROWS, LONG_TEXT, ODD_ROWS, SHARED, documents, edited, prose
@@ -66,6 +70,28 @@ def test_rows_summed_in_a_tree_equal_those_added_one_by_one(n_picks):
     assert (found == expected).all()
 
 
+def test_adding_rows_to_many_targets_takes_little_working_memory():
+    totals, rows = np.zeros((30_000, 136), np.float32), np.ones((100, 136), np.float32)
+    targets, picks = np.arange(60_000) % len(totals), np.arange(60_000) % len(rows)
+    tracemalloc.start()
+    try:
+        arrays.add_rows(totals, targets, rows, picks)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (totals == 2).all()
+    assert peak < totals.nbytes / 2
+
+
+def test_texts_that_skip_the_patterns_have_the_words_that_the_patterns_would_give():
+    texts = pa.array(["", *(f"A{chr(code)}b" for code in range(0xD800)), "", "Ⱥ𠀀x", ""])
+    plain = pc.utf8_lower(pc.replace_substring_regex(texts, latent_space.WIDE_PUNCTUATION, " "))
+    spaced = pc.replace_substring_regex(plain, latent_space.UNSPACED_CHARACTER, r" \0 ")
+    expected = Words.of(spaced, WITHOUT_PUNCTUATION)
+    hashes, offsets = latent_space.plain_words(texts)
+    assert np.array_equal(hashes, expected.hashes()) and np.array_equal(offsets, expected.offsets)
+
+
 def test_every_passage_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch):
     spaces = []
 
