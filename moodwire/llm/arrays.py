@@ -6,7 +6,7 @@ Ragged data is one flat array plus *offsets*: item i lies at ``offsets[i]:offset
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -22,7 +22,6 @@ LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 # What a row weighs besides its text, so that a block of very short texts is bounded too.
 ROW_BYTES = 64
 ROWS_AT_ONCE = 512
-ROWS_PER_SUM = 128
 ROWS_IN_CACHE = 512
 
 
@@ -76,20 +75,24 @@ def add_rows(totals: np.ndarray, targets: np.ndarray, rows: np.ndarray, picks: n
     Targets with equally many rows are summed side by side, each in a tree, and so few at a time
     that their rows stay in the processor's cache.
     """
-    order = np.argsort(targets.astype(np.min_scalar_type(len(totals))), kind="stable")
-    targets, picks = targets[order], picks[order]
+    pick_bits = len(rows).bit_length()
+    pairs = np.sort(targets.astype(np.int64) << pick_bits | picks)
+    targets, picks = pairs >> pick_bits, pairs & (1 << pick_bits) - 1
     offsets = run_offsets(targets)
     counts = np.diff(offsets)
-    for count in np.unique(counts).tolist():
-        starts = offsets[:-1][counts == count]
+    by_count = np.argsort(counts)
+    ones = np.ones(ROWS_IN_CACHE, rows.dtype)
+    for begin, end in pairwise(run_offsets(counts[by_count]).tolist()):
+        starts, count = offsets[by_count[begin:end]], int(counts[by_count[begin]])
         alike, addends = targets[starts], picks[starts + np.arange(count)[:, None]]
         step = max(1, ROWS_IN_CACHE // count)
         for first in range(0, len(alike), step):
-            some, chosen = alike[first : first + step], addends[:, first : first + step]
-            sums = rows.take(chosen[:ROWS_PER_SUM], axis=0).sum(axis=0)
-            for at in range(ROWS_PER_SUM, count, ROWS_PER_SUM):
-                sums += rows.take(chosen[at : at + ROWS_PER_SUM], axis=0).sum(axis=0)
-            totals[some] = totals.take(some, axis=0) + sums
+            some = alike[first : first + step]
+            sums = totals.take(some, axis=0)
+            for at in range(0, count, ROWS_IN_CACHE):
+                chosen = rows.take(addends[at : at + ROWS_IN_CACHE, first : first + step], axis=0)
+                sums += ones[: len(chosen)].dot(chosen.reshape(len(chosen), -1)).reshape(sums.shape)
+            totals[some] = sums
 
 
 def first_seen(values: np.ndarray) -> np.ndarray:
@@ -152,10 +155,12 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     return map(slice, borders, borders[1:])
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks of about ``max_bytes`` of ``text``, which bounds a task's memory."""
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], max_bytes: int, text_col: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into blocks of about ``max_bytes`` of text, which bounds a task's memory."""
     for batch in batches:
-        for rows in text_slices(batch["text"], max_bytes):
+        for rows in text_slices(batch[text_col], max_bytes):
             yield batch[rows]
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from moodwire.llm import arrays
 from moodwire.llm.sums import sum_over_texts
@@ -20,12 +21,13 @@ BLOCK_BYTES = MIB // 2
 # A passage is two strides long, so every word lies in two passages.
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
-# Words are hashed to this many terms. One more, which weighs nothing, pads short passages.
+# Words are hashed to this many terms, a power of two. One more, of no weight, pads short passages.
 N_TERMS = 2**15
 PADDING = N_TERMS
+PACKED_TERM = np.dtype("<u2")
 OVERSAMPLING = 8
 # So few vectors stay in the processor's cache while they are summed.
-STRIDES_AT_ONCE = 256
+STRIDES_AT_ONCE = 32
 # A direction with more than this many passages' worth of weight is scaled down to it, so that what
 # all passages share does not dominate. Scaling weaker ones up would push near copies apart.
 SHARED_FROM = 2.0
@@ -76,16 +78,74 @@ def _where_wide(
 
 
 @dataclass(frozen=True)
-class Passages:
-    """Some texts' words, cut into strides. A passage is a stride together with the next one."""
+class PassageTerms:
+    """Some texts' terms, cut into strides. A passage is a stride together with the next one."""
 
-    words: np.ndarray
-    word_offsets: np.ndarray
     strides: np.ndarray
+    stride_offsets: np.ndarray
     first_stride: np.ndarray
     row: np.ndarray
     start: np.ndarray
 
+    @staticmethod
+    def unpack(column: pa.Array) -> PassageTerms:
+        """The inverse of :meth:`pack`."""
+        data, offsets = arrays.flat_bytes(column)
+        terms = data.view(PACKED_TERM).astype(np.int32)
+        return PassageTerms(*_layout(terms, offsets // (STRIDE * PACKED_TERM.itemsize)))
+
+    def pack(self) -> pa.Array:
+        """The strides of each text as one binary value."""
+        data = self.strides.astype(PACKED_TERM)
+        return arrays.binary_column(data, self.stride_offsets * STRIDE * PACKED_TERM.itemsize)
+
+    def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The passage, term and count of each nonzero cell of the passage-term matrix."""
+        terms, is_border = self._sorted_terms()
+        borders = np.flatnonzero(is_border)
+        return borders[:-1] // PASSAGE_WORDS, terms[borders[:-1]], np.diff(borders)
+
+    def norms(self, idf: np.ndarray) -> np.ndarray:
+        """The length of each passage's TF-IDF vector."""
+        terms, is_border = self._sorted_terms()
+        squares = (idf**2).take(terms)
+        once = squares.reshape(-1, PASSAGE_WORDS) @ np.ones(PASSAGE_WORDS, np.float32)
+        # The n-th repeat of a term raises its squared count by 2n besides the 1 counted above.
+        repeats = np.flatnonzero(~is_border)
+        nth = arrays.ranges(1, np.diff(arrays.run_offsets(repeats - np.arange(len(repeats)))))
+        more = np.bincount(repeats // PASSAGE_WORDS, squares[repeats] * 2 * nth, len(once))
+        return np.sqrt(once + more).astype(np.float32)
+
+    def _sorted_terms(self) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of each passage in ascending order, and the borders of runs of equal ones."""
+        halves = self.strides.take(self.first_stride[:, None] + [0, 1], axis=0)
+        halves.reshape(-1, PASSAGE_WORDS).sort(axis=1)
+        terms = halves.ravel()
+        is_border = np.ones(len(terms) + 1, bool)
+        is_border[1:-1] = terms[1:] != terms[:-1]
+        is_border[::PASSAGE_WORDS] = True
+        return terms, is_border
+
+
+def _layout(terms: np.ndarray, stride_offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The fields of :class:`PassageTerms` for terms that are padded to whole strides."""
+    n_passages = np.maximum(np.diff(stride_offsets) - 1, 0)
+    return (
+        terms.reshape(-1, STRIDE),
+        stride_offsets,
+        arrays.ranges(stride_offsets[:-1], n_passages),
+        arrays.owners(n_passages),
+        arrays.ranges(0, n_passages) * STRIDE,
+    )
+
+
+@dataclass(frozen=True)
+class Passages(PassageTerms):
+    """Passages that also have their words' full hashes, as several words share a term."""
+
+    words: np.ndarray
+    word_offsets: np.ndarray
+
     @classmethod
     def of(cls, texts: pa.Array) -> Passages:
         """Cut texts into passages. A text with any word has at least one."""
@@ -94,35 +154,13 @@ class Passages:
         n_passages = np.maximum((counts - 1) // STRIDE, counts > 0)
         first = arrays.offsets_of(n_passages + (counts > 0))
         terms = np.full(first[-1] * STRIDE, PADDING, np.int32)
-        terms[arrays.ranges(first[:-1] * STRIDE, counts)] = words % N_TERMS
-        return cls(
-            words,
-            offsets,
-            terms.reshape(-1, STRIDE),
-            arrays.ranges(first[:-1], n_passages),
-            arrays.owners(n_passages),
-            arrays.ranges(0, n_passages) * STRIDE,
-        )
+        terms[arrays.ranges(first[:-1] * STRIDE, counts)] = words.astype(np.int32) & (N_TERMS - 1)
+        return cls(*_layout(terms, first), words, offsets)
 
     def words_of(self, row: int) -> np.ndarray:
         """The word hashes of one text."""
         return self.words[self.word_offsets[row] : self.word_offsets[row + 1]]
 
-    def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The passage, term and count of each nonzero cell of the passage-term matrix."""
-        halves = self.strides.take(self.first_stride[:, None] + [0, 1], axis=0)
-        terms = np.sort(halves.reshape(-1, PASSAGE_WORDS), axis=1).ravel()
-        is_border = np.ones(len(terms) + 1, bool)
-        is_border[1:-1] = terms[1:] != terms[:-1]
-        is_border[::PASSAGE_WORDS] = True
-        borders = np.flatnonzero(is_border)
-        return borders[:-1] // PASSAGE_WORDS, terms[borders[:-1]], np.diff(borders)
-
-    def norms(self, idf: np.ndarray) -> np.ndarray:
-        """The length of each passage's TF-IDF vector."""
-        passage, term, count = self.term_counts()
-        return np.sqrt(np.bincount(passage, (count * idf.take(term)) ** 2)).astype(np.float32)
-
 
 class LatentSpace:
     """Maps passages to a basis of term space, given as each term's row of it times its IDF."""
@@ -134,29 +172,59 @@ class LatentSpace:
         # Every executor stores what a pass sends it, and half the precision is plenty.
         return LatentSpace, (self.idf, self.term_vectors.astype(np.float16))
 
-    def embed(self, passages: Passages) -> np.ndarray:
+    def embed(self, passages: PassageTerms) -> np.ndarray:
         """One latent vector per passage, short if little of the passage lies in the space."""
-        return self.term_sums(passages) / passages.norms(self.idf)[:, None]
+        vectors = self.term_sums(passages)
+        vectors /= passages.norms(self.idf)[:, None]
+        return vectors
 
-    def term_sums(self, passages: Passages) -> np.ndarray:
+    def term_sums(self, passages: PassageTerms) -> np.ndarray:
         """The sum of each passage's term vectors."""
-        sums = np.zeros((len(passages.strides), self.term_vectors.shape[1]), np.float32)
+        return self.pair_sums(passages.strides).take(passages.first_stride, axis=0)
+
+    def pair_sums(self, strides: np.ndarray) -> np.ndarray:
+        """The sum of the term vectors of each stride and the next, whichever text that is of."""
+        sums = np.empty((len(strides), self.term_vectors.shape[1]), np.float32)
         for first in range(0, len(sums), STRIDES_AT_ONCE):
-            some = sums[first : first + STRIDES_AT_ONCE]
-            for terms in passages.strides[first : first + STRIDES_AT_ONCE].T:
-                some += self.term_vectors.take(terms, axis=0)
-        return sums[passages.first_stride] + sums[passages.first_stride + 1]
+            some = slice(first, first + STRIDES_AT_ONCE)
+            np.add.reduce(self.term_vectors.take(strides[some].T, axis=0), out=sums[some])
+        _add_next(sums)
+        return sums
+
+
+def _add_next(rows: np.ndarray) -> None:
+    """Add to each row the one after it, without a copy of them all."""
+    for first in range(0, len(rows), arrays.ROWS_IN_CACHE):
+        some = rows[first : first + arrays.ROWS_IN_CACHE + 1]
+        some[:-1] += some[1:]
+
+
+def as_terms(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its packed ``terms``, two bytes a word, unless that is done already.
+
+    The statistics below take either form. Stored terms spare them cutting the texts on each pass.
+    """
+    if "text" not in texts.columns:
+        return texts
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in arrays.text_blocks(batches, BLOCK_BYTES):
+            others = {name: block[name] for name in block.schema.names if name != "text"}
+            yield pa.record_batch(others | {"terms": Passages.of(block["text"]).pack()})
+
+    fields = [*texts.drop("text").schema, StructField("terms", BinaryType())]
+    return texts.mapInArrow(cut, StructType(fields))
 
 
 def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     """Each term's IDF over all passages of all texts, and the number of those passages."""
 
     def count(totals: np.ndarray, block: pa.RecordBatch) -> None:
-        passages = Passages.of(block["text"])
+        passages = PassageTerms.unpack(block["terms"])
         totals[:PADDING] += np.bincount(passages.term_counts()[1], minlength=N_TERMS)[:PADDING]
         totals[PADDING] += len(passages.row)
 
-    totals = sum_over_texts(texts.select("text"), count, (N_TERMS + 1,), np.int64, BLOCK_BYTES)
+    totals = sum_over_texts(as_terms(texts), count, (N_TERMS + 1,), np.int64, BLOCK_BYTES, "terms")
     idf = np.log1p(totals[PADDING] / (1 + totals[:PADDING]))
     return np.append(idf, 0).astype(np.float32), int(totals[PADDING])
 
@@ -164,39 +232,59 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 def fit_latent_space(
     texts: DataFrame, idf: np.ndarray, rank: int, power_steps: int = 1
 ) -> LatentSpace:
-    """The truncated SVD of the passages of ``text``, each row counting as much as its ``weight``.
+    """The truncated SVD of the texts' passages, each row counting as much as its ``weight``.
 
     Randomised subspace iteration (Halko, Martinsson and Tropp, 2011): the matrix A stays spread
-    over the tasks, which multiply a thin basis by AᵀA once per pass.
+    over the tasks, which multiply a thin basis by AᵀA once per power step. The last pass needs
+    only the small Gram matrix of the passages within that basis.
     """
     shape = (N_TERMS + 1, rank + OVERSAMPLING)
     basis = np.random.default_rng(0).standard_normal(shape, np.float32)
     for _ in range(power_steps):
         sketch = _gram_times(texts, idf, basis)
         basis = sketch @ _inverse_root(sketch.T @ sketch, shape[1])
-    folding = basis @ _inverse_root(basis.T @ _gram_times(texts, idf, basis), rank, SHARED_FROM)
+    folding = basis @ _inverse_root(_gram_within(texts, idf, basis), rank, SHARED_FROM)
     return LatentSpace(idf, folding * idf[:, None])
 
 
 def _gram_times(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """AᵀAB for the weighted passages A and the basis B."""
     space = LatentSpace(idf, basis * idf[:, None])
 
     def multiply(product: np.ndarray, block: pa.RecordBatch) -> None:
-        passages = Passages.of(block["text"])
-        scale = block["weight"].to_numpy()[passages.row] / passages.norms(idf) ** 2
-        latent = space.term_sums(passages) * scale.astype(np.float32)[:, None]
+        passages = PassageTerms.unpack(block["terms"])
+        weights = block["weight"].to_numpy()[passages.row]
+        # Two strides of different texts are no passage, and keep the scale zero.
+        scale = np.zeros(len(passages.strides), np.float32)
+        scale[passages.first_stride] = weights / passages.norms(idf) ** 2
+        latent = space.pair_sums(passages.strides)
+        latent *= scale[:, None]
         # Each word takes the vectors of both passages that its stride lies in.
-        by_stride = np.zeros((len(passages.strides), latent.shape[1]), np.float32)
-        by_stride[passages.first_stride] = latent
-        by_stride[passages.first_stride + 1] += latent
+        _add_next(latent[::-1])
         terms = passages.strides.ravel()
-        arrays.add_rows(product, terms, by_stride, np.arange(len(terms)) // STRIDE)
+        arrays.add_rows(product, terms, latent, np.arange(len(terms)) // STRIDE)
 
-    product = sum_over_texts(texts, multiply, basis.shape, np.float32, BLOCK_BYTES)
+    cut = as_terms(texts)
+    product = sum_over_texts(cut, multiply, basis.shape, np.float32, BLOCK_BYTES, "terms")
     release_shuffles(texts.sparkSession)
     return product * idf[:, None]
 
 
+def _gram_within(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """BᵀAᵀAB, taken as (AB)ᵀ(AB), so that nothing is spread back over the terms."""
+    space = LatentSpace(idf, basis * idf[:, None])
+
+    def multiply(gram: np.ndarray, block: pa.RecordBatch) -> None:
+        passages = PassageTerms.unpack(block["terms"])
+        scale = np.sqrt(block["weight"].to_numpy())[passages.row] / passages.norms(idf)
+        latent = space.term_sums(passages)
+        latent *= scale.astype(np.float32)[:, None]
+        gram += latent.T @ latent
+
+    shape = (basis.shape[1], basis.shape[1])
+    return sum_over_texts(as_terms(texts), multiply, shape, np.float64, BLOCK_BYTES, "terms")
+
+
 def _inverse_root(gram: np.ndarray, rank: int, floor: float = 0.0) -> np.ndarray:
     """The leading eigenvectors over the roots of their eigenvalues, but for negligible ones."""
     values, vectors = np.linalg.eigh(gram.astype(np.float64))

@@ -24,6 +24,7 @@ def sum_over_texts(
     shape: tuple[int, ...],
     dtype: type,
     block_bytes: int,
+    text_col: str = "text",
 ) -> np.ndarray:
     """A statistic of fixed shape over all rows. ``add`` adds a block's share to an array.
 
@@ -33,7 +34,7 @@ def sum_over_texts(
 
     def slices_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial = np.zeros(shape, dtype)
-        for block in text_blocks(batches, block_bytes):
+        for block in text_blocks(batches, block_bytes, text_col):
             add(partial, block)
         for start in range(0, partial.size, SLICE_ELEMENTS):
             part = partial.ravel()[start : start + SLICE_ELEMENTS]

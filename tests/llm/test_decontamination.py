@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from moodwire.llm import arrays, decontamination, latent_space
 from moodwire.llm.decontamination import (
     SHARD_BYTES,
+    ItemIndex,
     LeakRules,
     common_subsequence,
     find_leaks,
     flag_contaminated,
 )
-from moodwire.llm.latent_space import Passages
+from moodwire.llm.latent_space import N_TERMS, LatentSpace, Passages
 from moodwire.llm.words import WITHOUT_PUNCTUATION, Words
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -92,6 +93,83 @@ def test_texts_that_skip_the_patterns_have_the_words_that_the_patterns_would_giv
     assert np.array_equal(hashes, expected.hashes()) and np.array_equal(offsets, expected.offsets)
 
 
+def test_packed_terms_give_the_passages_and_vectors_of_the_texts():
+    texts = ["", "a", "a " * 70, "?!", "a b b c c c " * 9, *(prose(n, n) for n in range(70)), ""]
+    passages = Passages.of(pa.array(texts))
+    rng = np.random.default_rng(0)
+    idf = np.append(rng.uniform(1, 9, N_TERMS), 0).astype(np.float32)
+    basis = rng.standard_normal((len(idf), 3))
+    places, vectors = [], []
+    for row in range(len(texts)):
+        terms = (passages.words_of(row) % N_TERMS).astype(int)
+        for start in range(0, max(len(terms) - 16, len(terms) > 0), 16):
+            weighted = np.bincount(terms[start : start + 32], minlength=len(idf)) * idf
+            places.append((row, start))
+            vectors.append(weighted @ basis / np.linalg.norm(weighted))
+
+    packed = pa.concat_arrays([passages.pack()] * 6)[len(texts) :]
+    unpacked = latent_space.PassageTerms.unpack(packed)
+    assert list(zip(unpacked.row % len(texts), unpacked.start)) == places * 5
+    found = LatentSpace(idf, basis * idf[:, None]).embed(unpacked)
+    assert found == pytest.approx(np.array(vectors * 5), abs=1e-5)
+
+
+def test_the_texts_are_read_once_for_all_statistics_and_once_for_the_search(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = [(n, hidden(text, n)) for n, text in ITEMS[:20]]
+    docs = documents(spark, rows).select("doc_id", "text")
+    leaks = find_leaks(docs.mapInArrow(counted, docs.schema), frame(spark, BENCHMARK, ITEMS[:5]))
+    assert_same_rows(leaks["doc_id", "item_id"], [(n, n) for n in range(5)])
+    assert n_read.value == 2 * len(rows)
+
+
+def test_the_last_pass_of_the_svd_sums_a_small_matrix_to_the_same_effect(spark, monkeypatch):
+    sum_over_texts, shapes = latent_space.sum_over_texts, []
+
+    def sum_and_note(texts, add, shape, *rest):
+        shapes.append(shape)
+        return sum_over_texts(texts, add, shape, *rest)
+
+    rows = [(prose(n, 30), 3.0 + n) for n in range(6)]
+    docs = spark.createDataFrame(rows, "text string, weight double")
+    idf, _ = latent_space.inverse_frequencies(docs)
+    monkeypatch.setattr(latent_space, "sum_over_texts", sum_and_note)
+    space = latent_space.fit_latent_space(docs, idf, rank=6)
+    assert shapes == [(N_TERMS + 1, 6 + latent_space.OVERSAMPLING), (6, 6)]
+    # At full rank the weighted passages are the rows of the orthogonal factor.
+    texts, weights = zip(*rows)
+    found = space.embed(Passages.of(pa.array(texts))) * np.sqrt(weights)[:, None]
+    assert found @ found.T == pytest.approx(np.eye(6), abs=0.002)
+
+
+@pytest.mark.parametrize("n_slots", [2**20, 2**16], ids=["roomy", "crowded"])
+def test_screening_spares_most_exact_checks_and_loses_no_leak(monkeypatch, n_slots):
+    monkeypatch.setattr(decontamination, "SCREEN_SLOTS", n_slots, raising=False)
+    items = [text for _, text in ITEMS[:50:2]]
+    texts = [hidden(edited(text, n, len(text.split()) // 3), n) for n, text in enumerate(items)]
+    texts += [hidden(" ".join(text.split()[: 12 + n % 2]), n) for n, text in enumerate(items)]
+    passages = Passages.of(pa.array([*texts, "", *items]))
+    frequencies = np.bincount(passages.term_counts()[1], minlength=N_TERMS)[:N_TERMS]
+    idf = np.append(np.log1p(len(passages.row) / (1 + frequencies)), 0).astype(np.float32)
+    answers = pa.nulls(len(items), pa.string())
+    table = pa.table({"item_id": range(len(items)), "text": items, "answer": answers})
+    # In this space every passage is close to every item.
+    index = ItemIndex.of(table, LatentSpace(idf, idf[:, None]), LeakRules(min_cosine=0))
+
+    places = zip(passages.row.tolist(), passages.start.tolist())
+    close = {(row, start, item) for row, start in places for item in range(len(items))}
+    leaks = {c for c in close if index._verify(passages.words_of(c[0]), *c[1:])}
+    screened = {candidate[1:] for candidate in index.candidates(passages)}
+    assert len(leaks) > 2 * len(items) and leaks <= screened
+    assert len(screened) < len(close) / 2
+
+
 def test_every_passage_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch):
     spaces = []
 
